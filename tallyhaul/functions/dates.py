@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions import ColumnOrName, as_column
 
 # Eight digits, trailing spaces aside.
-_DATE_KEY = r"\A[0-9]{8} *\z"
+_DATE_KEY = r"\A\d{8} *\z"
 
 # From the start of a week's Saturday to noon on Monday, when its invoices go out.
 _TIME_TO_ISSUE = timedelta(days=2, hours=12)
@@ -38,8 +38,8 @@ def parse_date_key(text: ColumnOrName, earliest_year: int = 1900) -> Column:
 
 def dashed_date_text(key: ColumnOrName) -> Column:
     """A date key sliced into yyyy-MM-dd without being checked: '2017114' gives '2017-11-14'."""
-    dash = F.lit("-")
-    return F.concat(F.left(key, F.lit(4)), dash, F.substring(key, 5, 2), dash, F.right(key, F.lit(2)))
+    year, month, day = F.left(key, F.lit(4)), F.substring(key, 5, 2), F.right(key, F.lit(2))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
 
 def format_date_key(day: ColumnOrName) -> Column:

@@ -13,11 +13,11 @@ WHOLE_UNITS = 0
 CENTS = 2
 
 # A plain signed decimal of up to 15 whole digits, with spaces around it or not. A bare cast would
-# also let through exponents and tabs.
-_NUMERIC_TEXT = r"\A *[+-]?([0-9]{1,15}(\.[0-9]*)?|\.[0-9]+) *\z"
+# also let through exponents and tabs. In Java, \d is [0-9], only faster.
+_NUMERIC_TEXT = r"\A *[+-]?(?:\d{1,15}(?:\.\d*)?|\.\d+) *\z"
 
 # An integer exactly as a cast to text writes it, trailing spaces aside.
-_ID_TEXT = r"\A(0|-?[1-9][0-9]{0,18}) *\z"
+_ID_TEXT = r"\A(?:0|-?[1-9]\d{0,18}) *\z"
 
 
 def is_numeric(text: ColumnOrName) -> Column:
@@ -38,7 +38,7 @@ def parse_amount(text: ColumnOrName, scale: int = CENTS) -> Column:
 def parse_id(text: ColumnOrName) -> Column:
     """The id that is written as this text, or null: '007', ' 7' and '7.0' name no id.
 
-    Joining on the result matches the same rows as joining on ids cast to text, with a narrower key.
+    Joining on the result matches the same rows as joining on ids cast to text, by a narrower key.
     """
     text = as_column(text)
     return F.when(text.rlike(_ID_TEXT), text.try_cast("bigint"))

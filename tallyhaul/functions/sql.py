@@ -1,4 +1,4 @@
-"""The column rules of this package in DuckDB's SQL, for the statements that the tests compare with."""
+"""This package's column rules in DuckDB's SQL, for the statements that the tests compare with."""
 
 
 def fold(text: str) -> str:
@@ -35,9 +35,13 @@ def total(value: str, scale: int = 4, where: str = "true") -> str:
     return f"coalesce(sum({value}) FILTER ({where}), 0)::DECIMAL(38, {scale})"
 
 
-def latest(table: str, key: str, others: str) -> str:
-    """The last row to arrive for each key; `others` lists the columns that break ties."""
-    order = ", ".join(f"{name} DESC NULLS LAST" for name in ["loaded_at", *others.split()])
+def newest_first(tie_breakers: str) -> str:
+    """The order of the rows of one id: by arrival, then by the space-separated columns."""
+    return ", ".join(f"{name} DESC NULLS LAST" for name in ["loaded_at", *tie_breakers.split()])
+
+
+def latest(table: str, key: str, order: str) -> str:
+    """The first row in the given order for each key."""
     return (
         f"SELECT * FROM {table} WHERE {key} IS NOT NULL "
         f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"

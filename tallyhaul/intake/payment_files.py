@@ -1,4 +1,4 @@
-"""Loading the text files that other systems deliver into typed tables."""
+"""Loading the servicer's daily payment files into a typed table."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,27 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tallyhaul.functions.aggregates import or_zero, total, total_or_zero
-from tallyhaul.functions.dates import parse_date_key, week_ending
+from tallyhaul.functions.aggregates import or_zero, total_or_zero
+from tallyhaul.functions.dates import parse_date_key
 from tallyhaul.functions.money import CENTS, round_amount
 from tallyhaul.operators.grouping import stack
 from tallyhaul.plans.payments.feed import is_readable, unreadable_reason
-from tallyhaul.sources.folders import Folder, Output, output_folder
+from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.formats import Csv
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.stored import StoredTable, no_rows, publish
+from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.stored import StoredTable, no_rows
 
 PAYMENT_FILE = Csv()
 
-# The dispatch system exports its table with the service date as a yyyyMMdd key.
-EXTRACT_FILE = Csv(delimiter="|")
-EXTRACT_SCHEMA = StructType(
-    [
-        StructField("date_key", StringType()) if field.name == "service_date" else field
-        for field in SCHEMAS["dispatches"]
-    ]
-)
-
 _DAY_FOLDER = "load_date="
 
 
@@ -36,8 +28,9 @@ def load_payment_files(
 ) -> DataFrame:
     """Load the servicer's CSV files of the given days, or all; return what each day now holds.
 
-    The files lie in `<inbox>/load_date=<day>/`. Readable rows go, typed, to the table `accepted`. The
-    others go to `quarantine` as they came, with the reason. Loading a day again replaces it in both.
+    The files lie in `<inbox>/load_date=<day>/`. Readable rows go, typed, to the table `accepted`.
+    The others go to `quarantine` as they came, with the reason. Loading a day again replaces it in
+    both tables.
     """
     delivered = Folder(spark, inbox)
     if days is None:
@@ -52,8 +45,12 @@ def load_payment_files(
     accepted.replace_partitions(_typed_payments(rows.where(sound)), days)
     quarantined = StoredTable(folder / "quarantine", partition_by="load_date")
     reason = F.when(intact, unreadable_reason()).otherwise("does not fit the file layout")
-    rejected = rows.where(~sound).withColumn("reason", reason)
-    quarantined.replace_partitions(rejected.withColumnRenamed("_corrupt_record", "raw_record"), days)
+    rejected = (
+        rows.where(~sound)
+        .withColumn("reason", reason)
+        .withColumnRenamed("_corrupt_record", "raw_record")
+    )
+    quarantined.replace_partitions(rejected, days)
     return _daily_totals(accepted.read(), quarantined.read())
 
 
@@ -86,35 +83,11 @@ def _typed_payments(readable: DataFrame) -> DataFrame:
 
 def _daily_totals(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
     was_accepted = F.col("reason").isNull()
-    return stack(accepted, quarantined).groupBy("load_date").agg(
+    loaded = stack(accepted, quarantined)
+    return loaded.groupBy("load_date").agg(
         F.count_if(was_accepted).alias("accepted"),
         F.count_if(~was_accepted).alias("quarantined"),
         F.count_if(was_accepted & F.col("payment_date").isNull()).alias("undated"),
         total_or_zero("amount", CENTS).alias("amount_total"),
         or_zero(F.sum(F.length("memo"))).alias("memo_chars"),
     )
-
-
-def load_dispatch_extract(spark: SparkSession, extract: str, output: Output = None) -> DataFrame:
-    """Load a folder of extract files into the table `dispatches`; return what each week now holds.
-
-    The extract replaces the weeks that it has rows for and leaves the others. Its rows without a
-    readable date key go to `quarantine/<name of the extract>`, and show here as the null week.
-    """
-    rows = EXTRACT_FILE.read(spark.read, EXTRACT_SCHEMA, [extract])
-    service_date = parse_date_key("date_key", earliest_year=1)
-    dated = rows.where(service_date.isNotNull()).withColumn("service_date", service_date)
-
-    folder = output_folder(spark, output)
-    table = StoredTable(folder / "dispatches", partition_by="week_end")
-    table.replace_partitions(
-        dated.select(*SCHEMAS["dispatches"].names, week_ending("service_date").alias("week_end"))
-    )
-    extract_name = extract.rstrip("/").rpartition("/")[2]
-    set_aside = publish(rows.where(service_date.isNull()), folder / "quarantine" / extract_name)
-    return stack(table.read(), set_aside).groupBy("week_end").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("dispatch_id").alias("dispatch_count"),
-        total("miles", scale=1).alias("miles_total"),
-        total("client_total").alias("client_total"),
-    )

@@ -43,10 +43,18 @@ def as_label(value: Column) -> Column:
 
 
 def new_model_folder(output: Folder, model: str) -> Folder:
-    """A folder of its own for one training, so that earlier models stay usable. Names sort by age."""
+    """A folder of its own for one training, named by its time, so that earlier models stay."""
     return output / model / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
 
+def can_learn_from(examples: DataFrame, folder: Folder) -> bool:
+    """Whether there are any examples. Warns if there are none."""
+    if examples.isEmpty():
+        _log.warning("%s: the training period is empty, so the scores mean nothing", folder.path)
+        return False
+    return True
+
+
 def report_errors(folder: Folder, measure: str, errors: DataFrame) -> None:
     """Log a single row of errors and store it as `evaluation.json`."""
     evaluation = {"measure": measure, **errors.first().asDict()}

@@ -17,7 +17,7 @@ from tallyhaul.periods import Weeks
 from tallyhaul.plans.billing.feeds import InvoiceScope
 from tallyhaul.plans.billing.revenue import weekly_revenue
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, materialize, output_folder
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
 # The trend is drawn through the last quarter. In a location's share, each week counts this much of
@@ -42,7 +42,7 @@ def location_revenue_forecast(
     if weeks_ahead < 1:
         raise ValueError("a forecast must reach at least one week ahead")
     horizon = Weeks(scope.weeks.first, trained_through + timedelta(weeks=weeks_ahead))
-    weekly = materialize(weekly_revenue(Tables(spark, source), replace(scope, weeks=horizon)))
+    weekly = materialize(weekly_revenue(Tables.of(spark, source), replace(scope, weeks=horizon)))
     history = weekly.where(F.col("week_end") <= trained_through).select(
         "location",
         (F.datediff("week_end", F.lit(trained_through)) / 7).alias("week"),
@@ -67,7 +67,7 @@ def location_revenue_forecast(
 
 
 def _forecast(history: DataFrame, weeks_ahead: int) -> DataFrame:
-    """The `forecast` per location and `week`, from revenue by week, where the last known week is 0."""
+    """The `forecast` per location and `week`, from revenue by week. The last known week is 0."""
     week, revenue = F.col("week"), F.col("revenue")
     recent_revenue = F.sum(revenue * F.pow(F.lit(_MEMORY), -week))
     on_trend = F.when(week > -_TREND_WEEKS, revenue)
@@ -86,4 +86,5 @@ def _forecast(history: DataFrame, weeks_ahead: int) -> DataFrame:
         or_zero(F.sum(F.when(week == 0, revenue))).alias("last_week"),
     )
     ahead = shares.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
-    return ahead.withColumn("forecast", F.greatest(F.col("share") * (level + slope * week), F.lit(0.0)))
+    forecast = F.col("share") * (level + slope * week)
+    return ahead.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))

@@ -1,7 +1,7 @@
 """What a dispatch usually costs, for quoting long runs and spotting wrong prices.
 
-Prices are flat within a mileage band, rise with the miles beyond the last, and are scaled by branch.
-A linear regression on the logarithm of the price captures that.
+Prices are flat within a mileage band, rise with the miles beyond the last, and are scaled by
+branch. A linear regression on the logarithm of the price captures that.
 """
 
 from __future__ import annotations
@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 
 from tallyhaul.defaults import TRAINED_THROUGH
 from tallyhaul.functions.aggregates import or_zero
-from tallyhaul.models.common import as_label, current_runs, new_model_folder, report_errors
+from tallyhaul.models.common import (
+    as_label,
+    can_learn_from,
+    current_runs,
+    new_model_folder,
+    report_errors,
+)
 from tallyhaul.plans.billing.mileage import BAND_EDGES
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Folder, Output, materialize, output_folder
+from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
 _FEATURES = ["branch", "band", "beyond_bands", "stop_class"]
@@ -41,12 +48,10 @@ class PriceModel:
 
     @classmethod
     def fit(cls, runs: DataFrame) -> PriceModel:
-        """Learn from runs with a positive price: once from all, then with the mistakes discounted."""
-        if runs.isEmpty():
-            raise ValueError("there are no priced dispatches to learn from")
+        """Learn from runs with a positive price: once from all, then discounting the mistakes."""
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**10)
-        # The normal equations take a single pass over the runs.
-        learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-5, standardization=False)
+        # The normal equations take a single pass. The slight penalty keeps them solvable.
+        learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
         pipeline = Pipeline(stages=[hasher, learner])
 
         examples = _with_features(runs).select(*_FEATURES, F.log("client_total").alias("label"))
@@ -82,22 +87,32 @@ def _with_features(runs: DataFrame) -> DataFrame:
 
 
 def dispatch_price_model(
-    spark: SparkSession, source: Source, output: Output = None, *, trained_through: date = TRAINED_THROUGH
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    trained_through: date = TRAINED_THROUGH,
 ) -> DataFrame:
-    """Learn from the dispatches up to a date, save the model, and price the later ones with that copy.
+    """Learn from the dispatches up to a date, save the model, and price later ones with that copy.
 
-    The median error is reported beside that of always predicting the training median.
+    The median error is reported beside that of always predicting the training median. With nothing
+    to learn from, no model is saved and every price is 0.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     folder = new_model_folder(output_folder(spark, output), "dispatch_price")
     stops = tables.stops.groupBy("dispatch_id").agg(F.count_distinct("stop_id").alias("stops"))
     runs = materialize(current_runs(tables).join(stops, "dispatch_id", "left"))
-    price, is_training = F.col("client_total").cast("double"), F.col("service_date") <= trained_through
-    training = runs.where(is_training & (price > 0))
-
-    PriceModel.fit(training).save(folder)
-    later = PriceModel.load(folder).score(runs.where(~is_training))
-    scored = publish(later.select("dispatch_id", "client_total", "expected_total"), folder / "scores")
+    price = F.col("client_total").cast("double")
+    training = runs.where((F.col("service_date") <= trained_through) & (price > 0))
+    later = runs.where(F.col("service_date") > trained_through)
+
+    if can_learn_from(training, folder):
+        PriceModel.fit(training).save(folder)
+        priced = PriceModel.load(folder).score(later)
+    else:
+        priced = later.withColumn("expected_total", F.lit(0.0))
+    shown = priced.select("dispatch_id", "client_total", "expected_total")
+    scored = publish(shown, folder / "scores")
 
     training_median = training.agg(F.percentile_approx(price, 0.5)).first()[0]
     errors = scored.where(price > 0).agg(

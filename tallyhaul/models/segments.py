@@ -11,7 +11,7 @@ from tallyhaul.functions.aggregates import or_zero
 from tallyhaul.plans.settlements.lines import WITHHELD
 from tallyhaul.session import side_by_side
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, materialize, output_folder
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
 # k-means can settle on a poor split, so it is started from several seeds and the best is kept.
@@ -21,12 +21,12 @@ _SEEDS = (1, 2, 3)
 def contractor_segments(
     spark: SparkSession, source: Source, output: Output = None, *, segments: int = 4
 ) -> DataFrame:
-    """Give each contractor a segment, and store each segment's size and mean amounts.
+    """Store a segment for each contractor, and each segment's size and mean amounts.
 
     Segments are numbered from 1 in the order of their smallest `business_uid`.
     """
     profiles = materialize(
-        Tables(spark, source)
+        Tables.of(spark, source)
         .compensation.where(F.col("business_uid").isNotNull())
         .groupBy("business_uid")
         .agg(
@@ -38,8 +38,10 @@ def contractor_segments(
     summary = segmented.groupBy("segment").agg(
         F.count("*").alias("contractors"), *[F.avg(name).alias(name) for name in WITHHELD]
     )
-    publish(summary, output_folder(spark, output) / "segments")
-    return segmented.select("business_uid", "compensation_rows", "segment")
+    folder = output_folder(spark, output)
+    publish(summary, folder / "segments")
+    members = segmented.select("business_uid", "compensation_rows", "segment")
+    return publish(members, folder / "contractors")
 
 
 def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:

@@ -18,17 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.defaults import TRAINED_THROUGH
-from tallyhaul.models.common import as_label, current_runs, new_model_folder, report_errors
+from tallyhaul.models.common import (
+    as_label,
+    can_learn_from,
+    current_runs,
+    new_model_folder,
+    report_errors,
+)
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.plans.billing.exceptions import distinct_stops
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Folder, Output, materialize, output_folder
+from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
 _FEATURES = ["branch", "weekday", "has_miles", "hundred_miles"]
 
-# How strongly thin evidence is pulled toward "no effect": the precision of each coefficient's prior,
-# and the failures that a contractor is assumed to have had, just as expected, before the first stop.
+# How strongly thin evidence is pulled toward "no effect": the precision of each coefficient's
+# prior, and the failures, just as many as expected, that each contractor is taken to start with.
 _COEFFICIENT_PRIOR = 8.0
 _CONTRACTOR_PRIOR = 3.0
 
@@ -43,16 +50,16 @@ class StopRiskModel:
     @classmethod
     def fit(cls, runs: DataFrame) -> StopRiskModel:
         """Learn from runs that carry their number of `stops` and of `failures`."""
-        outcomes = _with_features(runs).groupBy(_FEATURES).agg(
-            F.sum("failures").alias("failures"), F.sum(F.col("stops") - F.col("failures")).alias("others")
-        )
+        failures = F.sum("failures").alias("failures")
+        successes = F.sum(F.col("stops") - F.col("failures")).alias("successes")
         cells = materialize(
-            outcomes.unpivot(_FEATURES, ["failures", "others"], "outcome", "weight")
+            _with_features(runs)
+            .groupBy(_FEATURES)
+            .agg(failures, successes)
+            .unpivot(_FEATURES, ["failures", "successes"], "outcome", "weight")
             .withColumn("label", (F.col("outcome") == "failures").cast("double"))
         )
         stop_count = cells.agg(F.sum("weight")).first()[0]
-        if not stop_count:
-            raise ValueError("there are no stops to learn from")
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**14)
         learner = LogisticRegression(
             family="binomial",
@@ -84,7 +91,8 @@ class StopRiskModel:
         based = _with_base_risk(self.regression, runs)
         rated = lookup_join(based, self.contractors, "business_uid", "left")
         raised = F.col("base_risk") * F.coalesce("odds_factor", F.lit(1.0))
-        return rated.select("dispatch_id", (raised / (raised + (1 - F.col("base_risk")))).alias("risk"))
+        risk = raised / (raised + (1 - F.col("base_risk")))
+        return rated.select("dispatch_id", risk.alias("risk"))
 
 
 def _with_features(runs: DataFrame) -> DataFrame:
@@ -105,13 +113,18 @@ def _with_base_risk(regression: PipelineModel, runs: DataFrame) -> DataFrame:
 
 
 def failed_stop_risk_model(
-    spark: SparkSession, source: Source, output: Output = None, *, trained_through: date = TRAINED_THROUGH
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    trained_through: date = TRAINED_THROUGH,
 ) -> DataFrame:
     """Learn from the stops up to a date, save the model, and score the later stops with that copy.
 
-    The squared error is reported beside that of always predicting the training failure rate.
+    The squared error is reported beside that of always predicting the training failure rate. With
+    nothing to learn from, no model is saved and every risk is one half.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     folder = new_model_folder(output_folder(spark, output), "stop_risk")
     runs, stops = materialize(current_runs(tables)), materialize(distinct_stops(tables.stops))
     is_training = F.col("service_date") <= trained_through
@@ -120,10 +133,13 @@ def failed_stop_risk_model(
     )
     training = materialize(runs.where(is_training).join(counts, "dispatch_id"))
 
-    StopRiskModel.fit(training).save(folder)
-    risks = StopRiskModel.load(folder).score(runs.where(~is_training))
-    later = lookup_join(stops, risks, "dispatch_id").select("stop_id", "dispatch_id", "failed", "risk")
-    scored = publish(later, folder / "scores")
+    if can_learn_from(training, folder):
+        StopRiskModel.fit(training).save(folder)
+        risks = StopRiskModel.load(folder).score(runs.where(~is_training))
+    else:
+        risks = runs.where(~is_training).select("dispatch_id", F.lit(0.5).alias("risk"))
+    later = lookup_join(stops, risks, "dispatch_id")
+    scored = publish(later.select("stop_id", "dispatch_id", "failed", "risk"), folder / "scores")
 
     training_rate = training.agg(F.sum("failures") / F.sum("stops")).first()[0]
     outcome = F.col("failed").cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.operators.grouping import stack
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.sources.folders import materialize
+from tallyhaul.sources.scratch import materialize
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:

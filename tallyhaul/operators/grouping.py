@@ -11,12 +11,30 @@ from tallyhaul.functions import ColumnOrName
 from tallyhaul.functions.aggregates import as_total, sums
 from tallyhaul.functions.text import folded
 
+# Up to this many rows, a group is not worth splitting over tasks.
+LARGE_GROUP = 50_000
+
+_MAX_HOT_VALUES = 10_000
+
 
 def stack(*feeds: DataFrame) -> DataFrame:
     """All rows of all feeds, repeats included, with null where a feed lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
 
+def hot_values(rows: DataFrame, number: ColumnOrName, more_than: int = LARGE_GROUP) -> list[int]:
+    """The numbers that fill more than `more_than` rows, and more than one in 10,000 of all rows.
+
+    The second condition keeps the list short, however large the table is.
+    """
+    row_count = rows.count()
+    if row_count <= more_than:
+        return []
+    threshold = max(more_than, row_count // _MAX_HOT_VALUES)
+    hot = rows.groupBy(number).count().where(F.col("count") > threshold).dropna()
+    return sorted(value for value, _ in hot.collect())
+
+
 def sum_by_name(
     rows: DataFrame, keys: Sequence[str], names: Sequence[str], terms: Mapping[str, ColumnOrName]
 ) -> DataFrame:

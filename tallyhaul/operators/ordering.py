@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.sources.folders import materialize
+from tallyhaul.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33

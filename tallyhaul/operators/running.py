@@ -1,8 +1,8 @@
 """Running totals and predecessors within groups of any size.
 
 A window sorts each group in one task, which a suspense account with a third of the feed would
-swamp. Here the table is cut, in sort order, into slices that are worked on side by side. A group
-that spans several slices is handed, in each, what its earlier slices add up to.
+swamp. So large groups are cut, in sort order, into slices that are worked on side by side, and
+each slice is handed what the slices before it add up to. All other groups stay in one piece.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName
 from tallyhaul.functions.aggregates import or_zero
-from tallyhaul.sources.folders import materialize
-
-ROWS_PER_SLICE = 100_000
-
-# Bounds the list of cuts and the carried totals, which every task receives. On a table too large
-# for this many cuts, the slices grow.
-_MAX_CUTS = 30_000
+from tallyhaul.operators.grouping import LARGE_GROUP, hot_values, stack
+from tallyhaul.sources.scratch import materialize
 
 
 def running_totals(
@@ -26,13 +21,14 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[str],
     amounts: Mapping[str, str],
-    rows_per_slice: int = ROWS_PER_SLICE,
+    large_group: int = LARGE_GROUP,
 ) -> DataFrame:
     """Add, under each name in `amounts`, that column's sum over the group up to and with this row.
 
-    `order` must tell the rows of a group apart. Null amounts count as 0.
+    `order` must tell the rows of a group apart. Null amounts count as 0. Without keys, the whole
+    table is one group.
     """
-    sliced = _sliced_with_carry(rows, keys, order, amounts, F.sum, rows_per_slice)
+    sliced = _sliced_with_carry(rows, keys, order, amounts, F.sum, large_group)
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [
         (or_zero(F.sum(amount).over(so_far)) + or_zero(name)).alias(name)
@@ -42,14 +38,14 @@ def running_totals(
 
 
 def with_predecessor(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], large_group: int = LARGE_GROUP
 ) -> DataFrame:
     """Add `previous`, a struct of the `order` columns of the row before; null in a group's first.
 
     `order` must tell the rows of a group apart.
     """
     place = F.struct(*order)
-    sliced = _sliced_with_carry(rows, keys, order, {"previous": place}, F.max, rows_per_slice)
+    sliced = _sliced_with_carry(rows, keys, order, {"previous": place}, F.max, large_group)
     previous = F.coalesce(F.lag(place).over(_within_slice(keys, order)), "previous")
     return sliced.select(*rows.columns, previous.alias("previous"))
 
@@ -64,48 +60,31 @@ def _sliced_with_carry(
     order: Sequence[str],
     values: Mapping[str, ColumnOrName],
     combine: Callable[[ColumnOrName], Column],
-    rows_per_slice: int,
+    large_group: int,
 ) -> DataFrame:
     """Add `_slice` and, under each name in `values`, its aggregate over the earlier slices."""
     rows = materialize(rows)
-    group = F.struct(*keys)
-    place = F.struct(group.alias("group"), *order)
-    cuts, cut_count = _draw_cuts(rows, place, rows_per_slice)
-    sliced = rows.withColumn("_slice", _cuts_passed(cuts, cut_count, place))
-
-    before, after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the groups at the two ends of a slice reach beyond it: at most two rows per slice.
+    # A small group that shares its hash with a large one is sliced too, which does it no harm.
+    group_hash = F.xxhash64(F.lit(0), *keys)
+    large = hot_values(rows, group_hash, large_group if keys else 0)
+    is_large = group_hash.isin(large)
+
+    sliced = (
+        rows.where(is_large)
+        .repartitionByRange(*keys, *order)
+        .withColumns({"_group": group_hash, "_slice": F.spark_partition_id()})
+    )
+    if large:
+        # The range bounds are sampled anew in every action, so the slices have to be stored.
+        sliced = materialize(sliced)
+
+    by_slice = Window.partitionBy("_group", *keys).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.struct(*keys, "_slice")
+    # Small enough to broadcast: one row per large group, and one more per shuffle partition.
     carried = (
-        sliced.where((group == before["group"]) | (group == after["group"]))
-        .groupBy(*keys, "_slice")
+        sliced.groupBy("_group", *keys, "_slice")
         .agg(*[combine(value).alias(name) for name, value in values.items()])
-        .select(
-            F.struct(*keys, "_slice").alias("_carried_to"),
-            *[combine(name).over(earlier).alias(name) for name in values],
-        )
+        .select(piece.alias("_to"), *[combine(name).over(earlier).alias(name) for name in values])
     )
-    here = F.struct(*keys, "_slice")
-    return sliced.join(F.broadcast(carried), here == F.col("_carried_to"), "left")
-
-
-def _draw_cuts(rows: DataFrame, place: Column, rows_per_slice: int) -> tuple[Column, int]:
-    """The places where slices start, as a sorted array literal, and how many there are.
-
-    Rows are drawn by their hash, so each group is cut in proportion to its size.
-    """
-    draw = F.xxhash64(place)
-    drawn = rows.where(draw % rows_per_slice == 0).orderBy(draw).limit(_MAX_CUTS)
-    cuts = drawn.agg(F.sort_array(F.collect_list(place)).alias("cuts"))
-    text, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), count
-
-
-def _cuts_passed(cuts: Column, cut_count: int, place: Column) -> Column:
-    """How many of the sorted cuts lie at or before a place, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    strides = [2**bit for bit in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance) if strides else F.lit(0)
+    return stack(rows.where(~is_large), sliced.join(F.broadcast(carried), piece == F.col("_to")))

@@ -18,6 +18,7 @@ from tallyhaul.plans.billing.feeds import (
     by_charge,
 )
 from tallyhaul.sources.catalog import Source, Tables
+from tallyhaul.sources.scratch import materialize
 
 
 def unbilled_charges(
@@ -28,7 +29,7 @@ def unbilled_charges(
     division: int = INVOICED_DIVISION,
 ) -> DataFrame:
     """Dispatch and stop charges by the first reason why no invoice shows them, or as 'billable'."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     runs = (
         tables.dispatches.where(F.col("service_date").isNotNull())
         .groupBy("dispatch_id")
@@ -49,7 +50,8 @@ def unbilled_charges(
     rates = lookup_join(tables.charge_rates, tables.branches, "branch_id", "left")
 
     on_stop = F.col("charge_level") == STOP_LEVEL
-    for_client = F.when(on_stop, F.col("division_id").eqNullSafe(division)).otherwise(F.col("clients_run"))
+    in_division = F.col("division_id").eqNullSafe(division)
+    for_client = F.when(on_stop, in_division).otherwise(F.col("clients_run"))
     listed = reads_as_any("type_name", ACCESSORIALS.values()) & (
         ~on_stop | F.col("type_id").eqNullSafe(HIGH_VALUE_STOP)
     )
@@ -70,7 +72,7 @@ def unbilled_charges(
 
 def cross_branch_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The dispatch charges that one location bills for the trucks of another."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     located = tables.branches.where(F.col("location").isNotNull())
     truck = [folded("truck_name").alias("truck_name"), "instance_id"]
 
@@ -94,7 +96,7 @@ def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The charges and adjustments that arrived more than once, and what the copies would add."""
     copies = F.count("*")
     return (
-        by_charge(Tables(spark, source).charges)
+        by_charge(Tables.of(spark, source).charges)
         .agg(
             copies.alias("copies"),
             as_total(F.col("client_rate") * (copies - 1)).alias("excess_amount"),
@@ -106,16 +108,14 @@ def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, source: Source, *, factor: int = 10) -> DataFrame:
-    """The charges of more than `factor` times their type's median, such as a slipped decimal point."""
-    tables = Tables(spark, source)
+    """The charges above `factor` times their type's median, as after a slipped decimal point."""
+    tables = Tables.of(spark, source)
     types = tables.charge_rates.where(F.col("type_id").isNotNull())
     charges = lookup_join(tables.charges.where(F.col("client_rate") != 0), types, "rate_id")
     sized = charges.withColumn("size", F.abs("client_rate"))
     typical = exact_percentiles(sized, "type_id", "size", {"typical_amount": 50})
-    return (
-        lookup_join(sized, typical, "type_id")
-        .where(F.col("size") > F.col("typical_amount") * factor)
-        .select(
-            "rate_id", "dispatch_id", "stop_id", "loaded_at", "type_id", "client_rate", "typical_amount"
-        )
+    # Once stored, the medians are known to be few, and the charges need not be shuffled.
+    compared = lookup_join(sized, materialize(typical), "type_id")
+    return compared.where(F.col("size") > F.col("typical_amount") * factor).select(
+        "rate_id", "dispatch_id", "stop_id", "loaded_at", "type_id", "client_rate", "typical_amount"
     )

@@ -50,7 +50,7 @@ LINKS = (
 
 
 def key_counts(tables: Tables, link: Link) -> DataFrame:
-    """Per `key` of a link, its rows on each side. What a join would give follows without joining."""
+    """Per `key` of a link, its rows on each side. These tell what a join would give."""
     child = tables.read(link.child)
     if link.charge_level:
         child = at_level(child, link.charge_level)
@@ -65,7 +65,7 @@ def key_counts(tables: Tables, link: Link) -> DataFrame:
 
 def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each join of the reports, how many rows it drops, keeps and multiplies."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     keyed, children, parents = F.col("key").isNotNull(), F.col("children"), F.col("parents")
     terms = {
         "child_rows": children,

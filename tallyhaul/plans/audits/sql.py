@@ -1,7 +1,9 @@
 """What each audit returns, in DuckDB's SQL. The tests hold the jobs against it."""
 
 from tallyhaul.functions.sql import fold, saturday, total
-from tallyhaul.plans.billing.sql import CURRENT_RUNS, IS_LISTED
+from tallyhaul.plans.billing.sql import CURRENT_RUNS, IS_LISTED, NEWEST_RUN_FIRST
+from tallyhaul.plans.payments.sql import PENDING
+from tallyhaul.plans.settlements.sql import CONTRACTOR_EXPENSES_BACKFILL
 
 
 def _link(child: str, column: str, parent: str, where: str = "true") -> str:
@@ -66,12 +68,14 @@ judged AS (
         WHEN type_name IS NULL THEN 'unknown_rate'
         WHEN location IS NULL THEN 'no_location'
         WHEN NOT if(level = 'stop',
-                    EXISTS (FROM stops s JOIN dated USING (dispatch_id) WHERE s.stop_id = c.stop_id),
+                    EXISTS (FROM stops s JOIN dated USING (dispatch_id)
+                            WHERE s.stop_id = c.stop_id),
                     EXISTS (FROM dated d WHERE d.dispatch_id = c.dispatch_id)) THEN 'no_dispatch'
         WHEN NOT if(level = 'stop', division_id IS NOT DISTINCT FROM 5,
                     EXISTS (FROM dated d WHERE d.dispatch_id = c.dispatch_id AND instance_id = 11))
             THEN 'other_client'
-        WHEN NOT {IS_LISTED} OR (level = 'stop' AND type_id IS DISTINCT FROM 63) THEN 'unlisted_type'
+        WHEN NOT {IS_LISTED} OR (level = 'stop' AND type_id IS DISTINCT FROM 63)
+            THEN 'unlisted_type'
         ELSE 'billable' END AS reason
     FROM charges c LEFT JOIN charge_rates USING (rate_id) LEFT JOIN branches USING (branch_id))
 SELECT level AS charge_level, reason, count(*) AS charge_count, {total("client_rate")} AS amount
@@ -83,7 +87,8 @@ WITH {CURRENT_RUNS},
 homes AS (
     SELECT DISTINCT dispatch_id, {fold("location")} AS truck_location
     FROM current_runs r
-    JOIN trucks t ON {fold("t.truck_name")} = {fold("r.truck_name")} AND t.instance_id = r.instance_id
+    JOIN trucks t ON {fold("t.truck_name")} = {fold("r.truck_name")}
+                 AND t.instance_id = r.instance_id
     JOIN branches USING (branch_id))
 SELECT truck_location, {fold("location")} AS rate_location, count(*) AS charge_count,
        {total("client_rate")} AS amount
@@ -109,3 +114,32 @@ typical AS (
 SELECT rate_id, dispatch_id, stop_id, loaded_at, type_id, client_rate, typical_amount
 FROM typed JOIN typical USING (type_id) WHERE abs(client_rate) > 10 * typical_amount
 """
+
+REPEATED_DISPATCH_OVERBILLING = f"""
+WITH runs AS (
+    SELECT *, row_number() OVER (PARTITION BY dispatch_id ORDER BY {NEWEST_RUN_FIRST}) = 1 AS due
+    FROM dispatches)
+SELECT {saturday("service_date")} AS week_end, {fold("location")} AS location,
+       count(*) AS billed_count, count(*) FILTER (due) AS due_count,
+       {total("client_total")} AS billed_total, {total("client_total", where="due")} AS due_total,
+       {total("client_total", where="NOT due")} AS overbilled
+FROM runs r JOIN trucks t ON {fold("t.truck_name")} = {fold("r.truck_name")}
+JOIN branches USING (branch_id)
+WHERE r.instance_id = 11 AND service_date IS NOT NULL GROUP BY 1, 2 HAVING bool_or(NOT due)
+"""
+
+MULTIPLIED_PAYMENTS = f"""
+WITH {PENDING}
+SELECT transaction_id, count(DISTINCT line) AS feed_rows, count(*) AS records,
+       {total("abs(applied)", 0)} AS amount_total
+FROM pending GROUP BY 1 HAVING count(*) > 1
+"""
+
+REPEATED_WITHHOLDINGS = f"""
+SELECT week_end, {fold("business_code")} AS business_code,
+       if(description LIKE '%Workers Compensation', 'insurance', 'compensation') AS charged_from,
+       count(*) // count(DISTINCT description) AS entries, {total("price")} AS amount
+FROM ({CONTRACTOR_EXPENSES_BACKFILL})
+WHERE business_code IS NOT NULL AND description NOT LIKE '%Tablets'
+GROUP BY 1, 2, 3 HAVING entries > 1
+"""

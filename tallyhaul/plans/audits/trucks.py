@@ -13,8 +13,8 @@ from tallyhaul.sources.catalog import Source, Tables
 
 
 def truck_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Different trucks whose name and instance read alike run together, which doubles tablet fees."""
-    tables = Tables(spark, source)
+    """Different trucks whose name and instance read alike run together, doubling tablet fees."""
+    tables = Tables.of(spark, source)
     sightings = stack(
         tables.trucks.select("truck_name", "instance_id", F.lit(True).alias("listed")),
         tables.dispatches.select("truck_name", "instance_id", F.lit(False).alias("listed")),
@@ -25,7 +25,10 @@ def truck_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
             folded("truck_name").alias("truck_name"),
             "instance_id",
         )
-        .agg(F.bool_or("listed").alias("listed"), F.count_if(~F.col("listed")).alias("dispatch_rows"))
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            F.count_if(~F.col("listed")).alias("dispatch_rows"),
+        )
         .where("listed")
     )
     shared = (
@@ -41,8 +44,8 @@ def truck_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
 def truck_name_overbilling(
     spark: SparkSession, source: Source, *, instance: int = INVOICED_INSTANCE
 ) -> DataFrame:
-    """Per week and location, what is billed beyond one match with one of the client's own trucks."""
-    tables = Tables(spark, source)
+    """Per week and location, what is billed beyond one match with the client's own trucks."""
+    tables = Tables.of(spark, source)
     name = folded("truck_name").alias("truck_key")
     is_clients = F.col("instance_id") == instance
     listings = (

@@ -1,27 +1,30 @@
-"""Billing run by run: the band-rate report, each run's full price, and the table of current runs."""
+"""Billing run by run at band rates: the weekly report, its backfill and its three parts."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.defaults import CLOSE_DATE, LOAD_CUTS, RERATED_BRANCHES
-from tallyhaul.functions.aggregates import add_up, as_total, or_zero
+from tallyhaul.defaults import CLOSE_DATE, RERATED_BRANCHES
 from tallyhaul.functions.dates import format_date_key
-from tallyhaul.operators.grouping import latest_rows, merge_spellings
+from tallyhaul.operators.grouping import merge_spellings
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.periods import ALL_WEEKS, Weeks, billed_week_end, loads_cut_at
+from tallyhaul.periods import ALL_WEEKS, Weeks, billed_week_end
 from tallyhaul.plans.backfill import WEEKS_PER_STEP, backfill_weeks
-from tallyhaul.plans.billing.exceptions import EXCEPTION_COUNTS, exceptions_per_dispatch
-from tallyhaul.plans.billing.feeds import DISPATCH_LEVEL, STOP_LEVEL, at_level
+from tallyhaul.plans.billing.exceptions import (
+    EXCEPTION_COUNTS,
+    delays_per_dispatch,
+    exceptions_per_dispatch,
+    is_failed,
+    stops_per_dispatch,
+)
 from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, weighted
 from tallyhaul.plans.billing.mileage import BAND_EDGES, mileage_bands
-from tallyhaul.plans.loads import merge_loads
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import publish
 
 # The headings under which the client receives the report. The bands are headed like "0 to <201".
@@ -53,37 +56,49 @@ def billing_rows(
     Only matches with a known contractor and division are shown, but a dispatch's exceptions count
     once for every match that it has in the week.
     """
-    trucks = tables.trucks
-    if branch_ids is not None:
-        trucks = trucks.where(F.col("branch_id").isin(list(branch_ids)))
-    placed = at_truck_branch(in_weeks(tables.dispatches, weeks), trucks, tables.branches)
-
-    bands = mileage_bands(edges)
-    in_division = placed.where(F.col("division_name").isNotNull())
-    lines = merge_spellings(
-        lookup_join(in_division, tables.businesses, "business_uid"),
-        ["week_end", "dispatch_id", "service_date", "miles"],
-        ["division_name", "location", "business_code"],
-        bands,
-    )
-
-    matched = placed.groupBy("week_end", "dispatch_id").agg(F.sum("matches").alias("matches"))
-    exceptions = exceptions_per_dispatch(tables.stops, tables.charges, tables.charge_rates)
-    counted = lookup_join(matched, exceptions, "dispatch_id").select(
-        "week_end", "dispatch_id", *[weighted(name).alias(name) for name in EXCEPTION_COUNTS]
-    )
-    return lookup_join(lines, counted, ["week_end", "dispatch_id"], "left").select(
+    placed = _placed(tables, weeks, branch_ids)
+    banded, counted = _banded(placed, tables, edges), _exception_counts(placed, tables)
+    return lookup_join(banded, counted, ["week_end", "dispatch_id"], "left").select(
         format_date_key("week_end").alias("week_end"),
         "division_name",
         "location",
         "dispatch_id",
         "business_code",
         "miles",
-        *bands,
+        *mileage_bands(edges),
         *EXCEPTION_COUNTS,
     )
 
 
+def _placed(tables: Tables, weeks: Weeks, branch_ids: Sequence[int] | None) -> DataFrame:
+    branches = tables.branches
+    if branch_ids is not None:
+        branches = branches.where(F.col("branch_id").isin(list(branch_ids)))
+    return at_truck_branch(in_weeks(tables.dispatches, weeks), tables.trucks, branches)
+
+
+def _banded(placed: DataFrame, tables: Tables, edges: Sequence[int]) -> DataFrame:
+    in_division = placed.where(F.col("division_name").isNotNull())
+    return merge_spellings(
+        lookup_join(in_division, tables.businesses, "business_uid"),
+        ["dispatch_id", "week_end", "service_date", "miles"],
+        ["division_name", "location", "business_code"],
+        mileage_bands(edges),
+    )
+
+
+def _exception_counts(placed: DataFrame, tables: Tables) -> DataFrame:
+    exceptions = exceptions_per_dispatch(tables.stops, tables.charges, tables.charge_rates)
+    return _once_per_match(placed, exceptions.drop("updated_at"))
+
+
+def _once_per_match(placed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts per dispatch, multiplied by the matches that the dispatch has in each week."""
+    matched = placed.groupBy("dispatch_id", "week_end").agg(F.sum("matches").alias("matches"))
+    multiplied = [weighted(name).alias(name) for name in counts.columns if name != "dispatch_id"]
+    return matched.join(counts, "dispatch_id").select("week_end", "dispatch_id", *multiplied)
+
+
 def issue_dispatch_billing(
     spark: SparkSession,
     source: Source,
@@ -93,9 +108,12 @@ def issue_dispatch_billing(
     branch_ids: Sequence[int] = RERATED_BRANCHES,
     edges: Sequence[int] = BAND_EDGES,
 ) -> DataFrame:
-    """Write and return the report of the week before the run date, which is today by default."""
+    """Bill the given branches' dispatches of the week before the run date, today by default.
+
+    Returns the report as read from its file.
+    """
     week = Weeks.only(billed_week_end(run_date))
-    report = billing_rows(Tables(spark, source), week, branch_ids, edges)
+    report = billing_rows(Tables.of(spark, source), week, branch_ids, edges)
     return publish(report, output_folder(spark, output) / "billing", billing_file(edges))
 
 
@@ -114,7 +132,7 @@ def dispatch_billing_backfill(
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the report for every branch and the given weeks in a table partitioned by week."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "dispatch_billing",
         lambda step: billing_rows(tables, step, None, edges),
@@ -124,49 +142,41 @@ def dispatch_billing_backfill(
     )
 
 
-def dispatch_invoice_detail(spark: SparkSession, source: Source) -> DataFrame:
-    """Each current dispatch's full price, with its own charges and those of its stops."""
-    tables = Tables(spark, source)
+def dispatch_mileage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: Weeks = ALL_WEEKS,
+    branch_ids: Sequence[int] | None = None,
+    edges: Sequence[int] = BAND_EDGES,
+) -> DataFrame:
+    """Each billable dispatch in its mileage band, with the service date that the bill hides."""
+    tables = Tables.of(spark, source)
+    return _banded(_placed(tables, weeks, branch_ids), tables, edges)
 
-    def charged(level: str, key: str) -> DataFrame:
-        return at_level(tables.charges, level).groupBy(key).agg(F.sum("client_rate").alias("amount"))
 
-    stops = tables.stops.select("dispatch_id", "stop_id").dropna().distinct()
-    on_stops = (
-        lookup_join(stops, charged(STOP_LEVEL, "stop_id"), "stop_id", "left")
-        .groupBy("dispatch_id")
-        .agg(F.count("*").alias("stop_count"), F.sum("amount").alias("stop_charges"))
-    )
-    on_run = charged(DISPATCH_LEVEL, "dispatch_id").withColumnRenamed("amount", "dispatch_charges")
-    shown = ["dispatch_id", "service_date", "client_total", "client_guarantee"]
-    parts = ("client_total", "client_guarantee", "dispatch_charges", "stop_charges")
-    return (
-        latest_rows(tables.dispatches, "dispatch_id", shown)
-        .join(on_run, "dispatch_id", "left")
-        .join(on_stops, "dispatch_id", "left")
-        .select(
-            *shown,
-            as_total(or_zero("dispatch_charges")).alias("dispatch_charges"),
-            or_zero("stop_count").alias("stop_count"),
-            as_total(or_zero("stop_charges")).alias("stop_charges"),
-            add_up(parts).alias("billed_total"),
-        )
-    )
+def failed_stop_counts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: Weeks = ALL_WEEKS,
+    branch_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """The refused and not-at-home stops that each dispatch is billed for, told apart."""
+    tables = Tables.of(spark, source)
+    counts = stops_per_dispatch(tables.stops.where(is_failed()))
+    failed = counts.withColumnRenamed("stop_count", "failed_stops")
+    return _once_per_match(_placed(tables, weeks, branch_ids), failed)
 
 
-def dispatch_upsert(
-    spark: SparkSession, source: Source, output: Output = None, *, cuts: Sequence[datetime] = LOAD_CUTS
+def dock_delay_counts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: Weeks = ALL_WEEKS,
+    branch_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Merge the loads between the cuts into the table of current dispatches, and return it.
-
-    The table is laid out by id, not by week, so a run that is corrected into another week leaves no
-    old version behind.
-    """
-    dispatches = Tables(spark, source).dispatches
-    return merge_loads(
-        output_folder(spark, output) / "current_dispatches",
-        "dispatch_id",
-        loads_cut_at(cuts),
-        lambda load: dispatches.where(load.holds()),
-        lambda rows: latest_rows(rows, "dispatch_id"),
-    )
+    """The dock delays of 30 and of 60 minutes that each dispatch is billed for."""
+    tables = Tables.of(spark, source)
+    delays = delays_per_dispatch(tables.charges, tables.charge_rates).drop("amount")
+    return _once_per_match(_placed(tables, weeks, branch_ids), delays)

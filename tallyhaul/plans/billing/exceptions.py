@@ -31,12 +31,27 @@ def distinct_stops(stops: DataFrame) -> DataFrame:
     return stops.groupBy("dispatch_id", "stop_id").agg(failed)
 
 
+def stops_per_dispatch(stops: DataFrame) -> DataFrame:
+    """Per dispatch, its rows of stops, repeats included, and those with each billed failure."""
+    return stops.groupBy("dispatch_id").agg(
+        F.count("*").alias("stop_count"),
+        F.count_if(F.col("failure_reason") == REFUSED).alias("refused"),
+        F.count_if(F.col("failure_reason") == NOT_AT_HOME).alias("not_at_home"),
+    )
+
+
 def dock_delays(charges: DataFrame, rates: DataFrame) -> DataFrame:
     """The dispatch charges for waiting at a dock, with their `type_id`."""
     delay_rates = rates.where(F.col("type_id").isin(*DELAY_TYPES.values()))
     return typed_charges(charges, delay_rates, DISPATCH_LEVEL)
 
 
+def delays_per_dispatch(charges: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per dispatch that waited, its delays of each length, null for none, and their `amount`."""
+    delays = dock_delays(charges, rates).groupBy("dispatch_id")
+    return delays.agg(*_delay_counts(), F.sum("client_rate").alias("amount"))
+
+
 def exceptions_per_dispatch(stops: DataFrame, charges: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per dispatch with exceptions: their counts, null for none, and when the last came.
 
@@ -68,30 +83,25 @@ def _at_location(tables: Tables, weeks: Weeks, per_dispatch: DataFrame) -> DataF
     return at_truck_branch(runs, tables.trucks, tables.branches)
 
 
-def failed_stop_rates(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
+def failed_stop_rates(
+    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
+) -> DataFrame:
     """Refused and not-at-home stops, and their share of all stops, per week and location."""
-    tables = Tables(spark, source)
-    per_dispatch = tables.stops.groupBy("dispatch_id").agg(
-        F.count("*").alias("stop_count"),
-        F.count_if(F.col("failure_reason") == REFUSED).alias("refused"),
-        F.count_if(F.col("failure_reason") == NOT_AT_HOME).alias("not_at_home"),
-    )
+    tables = Tables.of(spark, source)
+    placed = _at_location(tables, weeks, stops_per_dispatch(tables.stops))
     terms = {name: weighted(name) for name in ("stop_count", "refused", "not_at_home")}
-    counts = sum_by_name(_at_location(tables, weeks, per_dispatch), ["week_end"], ["location"], terms)
+    counts = sum_by_name(placed, ["week_end"], ["location"], terms)
     failed = F.col("refused") + F.col("not_at_home")
     return counts.withColumn("failure_rate", failed / F.col("stop_count"))
 
 
-def dock_delay_summary(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
+def dock_delay_summary(
+    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
+) -> DataFrame:
     """Dock delays and their cost per week and location of the truck that waited."""
-    tables = Tables(spark, source)
-    per_dispatch = (
-        dock_delays(tables.charges, tables.charge_rates)
-        .groupBy("dispatch_id")
-        .agg(*_delay_counts(), F.sum("client_rate").alias("amount"))
-    )
+    tables = Tables.of(spark, source)
     return (
-        _at_location(tables, weeks, per_dispatch)
+        _at_location(tables, weeks, delays_per_dispatch(tables.charges, tables.charge_rates))
         .groupBy("week_end", folded("location").alias("place"))
         .agg(
             F.min("location").alias("location"),

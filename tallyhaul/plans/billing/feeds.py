@@ -1,15 +1,18 @@
 """The feeds of a location invoice: deliveries, guarantees, two kinds of charge, and adjustments.
 
 Each finds its location in its own way. Deliveries and guarantees belong to the truck's branch,
-charges and adjustments to their rate's.
+charges and adjustments to their rate's. Beside `matches`, the rows of all but the adjustments carry
+`timely_matches`: the matches whose rows had all arrived when their week was invoiced.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhaul.defaults import INVOICED_DIVISION, INVOICED_INSTANCE
+from tallyhaul.functions import ColumnOrName, as_column
+from tallyhaul.functions.aggregates import sums
 from tallyhaul.functions.dates import is_saturday, issue_time
 from tallyhaul.functions.text import folded, reads_as
 from tallyhaul.operators.joins import lookup_join
@@ -33,7 +36,7 @@ ACCESSORIALS = {
     "guarantees": "Guarantees",
 }
 
-_CHARGE_FEED = ["week_end", "location", "type_name", "client_rate", "matches"]
+_CHARGE_FEED = ["week_end", "location", "type_name", "client_rate", "matches", "timely_matches"]
 
 
 @dataclass(frozen=True)
@@ -44,17 +47,16 @@ class InvoiceScope:
         weeks: the billing weeks.
         instance: the client system whose deliveries and dispatch charges are invoiced.
         division: the division whose stop charges and adjustments are invoiced.
-        as_issued: count only the rows that had arrived when their week was invoiced.
     """
 
     weeks: Weeks = ALL_WEEKS
     instance: int = INVOICED_INSTANCE
     division: int = INVOICED_DIVISION
-    as_issued: bool = False
 
-    def admit(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows, each with a `week_end`, that arrived early enough to count."""
-        return rows.where(F.col("loaded_at") < issue_time("week_end")) if self.as_issued else rows
+
+def is_late() -> Column:
+    """Whether a row arrived after the invoices of its `week_end` had gone out."""
+    return F.col("loaded_at") >= issue_time("week_end")
 
 
 def at_level(charges: DataFrame, level: str) -> DataFrame:
@@ -76,21 +78,26 @@ def typed_charges(charges: DataFrame, rates: DataFrame, level: str) -> DataFrame
 
 def deliveries(tables: Tables, scope: InvoiceScope) -> DataFrame:
     """The invoiced client's dispatch rows, at their truck's branch."""
-    return at_truck_branch(_client_dispatches(tables, scope), tables.trucks, tables.branches)
+    placed = at_truck_branch(_client_dispatches(tables, scope), tables.trucks, tables.branches)
+    return placed.withColumn("timely_matches", _if_timely("matches"))
 
 
 def guarantees(tables: Tables, scope: InvoiceScope) -> DataFrame:
     """The deliveries' top-ups to the guaranteed minimum, in the shape of charges."""
-    as_charge = {"type_name": F.lit(ACCESSORIALS["guarantees"]), "client_rate": F.col("client_guarantee")}
-    return deliveries(tables, scope).withColumns(as_charge).select(_CHARGE_FEED)
+    return (
+        deliveries(tables, scope)
+        .withColumn("type_name", F.lit(ACCESSORIALS["guarantees"]))
+        .withColumnRenamed("client_guarantee", "client_rate")
+        .select(_CHARGE_FEED)
+    )
 
 
 def dispatch_charges(tables: Tables, scope: InvoiceScope) -> DataFrame:
     """The charges on the invoiced client's dispatches, in the week of each row of the dispatch."""
     typed = typed_charges(tables.charges, tables.charge_rates, DISPATCH_LEVEL)
     billed = lookup_join(typed, tables.branches, "branch_id")
-    dated = lookup_join(billed, _weeks_worked(_client_dispatches(tables, scope)), "dispatch_id")
-    return scope.admit(dated).select(_CHARGE_FEED)
+    worked = _weeks_worked(_client_dispatches(tables, scope))
+    return _as_feed(lookup_join(billed, worked, "dispatch_id"))
 
 
 def stop_charges(tables: Tables, scope: InvoiceScope) -> DataFrame:
@@ -99,13 +106,13 @@ def stop_charges(tables: Tables, scope: InvoiceScope) -> DataFrame:
     billed = _in_division(typed_charges(tables.charges, rates, STOP_LEVEL), tables, scope)
     # Few stops carry such a charge, and only those go on to meet their dispatch.
     charged = lookup_join(tables.stops, billed.select("stop_id").distinct(), "stop_id", "left_semi")
-    worked = _weeks_worked(scope.admit(in_weeks(tables.dispatches, scope.weeks)))
+    worked = _weeks_worked(in_weeks(tables.dispatches, scope.weeks))
     stop_weeks = (
-        scope.admit(lookup_join(charged, worked, "dispatch_id"))
+        lookup_join(charged, worked, "dispatch_id")
         .groupBy("stop_id", "week_end")
-        .agg(F.sum("matches").alias("matches"))
+        .agg(*sums({"matches": "matches", "timely_matches": _if_timely("timely_matches")}))
     )
-    return scope.admit(lookup_join(billed, stop_weeks, "stop_id")).select(_CHARGE_FEED)
+    return _as_feed(lookup_join(billed, stop_weeks, "stop_id"))
 
 
 def adjustments(tables: Tables, scope: InvoiceScope) -> DataFrame:
@@ -114,17 +121,25 @@ def adjustments(tables: Tables, scope: InvoiceScope) -> DataFrame:
         F.col("is_invoiced") & scope.weeks.hold("adjustment_date") & is_saturday("adjustment_date")
     )
     typed = typed_charges(invoiced, tables.charge_rates, ADJUSTMENT_LEVEL)
-    billed = _in_division(typed, tables, scope).withColumnRenamed("adjustment_date", "week_end")
-    return scope.admit(billed).select("week_end", "location", "client_rate")
+    billed = _in_division(typed, tables, scope)
+    return billed.select(F.col("adjustment_date").alias("week_end"), "location", "client_rate")
 
 
 def _client_dispatches(tables: Tables, scope: InvoiceScope) -> DataFrame:
-    clients = tables.dispatches.where(F.col("instance_id") == scope.instance)
-    return scope.admit(in_weeks(clients, scope.weeks))
+    return in_weeks(tables.dispatches.where(F.col("instance_id") == scope.instance), scope.weeks)
 
 
 def _weeks_worked(dispatches: DataFrame) -> DataFrame:
-    return dispatches.groupBy("dispatch_id", "week_end").agg(F.count("*").alias("matches"))
+    each = {"matches": F.lit(1), "timely_matches": _if_timely(F.lit(1))}
+    return dispatches.groupBy("dispatch_id", "week_end").agg(*sums(each))
+
+
+def _if_timely(matches: ColumnOrName) -> Column:
+    return F.when(is_late(), 0).otherwise(as_column(matches))
+
+
+def _as_feed(charges: DataFrame) -> DataFrame:
+    return charges.withColumn("timely_matches", _if_timely("timely_matches")).select(_CHARGE_FEED)
 
 
 def _in_division(charges: DataFrame, tables: Tables, scope: InvoiceScope) -> DataFrame:

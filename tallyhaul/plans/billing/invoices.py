@@ -1,4 +1,4 @@
-"""The weekly invoice per location: issuing it, rebuilding it and restating it."""
+"""The weekly invoice per location: issuing it, rebuilding it and adding its adjustments."""
 
 from dataclasses import replace
 from datetime import date
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.defaults import CLOSE_DATE, INVOICED_DIVISION, INVOICED_INSTANCE
-from tallyhaul.functions.aggregates import add_up, as_total, pivot_terms, sums, total, total_or_zero
+from tallyhaul.functions.aggregates import as_total, pivot_terms, sums, total
 from tallyhaul.functions.text import folded
 from tallyhaul.operators.grouping import stack, sum_by_name
 from tallyhaul.periods import Weeks, billed_week_end
@@ -16,9 +16,9 @@ from tallyhaul.plans.billing import feeds
 from tallyhaul.plans.billing.feeds import ACCESSORIALS, InvoiceScope
 from tallyhaul.plans.billing.matching import weighted
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, materialize, output_folder
 from tallyhaul.sources.formats import Csv
-from tallyhaul.sources.stored import StoredTable, publish
+from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.stored import publish
 
 # The headings under which the client receives the invoice.
 INVOICE_FILE = Csv(
@@ -27,11 +27,11 @@ INVOICE_FILE = Csv(
         "delivery_subtotal": "Delivery Subtotal",
         "truck_count": "#Trucks",
         **ACCESSORIALS,
+        "invoice_adjustments": "Invoice Adjustments",
+        "invoice_total": "Invoice Total",
     }
 )
 
-_INVOICE_KEY = ["week_end", "location"]
-
 
 def invoice_rows(tables: Tables, scope: InvoiceScope) -> DataFrame:
     """One row per week and location with deliveries. Charges elsewhere reach no invoice.
@@ -56,7 +56,8 @@ def invoice_rows(tables: Tables, scope: InvoiceScope) -> DataFrame:
         _beside(delivered, charges, charged)
         .withColumn("guarantees", guarantees)
         .select(
-            *_INVOICE_KEY,
+            "week_end",
+            "location",
             "delivery_subtotal",
             "truck_count",
             *[as_total(name).alias(name) for name in ACCESSORIALS],
@@ -79,11 +80,19 @@ def issue_location_invoice(
     run_date: date | None = None,
     instance: int = INVOICED_INSTANCE,
     division: int = INVOICED_DIVISION,
+    adjusted: bool = False,
 ) -> DataFrame:
-    """Write and return the invoice of the week before the run date, which is today by default."""
+    """Invoice each location's deliveries and extra charges of the week before the run date.
+
+    The run date is today by default. With `adjusted`, two more columns show the week's invoiced
+    adjustments and the subtotal including them. Returns the invoice as read from its file.
+    """
+    tables = Tables.of(spark, source)
     scope = InvoiceScope(Weeks.only(billed_week_end(run_date)), instance, division)
-    invoice = invoice_rows(Tables(spark, source), scope).drop("week_end")
-    return publish(invoice, output_folder(spark, output) / "invoice", INVOICE_FILE)
+    invoice = invoice_rows(tables, scope)
+    if adjusted:
+        invoice = _with_adjustments(invoice, tables, scope)
+    return publish(invoice.drop("week_end"), output_folder(spark, output) / "invoice", INVOICE_FILE)
 
 
 def location_invoice(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -100,7 +109,7 @@ def location_invoice_backfill(
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the invoices of the scope's weeks, by default all, in a table partitioned by week."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "location_invoices",
         lambda weeks: invoice_rows(tables, replace(scope, weeks=weeks)),
@@ -114,47 +123,14 @@ def invoice_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """Each delivery subtotal plus the week's invoiced adjustments; null where there are none."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     subtotal = {"delivery_subtotal": weighted("client_total")}
     delivered = sum_by_name(feeds.deliveries(tables, scope), ["week_end"], ["location"], subtotal)
-    adjusted = [total("client_rate").alias("invoice_adjustments")]
-    return _beside(delivered, feeds.adjustments(tables, scope), adjusted).withColumn(
-        "invoice_total", as_total(F.col("delivery_subtotal") + F.col("invoice_adjustments"))
-    )
+    return _with_adjustments(delivered, tables, scope)
 
 
-def invoice_restatement(
-    spark: SparkSession, source: Source, output: Output = None, *, scope: InvoiceScope = InvoiceScope()
-) -> DataFrame:
-    """Bring the table of invoice totals up to date, and return those that late rows have changed.
-
-    A week enters the table with the totals as issued, which then stay as they are. Each run merges
-    in the current totals that differ from the stored ones, and leaves the table alone if none do.
-    """
-    tables = Tables(spark, source)
-    table = StoredTable(output_folder(spark, output) / "invoice_totals", partition_by="week_end")
-
-    issued = _location_totals(tables, replace(scope, as_issued=True), "issued_total")
-    unrecorded = issued.where(~F.col("week_end").cast("string").isin(table.partitions()))
-    table.append(unrecorded.withColumn("current_total", F.col("issued_total")))
-
-    stored = table.read().where(scope.weeks.hold("week_end"))
-    current = _location_totals(tables, replace(scope, as_issued=False), "current_total")
-    compared = (
-        stack(stored.withColumnRenamed("current_total", "stored_total"), current)
-        .groupBy(_INVOICE_KEY)
-        .agg(*[total_or_zero(f"{kind}_total").alias(f"{kind}_total") for kind in ("issued", "current", "stored")])
-    )
-    changes = compared.where(F.col("current_total") != F.col("stored_total")).drop("stored_total")
-    table.upsert(materialize(changes), _INVOICE_KEY)
-
-    difference = as_total(F.col("current_total") - F.col("issued_total"))
-    restated = table.read().where(scope.weeks.hold("week_end")).withColumn("difference", difference)
-    return restated.where(F.col("difference") != 0)
-
-
-def _location_totals(tables: Tables, scope: InvoiceScope, name: str) -> DataFrame:
-    amount = add_up(["delivery_subtotal", *ACCESSORIALS])
-    return invoice_rows(tables, scope).select(
-        "week_end", folded("location").alias("location"), amount.alias(name)
+def _with_adjustments(invoices: DataFrame, tables: Tables, scope: InvoiceScope) -> DataFrame:
+    adjusted = [total("client_rate").alias("invoice_adjustments")]
+    return _beside(invoices, feeds.adjustments(tables, scope), adjusted).withColumn(
+        "invoice_total", as_total(F.col("delivery_subtotal") + F.col("invoice_adjustments"))
     )

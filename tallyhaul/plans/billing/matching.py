@@ -43,8 +43,10 @@ def at_truck_branch(
     Trucks are recognised by name alone, whatever their instance, unless `truck_key` says otherwise.
     """
     truck_key = folded("truck_name") if truck_key is None else truck_key
-    listings = trucks.groupBy(truck_key.alias("truck_key"), "branch_id").agg(
-        F.count("*").alias("matches")
+    listings = (
+        lookup_join(trucks, branches, "branch_id")
+        .groupBy(truck_key.alias("truck_key"), *branches.columns)
+        .agg(F.count("*").alias("matches"))
     )
-    listed = lookup_join(dispatches.withColumn("truck_key", truck_key), listings, "truck_key")
-    return lookup_join(listed.drop("truck_key"), branches, "branch_id")
+    keyed = dispatches.withColumn("truck_key", truck_key)
+    return lookup_join(keyed, listings, "truck_key").drop("truck_key")

@@ -24,10 +24,14 @@ def mileage_bands(edges: Sequence[int]) -> dict[str, Column]:
 
 
 def mileage_band_summary(
-    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS, edges: Sequence[int] = BAND_EDGES
+    spark: SparkSession,
+    source: Source,
+    *,
+    weeks: Weeks = ALL_WEEKS,
+    edges: Sequence[int] = BAND_EDGES,
 ) -> DataFrame:
     """The billable dispatches per mileage band for each week, division and location."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     dated = in_weeks(tables.dispatches, weeks)
     contracted = lookup_join(dated, tables.businesses, "business_uid", "left_semi")
     branches = tables.branches.where(F.col("division_name").isNotNull())
@@ -45,7 +49,7 @@ def approx_mileage_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     An estimate would do, but miles come in tenths, so counting them is as cheap and is exact.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     driven = tables.dispatches.where(F.col("miles") >= 0)
     placed = at_truck_branch(driven, tables.trucks, tables.branches)
     percents = {f"miles_p{percent}": percent for percent in (50, 75, 90, 99)}

@@ -16,7 +16,7 @@ def revenue_rollup(
     """Delivery revenue, dispatches and contractors by week, location, division and in total."""
     # The rollup copies its input once per level, so it gets subtotals rather than dispatches.
     per_contractor = (
-        deliveries(Tables(spark, source), scope)
+        deliveries(Tables.of(spark, source), scope)
         .withColumns({name: folded(name) for name in ("division_name", "location")})
         .groupBy("division_name", "location", "week_end", "business_uid")
         .agg(F.sum("matches").alias("runs"), F.sum(weighted("client_total")).alias("revenue"))
@@ -36,6 +36,34 @@ def revenue_rollup(
     return rolled.select("level", *rolled.columns[:-1])
 
 
+def invoice_completeness(
+    spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
+) -> DataFrame:
+    """How each week's delivery revenue came in day by day, to judge how early it can be invoiced.
+
+    `days_after` counts from the week's Saturday. `share_so_far` is the share of the week's matched
+    dispatches that had arrived by the end of that day.
+    """
+    days_after = F.datediff(F.col("loaded_at").cast("date"), "week_end").alias("days_after")
+    daily = (
+        deliveries(Tables.of(spark, source), scope)
+        .groupBy("week_end", days_after)
+        .agg(
+            F.sum("matches").alias("truck_count"),
+            total_or_zero(weighted("client_total")).alias("delivery_subtotal"),
+        )
+    )
+    # A week has one row per day of arrival, so the calendar bounds these windows.
+    week = Window.partitionBy("week_end")
+    so_far = week.orderBy("days_after")
+    return daily.withColumns(
+        {
+            "subtotal_so_far": as_total(F.sum("delivery_subtotal").over(so_far)),
+            "share_so_far": F.sum("truck_count").over(so_far) / F.sum("truck_count").over(week),
+        }
+    )
+
+
 def weekly_revenue(tables: Tables, scope: InvoiceScope) -> DataFrame:
     """The `delivery_subtotal` of each named location in each week in which it delivered."""
     return (
@@ -53,7 +81,7 @@ def location_revenue_trend(
     # A location has one row per week, so the calendar bounds these windows.
     by_week = Window.partitionBy("location").orderBy("week_end")
     before_next = F.coalesce(F.date_sub(F.lead("week_end").over(by_week), 7), "week_end")
-    spans = weekly_revenue(Tables(spark, source), scope).withColumn("until", before_next)
+    spans = weekly_revenue(Tables.of(spark, source), scope).withColumn("until", before_next)
     each_week = F.sequence("week_end", "until", F.expr("INTERVAL 7 DAYS"))
     filled = spans.select(
         "location", F.posexplode(each_week).alias("weeks_idle", "week_end"), "delivery_subtotal"

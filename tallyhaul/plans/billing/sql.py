@@ -1,17 +1,20 @@
 """What each billing job returns, stated as plainly as possible in DuckDB's SQL.
 
-The statements spell out every matching pair, where the jobs count and weight. The tests hold the two
-against each other.
+The statements spell out every matching pair, where the jobs count and weight. The tests hold the
+two against each other.
 """
 
-from tallyhaul.functions.sql import fold, latest, saturday, total
+from tallyhaul.functions.sql import fold, latest, newest_first, saturday, total
 
-_TIE_BREAKERS = "service_date truck_name instance_id business_uid miles client_total client_guarantee"
+NEWEST_RUN_FIRST = newest_first(
+    "service_date truck_name instance_id business_uid miles client_total client_guarantee"
+)
 
-CURRENT_RUNS = f"current_runs AS ({latest('dispatches', 'dispatch_id', _TIE_BREAKERS)})"
+CURRENT_RUNS = f"current_runs AS ({latest('dispatches', 'dispatch_id', NEWEST_RUN_FIRST)})"
 
 MATCHES = f"""runs AS (SELECT *, {saturday("service_date")} AS week_end FROM dispatches),
-depots AS (SELECT *, {fold("location")} AS place, {fold("division_name")} AS division FROM branches),
+depots AS (
+    SELECT *, {fold("location")} AS place, {fold("division_name")} AS division FROM branches),
 matches AS (
     SELECT r.*, b.*
     FROM runs r JOIN trucks t ON {fold("t.truck_name")} = {fold("r.truck_name")}
@@ -29,7 +32,8 @@ rated AS (
     WHERE type_name IS NOT NULL),
 adjusted AS (
     FROM rated
-    WHERE level = 'ADJUSTMENT' AND is_invoiced AND dayofweek(adjustment_date) = 6 AND division_id = 5),
+    WHERE level = 'ADJUSTMENT' AND is_invoiced AND dayofweek(adjustment_date) = 6
+      AND division_id = 5),
 items AS (
     FROM (
         SELECT 'TRUCK' AS level, week_end, location, place, 'Guarantees' AS type_name,
@@ -68,31 +72,47 @@ def _extras(where: str = "true") -> str:
     )
 
 
-def _billing(where: str) -> str:
-    return f"""
-WITH {MATCHES}, {DELAYS},
+def _billing_parts(where: str = "week_end IS NOT NULL") -> str:
+    return f"""{MATCHES}, {DELAYS},
 chosen AS (FROM matches WHERE {where}),
 failures AS (
-    SELECT week_end, dispatch_id, count(*) AS failed_stops
+    SELECT week_end, dispatch_id, count(*) AS failed_stops,
+           count(*) FILTER (failure_reason = 3) AS refused,
+           count(*) FILTER (failure_reason = 7) AS not_at_home
     FROM chosen JOIN stops USING (dispatch_id) WHERE failure_reason IN (3, 7) GROUP BY ALL),
 waits AS (
     SELECT week_end, dispatch_id, nullif(count(*) FILTER (type_id = 53), 0) AS delayed_30,
            nullif(count(*) FILTER (type_id = 54), 0) AS delayed_60
     FROM chosen JOIN delays USING (dispatch_id) GROUP BY ALL),
 banded AS (
-    SELECT week_end, min(division_name) AS division_name, min(location) AS location, dispatch_id,
-           min(business_code) AS business_code, miles, {_BANDS}
+    SELECT dispatch_id, week_end, service_date, miles, min(division_name) AS division_name,
+           min(location) AS location, min(business_code) AS business_code, {_BANDS}
     FROM chosen JOIN businesses USING (business_uid) WHERE division IS NOT NULL
-    GROUP BY week_end, service_date, division, place, dispatch_id, {fold("business_code")}, miles)
-SELECT * REPLACE (strftime(week_end, '%Y%m%d') AS week_end)
-FROM (FROM banded LEFT JOIN failures USING (week_end, dispatch_id)
-                  LEFT JOIN waits USING (week_end, dispatch_id))
+    GROUP BY 1, 2, 3, 4, division, place, {fold("business_code")})"""
+
+
+def _billing(parts: str) -> str:
+    return f"""
+WITH {parts}
+SELECT strftime(week_end, '%Y%m%d') AS week_end, division_name, location, dispatch_id,
+       business_code, miles, miles_0_201, miles_201_251, miles_251_301, quote, failed_stops,
+       delayed_30, delayed_60
+FROM banded LEFT JOIN failures USING (week_end, dispatch_id)
+            LEFT JOIN waits USING (week_end, dispatch_id)
 """
 
 
-DISPATCH_BILLING = _billing("week_end = DATE '2017-11-04' AND branch_id BETWEEN 0 AND 12")
+DISPATCH_BILLING = _billing(
+    _billing_parts("week_end = DATE '2017-11-04' AND branch_id BETWEEN 0 AND 12")
+)
+
+DISPATCH_BILLING_BACKFILL = _billing(_billing_parts())
 
-DISPATCH_BILLING_BACKFILL = _billing("week_end IS NOT NULL")
+DISPATCH_MILEAGE = f"WITH {_billing_parts()} SELECT * FROM banded"
+
+FAILED_STOP_COUNTS = f"WITH {_billing_parts()} SELECT * FROM failures"
+
+DOCK_DELAY_COUNTS = f"WITH {_billing_parts()} SELECT * FROM waits"
 
 DISPATCH_UPSERT = f"WITH {CURRENT_RUNS} SELECT * FROM current_runs"
 
@@ -134,7 +154,8 @@ valued AS (
     FROM items),
 totals AS (
     SELECT week_end, place AS location,
-           if(bool_or(level = 'TRUCK' AND on_time), {total("worth", 4, "on_time")}, 0) AS issued_total,
+           if(bool_or(level = 'TRUCK' AND on_time), {total("worth", 4, "on_time")}, 0)
+               AS issued_total,
            if(bool_or(level = 'TRUCK'), {total("worth")}, 0) AS current_total
     FROM valued GROUP BY week_end, place)
 SELECT *, current_total - issued_total AS difference FROM totals WHERE current_total <> issued_total
@@ -199,6 +220,19 @@ UNION ALL SELECT 'division', division, NULL, NULL, {_REVENUE} GROUP BY division
 UNION ALL SELECT 'total', NULL, NULL, NULL, {_REVENUE} HAVING count(*) > 0
 """
 
+INVOICE_COMPLETENESS = f"""
+WITH {MATCHES},
+invoiced AS (
+    SELECT week_end, (loaded_at::DATE - week_end)::INTEGER AS arrived, client_total
+    FROM matches WHERE instance_id = 11 AND week_end IS NOT NULL)
+SELECT week_end, days_after, count(*) FILTER (arrived = days_after) AS truck_count,
+       {total("client_total", where="arrived = days_after")} AS delivery_subtotal,
+       {total("client_total", where="arrived <= days_after")} AS subtotal_so_far,
+       count(*) FILTER (arrived <= days_after) / count(*) AS share_so_far
+FROM (SELECT DISTINCT week_end, arrived AS days_after FROM invoiced) JOIN invoiced USING (week_end)
+GROUP BY week_end, days_after
+"""
+
 LOCATION_REVENUE_TREND = f"""
 WITH {MATCHES},
 invoiced AS (FROM matches WHERE instance_id = 11 AND week_end IS NOT NULL AND place IS NOT NULL),

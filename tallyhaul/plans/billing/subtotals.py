@@ -12,9 +12,11 @@ from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, weighted
 from tallyhaul.sources.catalog import Source, Tables
 
 
-def delivery_subtotals(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
+def delivery_subtotals(
+    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
+) -> DataFrame:
     """Delivery revenue, guarantees and matched dispatches per week, client system and location."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     return sum_by_name(
         at_truck_branch(in_weeks(tables.dispatches, weeks), tables.trucks, tables.branches),
         ["week_end", "instance_id"],
@@ -31,21 +33,21 @@ def dispatch_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The invoiced client's dispatch charges per week, billing location and type."""
-    return _by_type(feeds.dispatch_charges(Tables(spark, source), scope))
+    return _by_type(feeds.dispatch_charges(Tables.of(spark, source), scope))
 
 
 def stop_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The invoiced division's high-value stop charges per week and billing location."""
-    return _by_type(feeds.stop_charges(Tables(spark, source), scope))
+    return _by_type(feeds.stop_charges(Tables.of(spark, source), scope))
 
 
 def guarantee_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The top-ups to the client's guaranteed minimum per week and location of the truck."""
-    return _by_type(feeds.guarantees(Tables(spark, source), scope)).drop("charge_count")
+    return _by_type(feeds.guarantees(Tables.of(spark, source), scope)).drop("charge_count")
 
 
 def _by_type(charges: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def invoice_adjustments(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The invoiced adjustments per week and location, whether or not it had deliveries."""
-    adjustments = feeds.adjustments(Tables(spark, source), scope)
+    adjustments = feeds.adjustments(Tables.of(spark, source), scope)
     terms = {"adjustment_count": F.lit(1), "amount": "client_rate"}
     return sum_by_name(adjustments, ["week_end"], ["location"], terms)
 
@@ -66,7 +68,7 @@ def accessorial_matrix(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The five invoiced kinds of extra charge side by side, also where nothing was delivered."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     charges = stack(
         feeds.dispatch_charges(tables, scope),
         feeds.stop_charges(tables, scope),

@@ -1,6 +1,7 @@
-"""The weekly close: all four standing reports for one run date, and the calendar that it follows."""
+"""The weekly close: all four standing reports for one run date, and the calendar it follows."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,19 +11,30 @@ from pyspark.sql import functions as F
 from tallyhaul.defaults import CLOSE_DATE, INVOICED_DIVISION, INVOICED_INSTANCE, RERATED_BRANCHES
 from tallyhaul.functions.aggregates import or_zero, total_or_zero
 from tallyhaul.functions.dates import format_date_key, last_week_ending, week_ending, week_label
-from tallyhaul.operators.grouping import stack
 from tallyhaul.periods import billed_week_end
 from tallyhaul.plans.billing.dispatches import issue_dispatch_billing
 from tallyhaul.plans.billing.invoices import issue_location_invoice
 from tallyhaul.plans.payments.feed import FeedRules
-from tallyhaul.plans.payments.submission import Payees, payment_submission
+from tallyhaul.plans.payments.submission import BATCHES, Payees, payment_submission
 from tallyhaul.plans.settlements.expenses import contractor_expenses
 from tallyhaul.plans.settlements.lines import TabletFee
 from tallyhaul.session import side_by_side
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
+from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.stored import StoredTable
+from tallyhaul.sources.scratch import Output, output_folder
+
+_log = logging.getLogger(__name__)
+
+# The column of each report that its control total sums.
+_CONTROL_COLUMNS = {
+    "payment_submission": "amount",
+    "contractor_expenses": "price",
+    "dispatch_billing": "miles",
+    "location_invoice": "delivery_subtotal",
+}
+
+_LOG_ENTRY = "report string, week_end date, row_count bigint, control_total decimal(38,4)"
 
 
 def close_week(
@@ -33,6 +45,8 @@ def close_week(
     run_date: date | None = None,
     rules: FeedRules = FeedRules(),
     payees: Payees = Payees(),
+    batches: int = BATCHES,
+    batch: int | None = None,
     fee: TabletFee = TabletFee(),
     branch_ids: Sequence[int] = RERATED_BRANCHES,
     instance: int = INVOICED_INSTANCE,
@@ -40,46 +54,61 @@ def close_week(
 ) -> DataFrame:
     """Publish the four reports of the week before the run date, today by default; return the log.
 
-    Each report goes to `<output>/<report>/<week end>`. Once it is complete, its row count and control
-    total, taken from the published files, enter the run log. A restart skips the logged reports.
+    Each report goes to `<output>/<report>/<week end>`. Once it is complete, its row count and
+    control total, taken from the published files, go to `<output>/run_log/<week end>`. A restart
+    skips the reports that it finds there.
     """
     run_date = run_date or date.today()
     week_end = billed_week_end(run_date)
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     tables.check(*SCHEMAS)
     opened = {name: tables.read(name) for name in SCHEMAS}
     folder = output_folder(spark, output)
+    run_log = folder / "run_log" / str(week_end)
+
+    def step(report: str, issue: Callable[..., DataFrame], **settings) -> Callable[[], None]:
+        publish = partial(issue, spark, opened, folder / report / str(week_end), **settings)
+        return partial(_publish_once, report, week_end, publish, run_log)
 
-    # Each report with the column that its control total sums.
-    reports = {
-        "payment_submission": (partial(payment_submission, rules=rules, payees=payees), "amount"),
-        "contractor_expenses": (partial(contractor_expenses, week_end=week_end, fee=fee), "price"),
-        "dispatch_billing": (
-            partial(issue_dispatch_billing, run_date=run_date, branch_ids=branch_ids),
-            "miles",
+    side_by_side(
+        spark,
+        step(
+            "payment_submission",
+            payment_submission,
+            rules=rules,
+            payees=payees,
+            batches=batches,
+            batch=batch,
         ),
-        "location_invoice": (
-            partial(issue_location_invoice, run_date=run_date, instance=instance, division=division),
-            "delivery_subtotal",
+        step("contractor_expenses", contractor_expenses, week_end=week_end, fee=fee),
+        step("dispatch_billing", issue_dispatch_billing, run_date=run_date, branch_ids=branch_ids),
+        step(
+            "location_invoice",
+            issue_location_invoice,
+            run_date=run_date,
+            instance=instance,
+            division=division,
         ),
-    }
+    )
+    return spark.read.json(run_log.path, _LOG_ENTRY, multiLine=True, mode="FAILFAST")
 
-    def finish(name: str) -> DataFrame:
-        entry = StoredTable(folder / "run_log" / str(week_end) / name)
-        if not entry.exists():
-            issue, control_column = reports[name]
-            published = issue(spark, opened, folder / name / str(week_end))
-            entry.replace(
-                published.agg(
-                    F.lit(name).alias("report"),
-                    F.lit(week_end).alias("week_end"),
-                    F.count("*").alias("row_count"),
-                    total_or_zero(control_column).alias("control_total"),
-                )
-            )
-        return entry.read()
 
-    return stack(*side_by_side(spark, *[partial(finish, name) for name in reports]))
+def _publish_once(
+    report: str, week_end: date, publish: Callable[[], DataFrame], run_log: Folder
+) -> None:
+    if run_log.has(f"{report}.json"):
+        _log.info("%s is already published for the week ending %s", report, week_end)
+        return
+    totals = publish().agg(F.count("*"), total_or_zero(_CONTROL_COLUMNS[report]))
+    row_count, control_total = totals.first()
+    entry = {
+        "report": report,
+        "week_end": str(week_end),
+        "row_count": row_count,
+        "control_total": f"{control_total:f}",
+    }
+    run_log.add_record(f"{report}.json", entry)
+    _log.info("published %s", entry)
 
 
 def weekly_close(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -88,10 +117,11 @@ def weekly_close(spark: SparkSession, source: Source, output: Output = None) ->
 
 
 def billing_weeks(spark: SparkSession, source: Source) -> DataFrame:
-    """For a run on each service date, the week that it bills and the one before, with their volume."""
-    dated = Tables(spark, source).dispatches.where(F.col("service_date").isNotNull())
+    """For a run on each service date, the week it bills and the one before, with their volume."""
+    dated = Tables.of(spark, source).dispatches.where(F.col("service_date").isNotNull())
     daily = dated.groupBy(F.col("service_date").alias("run_date")).count()
-    weekly = daily.groupBy(week_ending("run_date").alias("week_end")).agg(F.sum("count").alias("rows"))
+    by_week = daily.groupBy(week_ending("run_date").alias("week_end"))
+    weekly = by_week.agg(F.sum("count").alias("rows"))
     return (
         daily.select("run_date", F.explode(F.lit([0, 1])).alias("weeks_back"))
         .withColumn("week_end", last_week_ending("run_date", "weeks_back"))

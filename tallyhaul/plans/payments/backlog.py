@@ -14,18 +14,20 @@ from tallyhaul.plans.payments import feed
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.ledger import live_postings
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
+from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import publish
 
 # How far an id has come. The furthest stage that any of its rows or postings reaches is the id's.
 _ELIGIBLE, _CLEAN, _POSTED = 1, 2, 3
 
+_IDENTIFYING = ("transaction_id", "source_account", "date_text", "amount_text")
+
 
 def clean_ids(payments: DataFrame, rules: FeedRules) -> DataFrame:
     """The ids of the eligible rows that repeat no other. Every copy of a repeated row is left out.
 
-    A key that occurs once has one id, so the grouping can carry it and no join back is needed. Rows
-    without a key are grouped by id instead, which keeps them all.
+    A key that occurs once has one id, so the grouping can carry it and no join back is needed.
+    Rows without a key are grouped by id instead, which keeps them all.
     """
     keyed = payments.where(feed.is_eligible(rules.scale)).select(
         feed.match_key(rules.compare_fields).alias("match_key"), "transaction_id"
@@ -51,7 +53,8 @@ def pending_rows(
         posted = posted.union(sent.select("transaction_id"))
     stages = _furthest_stage({_CLEAN: clean_ids(payments, rules), _POSTED: posted})
     pending_ids = stages.where(F.col("stage") == _CLEAN)
-    rows = lookup_join(payments.where(feed.is_readable()), pending_ids, "transaction_id", "left_semi")
+    readable = payments.where(feed.is_readable())
+    rows = lookup_join(readable, pending_ids, "transaction_id", "left_semi")
     return rows.withColumn("account_key", folded("source_account"))
 
 
@@ -61,6 +64,12 @@ def with_account_numbers(pending: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(pending, numbers, "account_key")
 
 
+def mapped_backlog(tables: Tables, rules: FeedRules) -> DataFrame:
+    """All pending rows, each once per mapping of its loan."""
+    pending = pending_rows(tables.payments, tables.postings, rules)
+    return with_account_numbers(pending, tables.accounts)
+
+
 def mappings_per_loan(accounts: DataFrame) -> DataFrame:
     """One row per `account_key`, with the number of `mappings` that the loan has."""
     loans = accounts.groupBy(folded("source_account").alias("account_key"))
@@ -73,59 +82,59 @@ def _furthest_stage(ids_at: dict[int, DataFrame]) -> DataFrame:
 
 
 def eligible_payments(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    *,
-    rules: FeedRules = FeedRules(),
-    view: str = "eligible_payments",
+    spark: SparkSession, source: Source, output: Output = None, *, rules: FeedRules = FeedRules()
 ) -> DataFrame:
     """Stage the rows that move money and are not reversed, with their applied amount and type.
 
-    The stage is stored, and later SQL in the session can read it under the name `view`.
+    The stage is stored, and later SQL in the session can read it as `eligible_payments`.
     """
-    payments, folder = Tables(spark, source).payments, output_folder(spark, output)
+    payments, folder = Tables.of(spark, source).payments, output_folder(spark, output)
     feed.quarantine(payments, folder, rules)
     eligible = payments.where(feed.is_eligible(rules.scale)).select(
-        "transaction_id",
-        "source_account",
-        "date_text",
-        "amount_text",
+        *_IDENTIFYING,
         feed.applied_amount(rules.scale).alias("applied_amount"),
         feed.payment_type(rules.scale).alias("payment_type"),
     )
     staged = publish(eligible, folder / "eligible")
-    staged.createOrReplaceTempView(view)
+    staged.createOrReplaceTempView("eligible_payments")
     return staged
 
 
 def ambiguous_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Every eligible row that is held back because its date, account and amount repeat."""
-    eligible = Tables(spark, source).payments.where(feed.is_eligible())
-    keyed = eligible.withColumn("match_key", feed.match_key())
+    held = _against_repeated_keys(Tables.of(spark, source).payments, "inner")
+    return held.select("match_key", "copies", *_IDENTIFYING)
+
+
+def unambiguous_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """The eligible rows that are left once all copies of each repeated key are dropped."""
+    clean = _against_repeated_keys(Tables.of(spark, source).payments, "left_anti")
+    return clean.select(*_IDENTIFYING, "match_key")
+
+
+def _against_repeated_keys(payments: DataFrame, how: str) -> DataFrame:
+    keyed = payments.where(feed.is_eligible()).withColumn("match_key", feed.match_key())
     counts = keyed.groupBy("match_key").agg(F.count("*").alias("copies"))
-    return lookup_join(keyed, counts.where(F.col("copies") > 1), "match_key").select(
-        "match_key", "copies", "transaction_id", "source_account", "date_text", "amount_text"
-    )
+    return lookup_join(keyed, counts.where(F.col("copies") > 1), "match_key", how)
 
 
 def pending_payments(
     spark: SparkSession, source: Source, output: Output = None, *, rules: FeedRules = FeedRules()
 ) -> DataFrame:
-    """The whole backlog of clean, unposted payments, with the lender's account number."""
-    tables = Tables(spark, source)
-    feed.quarantine(tables.payments, output_folder(spark, output), rules)
-    pending = pending_rows(tables.payments, tables.postings, rules)
-    return with_account_numbers(pending, tables.accounts).select(
+    """Store the whole backlog of clean, unposted payments, with the lender's account number."""
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
+    feed.quarantine(tables.payments, folder, rules)
+    backlog = mapped_backlog(tables, rules).select(
         "transaction_id", "source_account", "account_number", "date_text", "amount_text", "txn_code"
     )
+    return publish(backlog, folder / "pending")
 
 
 def payment_disposition(
     spark: SparkSession, source: Source, *, rules: FeedRules = FeedRules()
 ) -> DataFrame:
     """For every row of the feed, the first reason why it is not submitted, or 'pending'."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     stages = _furthest_stage(
         {
             _ELIGIBLE: tables.payments.where(feed.is_eligible(rules.scale)),

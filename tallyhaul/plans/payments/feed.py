@@ -78,7 +78,8 @@ def match_key(compare_fields: bool = False) -> Column:
 
 def payment_type(scale: int = WHOLE_UNITS) -> Column:
     """The lender's type for a readable row. An adjustment that rounds to zero is a payment."""
-    adjusted_by = F.when(reads_as_any("txn_code", ADJUSTMENT_CODES), round_amount("amount_text", scale))
+    is_adjustment = reads_as_any("txn_code", ADJUSTMENT_CODES)
+    adjusted_by = F.when(is_adjustment, round_amount("amount_text", scale))
     return (
         F.when(adjusted_by > 0, DEBIT_ADJUSTMENT)
         .when(adjusted_by < 0, CREDIT_ADJUSTMENT)
@@ -98,7 +99,7 @@ def malformed_rows(payments: DataFrame) -> DataFrame:
 
 
 def quarantine(payments: DataFrame, folder: Folder, rules: FeedRules) -> None:
-    """Store the malformed rows under `quarantine` for repair; a strict run stops if there are any."""
+    """Store the malformed rows under `quarantine`. A strict run stops if there are any."""
     target = folder / "quarantine"
     stored = publish(malformed_rows(payments), target)
     if rules.strict and (count := stored.count()):

@@ -35,7 +35,7 @@ def _dated_payments(payments: DataFrame) -> DataFrame:
 def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each loan's statement: its unreversed payments with the interest and balance paid so far."""
     paid = (
-        _dated_payments(Tables(spark, source).payments)
+        _dated_payments(Tables.of(spark, source).payments)
         .where(is_unreversed())
         .select("transaction_id", "source_account", "payment_date", "interest", "current")
         .dropna(subset=["interest", "current"])
@@ -53,7 +53,7 @@ def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
 def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: int = 3) -> DataFrame:
     """Payments that follow another of the same loan and amount within a few days."""
     shown = ["transaction_id", "source_account", "payment_date", "amount"]
-    dated = _dated_payments(Tables(spark, source).payments)
+    dated = _dated_payments(Tables.of(spark, source).payments)
     paid = dated.where(is_unreversed() & (F.col("amount") > 0)).select(shown)
     return (
         with_predecessor(paid, ["source_account", "amount"], _IN_ORDER)
@@ -68,7 +68,7 @@ def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: in
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each reversal with the latest flagged payment of its loan and amount up to its date."""
-    dated = _dated_payments(Tables(spark, source).payments)
+    dated = _dated_payments(Tables.of(spark, source).payments)
     is_reversal = (F.col("amount") < 0) & ~is_blank("reversal_code")
     is_original = (F.col("amount") > 0) & reads_as("reversal_flag", "Y")
     involved = dated.where(is_reversal | is_original).select(

@@ -42,6 +42,6 @@ def posted_ids(postings: DataFrame, dealer: str) -> DataFrame:
 
 def posted_payments(spark: SparkSession, source: Source, *, dealer: str = DEALER) -> DataFrame:
     """The feed's payments that the ledger holds unreversed: how often, and since when."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     in_feed = tables.payments.select("transaction_id").distinct()
     return posted_ids(tables.postings, dealer).join(in_feed, "transaction_id")

@@ -1,22 +1,22 @@
-"""Reports with one row per loan: what rounding does to it, and how it is mapped to accounts."""
+"""Reports with one row per loan: what its uploads leave out, and how it is mapped to accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.aggregates import as_total, total
-from tallyhaul.functions.money import CENTS, WHOLE_UNITS, parse_amount
+from tallyhaul.functions.money import CENTS, WHOLE_UNITS, parse_amount, round_amount
 from tallyhaul.functions.text import folded, is_blank
 from tallyhaul.operators.components import component_roots
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.plans.payments.backlog import mappings_per_loan
 from tallyhaul.plans.payments.feed import applied_amount, is_eligible
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import materialize
+from tallyhaul.sources.scratch import materialize
 
 
 def payment_rounding_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Per loan, what the submission gains or loses by rounding each amount to whole units."""
-    eligible = Tables(spark, source).payments.where(is_eligible())
+    eligible = Tables.of(spark, source).payments.where(is_eligible())
     loans = eligible.groupBy(folded("source_account").alias("source_account")).agg(
         F.count("*").alias("payment_rows"),
         F.sum(applied_amount(WHOLE_UNITS)).alias("rounded"),
@@ -31,9 +31,28 @@ def payment_rounding_drift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unapplied_amounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Per loan, the money in eligible payments that went to neither interest nor the balance.
+
+    An upload record carries only those two parts, so the lender never hears of the rest.
+    """
+    eligible = Tables.of(spark, source).payments.where(is_eligible())
+    paid, applied = round_amount("amount_text", CENTS), applied_amount(CENTS)
+    return (
+        eligible.where(paid != applied)
+        .groupBy(folded("source_account").alias("source_account"))
+        .agg(
+            F.count("*").alias("payment_rows"),
+            total(paid, CENTS).alias("paid_total"),
+            total(applied, CENTS).alias("applied_total"),
+        )
+        .withColumn("unapplied", as_total(F.col("paid_total") - F.col("applied_total"), CENTS))
+    )
+
+
 def unmapped_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The loans whose payments cannot be submitted because no account is mapped to them."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     loans = tables.payments.groupBy(folded("source_account").alias("account_key")).agg(
         F.count("*").alias("payment_rows"),
         total(parse_amount("amount_text"), CENTS).alias("amount_total"),
@@ -50,7 +69,7 @@ def account_link_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named by its smallest loan. Such tangles make one payment go out several times.
     """
     mappings = (
-        Tables(spark, source)
+        Tables.of(spark, source)
         .accounts.where(~is_blank("source_account") & ~is_blank("account_number"))
         .select(folded("source_account").alias("node"), folded("account_number").alias("number"))
         .distinct()

@@ -18,9 +18,11 @@ from tallyhaul.plans.payments.ledger import PLACEHOLDER, is_live, posted_ids
 from tallyhaul.sources.catalog import Source, Tables
 
 
-def ledger_reconciliation(spark: SparkSession, source: Source, *, dealer: str = DEALER) -> DataFrame:
-    """Each reference on either side: missing from one, posted twice, matched or of another amount."""
-    tables = Tables(spark, source)
+def ledger_reconciliation(
+    spark: SparkSession, source: Source, *, dealer: str = DEALER
+) -> DataFrame:
+    """Each reference in the feed or the ledger: matched, one-sided, posted twice or differing."""
+    tables = Tables.of(spark, source)
     by_reference = tables.payments.withColumn("reference", F.col("transaction_id").cast("string"))
     paid = latest_rows(by_reference.drop("transaction_id"), "reference", ["amount_text"]).select(
         "reference", parse_amount("amount_text").alias("paid_amount"), F.lit(True).alias("in_feed")
@@ -59,7 +61,7 @@ def placeholder_posting_match(
     A posting gets a `transaction_id` only if exactly one payment fits. Both sides are counted per
     amount and day first, so a common amount never pairs every posting with every payment.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     # Wide enough for every amount of both sides.
     amount_type = "decimal(20,4)"
     postings = tables.postings.where(
@@ -103,7 +105,7 @@ def unposted_payment_aging(
 ) -> DataFrame:
     """Each loan's unposted, unreversed payments, summed by how many days old they are."""
     columns = ["source_account", "date_text", "amount_text", "reversal_flag", "reversal_code"]
-    unposted = _unposted(Tables(spark, source), dealer, columns)
+    unposted = _unposted(Tables.of(spark, source), dealer, columns)
     still_open = unposted.where(is_unreversed() & is_numeric("amount_text")).select(
         folded("source_account").alias("source_account"),
         parse_amount("amount_text").alias("amount"),
@@ -125,9 +127,11 @@ def unposted_payment_aging(
     )
 
 
-def posting_lag_percentiles(spark: SparkSession, source: Source, *, dealer: str = DEALER) -> DataFrame:
+def posting_lag_percentiles(
+    spark: SparkSession, source: Source, *, dealer: str = DEALER
+) -> DataFrame:
     """Per week of arrival, how many payments reached the ledger and how many seconds that took."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     arrivals = (
         tables.payments.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")

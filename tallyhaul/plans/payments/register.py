@@ -13,7 +13,8 @@ from tallyhaul.plans.payments.backlog import pending_rows, with_account_numbers
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, upload_records
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Folder, Output, output_folder
+from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import StoredTable
 
 
@@ -26,41 +27,46 @@ def payment_submission_incremental(
     rules: FeedRules = FeedRules(),
     payees: Payees = Payees(),
 ) -> DataFrame:
-    """Make the submission runs that are still to do, and return the register of sent payments.
+    """Make a submission run for each new cutoff, and return the register of sent payments.
 
-    Run n sees what arrived before the n-th cutoff, or everything if that is None. A run first
-    completes its upload folder and then registers the ids that it finds there. After a stop between
-    the two, the folder stands as it is and only the registering is done.
+    A run sees what arrived before its cutoff. A cutoff of None stands for everything so far, and
+    always makes a run. Each run first completes its upload folder and then registers the ids that
+    it finds there, so after a stop between the two, only the registering is left to do.
     """
-    tables, folder = Tables(spark, source), output_folder(spark, output)
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
     register = StoredTable(folder / "register")
-    for run_number, cutoff in enumerate(cutoffs, start=1):
-        if run_number <= register.progress("last_run", 0):
+    if _next_upload(folder, register).exists():
+        _enter(register, _next_upload(folder, register))
+
+    for cutoff in cutoffs:
+        seen = Load(end=cutoff)
+        if cutoff is not None and seen.name in register.progress("runs", []):
             continue
-        run_folder = folder / "runs" / f"run_{run_number}"
-        upload = StoredTable(run_folder / "upload", file_format=UPLOAD_FILE)
-        if not upload.exists():
-            sent = register.read() if register.exists() else None
-            upload.replace(_unsent_records(tables, run_folder, cutoff, sent, rules, payees))
-        entries = (
-            upload.read()
-            .groupBy(F.col("reference").alias("transaction_id"))
-            .agg(F.lit(run_number).alias("run_number"), F.count("*").alias("records"))
-        )
-        register.append(entries, {"last_run": run_number})
+        payments = tables.payments.where(seen.holds())
+        feed.quarantine(payments, _next_run(folder, register), rules)
+        sent = register.read() if register.exists() else None
+        unsent = pending_rows(payments, tables.postings.where(seen.holds()), rules, sent)
+        records = upload_records(with_account_numbers(unsent, tables.accounts), rules.scale, payees)
+
+        upload = _next_upload(folder, register)
+        upload.replace(records, {"seen": seen.name})
+        _enter(register, upload)
     return register.read()
 
 
-def _unsent_records(
-    tables: Tables,
-    run_folder: Folder,
-    cutoff: datetime | None,
-    sent: DataFrame | None,
-    rules: FeedRules,
-    payees: Payees,
-) -> DataFrame:
-    arrived = Load(end=cutoff).holds()
-    payments, postings = tables.payments.where(arrived), tables.postings.where(arrived)
-    feed.quarantine(payments, run_folder, rules)
-    mapped = with_account_numbers(pending_rows(payments, postings, rules, sent), tables.accounts)
-    return upload_records(mapped, rules.scale, payees).drop("account_key")
+def _next_run(folder: Folder, register: StoredTable) -> Folder:
+    return folder / "runs" / f"run_{len(register.progress('runs', [])) + 1}"
+
+
+def _next_upload(folder: Folder, register: StoredTable) -> StoredTable:
+    return StoredTable(_next_run(folder, register) / "upload", file_format=UPLOAD_FILE)
+
+
+def _enter(register: StoredTable, upload: StoredTable) -> None:
+    runs = [*register.progress("runs", []), upload.progress("seen")]
+    entries = (
+        upload.read()
+        .groupBy(F.col("reference").alias("transaction_id"))
+        .agg(F.lit(len(runs)).alias("run_number"), F.count("*").alias("records"))
+    )
+    register.append(entries, {"runs": runs})

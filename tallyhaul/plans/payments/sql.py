@@ -4,20 +4,32 @@ The statements use whole-table windows and spell out every pair, which the jobs
 hold the two against each other.
 """
 
-from tallyhaul.functions.sql import amount, fold, latest, numeric, saturday, total, valid_date
+from tallyhaul.functions.sql import (
+    amount,
+    fold,
+    latest,
+    newest_first,
+    numeric,
+    saturday,
+    total,
+    valid_date,
+)
 
 _UNREVERSED = f"{fold('reversal_flag')} = '' AND {fold('reversal_code')} = ''"
 _RUN_TOGETHER = fold("date_text || source_account || amount_text")
 _FIELD_BY_FIELD = ", ".join(map(fold, ["date_text", "source_account", "amount_text"]))
-_TIE_BREAKERS = (
+_NEWEST_FIRST = newest_first(
     "source_account date_text amount_text interest_text current_text "
     "reversal_flag reversal_code txn_code memo"
 )
+_PAYEE = """MAP {'PAYMENT': 'LOAN PAYMENT', 'PRNDRADJ': 'PRINCIPAL DEBIT ADJUSTMENT',
+                 'PRNCRADJ': 'PRINCIPAL CREDIT ADJUSTMENT'}[payment_type]"""
 
 
 def _feed(scale: int = 0, seen: str = "true") -> str:
     return f"""feed AS (
-    SELECT *, {fold("source_account")} AS loan, {_RUN_TOGETHER} AS match_key,
+    SELECT *, row_number() OVER () AS line, {fold("source_account")} AS loan,
+           {_RUN_TOGETHER} AS match_key,
            coalesce({numeric("amount_text")}, true) AND coalesce({numeric("interest_text")}, true)
                AND coalesce({numeric("current_text")}, true) AS readable,
            {amount("interest_text", scale)} + {amount("current_text", scale)} AS applied,
@@ -51,36 +63,40 @@ def _records(pending: str, amount_type: str) -> str:
 WITH {pending},
 shaped AS (
     SELECT loan, account_number,
-           date_text[1:4] || '-' || date_text[5:6] || '-' || right(date_text, 2) AS transaction_date,
+           date_text[1:4] || '-' || date_text[5:6] || '-' || right(date_text, 2)
+               AS transaction_date,
            NULL::INTEGER AS is_reversal, abs(applied)::{amount_type} AS amount,
            transaction_id AS reference, 'BLANK' AS comment, 'BLANK' AS deposit, payment_type,
-           MAP {{'PAYMENT': 'LOAN PAYMENT', 'PRNDRADJ': 'PRINCIPAL DEBIT ADJUSTMENT',
-                'PRNCRADJ': 'PRINCIPAL CREDIT ADJUSTMENT'}}[payment_type] AS payee_info
+           {_PAYEE} AS payee_info
     FROM pending)
 SELECT * EXCLUDE (loan),
        ntile(4) OVER (ORDER BY loan, reference, account_number NULLS FIRST,
-                      transaction_date NULLS FIRST, amount NULLS FIRST, payment_type)::INTEGER AS batch
+                      transaction_date NULLS FIRST, amount NULLS FIRST, payment_type
+       )::INTEGER AS batch
 FROM shaped"""
 
 
 FEED = _feed()
 LIVE = _live()
+PENDING = _pending()
 
 _CURRENT = f"""current_payments AS (
     SELECT *, {fold("source_account")} AS loan, {valid_date("date_text")} AS paid_on,
            {amount("amount_text")} AS paid, {amount("interest_text")} AS to_interest,
            {amount("current_text")} AS to_balance, {_UNREVERSED} AS unreversed
-    FROM ({latest("payments", "transaction_id", _TIE_BREAKERS)}))"""
+    FROM ({latest("payments", "transaction_id", _NEWEST_FIRST)}))"""
 
 _UNPOSTED = f"""{_CURRENT}, {LIVE},
 unposted AS (
     SELECT * FROM current_payments p
     WHERE NOT EXISTS (FROM live l WHERE l.ref = p.transaction_id::VARCHAR))"""
 
-_ALL_BATCHES = _records(_pending(), "DECIMAL(19, 0)")
+_ALL_BATCHES = _records(PENDING, "DECIMAL(19, 0)")
 
 PAYMENT_SUBMISSION = f"SELECT * FROM ({_ALL_BATCHES}) WHERE batch = 4"
 
+SUBMISSION_RECORDS = f"SELECT * EXCLUDE (batch) FROM ({_ALL_BATCHES})"
+
 PAYMENT_SUBMISSION_CENTS = _records(_pending(2, _FIELD_BY_FIELD), "DECIMAL(18, 2)")
 
 PAYMENT_BATCH_EXPORT = f"""
@@ -94,7 +110,7 @@ FROM ({_ALL_BATCHES}) GROUP BY batch
 """
 
 ACCOUNT_BATCHES = f"""
-WITH {_pending()},
+WITH {PENDING},
 cut AS (SELECT loan, ntile(4) OVER (ORDER BY loan)::INTEGER AS part FROM pending)
 SELECT loan AS source_account, count(*) AS records, min(part) AS batch,
        min(part) <> max(part) AS was_split
@@ -132,13 +148,24 @@ SELECT match_key, count(*) OVER (PARTITION BY match_key) AS copies, transaction_
 FROM feed WHERE eligible AND match_key IS NOT NULL QUALIFY copies > 1
 """
 
+UNAMBIGUOUS_PAYMENTS = f"""
+WITH {PENDING}
+SELECT transaction_id, source_account, date_text, amount_text, match_key FROM clean
+"""
+
+CLASSIFIED_PAYMENTS = f"""
+WITH {FEED}
+SELECT transaction_id, txn_code, amount_text, payment_type, {_PAYEE} AS payee_info
+FROM feed WHERE readable
+"""
+
 PENDING_PAYMENTS = f"""
-WITH {_pending()}
+WITH {PENDING}
 SELECT transaction_id, source_account, account_number, date_text, amount_text, txn_code FROM pending
 """
 
 PAYMENT_DISPOSITION = f"""
-WITH {_pending()}
+WITH {PENDING}
 SELECT transaction_id, source_account, loaded_at, CASE
     WHEN NOT readable THEN 'malformed'
     WHEN transaction_id IS NULL THEN 'no_id'
@@ -273,6 +300,16 @@ SELECT loan AS source_account, count(*) AS payment_rows, sum(applied) AS rounded
 FROM feed WHERE eligible GROUP BY loan
 """
 
+UNAPPLIED_AMOUNTS = f"""
+WITH {FEED}
+SELECT loan AS source_account, count(*) AS payment_rows, sum(paid) AS paid_total,
+       sum(parts) AS applied_total, sum(paid - parts) AS unapplied
+FROM (SELECT *, {amount("amount_text")} AS paid,
+             {amount("interest_text")} + {amount("current_text")} AS parts
+      FROM feed)
+WHERE eligible AND paid <> parts GROUP BY loan
+"""
+
 UNMAPPED_ACCOUNTS = f"""
 WITH {FEED}
 SELECT loan AS source_account, count(*) AS payment_rows,

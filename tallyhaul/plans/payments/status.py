@@ -13,7 +13,7 @@ from tallyhaul.periods import Load, loads_cut_at
 from tallyhaul.plans.loads import merge_loads
 from tallyhaul.plans.payments.ledger import with_transaction_id
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
+from tallyhaul.sources.scratch import Output, output_folder
 
 
 def payment_status_merge(
@@ -29,10 +29,11 @@ def payment_status_merge(
     The stored table also holds ids that only the ledger knows so far. They show up here once their
     payment arrives.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
 
     def news_in(load: Load) -> DataFrame:
-        return _news(tables.payments.where(load.holds()), tables.postings.where(load.holds()), dealer)
+        arrived = load.holds()
+        return _news(tables.payments.where(arrived), tables.postings.where(arrived), dealer)
 
     folder = output_folder(spark, output) / "status"
     known = merge_loads(folder, "transaction_id", loads_cut_at(cuts), news_in, _one_per_id)

@@ -2,22 +2,23 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhaul.functions.aggregates import total_or_zero
 from tallyhaul.functions.dates import dashed_date_text
-from tallyhaul.functions.money import CENTS
+from tallyhaul.functions.money import CENTS, WHOLE_UNITS
 from tallyhaul.functions.text import folded
 from tallyhaul.operators.ordering import assign_batches, batch_at
 from tallyhaul.operators.running import running_totals
 from tallyhaul.plans.payments import feed
-from tallyhaul.plans.payments.backlog import mappings_per_loan, pending_rows, with_account_numbers
+from tallyhaul.plans.payments.backlog import mapped_backlog, mappings_per_loan, pending_rows
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Folder, Output, materialize, output_folder
+from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import StoredTable, publish
 
 BATCHES = 4
@@ -48,42 +49,60 @@ class Payees:
     debit_adjustment: str = "PRINCIPAL DEBIT ADJUSTMENT"
     credit_adjustment: str = "PRINCIPAL CREDIT ADJUSTMENT"
 
+    def label(self) -> Column:
+        """The payee for a row's `payment_type`."""
+        kind = F.col("payment_type")
+        return (
+            F.when(kind == feed.DEBIT_ADJUSTMENT, self.debit_adjustment)
+            .when(kind == feed.CREDIT_ADJUSTMENT, self.credit_adjustment)
+            .otherwise(self.payment)
+        )
+
 
 class ExportMismatch(RuntimeError):
     """The files of an export do not hold as many records as were written to them."""
 
 
 def upload_records(mapped: DataFrame, scale: int, payees: Payees) -> DataFrame:
-    """Pending rows that have their account number as upload records, led by their `account_key`."""
-    kind = feed.payment_type(scale)
-    payee = (
-        F.when(F.col("payment_type") == feed.DEBIT_ADJUSTMENT, payees.debit_adjustment)
-        .when(F.col("payment_type") == feed.CREDIT_ADJUSTMENT, payees.credit_adjustment)
-        .otherwise(payees.payment)
-    )
+    """Pending rows that have their account number, in the layout of the upload file."""
+    return _in_upload_layout(_record_facts(mapped, scale), payees)
+
+
+def _record_facts(mapped: DataFrame, scale: int) -> DataFrame:
+    """What tells upload records apart, in the order that they are sorted by for batching."""
     amount_type = DecimalType(18, scale) if scale else DecimalType(19, 0)
     return mapped.select(
         "account_key",
+        F.col("transaction_id").alias("reference"),
         "account_number",
         dashed_date_text("date_text").alias("transaction_date"),
-        F.lit(None).cast("int").alias("is_reversal"),
         F.abs(feed.applied_amount(scale)).cast(amount_type).alias("amount"),
-        F.col("transaction_id").alias("reference"),
+        feed.payment_type(scale).alias("payment_type"),
+    )
+
+
+def _in_upload_layout(facts: DataFrame, payees: Payees, *further: str) -> DataFrame:
+    return facts.select(
+        "account_number",
+        "transaction_date",
+        F.lit(None).cast("int").alias("is_reversal"),
+        "amount",
+        "reference",
         F.lit(FILLER).alias("comment"),
         F.lit(FILLER).alias("deposit"),
-        kind.alias("payment_type"),
-    ).withColumn("payee_info", payee)
+        "payment_type",
+        payees.label().alias("payee_info"),
+        *further,
+    )
 
 
 def _batched_records(
     tables: Tables, folder: Folder, rules: FeedRules, payees: Payees, batches: int
 ) -> DataFrame:
     feed.quarantine(tables.payments, folder, rules)
-    pending = pending_rows(tables.payments, tables.postings, rules)
-    records = upload_records(with_account_numbers(pending, tables.accounts), rules.scale, payees)
-    # Loans stay together. The other columns break ties, so that a rerun cuts at the same records.
-    order = ["account_key", "reference", "account_number", "transaction_date", "amount", "payment_type"]
-    return assign_batches(records, order, batches).drop("account_key")
+    facts = _record_facts(mapped_backlog(tables, rules), rules.scale)
+    # Loans stay together. The other facts break ties, so that a rerun cuts at the same records.
+    return _in_upload_layout(assign_batches(facts, facts.columns, batches), payees, "batch")
 
 
 def payment_submission(
@@ -94,16 +113,45 @@ def payment_submission(
     rules: FeedRules = FeedRules(),
     payees: Payees = Payees(),
     batches: int = BATCHES,
-    batch: int = BATCHES,
+    batch: int | None = None,
 ) -> DataFrame:
-    """Write one of several equal batches of the pending payments as an upload file; return it."""
+    """Cut the pending payments into equal batches and write one, by default the last, for upload.
+
+    Returns the batch as read from its file.
+    """
+    batch = batches if batch is None else batch
     if not 1 <= batch <= batches:
         raise ValueError(f"there is no batch {batch} among {batches}")
     folder = output_folder(spark, output)
-    records = _batched_records(Tables(spark, source), folder, rules, payees, batches)
+    records = _batched_records(Tables.of(spark, source), folder, rules, payees, batches)
     return publish(records.where(F.col("batch") == batch), folder / "upload", UPLOAD_FILE)
 
 
+def submission_records(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    rules: FeedRules = FeedRules(),
+    payees: Payees = Payees(),
+) -> DataFrame:
+    """Write the whole backlog as one upload. Without batches, nothing has to be sorted."""
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
+    feed.quarantine(tables.payments, folder, rules)
+    records = upload_records(mapped_backlog(tables, rules), rules.scale, payees)
+    return publish(records, folder / "upload", UPLOAD_FILE)
+
+
+def classified_payments(
+    spark: SparkSession, source: Source, *, scale: int = WHOLE_UNITS, payees: Payees = Payees()
+) -> DataFrame:
+    """Every readable row of the feed with the type and the payee that an upload would give it."""
+    readable = Tables.of(spark, source).payments.where(feed.is_readable())
+    kind = feed.payment_type(scale).alias("payment_type")
+    typed = readable.select("transaction_id", "txn_code", "amount_text", kind)
+    return typed.withColumn("payee_info", payees.label())
+
+
 def payment_submission_cents(
     spark: SparkSession,
     source: Source,
@@ -113,10 +161,11 @@ def payment_submission_cents(
     payees: Payees = Payees(),
     batches: int = BATCHES,
 ) -> DataFrame:
-    """All batches as they would be if amounts kept their cents and repeats matched field by field."""
+    """Write all batches with amounts that keep their cents and repeats matched field by field."""
     corrected = replace(rules, scale=CENTS, compare_fields=True)
     folder = output_folder(spark, output)
-    return _batched_records(Tables(spark, source), folder, corrected, payees, batches)
+    records = _batched_records(Tables.of(spark, source), folder, corrected, payees, batches)
+    return publish(records, folder / "upload", UPLOAD_FILE)
 
 
 def payment_batch_export(
@@ -134,7 +183,7 @@ def payment_batch_export(
     totals, is written last and only if every batch is complete.
     """
     folder = output_folder(spark, output)
-    records = _batched_records(Tables(spark, source), folder, rules, payees, batches)
+    records = _batched_records(Tables.of(spark, source), folder, rules, payees, batches)
     export = StoredTable(folder / "batches", partition_by="batch_number", file_format=UPLOAD_FILE)
     export.replace(records.withColumn("batch_number", F.col("batch")))
 
@@ -165,12 +214,13 @@ def control_totals(records: DataFrame) -> DataFrame:
 def account_batches(
     spark: SparkSession, source: Source, *, rules: FeedRules = FeedRules(), batches: int = BATCHES
 ) -> DataFrame:
-    """Give each loan the batch of its first record, and tell whether the equal split tears it apart.
+    """Give each loan the batch of its first record, and tell whether the equal split tears it.
 
-    Only the number of records per loan matters, so the records themselves are never built or sorted.
+    Only the number of records per loan matters, so the records are never built or sorted.
     """
-    tables = Tables(spark, source)
-    rows_per_loan = pending_rows(tables.payments, tables.postings, rules).groupBy("account_key").count()
+    tables = Tables.of(spark, source)
+    pending = pending_rows(tables.payments, tables.postings, rules)
+    rows_per_loan = pending.groupBy("account_key").count()
     loans = rows_per_loan.join(mappings_per_loan(tables.accounts), "account_key").select(
         F.col("account_key").alias("source_account"),
         (F.col("count") * F.col("mappings")).alias("records"),

@@ -8,7 +8,7 @@ from tallyhaul.functions.money import is_numeric
 from tallyhaul.functions.text import is_blank
 from tallyhaul.plans.payments.feed import AMOUNT_FIELDS
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
+from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import publish
 
 
@@ -37,7 +37,7 @@ def faulty_values(payments: DataFrame) -> DataFrame:
 
 def payment_validation(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Check the feed's schema, store its faulty values and their counts, and return the values."""
-    tables, folder = Tables(spark, source), output_folder(spark, output)
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
     tables.check("payments")
     findings = publish(faulty_values(tables.payments), folder / "findings")
     counts = findings.groupBy("column_name", "problem").agg(F.count("*").alias("findings"))

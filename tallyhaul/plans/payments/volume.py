@@ -18,7 +18,7 @@ _MERGE_GROUPS = 256
 
 def approx_paying_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many loans pay in each week and, in the row without a week, in all together."""
-    dated = Tables(spark, source).payments.select(
+    dated = Tables.of(spark, source).payments.select(
         week_ending(parse_date_key("date_text")).alias("week_end"),
         folded("source_account").alias("loan"),
     )
@@ -45,7 +45,7 @@ def approx_heavy_accounts(spark: SparkSession, source: Source, *, one_in: int =
     Reporting from three quarters of it therefore misses no such loan and admits none below half.
     """
     counters, reported = 20 * one_in, 2 * one_in
-    loans = Tables(spark, source).payments.select(
+    loans = Tables.of(spark, source).payments.select(
         folded("source_account").alias("loan"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
     )
@@ -56,6 +56,8 @@ def approx_heavy_accounts(spark: SparkSession, source: Source, *, one_in: int =
         loans.where(F.col("loan").isNotNull())
         .groupBy("merge_group")
         .agg(partial.alias("sketch"), F.count("*").alias("total_rows"))
+        # Spark cannot merge zero sketches, as an ungrouped merge would in a task without rows.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
         .select(F.inline(heaviest).alias("source_account", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") * 4 * one_in >= F.col("total_rows") * 3)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.aggregates import add_up, as_total, or_zero, sums, total_or_zero
 from tallyhaul.functions.text import folded
 from tallyhaul.operators.grouping import latest_rows, stack
-from tallyhaul.operators.joins import lookup_join
 from tallyhaul.operators.ordering import rank_descending
 from tallyhaul.periods import ALL_WEEKS, Weeks
 from tallyhaul.plans.billing.exceptions import distinct_stops, dock_delays
@@ -19,8 +18,8 @@ from tallyhaul.sources.catalog import Source, Tables
 def contractor_statements(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS, fee: TabletFee = TabletFee()
 ) -> DataFrame:
-    """Each contractor's weekly statement: the seven kinds of charge side by side, and their total."""
-    tables = Tables(spark, source)
+    """Each contractor's weekly statement: the seven kinds of charge side by side, and the sum."""
+    tables = Tables.of(spark, source)
     charges = stack(
         lines.withholdings(tables, weeks),
         lines.tablet_lines(tables, weeks, fee).withColumnRenamed("price", "tablets"),
@@ -40,7 +39,7 @@ def contractor_deposit_balances(spark: SparkSession, source: Source) -> DataFram
         "bond_held": "bond_deposit",
         "debt_repaid": "payback",
     }
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     weekly = (
         tables.compensation.where(F.col("week_end").isNotNull())
         .groupBy("business_uid", "week_end")
@@ -56,16 +55,18 @@ def contractor_deposit_balances(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def contractor_week_gaps(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
+def contractor_week_gaps(
+    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
+) -> DataFrame:
     """The weeks in which a contractor has some, but not all, of runs, settlement and insurance."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
 
-    def counted(rows: DataFrame, contractor: str, name: str) -> DataFrame:
-        return rows.groupBy(contractor, "week_end").agg(F.count("*").alias(name))
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("business_uid", "week_end").agg(F.count("*").alias(name))
 
     by_uid = stack(
-        counted(in_weeks(tables.dispatches, weeks), "business_uid", "dispatch_rows"),
-        counted(tables.compensation.where(weeks.hold("week_end")), "business_uid", "compensation_rows"),
+        counted(in_weeks(tables.dispatches, weeks), "dispatch_rows"),
+        counted(tables.compensation.where(weeks.hold("week_end")), "compensation_rows"),
     )
     by_code = stack(
         by_uid.join(tables.businesses, "business_uid"),
@@ -82,13 +83,14 @@ def contractor_week_gaps(spark: SparkSession, source: Source, *, weeks: Weeks =
 
 def contractor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Contractors ranked by revenue, with miles, failed stops and delays. Repeats count once."""
-    tables = Tables(spark, source)
-    stops = distinct_stops(tables.stops).groupBy("dispatch_id").agg(
-        F.count("*").alias("stop_count"), F.count_if("failed").alias("failed_stops")
-    )
-    delayed = dock_delays(tables.charges, tables.charge_rates).groupBy("dispatch_id").agg(
-        F.count("*").alias("delays")
+    tables = Tables.of(spark, source)
+    stops = (
+        distinct_stops(tables.stops)
+        .groupBy("dispatch_id")
+        .agg(F.count("*").alias("stop_count"), F.count_if("failed").alias("failed_stops"))
     )
+    delays = dock_delays(tables.charges, tables.charge_rates)
+    delayed = delays.groupBy("dispatch_id").agg(F.count("*").alias("delays"))
     scores = (
         latest_rows(tables.dispatches, "dispatch_id", ["business_uid", "miles", "client_total"])
         .join(stops, "dispatch_id", "left")
@@ -104,4 +106,5 @@ def contractor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             F.count("delays").alias("delayed_dispatches"),
         )
     )
-    return rank_descending(tables.businesses.join(scores, "business_uid"), "revenue", "revenue_rank")
+    known = tables.businesses.join(scores, "business_uid")
+    return rank_descending(known, "revenue", "revenue_rank")

@@ -14,8 +14,8 @@ from tallyhaul.plans.backfill import WEEKS_PER_STEP, backfill_weeks
 from tallyhaul.plans.settlements import lines
 from tallyhaul.plans.settlements.lines import TabletFee, booked_as
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.folders import Output, output_folder
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import publish
 
 # The headings of the accounting import file, and how each description starts.
@@ -68,7 +68,7 @@ def contractor_expenses(
     fee: TabletFee = TabletFee(),
 ) -> DataFrame:
     """Write one week's contractor charges as an accounting import file, and return its lines."""
-    week = expense_rows(Tables(spark, source), Weeks.only(week_end), fee).drop("week_end")
+    week = expense_rows(Tables.of(spark, source), Weeks.only(week_end), fee).drop("week_end")
     return publish(week, output_folder(spark, output) / "expenses", IMPORT_FILE)
 
 
@@ -82,7 +82,7 @@ def contractor_expenses_backfill(
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the import lines of the given weeks in a table partitioned by week."""
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "contractor_expenses",
         lambda step: expense_rows(tables, step, fee),
@@ -99,14 +99,15 @@ def settlement_month_close(
 
     The accounting calendar comes with the insurance invoices. Weeks that it lacks have no month.
     """
-    tables = Tables(spark, source)
+    tables = Tables.of(spark, source)
     calendar = lines.premium_lines(tables, ALL_WEEKS).groupBy("week_end")
     weekly = (
         _charges(tables, ALL_WEEKS, fee)
         .groupBy("week_end", "charge")
         .agg(F.count("*").alias("lines"), F.sum("price").alias("price"))
         .join(calendar.agg(F.min("invoice_month").alias("month")), "week_end", "left")
-        .withColumns({"class": booked_as("accounting_class"), "ar_account": booked_as("ar_account")})
+        .withColumn("class", booked_as("accounting_class"))
+        .withColumn("ar_account", booked_as("ar_account"))
     )
     keys = ["month", "class", "ar_account"]
     level = (

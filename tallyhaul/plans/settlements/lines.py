@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.defaults import INVOICED_INSTANCE
 from tallyhaul.functions.money import MONEY
+from tallyhaul.functions.text import folded
 from tallyhaul.operators.grouping import merge_spellings
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import ALL_WEEKS, Weeks
@@ -51,10 +52,23 @@ WITHHELD = ("payback", "vehicle_deposit", "bond_deposit", "admin_fee", "truck_am
 
 @dataclass(frozen=True)
 class TabletFee:
-    """What a contractor pays per route for the tablet, and the client whose routes are free."""
+    """How contractors are charged for their tablets.
+
+    Attributes:
+        rate: the fee per route.
+        exempt_instance: the client system whose routes are free.
+        exact_truck: match a route's truck by name and by instance, not on the two run together.
+    """
 
     rate: Decimal = Decimal(5)
     exempt_instance: int = INVOICED_INSTANCE
+    exact_truck: bool = False
+
+    def truck_key(self) -> Column:
+        """What a route and its truck have in common."""
+        if self.exact_truck:
+            return F.struct(folded("truck_name").alias("truck_name"), "instance_id")
+        return name_and_instance()
 
 
 def booked_as(label: str) -> Column:
@@ -79,7 +93,7 @@ def tablet_lines(tables: Tables, weeks: Weeks, fee: TabletFee) -> DataFrame:
     """One line per week, contractor and location of the truck, priced by its `route_count`."""
     routes = in_weeks(tables.dispatches.where(F.col("instance_id") != fee.exempt_instance), weeks)
     counted = (
-        at_truck_branch(routes, tables.trucks, tables.branches, name_and_instance())
+        at_truck_branch(routes, tables.trucks, tables.branches, fee.truck_key())
         .groupBy("week_end", "location", "business_uid")
         .agg(F.sum("matches").alias("route_count"))
     )
@@ -93,7 +107,7 @@ def tablet_lines(tables: Tables, weeks: Weeks, fee: TabletFee) -> DataFrame:
 
 
 def premium_lines(tables: Tables, weeks: Weeks) -> DataFrame:
-    """One line per insurance invoice and week of its accounting month, at the full weekly amount."""
+    """One line per insurance invoice and week of its accounting month, at the weekly amount."""
     spread = tables.insurance.select(
         F.explode("week_ends").alias("week_end"),
         "invoice_month",
@@ -103,9 +117,11 @@ def premium_lines(tables: Tables, weeks: Weeks) -> DataFrame:
     return spread.where(weeks.hold("week_end"))
 
 
-def compensation_lines(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
+def compensation_lines(
+    spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
+) -> DataFrame:
     """Each weekly compensation row of a known contractor as five labelled charge lines."""
-    lines = withholding_lines(Tables(spark, source), weeks)
+    lines = withholding_lines(Tables.of(spark, source), weeks)
     return lines.select("week_end", "business_code", booked_as("kind").alias("kind"), "price")
 
 
@@ -113,9 +129,9 @@ def tablet_fee_lines(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS, fee: TabletFee = TabletFee()
 ) -> DataFrame:
     """Each contractor's weekly tablet fees, with the location and the routes behind every line."""
-    return tablet_lines(Tables(spark, source), weeks, fee)
+    return tablet_lines(Tables.of(spark, source), weeks, fee)
 
 
 def insurance_lines(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
     """The monthly insurance invoices spread over the weeks that the calendar gives their month."""
-    return premium_lines(Tables(spark, source), weeks)
+    return premium_lines(Tables.of(spark, source), weeks)

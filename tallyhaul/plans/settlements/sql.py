@@ -30,7 +30,8 @@ chart(charge, kind, item, ar_account) AS (VALUES
     ('admin_fee', 'Admin Fee', NULL, 'Administration Fee'),
     ('truck_amount', 'Vehicle Expense', NULL, NULL),
     ('tablets', 'Tablets', 'IC Exp-Tablets', 'IC Receivables:Tablets'),
-    ('insurance', 'Workers Compensation', 'CMS - IC Exp-Insurance-WC', 'IC Receivables:Insurance-WC')),
+    ('insurance', 'Workers Compensation', 'CMS - IC Exp-Insurance-WC',
+     'IC Receivables:Insurance-WC')),
 lines AS (
     FROM (FROM withheld
           UNION ALL SELECT week_end, business_code, 'tablets', price FROM tablets
@@ -77,14 +78,17 @@ _SIDE_BY_SIDE = ", ".join(
 
 CONTRACTOR_STATEMENTS = f"""
 WITH {_LINES}
-SELECT week_end, {fold("business_code")} AS business_code, {_SIDE_BY_SIDE}, {total("price")} AS total
+SELECT week_end, {fold("business_code")} AS business_code, {_SIDE_BY_SIDE},
+       {total("price")} AS total
 FROM lines GROUP BY 1, 2
 """
 
 CONTRACTOR_DEPOSIT_BALANCES = f"""
-SELECT w.business_uid, business_code, w.week_end, {total("vehicle_deposit")} AS vehicle_deposit_held,
+SELECT w.business_uid, business_code, w.week_end,
+       {total("vehicle_deposit")} AS vehicle_deposit_held,
        {total("bond_deposit")} AS bond_held, {total("payback")} AS debt_repaid
-FROM (SELECT DISTINCT business_uid, week_end FROM compensation) w JOIN businesses USING (business_uid)
+FROM (SELECT DISTINCT business_uid, week_end FROM compensation) w
+JOIN businesses USING (business_uid)
 JOIN compensation c ON c.business_uid = w.business_uid AND c.week_end <= w.week_end
 GROUP BY 1, 2, 3
 """

@@ -25,7 +25,8 @@ WITH billed AS (
     FROM (SELECT DISTINCT service_date AS run_date, unnest([0, 1]) AS weeks_back
           FROM dispatches WHERE service_date IS NOT NULL))
 SELECT run_date, weeks_back, week_end - 6 AS week_start, week_end,
-       strftime(week_end, '%Y%m%d') AS week_end_key, strftime(week_end, 'WE %m/%d/%Y') AS ref_number,
+       strftime(week_end, '%Y%m%d') AS week_end_key,
+       strftime(week_end, 'WE %m/%d/%Y') AS ref_number,
        (SELECT count(*) FROM dispatches WHERE service_date BETWEEN week_end - 6 AND week_end)
            AS dispatch_rows
 FROM billed

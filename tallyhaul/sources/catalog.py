@@ -1,5 +1,7 @@
 """Finding the input tables, each of which can live somewhere else."""
 
+from __future__ import annotations
+
 import os
 from collections.abc import Mapping
 
@@ -10,10 +12,7 @@ from tallyhaul.sources.schemas import SCHEMAS, SchemaMismatch, schema_faults
 CATALOG_PREFIX = "table:"
 
 # A Parquet path, "table:<catalog>.<schema>.<name>" or a DataFrame.
-Location = str | DataFrame
-
-# A folder that holds <table>.parquet for each table, or the location of each table by name.
-Source = str | os.PathLike | Mapping[str, Location]
+Location = str | os.PathLike | DataFrame
 
 
 def tables_in(folder: str | os.PathLike, **elsewhere: Location) -> dict[str, Location]:
@@ -26,15 +25,25 @@ class Tables:
     """The input tables of one run, as attributes: `tables.payments`.
 
     A table is opened on first use and keeps the files that it found then, so all steps of a job see
-    the same rows even if more files arrive meanwhile.
+    the same rows even if more files arrive meanwhile. With `checked`, it must pass `check` first.
     """
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    def __init__(
+        self, spark: SparkSession, locations: Mapping[str, Location], *, checked: bool = False
+    ) -> None:
+        if unknown := locations.keys() - SCHEMAS.keys():
+            raise ValueError(f"unknown input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._locations = dict(source) if isinstance(source, Mapping) else tables_in(source)
+        self._locations = dict(locations)
+        self._checked = checked
         self._opened: dict[str, DataFrame] = {}
-        if unknown := self._locations.keys() - SCHEMAS.keys():
-            raise ValueError(f"unknown input tables: {', '.join(sorted(unknown))}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Tables:
+        """The tables that a job's `source` argument stands for."""
+        if isinstance(source, Tables):
+            return source
+        return cls(spark, source if isinstance(source, Mapping) else tables_in(source))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -44,6 +53,8 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table with its declared columns, in their declared order."""
         if name not in self._opened:
+            if self._checked:
+                self.check(name)
             reader = self.spark.read.schema(SCHEMAS[name])
             self._opened[name] = self._open(name, reader).select(SCHEMAS[name].names)
         return self._opened[name]
@@ -71,3 +82,7 @@ class Tables:
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(location.removeprefix(CATALOG_PREFIX))
         return reader.parquet(location)
+
+
+# A folder that holds <table>.parquet for each table, each table's location by name, or open tables.
+Source = str | os.PathLike | Mapping[str, Location] | Tables

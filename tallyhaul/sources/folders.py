@@ -1,20 +1,15 @@
-"""Folders on whatever file system Spark writes to, and the scratch space of a session."""
+"""Folders on whatever file system Spark writes to."""
 
 from __future__ import annotations
 
 import json
-import os
-import tempfile
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-# Where a job stores its results. None makes it a trial run whose files go to scratch space.
-Output = str | os.PathLike | None
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -38,17 +33,6 @@ class Folder:
         """The names of what lies directly in the folder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
 
-    def create(self) -> Folder:
-        """Make the folder, unless it is there already."""
-        self._files.mkdirs(self._locate())
-        return self
-
-    def create_temporary(self, purpose: str) -> Folder:
-        """Make a folder of a new name inside this one, which is removed when Spark exits."""
-        child = (self / f"{purpose}-{uuid4().hex}").create()
-        self._files.deleteOnExit(child._locate())
-        return child
-
     def read_record(self, name: str) -> dict[str, Any]:
         """The JSON record of this name."""
         stream = self._files.open(self._locate(name))
@@ -76,31 +60,15 @@ class Folder:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path, name)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder that every executor can reach and that lasts as long as the application.
-
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that unset.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).create_temporary(f"tallyhaul-{purpose}")
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed when Spark exits at the latest."""
 
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent.spark, (parent / f"{purpose}-{uuid4().hex}").path)
+        self._files.mkdirs(self._locate())
+        self._files.deleteOnExit(self._locate())
 
-def output_folder(spark: SparkSession, output: Output) -> Folder:
-    """The folder that the caller named, or scratch space for a trial run."""
-    return scratch_folder(spark, "trial") if output is None else Folder(spark, os.fspath(output))
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there.
-
-    This cuts the lineage, and unlike a cache the table outlives the executors that wrote it.
-    """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "stage") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put in it."""
+        self._files.delete(self._locate(), True)
+        self._files.cancelDeleteOnExit(self._locate())

@@ -80,6 +80,19 @@ class StoredTable:
         """The folders that hold the current files, for handing over to other systems."""
         return self._paths(self.version(), partitions)
 
+    def superseded_paths(self) -> list[str]:
+        """The data folders that the current version does not use, for a retention job to remove.
+
+        They include what a running write has stored so far, so ask only while there is none.
+        """
+        data = self.folder / "data"
+        current = set(self.version().folders)
+        writes = {name.partition("/")[0] for name in current}
+        unused = [name for name in data.names() if name not in writes]
+        for write in writes - current:
+            unused += [name for name in self._partitions_in(write) if name not in current]
+        return [(data / name).path for name in sorted(unused)]
+
     def read(self, partitions: Iterable[Any] | None = None, number: int | None = None) -> DataFrame:
         """The rows of the given partitions, or all; as they are now, or were in one version."""
         return self._read(self.version(number), partitions)
@@ -149,8 +162,8 @@ class StoredTable:
         base = self.version()
         if base.schema:
             stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(base.schema)}
-            if stored != dict(rows.dtypes):
-                raise ValueError(f"{self.folder.path} has columns {stored}, not {dict(rows.dtypes)}")
+            if stored != (given := dict(rows.dtypes)):
+                raise ValueError(f"{self.folder.path} has the columns {stored}, not {given}")
         return base
 
     def _paths(self, version: Version, partitions: Iterable[Any] | None) -> list[str]:
@@ -187,7 +200,11 @@ class StoredTable:
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         balanced = rows.hint("rebalance", self.partition_by)
         self.file_format.writer(balanced).partitionBy(self.partition_by).save(target.path)
-        return [f"{name}/{child}" for child in target.names() if "=" in child]
+        return self._partitions_in(name)
+
+    def _partitions_in(self, write: str) -> list[str]:
+        children = (self.folder / "data" / write).names()
+        return [f"{write}/{child}" for child in children if "=" in child]
 
     def _commit(
         self, base: Version, schema: StructType, folders: list[str], progress: Progress | None

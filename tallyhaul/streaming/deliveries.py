@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhaul.defaults import INVOICED_INSTANCE
-from tallyhaul.functions.dates import issue_time
 from tallyhaul.functions.text import folded
 from tallyhaul.operators.grouping import merge_spellings
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.plans.billing.exceptions import exceptions_per_dispatch
-from tallyhaul.plans.billing.feeds import by_charge
+from tallyhaul.plans.billing.feeds import by_charge, is_late
 from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, matches_where, weighted
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
 from tallyhaul.sources.stored import StoredTable, id_block
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import Pace, arriving, has_batch
+from tallyhaul.streaming.runtime import Pace, arriving
 
 
 class LiveSubtotals:
@@ -32,7 +31,7 @@ class LiveSubtotals:
     def __init__(
         self, spark: SparkSession, source: Source, output: str, *, instance: int = INVOICED_INSTANCE
     ) -> None:
-        self._tables = Tables(spark, source)
+        self._tables = Tables.of(spark, source)
         self._table = StoredTable(Folder(spark, output) / "subtotals", partition_by="week_end")
         self._instance = instance
 
@@ -41,7 +40,6 @@ class LiveSubtotals:
         tables = self._tables
         dispatches = arriving(tables.spark, inbox, "dispatches", pace)
         clients = in_weeks(dispatches.where(F.col("instance_id") == self._instance))
-        is_late = F.col("loaded_at") >= issue_time("week_end")
         subtotals = merge_spellings(
             at_truck_branch(clients, tables.trucks, tables.branches),
             ["week_end"],
@@ -49,7 +47,7 @@ class LiveSubtotals:
             {
                 "delivery_subtotal": weighted("client_total"),
                 "truck_count": "matches",
-                "late_count": matches_where(is_late).otherwise(0),
+                "late_count": matches_where(is_late()).otherwise(0),
             },
         )
         # The spelling that a location shows can change as rows arrive, so it cannot be the key.
@@ -68,7 +66,7 @@ class ExceptionBoard:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        self._tables = Tables(spark, source)
+        self._tables = Tables.of(spark, source)
         self._table = StoredTable(Folder(spark, output) / "exceptions", partition_by="id_block")
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
@@ -92,7 +90,7 @@ class ChargeJournal:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        self._tables = Tables(spark, source)
+        self._tables = Tables.of(spark, source)
         self._journal = StoredTable(Folder(spark, output) / "journal")
         self._quarantine = StoredTable(Folder(spark, output) / "unknown_charges")
 
@@ -127,9 +125,7 @@ class ChargeJournal:
         )
         columns = SCHEMAS["charges"].names
         labels = [folded(name).alias(name) for name in ("type_name", "location")]
-        for table, rows in (
-            (self._journal, placed.where(reason.isNull()).select(*columns, *labels)),
-            (self._quarantine, placed.where(reason.isNotNull()).select(*columns, reason.alias("reason"))),
-        ):
-            if not has_batch(table, batch_id):
-                table.append(rows, {"batch": batch_id})
+        known = placed.where(reason.isNull()).select(*columns, *labels)
+        unknown = placed.where(reason.isNotNull()).select(*columns, reason.alias("reason"))
+        runtime.append_once(self._journal, known, batch_id)
+        runtime.append_once(self._quarantine, unknown, batch_id)

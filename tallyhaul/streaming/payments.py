@@ -1,146 +1,18 @@
-"""Following the payment feed and the ledger: confirmations, overdue alerts and the hold list."""
-
-from datetime import datetime, timedelta
+"""Following the payment feed: the hold list of keys that repeat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhaul.defaults import DEALER
-from tallyhaul.functions.dates import as_utc_instant, wall_clock
-from tallyhaul.operators.grouping import stack
 from tallyhaul.plans.payments import feed
-from tallyhaul.plans.payments.ledger import live_postings
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.stored import StoredTable
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import Pace, arriving, has_batch
+from tallyhaul.streaming.runtime import Pace, arriving
 
 _HOLD_LIST_PARTITIONS = 256
 
 
-class PostingConfirmations:
-    """Pairs each payment row with the live postings of its id that arrive close to it.
-
-    Each input must come in the order of `loaded_at`, give or take `disorder`. A row is forgotten once
-    both inputs have moved on so far that it can no longer match.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        *,
-        dealer: str = DEALER,
-        within: timedelta = timedelta(days=14),
-        disorder: timedelta = timedelta(days=1),
-    ) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, output) / "confirmations"
-        self._dealer, self._within, self._disorder = dealer, within, disorder
-
-    def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
-        """Follow the `payments` and `postings` in the inbox."""
-        payments = arriving(self._spark, inbox, "payments", pace)
-        postings = live_postings(arriving(self._spark, inbox, "postings", pace), self._dealer)
-        paid = self._timed(payments.dropna(subset="transaction_id"), "received")
-        posted = self._timed(postings, "posted", "posted_amount")
-        earliest, latest = F.col("received_time") - self._within, F.col("received_time") + self._within
-        pairs = paid.join(
-            posted.withColumnRenamed("transaction_id", "posted_id"),
-            (F.col("transaction_id") == F.col("posted_id"))
-            & (F.col("posted_time") >= earliest)
-            & (F.col("posted_time") <= latest),
-        )
-        confirmations = pairs.select("transaction_id", "received_at", "posted_at", "posted_amount")
-        return [runtime.start_appending(confirmations, self._folder, pace)]
-
-    def read(self) -> DataFrame:
-        """The pairs found so far."""
-        return self._spark.read.parquet(self._folder.path)
-
-    def _timed(self, rows: DataFrame, event: str, *kept: str) -> DataFrame:
-        timed = rows.select(
-            "transaction_id",
-            F.col("loaded_at").alias(f"{event}_at"),
-            as_utc_instant("loaded_at").alias(f"{event}_time"),
-            *kept,
-        )
-        # Spark counts a row exactly on the watermark as late, hence the extra second.
-        delay = int(self._disorder.total_seconds()) + 1
-        return timed.withWatermark(f"{event}_time", f"{delay} seconds")
-
-
-class OverdueAlerts:
-    """Raises one alert for each payment that the ledger has not posted in time.
-
-    The ledger is the clock. Its postings come in the order of `loaded_at`, so once one from after a
-    deadline has arrived, none can still meet that deadline. Payments may come in any order.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        *,
-        dealer: str = DEALER,
-        allowed: timedelta = timedelta(days=7),
-    ) -> None:
-        self._spark = spark
-        self._alerts = StoredTable(Folder(spark, output) / "alerts")
-        self._waiting = StoredTable(Folder(spark, output) / "open_deadlines")
-        self._dealer, self._allowed = dealer, allowed
-
-    def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
-        """Follow the `payments` and `postings` in the inbox."""
-        payments = arriving(self._spark, inbox, "payments", pace).where(feed.is_unreversed())
-        postings = live_postings(arriving(self._spark, inbox, "postings", pace), self._dealer)
-        events = stack(
-            payments.select("transaction_id", F.col("loaded_at").alias("received_at")),
-            postings.select("transaction_id", F.col("loaded_at").alias("posted_at")),
-        )
-        per_payment = (
-            runtime.with_batch_time(events.dropna(subset="transaction_id"))
-            .groupBy("transaction_id")
-            .agg(
-                F.min("received_at").alias("received_at"),
-                F.min("posted_at").alias("first_posted_at"),
-                F.max("posted_at").alias("last_posted_at"),
-                runtime.first_met_in_this_batch(F.col("received_at").isNotNull()).alias("is_new"),
-            )
-            .withColumn("due_at", F.col("received_at") + self._allowed)
-        )
-        return [runtime.start_on_changes(per_payment, self._advance, self._alerts.folder, pace)]
-
-    def finish(self) -> None:
-        """Once the inputs have ended and the stream has stopped, count every deadline as passed."""
-        waiting = self._waiting.version().number
-        if self._alerts.progress("emptied_version") != waiting:
-            self._alerts.append(self._waiting.read(), {"emptied_version": waiting})
-        self._waiting.replace(self._waiting.read().limit(0))
-
-    def read(self) -> DataFrame:
-        """The alerts raised so far. A posting that comes later does not withdraw one."""
-        return self._alerts.read()
-
-    def _advance(self, changed: DataFrame, batch_id: int) -> None:
-        # The open deadlines are written last, so a batch that runs again finds them as before.
-        if has_batch(self._waiting, batch_id):
-            return
-        met = F.coalesce(F.col("first_posted_at") <= F.col("due_at"), F.lit(False))
-        unmet = changed.where(F.col("is_new") & ~met).select("transaction_id", "received_at", "due_at")
-        if self._waiting.exists():
-            earlier = self._waiting.read().join(changed.where(met), "transaction_id", "left_anti")
-            unmet = unmet.unionByName(earlier)
-
-        clock = datetime.fromisoformat(self._waiting.progress("clock", datetime.min.isoformat()))
-        clock = max(clock, changed.agg(F.max("last_posted_at")).first()[0] or clock)
-        passed = F.col("due_at") < wall_clock(clock)
-        if not has_batch(self._alerts, batch_id):
-            self._alerts.append(unmet.where(passed), {"batch": batch_id})
-        self._waiting.replace(unmet.where(~passed), {"batch": batch_id, "clock": clock.isoformat()})
-
-
 class HoldList:
     """Keeps the list of payment keys that repeat, however far apart their rows arrive.
 

@@ -10,23 +10,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
+from tallyhaul.sources.scratch import materialized
 from tallyhaul.sources.stored import StoredTable
 
-# Several jobs must remember every key that they have seen, so state lives on disk, not on the heap.
+# These apply where the session does not say otherwise.
 _STATE_SETTINGS = {
+    # Several jobs must remember every key that they have seen, so state lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so old state can as well go with the next batch of rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Logging changes makes frequent small batches cheap, but each restart has to replay the log.
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs.
 
     Attributes:
-        interval: how often to look for files, such as "1 minute". None takes what is there and stops.
+        interval: how often to look for files, such as "1 minute". With None, the stream takes
+            what is there and stops.
         files_per_batch: how many files of one input a batch takes, if not all that have arrived.
         state_partitions: over how many tasks the state is spread, if not the session's number of
             shuffle partitions. The first start fixes it for good.
@@ -39,11 +48,15 @@ class Pace:
 
 def arriving(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
     """The rows of one input table as its files arrive, oldest file first."""
-    folder = Folder(spark, inbox) / table
     reader = spark.readStream.schema(SCHEMAS[table])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(folder.path)
+    return reader.parquet((Folder(spark, inbox) / table).path)
+
+
+def arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The rows of one input table that lie in the inbox by now."""
+    return spark.read.schema(SCHEMAS[table]).parquet((Folder(spark, inbox) / table).path)
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
@@ -64,8 +77,14 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.progress("batch", -1) >= batch_id
 
 
+def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table, unless they are there from before a stop."""
+    if not has_batch(table, batch_id):
+        table.append(rows, {"batch": batch_id})
+
+
 def start_appending(rows: DataFrame, folder: Folder, pace: Pace) -> StreamingQuery:
-    """Append a stream to a Parquet folder, whose log lets `spark.read.parquet` see each row once."""
+    """Append a stream to a Parquet folder, in which `spark.read.parquet` sees each row once."""
     writer = rows.writeStream.format("parquet").option("path", folder.path)
     return _start(writer, folder, pace)
 
@@ -73,7 +92,7 @@ def start_appending(rows: DataFrame, folder: Folder, pace: Pace) -> StreamingQue
 def start_upserting(
     groups: DataFrame, table: StoredTable, keys: Sequence[str], pace: Pace
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
+    """Keep a table equal to a streaming aggregate by upserting the groups that change."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
@@ -88,21 +107,29 @@ def start_on_changes(
     """Call `handle` with the groups of a streaming aggregate that each batch changes."""
 
     def once_computed(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            # The state only moves on as the batch is read, so read all of it, used or not.
-            changed.count()
-            handle(changed, batch_id)
-        finally:
-            changed.unpersist()
+        # The state moves on as the batch is read, so it is read whole and once. Its rows are then
+        # handled outside the stream's own session, in which adaptive execution is switched off.
+        with materialized(folder.spark, changed) as stored:
+            handle(stored, batch_id)
 
     return _start(groups.writeStream.outputMode("update").foreachBatch(once_computed), folder, pace)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, folder: Folder, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    conf = folder.spark.conf
-    settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    preferred = {**_STATE_SETTINGS, _LOG_CHANGES: "true" if pace.interval else "false"}
+    settings = {name: folder.spark.conf.get(name, value) for name, value in preferred.items()}
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     # A query copies the session's settings as it starts.
