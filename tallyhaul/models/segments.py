@@ -50,7 +50,8 @@ def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
     amounts = VectorAssembler(inputCols=list(WITHHELD), outputCol="amounts").transform(profiles)
     scaler = StandardScaler(inputCol="amounts", outputCol="features", withMean=True)
     scaled = scaler.fit(amounts).transform(amounts)
-    attempts = [partial(KMeans(k=segments, seed=seed).fit, scaled) for seed in _SEEDS]
+    # The other solver fails when there are fewer distinct profiles than segments.
+    attempts = [partial(KMeans(k=segments, seed=seed, solver="row").fit, scaled) for seed in _SEEDS]
     fitted = side_by_side(profiles.sparkSession, *attempts)
     clustered = min(fitted, key=lambda model: model.summary.trainingCost).transform(scaled)
 

@@ -35,5 +35,5 @@ def lookup_join(
 
 
 def _detached(key: str) -> Column:
-    """The key's value, in a form that no other step is partitioned by."""
-    return F.when(F.col(key).isNotNull(), F.col(key))
+    """The key's value, in a form that the optimizer does not reduce to the key itself."""
+    return F.greatest(key, key)

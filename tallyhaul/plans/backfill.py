@@ -14,6 +14,9 @@ from tallyhaul.sources.stored import StoredTable
 # scans few, and is the most that a stop can cost.
 WEEKS_PER_STEP = 26
 
+# Placeholder dates such as 9999-12-31 cut no step. Their weeks go with the first or the last one.
+_PLAUSIBLE = Weeks(date(1900, 1, 6), date(2200, 1, 4))
+
 
 def backfill_weeks(
     folder: Folder,
@@ -37,15 +40,24 @@ def backfill_weeks(
 
     steps = _steps(dispatches, remaining, weeks_per_step)
     for step, following in zip(steps, [*steps[1:], None]):
-        outdated = [week for week in table.partitions() if date.fromisoformat(week) in step]
+        outdated = [week for week in table.partitions() if _week_named(week) in step]
         progress = {request: following.first.isoformat() if following else None}
         table.replace_partitions(report(step), outdated, progress)
     return table.read()
 
 
 def _steps(dispatches: DataFrame, weeks: Weeks, weeks_per_step: int) -> list[Weeks]:
-    worked = dispatches.where(weeks.hold("service_date")).select(week_ending("service_date"))
+    dated = dispatches.where(weeks.hold("service_date") & _PLAUSIBLE.hold("service_date"))
+    worked = dated.select(week_ending("service_date"))
     week_ends = sorted(week_end for (week_end,) in worked.distinct().collect())
     cuts = week_ends[weeks_per_step::weeks_per_step]
     lasts = [cut - timedelta(weeks=1) for cut in cuts]
     return [Weeks(*ends) for ends in zip([weeks.first, *cuts], [*lasts, weeks.last])]
+
+
+def _week_named(partition: str) -> date:
+    try:
+        return date.fromisoformat(partition)
+    except ValueError:
+        # The week of 9999-12-31 ends beyond Python's calendar.
+        return date.max

@@ -12,8 +12,6 @@ from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import StoredTable
 
-_INVOICE_KEY = ["week_end", "location"]
-
 
 def invoice_restatement(
     spark: SparkSession,
@@ -24,8 +22,8 @@ def invoice_restatement(
 ) -> DataFrame:
     """Bring the table of invoice totals up to date, and return those that late rows have changed.
 
-    A week enters the table with the totals as issued, which then stay as they are. Each run merges
-    in the current totals that differ from the stored ones, and leaves the table alone if none do.
+    A week enters the table with its totals as issued. Each run then merges in the totals that are
+    new or differ from the stored ones, and leaves the table alone if there are none.
     """
     totals = materialize(_issued_and_current(Tables.of(spark, source), scope))
     table = StoredTable(output_folder(spark, output) / "invoice_totals", partition_by="week_end")
@@ -34,15 +32,16 @@ def invoice_restatement(
     issued = totals.where(F.col("issued_total").isNotNull() & ~is_recorded)
     table.append(issued.withColumn("current_total", F.col("issued_total")))
 
-    in_scope = scope.weeks.hold("week_end")
-    table.upsert(_corrections(table.read().where(in_scope), totals), _INVOICE_KEY)
+    due = totals.withColumn("issued_total", as_total(or_zero("issued_total")))
+    table.upsert(due.subtract(table.read()), ["week_end", "location"])
 
     difference = as_total(F.col("current_total") - F.col("issued_total"))
-    return table.read().where(in_scope & (difference != 0)).withColumn("difference", difference)
+    restated = table.read().where(scope.weeks.hold("week_end") & (difference != 0))
+    return restated.withColumn("difference", difference)
 
 
 def _issued_and_current(tables: Tables, scope: InvoiceScope) -> DataFrame:
-    """Both totals of each invoice, from one pass; null where no delivery calls for an invoice."""
+    """Both totals of each invoice, from one pass. None was issued if all deliveries came late."""
     # As on the invoice, branches without a location bill their deliveries and nothing else.
     has_location = F.col("location").isNotNull()
     price = or_zero("client_total") + or_zero(F.when(has_location, F.col("client_guarantee")))
@@ -63,17 +62,5 @@ def _issued_and_current(tables: Tables, scope: InvoiceScope) -> DataFrame:
             invoiced(F.col("timely_matches")).alias("issued_total"),
             invoiced(F.col("matches")).alias("current_total"),
         )
-    )
-
-
-def _corrections(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """The table's rows as they should be, where they are not. An absent total counts as 0."""
-    kinds = ("issued_total", "current_total", "stored_total")
-    before = stored.withColumnRenamed("current_total", "stored_total")
-    return (
-        stack(before, totals.drop("issued_total"))
-        .groupBy(_INVOICE_KEY)
-        .agg(*[total_or_zero(kind).alias(kind) for kind in kinds])
-        .where(F.col("current_total") != F.col("stored_total"))
-        .drop("stored_total")
+        .where(F.col("current_total").isNotNull())
     )

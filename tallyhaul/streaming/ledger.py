@@ -68,9 +68,11 @@ class PostingConfirmations:
 
         paid, posted = self._watermarked(paid, "received"), self._watermarked(posted, "posted")
         same = [paid[key] == posted[key] for key in ("transaction_id", "feed_lane", "ledger_lane")]
-        received = F.col("received_time")
-        close = F.col("posted_time").between(received - self._within, received + self._within)
-        confirmations = paid.join(posted, [*same, close]).select(
+        close = _at_most_apart("received_at", "posted_at", self._within)
+        # This is what bounds the state. Spark counts days between instants on the session's clock,
+        # which can change, so it is drawn wider and leaves the decision to the zoneless times.
+        bounded = _at_most_apart("received_time", "posted_time", self._within + timedelta(days=1))
+        confirmations = paid.join(posted, [*same, close, bounded]).select(
             paid["transaction_id"], "received_at", "posted_at", "posted_amount"
         )
         return [runtime.start_appending(confirmations, self._folder / "confirmations", pace)]
@@ -101,6 +103,10 @@ class PostingConfirmations:
         return timed.withWatermark(f"{event}_time", f"{delay} seconds")
 
 
+def _at_most_apart(one: str, other: str, span: timedelta) -> Column:
+    return F.col(other).between(F.col(one) - span, F.col(one) + span)
+
+
 def _one_lane(hot_ids: list[int]) -> Column:
     """A lane by the row's place in its file, which tells even exact copies apart; 0 if not hot."""
     dealt = F.pmod(F.hash("loaded_at", "_metadata.row_index"), F.lit(_LANES))

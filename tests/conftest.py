@@ -1,11 +1,14 @@
 """The Spark session and the sets of input tables that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhaul.session import build_session
+from tallyhaul.sources.folders import Folder
 from tests.dirty_tables import dirty_rows
 from tests.support import write_tables
 
@@ -43,3 +46,56 @@ def dirty_tables(tmp_path_factory):
 def empty_tables(tmp_path_factory):
     """A folder of tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Keeps Spark from gathering a small table in one task, so that it acts like a large one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def despite_stops(monkeypatch):
+    """A function that runs a job again and again, stopping it one commit later each time.
+
+    A job commits by adding a record. The function returns what the first unstopped run returns.
+    """
+    add_record = Folder.add_record
+
+    def run(job, first_stop=0):
+        for allowed in itertools.count(first_stop):
+            commits, stopped = itertools.count(), []
+
+            def add_or_stop(folder, name, record):
+                if next(commits) >= allowed:
+                    stopped.append(name)
+                    raise OSError("stopped by the test")
+                add_record(folder, name, record)
+
+            with monkeypatch.context() as patch:
+                patch.setattr(Folder, "add_record", add_or_stop)
+                try:
+                    result = job()
+                except (OSError, StreamingQueryException):
+                    if not stopped:
+                        raise
+                else:
+                    assert allowed > first_stop, "the job was never stopped"
+                    return result
+
+    return run

@@ -20,7 +20,7 @@ AWKWARD_TEXT = [
     '\\"',
     "tab\t",
     "#hash",
-    "﻿mark",
+    "\ufeffmark",
     "nul\x00inside",
     "null",
     "café 🚚",
@@ -51,18 +51,18 @@ _FAR_IDS = [0, -7, 2**26, 2**40, 2**63 - 1, -(2**63)]
 _MONEY = ["5", "5", "12.5", "40", "99.8", "0.0001", "600"]
 _ODD_MONEY = [None, "0", "-5", "-900", "999999999999999.9999", "-999999999999999.9999"]
 _AMOUNTS = ["5", "5.00", "-5", "12.50", "-12.5", "0.40", "0.5", "-0.5", "99.80", "40"]
-_ODD_AMOUNTS = [
+ODD_AMOUNTS = [
     *[None, "0", "0 ", " 0", "0.00", "-0", " 5 ", "+5", "5.", ".5", "-.005", "0.004999", "007"],
     *["999999999999999.999", "1." + "4" * 60, "1234567890123456"],
-    *["", " ", ".", "+", "1e2", "1,204.50", "88.10-", "5\n", "\t5", "NaN", "５"],
+    *["", " ", ".", "+", "1e2", "1,204.50", "88.10-", "5\n", "\t5", "NaN", "\uff15"],
 ]
 _DATE_KEYS = [f"{day:%Y%m%d}" for day in [*_DAYS, date(2017, 10, 4), date(2017, 10, 5)]]
-_ODD_DATE_KEYS = [
+ODD_DATE_KEYS = [
     *[None, "", "2", "2017114", "201711041", "20171131", "20170229", "20160229", "20171104 "],
     *[" 20171104", "20171104\n", "2017-11-04", "18991231", "19000101", "00000000", "99991225"],
 ]
 _LOANS = [f"L{number}" for number in range(25)]
-_ODD_LOANS = [None, "l1", "L1 ", " L1", "1L1", "L1.", "é", "É", "￮", *AWKWARD_TEXT]
+_ODD_LOANS = [None, "l1", "L1 ", " L1", "1L1", "L1.", "é", "É", "\uffee", *AWKWARD_TEXT]
 _TRUCKS = ["T1", "T2", "T3", "T11", "T", "RENTAL"]
 _ODD_TRUCKS = [None, "", " ", "t1", "T1 ", " T1", "1", "rental  ", "unlisted"]
 _CODES = [f"B{number}" for number in range(6)]
@@ -103,8 +103,8 @@ def dirty_rows(seed, size=900):
         return (
             pick(payment_ids, [None, 1, *_FAR_IDS], 0.1),
             pick(_LOANS, _ODD_LOANS),
-            pick(_DATE_KEYS, _ODD_DATE_KEYS),
-            *[pick(_AMOUNTS, _ODD_AMOUNTS, 0.15) for _ in range(3)],
+            pick(_DATE_KEYS, ODD_DATE_KEYS),
+            *[pick(_AMOUNTS, ODD_AMOUNTS, 0.15) for _ in range(3)],
             pick([""], [None, " ", "\t", "Y", "Y", "y "]),
             pick([""], [None, "  ", "PY", "PY"]),
             pick(["PY", "ST", "RT"], [None, "st", "rt ", " ST", ""]),
@@ -145,7 +145,7 @@ def dirty_rows(seed, size=900):
     def dispatch():
         return (
             pick(dispatch_ids, _FAR_IDS, 0.05),
-            pick(_DAYS, [None, None, *_FAR_DAYS[2:3]], 0.05),
+            pick(_DAYS, [None, None, date(1899, 12, 30), date(1969, 12, 31)], 0.05),
             *truck(),
             business_uid(),
             pick(["0", "200.9", "201", "250.9", "251", "301"], [None, "-0.1", "99999999.9"]),

@@ -1,6 +1,9 @@
 """Building small input tables, and comparing results without regard to row order."""
 
+import contextlib
+import io
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhaul.defaults import DEALER
+from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
+from tallyhaul.sources.stored import StoredTable
 
 
 def write_rows(path, table, rows):
@@ -60,3 +66,47 @@ def assert_matches_sql(result, folder, statement):
     assert result.columns == columns
     found, expected = bag(result), bag(rows)
     assert (found - expected, expected - found) == (Counter(), Counter())
+
+
+def plan_of(rows):
+    """The physical plan as text; after an action, the final one that adaptive execution chose."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def payment(transaction_id, **fields):
+    """A sound payment row of 10, but for the given fields."""
+    return {
+        "transaction_id": transaction_id,
+        "source_account": f"L{transaction_id}",
+        "date_text": "20171101",
+        "amount_text": "10",
+        "interest_text": "1",
+        "current_text": "9",
+        "reversal_flag": "",
+        "reversal_code": "",
+        "txn_code": "PY",
+        "loaded_at": datetime(2017, 11, 1),
+        **fields,
+    }
+
+
+def posting(reference, **fields):
+    """A live posting of 10 by the feed's dealer, but for the given fields."""
+    return {
+        "reference_number": str(reference),
+        "dealer_number": DEALER,
+        "reversal_indicator": "",
+        "posted_amount": 10,
+        "loaded_at": datetime(2017, 11, 2),
+        **fields,
+    }
+
+
+def csv_lines(spark, table_folder):
+    """The header and the sorted other lines of a stored result's current CSV files."""
+    folders = StoredTable(Folder(spark, str(table_folder))).paths()
+    files = [file.read_text().splitlines() for path in folders for file in Path(path).glob("*.csv")]
+    (header,) = {lines[0] for lines in files}
+    return header, sorted(line for lines in files for line in lines[1:])

@@ -1,14 +1,16 @@
 """Every job whose result SQL can state, held against that SQL on three sets of tables."""
 
 import importlib
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhaul.cli.commands import BATCH_JOBS
 from tallyhaul.plans.billing.dispatches import dispatch_billing
 from tallyhaul.plans.billing.invoices import location_invoice
 from tallyhaul.plans.close import weekly_close
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 def statement_of(job):
@@ -22,13 +24,39 @@ def statement_of(job):
 STATED = [weekly_close, dispatch_billing, location_invoice, *filter(statement_of, BATCH_JOBS)]
 
 
-@pytest.mark.parametrize("tables", ["dirty_tables", "sample_tables", "empty_tables"])
+@pytest.mark.parametrize("tables", ["sample_tables", "empty_tables"])
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, folder), folder, statement_of(job))
 
 
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_job_matches_on_dirty_rows_with_a_plan_that_scales(
+    spark, dirty_tables, configure, monkeypatch, job
+):
+    # As on a cluster, nothing is small enough to be broadcast or gathered in one task.
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "3",
+        }
+    )
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def note_and_start_writing(writer, rows):
+        written.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start_writing)
+    result = job(spark, dirty_tables)
+    for plan in map(plan_of, [*written, result]):
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan)
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+    assert_matches_sql(result, dirty_tables, statement_of(job))
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert {job.__name__ for job in BATCH_JOBS if job not in STATED} == {
         "close_week",
