@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 import tallyhaul
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(tallyhaul.__name__).setLevel(logging.INFO)
     try:
         arguments.run(build_session(arguments.master), arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"tallyhaul: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,12 +50,16 @@ def build_parser() -> ArgumentParser:
         return command
 
     for job in BATCH_JOBS:
-        _add_job_options(add_command(job.__name__, job, _run_batch), job)
+        batch = add_command(job.__name__, job, _run_batch)
+        _add_job_options(batch, job)
+        batch.add_argument("--show", type=int, metavar="ROWS", help="print the result's first rows")
     for name, stream in STREAMS.items():
         follow = add_command(name, stream, _run_stream)
         follow.add_argument("--inbox", required=True, help="holds a folder of files per table")
         _add_job_options(follow, stream)
         add_options(follow, {"pace": Pace()})
+        if hasattr(stream, "finish"):
+            follow.add_argument("--finish", action="store_true", help=stream.finish.__doc__)
 
     files = add_command("files", _print_folders, _print_folders)
     files.add_argument("table", help="the folder of a stored result")
@@ -104,12 +109,15 @@ def _run_batch(spark: SparkSession, arguments: Namespace) -> None:
     if "format" in arguments:
         folder = Folder(spark, arguments.output) / arguments.job.__name__
         result = publish(result, folder, _FORMATS[arguments.format])
-    print(f"{arguments.job.__name__}: {result.count()} rows; results are under {arguments.output}")
+    if arguments.show:
+        result.show(arguments.show, truncate=False)
 
 
 def _run_stream(spark: SparkSession, arguments: Namespace) -> None:
     stream = _call_job(spark, arguments)
     await_all(stream.start(arguments.inbox, **chosen(arguments, {"pace": Pace()})))
+    if "finish" in arguments and arguments.finish:
+        stream.finish()
 
 
 def _print_folders(spark: SparkSession, arguments: Namespace) -> None:

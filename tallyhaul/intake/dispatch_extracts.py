@@ -23,7 +23,7 @@ EXTRACT_SCHEMA = StructType(
 
 
 def load_dispatch_extract(spark: SparkSession, inbox: str, output: Output = None) -> DataFrame:
-    """Load the extract files in a folder into the table `dispatches`; return each week's totals.
+    """Load the extract files in a folder into the table `dispatches`; return its weekly totals.
 
     The extract replaces the weeks that it has rows for and leaves the others. Its rows without a
     readable date key go to `quarantine/<name of the folder>`, and show here as the null week.
@@ -34,13 +34,13 @@ def load_dispatch_extract(spark: SparkSession, inbox: str, output: Output = None
 
     folder = output_folder(spark, output)
     table = StoredTable(folder / "dispatches", partition_by="week_end")
-    table.replace_partitions(
+    weeks = table.replace_partitions(
         dated.select(*SCHEMAS["dispatches"].names, week_ending("service_date").alias("week_end"))
     )
     extract_name = inbox.rstrip("/").rpartition("/")[2]
     set_aside = publish(rows.where(service_date.isNull()), folder / "quarantine" / extract_name)
     return (
-        stack(table.read(), set_aside)
+        stack(table.read(weeks), set_aside)
         .groupBy("week_end")
         .agg(
             F.count("*").alias("row_count"),

@@ -26,7 +26,7 @@ _DAY_FOLDER = "load_date="
 def load_payment_files(
     spark: SparkSession, inbox: str, output: Output = None, *, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Load the servicer's CSV files of the given days, or all; return what each day now holds.
+    """Load the servicer's CSV files of the given days, or all; return those days' totals.
 
     The files lie in `<inbox>/load_date=<day>/`. Readable rows go, typed, to the table `accepted`.
     The others go to `quarantine` as they came, with the reason. Loading a day again replaces it in
@@ -51,7 +51,7 @@ def load_payment_files(
         .withColumnRenamed("_corrupt_record", "raw_record")
     )
     quarantined.replace_partitions(rejected, days)
-    return _daily_totals(accepted.read(), quarantined.read())
+    return _daily_totals(accepted.read(days), quarantined.read(days))
 
 
 def _payment_rows(inbox: Folder, days: Sequence[date]) -> DataFrame:

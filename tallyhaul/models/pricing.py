@@ -39,6 +39,9 @@ _MANY_STOPS = 9
 # A price that is off from the first fit by more than this factor is taken for a mistake.
 _MISTAKE_FACTOR = 3
 
+# The most that a money column holds. A fit to a few odd runs could otherwise reach infinity.
+_HIGHEST_PRICE = 1e15
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -72,7 +75,8 @@ class PriceModel:
     def score(self, runs: DataFrame) -> DataFrame:
         """The runs with their `expected_total`."""
         scored = self.regression.transform(_with_features(runs))
-        return scored.select(*runs.columns, F.exp("prediction").alias("expected_total"))
+        price = F.least(F.exp("prediction"), F.lit(_HIGHEST_PRICE))
+        return scored.select(*runs.columns, price.alias("expected_total"))
 
 
 def _with_features(runs: DataFrame) -> DataFrame:

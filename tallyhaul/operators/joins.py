@@ -1,6 +1,8 @@
-"""Joins that stay parallel on a hot key."""
+"""Joins that stay parallel on a hot key, and a filter that keeps hopeless rows out of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 _DROPS_UNMATCHED = {"inner", "left_semi"}
 _KEEPS_UNMATCHED = {"left", "left_anti"}
 
+_ID_RANGES = 16
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -34,6 +38,21 @@ def lookup_join(
     return rows.join(lookup, same_key, how).drop(*lookup_keys)
 
 
+def in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A test that all of the rows' ids pass and, if those lie close together, few others.
+
+    Unlike a join, it reaches the file scan of another table, which then skips what lies outside.
+    It is made of several ranges, so that a stray id does not stretch the one that holds the rest.
+    """
+    ids = rows.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    section = F.call_function("div", F.col(key), F.lit((highest - lowest) // _ID_RANGES + 1))
+    ranges = sorted(ids.groupBy(section).agg(F.min(key), F.max(key)).collect())
+    return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges])
+
+
 def _detached(key: str) -> Column:
     """The key's value, in a form that the optimizer does not reduce to the key itself."""
     return F.greatest(key, key)

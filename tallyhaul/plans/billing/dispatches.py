@@ -20,7 +20,7 @@ from tallyhaul.plans.billing.exceptions import (
     is_failed,
     stops_per_dispatch,
 )
-from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, weighted
+from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, may_belong_to, weighted
 from tallyhaul.plans.billing.mileage import BAND_EDGES, mileage_bands
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.formats import Csv
@@ -56,8 +56,9 @@ def billing_rows(
     Only matches with a known contractor and division are shown, but a dispatch's exceptions count
     once for every match that it has in the week.
     """
-    placed = _placed(tables, weeks, branch_ids)
-    banded, counted = _banded(placed, tables, edges), _exception_counts(placed, tables)
+    banded = _banded(_placed(tables, weeks, branch_ids), tables, edges)
+    exceptions = exceptions_per_dispatch(tables.stops, tables.charges, tables.charge_rates)
+    counted = _once_per_match(exceptions.drop("updated_at"), tables, weeks, branch_ids)
     return lookup_join(banded, counted, ["week_end", "dispatch_id"], "left").select(
         format_date_key("week_end").alias("week_end"),
         "division_name",
@@ -87,14 +88,13 @@ def _banded(placed: DataFrame, tables: Tables, edges: Sequence[int]) -> DataFram
     )
 
 
-def _exception_counts(placed: DataFrame, tables: Tables) -> DataFrame:
-    exceptions = exceptions_per_dispatch(tables.stops, tables.charges, tables.charge_rates)
-    return _once_per_match(placed, exceptions.drop("updated_at"))
-
-
-def _once_per_match(placed: DataFrame, counts: DataFrame) -> DataFrame:
+def _once_per_match(
+    counts: DataFrame, tables: Tables, weeks: Weeks, branch_ids: Sequence[int] | None
+) -> DataFrame:
     """Counts per dispatch, multiplied by the matches that the dispatch has in each week."""
+    placed = _placed(tables, weeks, branch_ids)
     matched = placed.groupBy("dispatch_id", "week_end").agg(F.sum("matches").alias("matches"))
+    counts = counts.where(may_belong_to(tables.dispatches, weeks))
     multiplied = [weighted(name).alias(name) for name in counts.columns if name != "dispatch_id"]
     return matched.join(counts, "dispatch_id").select("week_end", "dispatch_id", *multiplied)
 
@@ -131,7 +131,7 @@ def dispatch_billing_backfill(
     edges: Sequence[int] = BAND_EDGES,
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
-    """Rebuild the report for every branch and the given weeks in a table partitioned by week."""
+    """Rebuild dispatch billing for every branch and the given weeks, one partition per week."""
     tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "dispatch_billing",
@@ -166,7 +166,7 @@ def failed_stop_counts(
     tables = Tables.of(spark, source)
     counts = stops_per_dispatch(tables.stops.where(is_failed()))
     failed = counts.withColumnRenamed("stop_count", "failed_stops")
-    return _once_per_match(_placed(tables, weeks, branch_ids), failed)
+    return _once_per_match(failed, tables, weeks, branch_ids)
 
 
 def dock_delay_counts(
@@ -179,4 +179,4 @@ def dock_delay_counts(
     """The dock delays of 30 and of 60 minutes that each dispatch is billed for."""
     tables = Tables.of(spark, source)
     delays = delays_per_dispatch(tables.charges, tables.charge_rates).drop("amount")
-    return _once_per_match(_placed(tables, weeks, branch_ids), delays)
+    return _once_per_match(delays, tables, weeks, branch_ids)

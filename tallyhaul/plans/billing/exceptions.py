@@ -9,7 +9,7 @@ from tallyhaul.operators.grouping import stack, sum_by_name
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import ALL_WEEKS, Weeks
 from tallyhaul.plans.billing.feeds import DISPATCH_LEVEL, typed_charges
-from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, weighted
+from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, may_belong_to, weighted
 from tallyhaul.sources.catalog import Source, Tables
 
 # The failure reasons of a stop that are billed, and the charge types of the two dock delays.
@@ -79,7 +79,8 @@ def _delay_counts() -> list[Column]:
 
 def _at_location(tables: Tables, weeks: Weeks, per_dispatch: DataFrame) -> DataFrame:
     """Figures per dispatch beside each of that dispatch's rows, at the truck's branch."""
-    runs = lookup_join(in_weeks(tables.dispatches, weeks), per_dispatch, "dispatch_id")
+    figures = per_dispatch.where(may_belong_to(tables.dispatches, weeks))
+    runs = lookup_join(in_weeks(tables.dispatches, weeks), figures, "dispatch_id")
     return at_truck_branch(runs, tables.trucks, tables.branches)
 
 

@@ -5,6 +5,7 @@ charges and adjustments to their rate's. Beside `matches`, the rows of all but t
 `timely_matches`: the matches whose rows had all arrived when their week was invoiced.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -15,9 +16,10 @@ from tallyhaul.functions import ColumnOrName, as_column
 from tallyhaul.functions.aggregates import sums
 from tallyhaul.functions.dates import is_saturday, issue_time
 from tallyhaul.functions.text import folded, reads_as
+from tallyhaul.operators.grouping import stack
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import ALL_WEEKS, Weeks
-from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks
+from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, may_belong_to
 from tallyhaul.sources.catalog import Tables
 from tallyhaul.sources.schemas import SCHEMAS
 
@@ -92,20 +94,30 @@ def guarantees(tables: Tables, scope: InvoiceScope) -> DataFrame:
     )
 
 
-def dispatch_charges(tables: Tables, scope: InvoiceScope) -> DataFrame:
+def extra_charges(
+    tables: Tables, scope: InvoiceScope, levels: Sequence[str] = (DISPATCH_LEVEL, STOP_LEVEL)
+) -> DataFrame:
+    """The invoiced charges of the given levels, with their week and their rate's location."""
+    feed_of = {DISPATCH_LEVEL: _dispatch_charges, STOP_LEVEL: _stop_charges}
+    may_belong = may_belong_to(tables.dispatches, scope.weeks)
+    return stack(*[feed_of[level](tables, scope, may_belong) for level in levels])
+
+
+def _dispatch_charges(tables: Tables, scope: InvoiceScope, may_belong: Column) -> DataFrame:
     """The charges on the invoiced client's dispatches, in the week of each row of the dispatch."""
-    typed = typed_charges(tables.charges, tables.charge_rates, DISPATCH_LEVEL)
+    typed = typed_charges(tables.charges.where(may_belong), tables.charge_rates, DISPATCH_LEVEL)
     billed = lookup_join(typed, tables.branches, "branch_id")
     worked = _weeks_worked(_client_dispatches(tables, scope))
     return _as_feed(lookup_join(billed, worked, "dispatch_id"))
 
 
-def stop_charges(tables: Tables, scope: InvoiceScope) -> DataFrame:
+def _stop_charges(tables: Tables, scope: InvoiceScope, may_belong: Column) -> DataFrame:
     """The division's high-value stop charges, on the dispatches of any client."""
     rates = tables.charge_rates.where(F.col("type_id") == HIGH_VALUE_STOP)
     billed = _in_division(typed_charges(tables.charges, rates, STOP_LEVEL), tables, scope)
     # Few stops carry such a charge, and only those go on to meet their dispatch.
-    charged = lookup_join(tables.stops, billed.select("stop_id").distinct(), "stop_id", "left_semi")
+    charged_ids = billed.select("stop_id").distinct()
+    charged = lookup_join(tables.stops.where(may_belong), charged_ids, "stop_id", "left_semi")
     worked = _weeks_worked(in_weeks(tables.dispatches, scope.weeks))
     stop_weeks = (
         lookup_join(charged, worked, "dispatch_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhaul.defaults import CLOSE_DATE, INVOICED_DIVISION, INVOICED_INSTANCE
 from tallyhaul.functions.aggregates import as_total, pivot_terms, sums, total
 from tallyhaul.functions.text import folded
-from tallyhaul.operators.grouping import stack, sum_by_name
+from tallyhaul.operators.grouping import sum_by_name
 from tallyhaul.periods import Weeks, billed_week_end
 from tallyhaul.plans.backfill import WEEKS_PER_STEP, backfill_weeks
 from tallyhaul.plans.billing import feeds
@@ -48,7 +48,7 @@ def invoice_rows(tables: Tables, scope: InvoiceScope) -> DataFrame:
             "topped_up": F.when(F.col("location").isNotNull(), weighted("client_guarantee")),
         },
     )
-    charges = stack(feeds.dispatch_charges(tables, scope), feeds.stop_charges(tables, scope))
+    charges = feeds.extra_charges(tables, scope)
     charged = sums(pivot_terms("type_name", weighted("client_rate"), ACCESSORIALS))
     # Guarantees come both as top-ups on the dispatches and as a charge type of that name.
     guarantees = F.coalesce(F.col("guarantees") + F.col("topped_up"), "guarantees", "topped_up")

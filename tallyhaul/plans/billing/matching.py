@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import week_ending
 from tallyhaul.functions.text import folded, lenient_key
-from tallyhaul.operators.joins import lookup_join
+from tallyhaul.operators.joins import in_ranges_of, lookup_join
 from tallyhaul.periods import ALL_WEEKS, Weeks
 
 
@@ -30,6 +30,17 @@ def in_weeks(dispatches: DataFrame, weeks: Weeks = ALL_WEEKS) -> DataFrame:
     return dated.withColumn("week_end", week_ending("service_date"))
 
 
+def may_belong_to(dispatches: DataFrame, weeks: Weeks) -> Column:
+    """Whether a `dispatch_id` can be one of the given weeks'.
+
+    Stops and charges carry no date, but ids rise over time. Filtering by this before the join saves
+    a run for a few weeks from reading and shuffling their whole history.
+    """
+    if weeks == ALL_WEEKS:
+        return F.lit(True)
+    return in_ranges_of(in_weeks(dispatches, weeks), "dispatch_id")
+
+
 def name_and_instance() -> Column:
     """A truck's name and instance run together, so that ('T1', 11) reads the same as ('T11', 1)."""
     return lenient_key("truck_name", "instance_id")

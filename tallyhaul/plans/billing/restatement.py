@@ -48,7 +48,7 @@ def _issued_and_current(tables: Tables, scope: InvoiceScope) -> DataFrame:
     deliveries = feeds.deliveries(tables, scope).withColumns(
         {"client_rate": price, "is_delivery": F.lit(True)}
     )
-    charges = stack(feeds.dispatch_charges(tables, scope), feeds.stop_charges(tables, scope))
+    charges = feeds.extra_charges(tables, scope)
     extras = charges.where(has_location & reads_as_any("type_name", ACCESSORIALS.values()))
 
     def invoiced(matches: Column) -> Column:

@@ -7,7 +7,7 @@ from tallyhaul.functions.aggregates import pivot_terms
 from tallyhaul.operators.grouping import stack, sum_by_name
 from tallyhaul.periods import ALL_WEEKS, Weeks
 from tallyhaul.plans.billing import feeds
-from tallyhaul.plans.billing.feeds import ACCESSORIALS, InvoiceScope
+from tallyhaul.plans.billing.feeds import ACCESSORIALS, DISPATCH_LEVEL, STOP_LEVEL, InvoiceScope
 from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, weighted
 from tallyhaul.sources.catalog import Source, Tables
 
@@ -33,14 +33,14 @@ def dispatch_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The invoiced client's dispatch charges per week, billing location and type."""
-    return _by_type(feeds.dispatch_charges(Tables.of(spark, source), scope))
+    return _by_type(feeds.extra_charges(Tables.of(spark, source), scope, [DISPATCH_LEVEL]))
 
 
 def stop_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
     """The invoiced division's high-value stop charges per week and billing location."""
-    return _by_type(feeds.stop_charges(Tables.of(spark, source), scope))
+    return _by_type(feeds.extra_charges(Tables.of(spark, source), scope, [STOP_LEVEL]))
 
 
 def guarantee_totals(
@@ -69,10 +69,6 @@ def accessorial_matrix(
 ) -> DataFrame:
     """The five invoiced kinds of extra charge side by side, also where nothing was delivered."""
     tables = Tables.of(spark, source)
-    charges = stack(
-        feeds.dispatch_charges(tables, scope),
-        feeds.stop_charges(tables, scope),
-        feeds.guarantees(tables, scope),
-    )
+    charges = stack(feeds.extra_charges(tables, scope), feeds.guarantees(tables, scope))
     terms = pivot_terms("type_name", weighted("client_rate"), ACCESSORIALS)
     return sum_by_name(charges, ["week_end"], ["location"], terms)

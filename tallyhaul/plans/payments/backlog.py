@@ -4,6 +4,8 @@ The decision is made per transaction id, so rows that share an id pass or fail t
 pending if one of its rows is eligible and repeats no other eligible row, and the ledger lacks it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,13 +91,13 @@ def eligible_payments(
     The stage is stored, and later SQL in the session can read it as `eligible_payments`.
     """
     payments, folder = Tables.of(spark, source).payments, output_folder(spark, output)
-    feed.quarantine(payments, folder, rules)
     eligible = payments.where(feed.is_eligible(rules.scale)).select(
         *_IDENTIFYING,
         feed.applied_amount(rules.scale).alias("applied_amount"),
         feed.payment_type(rules.scale).alias("payment_type"),
     )
-    staged = publish(eligible, folder / "eligible")
+    store = partial(publish, eligible, folder / "eligible")
+    staged = feed.beside_quarantine(payments, folder, rules, store)
     staged.createOrReplaceTempView("eligible_payments")
     return staged
 
@@ -123,11 +125,11 @@ def pending_payments(
 ) -> DataFrame:
     """Store the whole backlog of clean, unposted payments, with the lender's account number."""
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    feed.quarantine(tables.payments, folder, rules)
     backlog = mapped_backlog(tables, rules).select(
         "transaction_id", "source_account", "account_number", "date_text", "amount_text", "txn_code"
     )
-    return publish(backlog, folder / "pending")
+    store = partial(publish, backlog, folder / "pending")
+    return feed.beside_quarantine(tables.payments, folder, rules, store)
 
 
 def payment_disposition(

@@ -1,5 +1,6 @@
 """What a row of the payment feed means: whether it can be read, moves money and repeats another."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhaul.defaults import DEALER
 from tallyhaul.functions.money import WHOLE_UNITS, is_numeric, round_amount
 from tallyhaul.functions.text import folded, is_blank, reads_as, reads_as_any, strict_key
+from tallyhaul.session import side_by_side
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.stored import publish
 
@@ -104,3 +106,14 @@ def quarantine(payments: DataFrame, folder: Folder, rules: FeedRules) -> None:
     stored = publish(malformed_rows(payments), target)
     if rules.strict and (count := stored.count()):
         raise MalformedFeed(f"{count} payment rows have unreadable amounts; see {target.path}")
+
+
+def beside_quarantine(
+    payments: DataFrame, folder: Folder, rules: FeedRules, work: Callable[[], DataFrame]
+) -> DataFrame:
+    """Do a job's work while the malformed rows are stored. A strict run waits for them first."""
+    if rules.strict:
+        quarantine(payments, folder, rules)
+        return work()
+    result, _ = side_by_side(folder.spark, work, lambda: quarantine(payments, folder, rules))
+    return result

@@ -1,6 +1,7 @@
 """Turning the pending payments into the lender's upload batches."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +100,11 @@ def _in_upload_layout(facts: DataFrame, payees: Payees, *further: str) -> DataFr
 def _batched_records(
     tables: Tables, folder: Folder, rules: FeedRules, payees: Payees, batches: int
 ) -> DataFrame:
-    feed.quarantine(tables.payments, folder, rules)
     facts = _record_facts(mapped_backlog(tables, rules), rules.scale)
     # Loans stay together. The other facts break ties, so that a rerun cuts at the same records.
-    return _in_upload_layout(assign_batches(facts, facts.columns, batches), payees, "batch")
+    cut = partial(assign_batches, facts, facts.columns, batches)
+    batched = feed.beside_quarantine(tables.payments, folder, rules, cut)
+    return _in_upload_layout(batched, payees, "batch")
 
 
 def payment_submission(
@@ -137,9 +139,9 @@ def submission_records(
 ) -> DataFrame:
     """Write the whole backlog as one upload. Without batches, nothing has to be sorted."""
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    feed.quarantine(tables.payments, folder, rules)
     records = upload_records(mapped_backlog(tables, rules), rules.scale, payees)
-    return publish(records, folder / "upload", UPLOAD_FILE)
+    upload = partial(publish, records, folder / "upload", UPLOAD_FILE)
+    return feed.beside_quarantine(tables.payments, folder, rules, upload)
 
 
 def classified_payments(

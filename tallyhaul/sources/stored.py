@@ -7,6 +7,7 @@ A change writes new files and then one version record. Until that record exists,
 version before. Nothing is overwritten or deleted, so whatever was once issued can still be read.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.formats import Csv, Parquet
 
+_log = logging.getLogger(__name__)
+
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -74,7 +77,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as the folder names spell them."""
-        return sorted({_partition_of(name).partition("=")[2] for name in self.version().folders})
+        return _values_of(self.version().folders)
 
     def paths(self, partitions: Iterable[Any] | None = None) -> list[str]:
         """The folders that hold the current files, for handing over to other systems."""
@@ -109,9 +112,9 @@ class StoredTable:
 
     def replace_partitions(
         self, rows: DataFrame, covered: Iterable[Any] = (), progress: Progress | None = None
-    ) -> None:
-        """Replace the partitions that the rows fall in, and empty the others among `covered`."""
-        self._replace_partitions(self._version_matching(rows), rows, covered, progress)
+    ) -> list[str]:
+        """Replace and return the partitions that the rows fall in. Others in `covered` go."""
+        return self._replace_partitions(self._version_matching(rows), rows, covered, progress)
 
     def merge(
         self,
@@ -185,11 +188,12 @@ class StoredTable:
 
     def _replace_partitions(
         self, base: Version, rows: DataFrame, covered: Iterable[Any], progress: Progress | None
-    ) -> None:
+    ) -> list[str]:
         written = self._write(rows)
         replaced = self._partition_names(covered) | {_partition_of(name) for name in written}
         kept = [name for name in base.folders if _partition_of(name) not in replaced]
         self._commit(base, rows.schema, kept + written, progress)
+        return _values_of(written)
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid4().hex}"
@@ -214,6 +218,7 @@ class StoredTable:
             return
         version = Version(base.number + 1, schema.jsonValue(), folders, noted)
         (self.folder / "_versions").add_record(_record_name(version.number), asdict(version))
+        _log.info("%s is at version %d", self.folder.path, version.number)
 
     def _partition_names(self, values: Iterable[Any]) -> set[str]:
         if self.partition_by is None:
@@ -229,6 +234,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
+def _values_of(folders: Iterable[str]) -> list[str]:
+    return sorted({_partition_of(name).partition("=")[2] for name in folders})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -3,6 +3,8 @@
 None of these uses a watermark: a row counts however late it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
 from tallyhaul.sources.stored import StoredTable, id_block
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import Pace, arriving
+from tallyhaul.streaming.runtime import BatchLog, Pace, arriving
 
 
 class LiveSubtotals:
@@ -31,14 +33,15 @@ class LiveSubtotals:
     def __init__(
         self, spark: SparkSession, source: Source, output: str, *, instance: int = INVOICED_INSTANCE
     ) -> None:
-        self._tables = Tables.of(spark, source)
+        self._spark = spark
+        self._source = source
         self._table = StoredTable(Folder(spark, output) / "subtotals", partition_by="week_end")
         self._instance = instance
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `dispatches` in the inbox."""
-        tables = self._tables
-        dispatches = arriving(tables.spark, inbox, "dispatches", pace)
+        tables = Tables.of(self._spark, self._source)
+        dispatches = arriving(self._spark, inbox, "dispatches", pace)
         clients = in_weeks(dispatches.where(F.col("instance_id") == self._instance))
         subtotals = merge_spellings(
             at_truck_branch(clients, tables.trucks, tables.branches),
@@ -66,14 +69,16 @@ class ExceptionBoard:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        self._tables = Tables.of(spark, source)
+        self._spark = spark
+        self._source = source
         self._table = StoredTable(Folder(spark, output) / "exceptions", partition_by="id_block")
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `stops` and `charges` in the inbox."""
-        stops = arriving(self._tables.spark, inbox, "stops", pace)
-        charges = arriving(self._tables.spark, inbox, "charges", pace)
-        board = exceptions_per_dispatch(stops, charges, self._tables.charge_rates)
+        stops = arriving(self._spark, inbox, "stops", pace)
+        charges = arriving(self._spark, inbox, "charges", pace)
+        rates = Tables.of(self._spark, self._source).charge_rates
+        board = exceptions_per_dispatch(stops, charges, rates)
         in_blocks = board.withColumn("id_block", id_block("dispatch_id"))
         return [runtime.start_upserting(in_blocks, self._table, ["dispatch_id"], pace)]
 
@@ -90,20 +95,22 @@ class ChargeJournal:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
-        self._tables = Tables.of(spark, source)
-        self._journal = StoredTable(Folder(spark, output) / "journal")
-        self._quarantine = StoredTable(Folder(spark, output) / "unknown_charges")
+        self._spark = spark
+        self._source = source
+        self._journal = BatchLog(Folder(spark, output) / "journal")
+        self._quarantine = BatchLog(Folder(spark, output) / "unknown_charges")
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `charges` in the inbox."""
-        rows = runtime.with_batch_time(arriving(self._tables.spark, inbox, "charges", pace))
+        rows = runtime.with_batch_time(arriving(self._spark, inbox, "charges", pace))
         # dropDuplicates would keep any one of the copies in a batch, not the earliest.
         charges = by_charge(rows).agg(
             F.min("loaded_at").alias("loaded_at"),
             runtime.first_met_in_this_batch(F.lit(True)).alias("is_new"),
         )
         new = charges.where("is_new")
-        return [runtime.start_on_changes(new, self._enter, self._journal.folder, pace)]
+        enter = partial(self._enter, Tables.of(self._spark, self._source))
+        return [runtime.start_on_changes(new, enter, self._journal.table.folder, pace)]
 
     def read(self) -> DataFrame:
         """The charges entered so far."""
@@ -113,9 +120,9 @@ class ChargeJournal:
         """The charges set aside so far, with the reason."""
         return self._quarantine.read()
 
-    def _enter(self, charges: DataFrame, batch_id: int) -> None:
-        rates = self._tables.charge_rates.withColumn("has_rate", F.lit(True))
-        branches = self._tables.branches.withColumn("has_branch", F.lit(True))
+    def _enter(self, tables: Tables, charges: DataFrame, batch_id: int) -> None:
+        rates = tables.charge_rates.withColumn("has_rate", F.lit(True))
+        branches = tables.branches.withColumn("has_branch", F.lit(True))
         rated = lookup_join(charges, rates, "rate_id", "left")
         placed = lookup_join(rated, branches, "branch_id", "left")
         reason = (
@@ -127,5 +134,5 @@ class ChargeJournal:
         labels = [folded(name).alias(name) for name in ("type_name", "location")]
         known = placed.where(reason.isNull()).select(*columns, *labels)
         unknown = placed.where(reason.isNotNull()).select(*columns, reason.alias("reason"))
-        runtime.append_once(self._journal, known, batch_id)
-        runtime.append_once(self._quarantine, unknown, batch_id)
+        self._journal.add(known, batch_id)
+        self._quarantine.add(unknown, batch_id)

@@ -14,9 +14,9 @@ from tallyhaul.operators.grouping import LARGE_GROUP, hot_values, stack
 from tallyhaul.plans.payments import feed
 from tallyhaul.plans.payments.ledger import live_postings
 from tallyhaul.sources.folders import Folder
-from tallyhaul.sources.stored import StoredTable
+from tallyhaul.sources.stored import Progress, StoredTable
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import Pace, arrived, arriving, has_batch
+from tallyhaul.streaming.runtime import BatchLog, Pace, arrived, arriving, has_batch
 
 # Over how many join keys the rows of a hot id are spread.
 _LANES = 256
@@ -99,7 +99,9 @@ class PostingConfirmations:
     def _watermarked(self, rows: DataFrame, event: str) -> DataFrame:
         # Spark counts a row exactly on the watermark as late, hence the extra second.
         delay = int(self._disorder.total_seconds()) + 1
-        timed = rows.withColumn(f"{event}_time", as_utc_instant(f"{event}_at"))
+        # The watermark starts at 1970, so earlier placeholder times are moved to just after it.
+        arrival = F.greatest(f"{event}_at", wall_clock(datetime(1970, 1, 2)))
+        timed = rows.withColumn(f"{event}_time", as_utc_instant(arrival))
         return timed.withWatermark(f"{event}_time", f"{delay} seconds")
 
 
@@ -134,9 +136,10 @@ class OverdueAlerts:
         allowed: timedelta = timedelta(days=7),
     ) -> None:
         self._spark = spark
-        self._alerts = StoredTable(Folder(spark, output) / "alerts")
+        self._alerts = BatchLog(Folder(spark, output) / "alerts")
         self._waiting = StoredTable(Folder(spark, output) / "open_deadlines")
-        self._dealer, self._allowed = dealer, allowed
+        self._dealer = dealer
+        self._allowed = allowed
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `payments` and `postings` in the inbox."""
@@ -157,21 +160,17 @@ class OverdueAlerts:
             )
             .withColumn("due_at", F.col("received_at") + self._allowed)
         )
-        return [runtime.start_on_changes(per_payment, self._advance, self._alerts.folder, pace)]
+        return [runtime.start_on_changes(per_payment, self._advance, self._waiting.folder, pace)]
 
     def finish(self) -> None:
         """Once the inputs have ended and the stream has stopped, count every deadline as passed."""
-        waiting = self._waiting.version().number
-        if self._alerts.progress("emptied_version") != waiting:
-            self._alerts.append(self._waiting.read(), {"emptied_version": waiting})
-        self._waiting.replace(self._waiting.read().limit(0))
+        self._raise_alerts(self._waiting.read(), F.lit(True))
 
     def read(self) -> DataFrame:
         """The alerts raised so far. A posting that comes later does not withdraw one."""
         return self._alerts.read()
 
     def _advance(self, changed: DataFrame, batch_id: int) -> None:
-        # The open deadlines are written last, so a batch that runs again finds them as before.
         if has_batch(self._waiting, batch_id):
             return
         met = F.coalesce(F.col("first_posted_at") <= F.col("due_at"), F.lit(False))
@@ -184,5 +183,12 @@ class OverdueAlerts:
         clock = datetime.fromisoformat(self._waiting.progress("clock", datetime.min.isoformat()))
         clock = max(clock, changed.agg(F.max("last_posted_at")).first()[0] or clock)
         passed = F.col("due_at") < wall_clock(clock)
-        runtime.append_once(self._alerts, unmet.where(passed), batch_id)
-        self._waiting.replace(unmet.where(~passed), {"batch": batch_id, "clock": clock.isoformat()})
+        self._raise_alerts(unmet, passed, {"batch": batch_id, "clock": clock.isoformat()})
+
+    def _raise_alerts(
+        self, deadlines: DataFrame, passed: Column, progress: Progress | None = None
+    ) -> None:
+        # The open deadlines are written last. A step that runs again thus finds them as before,
+        # and their version tells whether its alerts are out already.
+        self._alerts.add(deadlines.where(passed), self._waiting.version().number)
+        self._waiting.replace(deadlines.where(~passed), progress)

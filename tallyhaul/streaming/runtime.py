@@ -77,10 +77,33 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.progress("batch", -1) >= batch_id
 
 
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table, unless they are there from before a stop."""
-    if not has_batch(table, batch_id):
-        table.append(rows, {"batch": batch_id})
+class BatchLog:
+    """A table that each batch of a stream adds its rows to once.
+
+    Every thousandth batch rewrites itself and the 999 before it as one folder, so that a stream
+    which runs for months does not leave readers a folder per batch.
+    """
+
+    _BATCHES_PER_FOLDER = 1000
+
+    def __init__(self, folder: Folder) -> None:
+        self.table = StoredTable(folder, partition_by="batch_group")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, unless they are there from before a stop."""
+        if has_batch(self.table, batch_id):
+            return
+        group, place = divmod(batch_id, self._BATCHES_PER_FOLDER)
+        grouped = rows.withColumn("batch_group", F.lit(group))
+        if place < self._BATCHES_PER_FOLDER - 1:
+            self.table.append(grouped, {"batch": batch_id})
+        else:
+            gathered = self.table.read([group]).unionByName(grouped)
+            self.table.replace_partitions(gathered, progress={"batch": batch_id})
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self.table.read().drop("batch_group")
 
 
 def start_appending(rows: DataFrame, folder: Folder, pace: Pace) -> StreamingQuery:

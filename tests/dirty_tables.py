@@ -65,8 +65,8 @@ _LOANS = [f"L{number}" for number in range(25)]
 _ODD_LOANS = [None, "l1", "L1 ", " L1", "1L1", "L1.", "é", "É", "\uffee", *AWKWARD_TEXT]
 _TRUCKS = ["T1", "T2", "T3", "T11", "T", "RENTAL"]
 _ODD_TRUCKS = [None, "", " ", "t1", "T1 ", " T1", "1", "rental  ", "unlisted"]
-_CODES = [f"B{number}" for number in range(6)]
-_ODD_CODES = [None, "b1", "B1 ", " B1", *AWKWARD_TEXT]
+_CODES = [f"IC{number}" for number in range(6)]
+_ODD_CODES = [None, "ic1", "IC1 ", " IC1", *AWKWARD_TEXT]
 _TYPES = [
     (51, "Custom Quote"),
     (52, "Off Day Loading"),

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhaul.cli import main as cli
 from tallyhaul.cli.commands import BATCH_JOBS, STREAMS
-from tallyhaul.streaming.payments import HoldList
+from tallyhaul.streaming.ledger import OverdueAlerts
 from tests.support import csv_lines, payment, write_rows, write_tables
 
 
@@ -28,24 +28,24 @@ def test_every_command_explains_itself(capsys):
 
 def test_the_close_publishes_each_report_under_its_week(run, sample_tables, tmp_path, capsys):
     places = f"--source {sample_tables} --output {tmp_path}"
-    assert run(f"close_week {places} --run-date 2017-10-21") == 0
+    assert run(f"close_week {places} --run-date 2017-10-21 --show 4") == 0
+    assert "control_total" in capsys.readouterr().out
     log = {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("run_log/*/*.json")}
     assert len(log) == 4
     assert all(entry["row_count"] and entry["week_end"] == "2017-10-14" for entry in log.values())
     assert all((tmp_path / report / "2017-10-14").is_dir() for report in log)
 
-    capsys.readouterr()
     assert run(f"files {tmp_path}/location_invoice/2017-10-14/invoice") == 0
     assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))
 
 
 def test_options_reach_the_settings_and_tables_can_lie_apart(spark, run, tmp_path):
     source = write_tables(tmp_path / "feed", payments=[payment(1), payment(2)])
-    write_rows(tmp_path / "elsewhere", "accounts", [("L1", "A1"), ("L2", "A2")])
+    write_rows(tmp_path / "elsewhere", "accounts", [("L1", "AC1"), ("L2", "AC2")])
     places = f"--source {source} --table accounts={tmp_path}/elsewhere --output {tmp_path}"
     assert run(f"payment_submission {places} --batches 2 --batch 1 --payee LENDER --scale 2") == 0
     _, uploaded = csv_lines(spark, tmp_path / "upload")
-    assert uploaded == ["A1,2017-11-01,,10.00,1,BLANK,BLANK,PAYMENT,LENDER,1"]
+    assert uploaded == ["AC1,2017-11-01,,10.00,1,BLANK,BLANK,PAYMENT,LENDER,1"]
 
 
 def test_a_report_is_stored_in_the_chosen_format(spark, run, sample_tables, tmp_path):
@@ -57,10 +57,11 @@ def test_a_report_is_stored_in_the_chosen_format(spark, run, sample_tables, tmp_
 
 
 def test_a_stream_takes_what_has_arrived_and_stops(spark, run, tmp_path):
-    write_rows(tmp_path / "inbox/payments/1.parquet", "payments", [payment(1)] * 2)
+    write_rows(tmp_path / "inbox/payments/1.parquet", "payments", [payment(1)])
+    write_rows(tmp_path / "inbox/postings/1.parquet", "postings", [])
     places = f"--inbox {tmp_path}/inbox --output {tmp_path}"
-    assert run(f"follow_hold_list {places} --state-partitions 1") == 0
-    assert HoldList(spark, str(tmp_path)).read().first().copies == 2
+    assert run(f"follow_overdue_payments {places} --state-partitions 1 --finish") == 0
+    assert OverdueAlerts(spark, str(tmp_path)).read().count() == 1
 
 
 def test_a_faulty_input_fails_the_command(run, sample_tables, tmp_path, capsys):

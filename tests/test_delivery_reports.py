@@ -27,7 +27,7 @@ TYPES = {
 # like ('T11', 1) when run together.
 NETWORK = {
     "branches": [(1, "North", 5, "East"), (2, "South", 5, "East"), (3, "West", 5, "East")],
-    "businesses": [(10, "B10")],
+    "businesses": [(10, "IC10")],
     "trucks": [("T1", 11, 1), ("T2", 11, 2), ("T2", 7, 2), ("T11", 1, 2)],
     "charge_rates": [
         (branch * 100 + kind, kind, name, branch)
@@ -71,9 +71,9 @@ def settlements(tmp_path_factory):
         dispatches=[(1, SUNDAY, "T11", 1, 10), (2, FRIDAY, "T2", 7, 10), (3, FRIDAY, "T1", 11, 10)],
         compensation=[(10, SATURDAY, 20, 0, None, 15, 300), (99, SATURDAY, 1, 1, 1, 1, 1)],
         insurance=[
-            ("B10", 202401, 45, [SATURDAY, date(2024, 1, 20)]),
-            ("B99", 202401, 12, [SATURDAY]),
-            ("B10", 202312, 44, [date(2024, 1, 6)]),
+            ("IC10", 202401, 45, [SATURDAY, date(2024, 1, 20)]),
+            ("IC99", 202401, 12, [SATURDAY]),
+            ("IC10", 202312, 44, [date(2024, 1, 6)]),
         ],
     )
 
@@ -84,10 +84,10 @@ def test_dispatches_are_billed_by_band_with_their_exceptions(spark, deliveries,
         "WeekendDate,Name,Location,Id,BusinessId,Miles,0 to <201,201 to <251,251 to <301,Quote,"
         "NotDeliveryReason,Delayed (+30),Delayed (+60)",
         [
-            "20240113,East,North,100,B10,200.9,1,,,,2,1,1",
-            "20240113,East,North,101,B10,201.0,,1,,,,,",
-            "20240113,East,North,104,B10,,,,,,,,",
-            "20240113,East,South,102,B10,301.0,,,,2,,,",
+            "20240113,East,North,100,IC10,200.9,1,,,,2,1,1",
+            "20240113,East,North,101,IC10,201.0,,1,,,,,",
+            "20240113,East,North,104,IC10,,,,,,,,",
+            "20240113,East,South,102,IC10,301.0,,,,2,,,",
         ],
     )
 
@@ -124,22 +124,23 @@ def test_seven_kinds_of_charge_become_import_lines(spark, settlements, tmp_path)
     lines = contractor_expenses(spark, settlements, tmp_path, week_end=SATURDAY)
     assert bag(lines.select("business_code", "ar_account", "price")) == bag(
         [
-            ("B10", "Debt Payback", 20),
-            ("B10", "Vehicle Security Deposit", 0),
-            ("B10", "IC Deposits:CPB", None),
-            ("B10", "Administration Fee", 15),
-            ("B10", "Vehicle Expense", 300),
-            ("B10", "IC Receivables:Tablets", 5),
-            ("B10", "IC Receivables:Tablets", 10),
-            ("B10", "IC Receivables:Insurance-WC", 45),
-            ("B99", "IC Receivables:Insurance-WC", 12),
+            ("IC10", "Debt Payback", 20),
+            ("IC10", "Vehicle Security Deposit", 0),
+            ("IC10", "IC Deposits:CPB", None),
+            ("IC10", "Administration Fee", 15),
+            ("IC10", "Vehicle Expense", 300),
+            ("IC10", "IC Receivables:Tablets", 5),
+            ("IC10", "IC Receivables:Tablets", 10),
+            ("IC10", "IC Receivables:Insurance-WC", 45),
+            ("IC99", "IC Receivables:Insurance-WC", 12),
         ]
     )
     header, written = csv_lines(spark, tmp_path / "expenses")
     assert header == "RefNumber,BusinessId,Transaction Date,Description,Item,Price,AR Account,Class"
     assert written[-1] == (
-        "WE 01/13/2024,B99,01/13/2024,Settlements - Workers Compensation,CMS - IC Exp-Insurance-WC,"
-        "12.0000,IC Receivables:Insurance-WC,Contractor Expense Passthrough"
+        "WE 01/13/2024,IC99,01/13/2024,Settlements - Workers Compensation,"
+        "CMS - IC Exp-Insurance-WC,12.0000,IC Receivables:Insurance-WC,"
+        "Contractor Expense Passthrough"
     )
 
 

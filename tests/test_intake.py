@@ -60,7 +60,10 @@ def test_loading_a_day_again_replaces_it_in_both_tables(spark, tmp_path):
     deliver(inbox / f"load_date={SECOND}", PAYMENT_HEADER, SOUND_PAYMENT, SOUND_PAYMENT)
     totals = load_payment_files(spark, str(inbox), tmp_path, days=[SECOND])
     counts = totals.select("load_date", "accepted", "quarantined")
-    assert bag(counts) == bag([(FIRST, 1, 1), (SECOND, 2, 0)])
+    assert bag(counts) == bag([(SECOND, 2, 0)])
+    accepted, set_aside = (stored(spark, tmp_path / name) for name in ("accepted", "quarantine"))
+    assert bag(accepted.select("load_date")) == {(FIRST,): 1, (SECOND,): 2}
+    assert bag(set_aside.select("load_date")) == {(FIRST,): 1}
 
 
 def test_a_file_with_swapped_columns_loads_nothing(spark, tmp_path):

@@ -81,6 +81,12 @@ def test_dirty_rows_get_sound_scores(spark, dirty_tables, model, score, highest)
     assert scores and all(0 <= value <= highest for value in scores)
 
 
+def test_a_wild_fit_still_gives_finite_prices(spark, tmp_path):
+    runs = [run(1, EARLY, 1, 301), run(2, EARLY, 10**9, "301.1"), run(3, LATER, miles=900)]
+    scores = dispatch_price_model(spark, write_tables(tmp_path, dispatches=runs))
+    assert math.isfinite(scores.first().expected_total)
+
+
 def test_later_outcomes_are_not_learned_from(spark, tmp_path):
     tables = write_tables(
         tmp_path,

@@ -44,7 +44,7 @@ LEDGER = [("2", "D1", ""), ("15", "D1", ""), ("4", "D1", "R"), ("5", "D2", ""),
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    accounts = [("001", "A1"), ("002", "A2"), ("003", "A3")]
+    accounts = [("001", "AC1"), ("002", "AC2"), ("003", "AC3")]
     folder = tmp_path_factory.mktemp("payments")
     return write_tables(folder, payments=list(FEED), postings=LEDGER, accounts=accounts)
 
@@ -78,7 +78,7 @@ def test_the_last_batch_is_uploaded_and_bad_rows_are_quarantined(spark, source,
     assert csv_lines(spark, tmp_path / "upload") == (
         "AccountNumber,TRDATE,IsReversal,Amount,Reference,Comment,Deposit,PaymentType,PayeeInfo,"
         "Batch",
-        ["A3,,,8,13,BLANK,BLANK,PAYMENT,LOAN PAYMENT,4"],
+        ["AC3,,,8,13,BLANK,BLANK,PAYMENT,LOAN PAYMENT,4"],
     )
     set_aside = stored(spark, tmp_path / "quarantine").read().select("amount_text", "reason")
     assert bag(set_aside) == bag([("1e2", "not numeric: amount_text, current_text")])

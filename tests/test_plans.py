@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.operators.grouping import latest_rows
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import Weeks
+from tallyhaul.plans.billing.dispatches import billing_rows
 from tallyhaul.plans.billing.feeds import InvoiceScope
 from tallyhaul.plans.billing.invoices import invoice_rows
 from tallyhaul.plans.payments.backlog import mapped_backlog
@@ -56,6 +57,13 @@ def test_the_week_and_the_client_reach_the_scan(tables):
     assert "driver_note" not in plan
 
 
+def test_a_weekly_run_reads_only_its_range_of_stops(tables):
+    week = Weeks.only(date(2017, 11, 4))
+    for report in (invoice_rows(tables, InvoiceScope(week)), billing_rows(tables, week, None, [0])):
+        (scan,) = [line for line in plan_of(report).splitlines() if "stops.parquet" in line]
+        assert "GreaterThanOrEqual(dispatch_id," in scan
+
+
 def test_the_backlog_does_not_read_the_memos(tables):
     assert "memo" not in plan_of(mapped_backlog(tables, FeedRules()).select("account_number"))
 

@@ -181,7 +181,7 @@ def test_each_payment_is_uploaded_in_exactly_one_run(spark, tmp_path, despite_st
         tmp_path / "in",
         payments=[payment(1), payment(1, loaded_at=day(8)), payment(2, loaded_at=day(4))],
         postings=[posting(1, loaded_at=day(9))],
-        accounts=[("L1", "A1"), ("L2", "A2"), ("L2", "A3")],
+        accounts=[("L1", "AC1"), ("L2", "AC2"), ("L2", "AC3")],
     )
     submit = partial(payment_submission_incremental, spark, source, tmp_path / "out")
     despite_stops(partial(submit, cutoffs=[day(3)]))
@@ -189,5 +189,5 @@ def test_each_payment_is_uploaded_in_exactly_one_run(spark, tmp_path, despite_st
     assert bag(submit(cutoffs=[day(3), day(6), None])) == bag([(1, 1, 1), (2, 2, 2)])
 
     runs = sorted((tmp_path / "out/runs").iterdir())
-    uploaded = [[line[:2] for line in csv_lines(spark, run / "upload")[1]] for run in runs]
-    assert uploaded == [["A1"], ["A2", "A3"], []]
+    uploaded = [[line[:3] for line in csv_lines(spark, run / "upload")[1]] for run in runs]
+    assert uploaded == [["AC1"], ["AC2", "AC3"], []]

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyhaul.sources.folders import Folder
 from tallyhaul.streaming.deliveries import ChargeJournal, ExceptionBoard, LiveSubtotals
 from tallyhaul.streaming.ledger import OverdueAlerts, PostingConfirmations
 from tallyhaul.streaming.payments import HoldList
-from tallyhaul.streaming.runtime import Pace, await_all
+from tallyhaul.streaming.runtime import BatchLog, Pace, await_all
 from tests.support import bag, payment, posting, write_rows, write_tables
 
 TICK = timedelta(microseconds=1)
@@ -79,6 +80,12 @@ def test_pairs_are_confirmed_up_to_fourteen_days_apart_either_way(spark, inbox,
     assert bag(job.read()) == bag([(1, day(0), day(14), 10)] * 2 + [(3, day(14), day(0), 10)])
 
 
+def test_placeholder_arrival_times_are_paired_too(spark, inbox, output):
+    job, long_ago = PostingConfirmations(spark, output), {"loaded_at": datetime(1900, 1, 1)}
+    inbox.drain(job, payments=[payment(1, **long_ago)], postings=[posting(1, **long_ago)])
+    assert job.read().count() == 1
+
+
 def test_rows_that_can_no_longer_match_are_forgotten(spark, inbox, output):
     job = PostingConfirmations(spark, output)
     for number in (0, 30, 31):
@@ -195,6 +202,15 @@ def test_the_journal_enters_each_charge_once(spark, network, inbox, output, desp
     assert bag(job.quarantined().select("rate_id", "reason")) == bag(reasons)
 
 
+def test_a_log_gathers_its_batches_and_takes_none_twice(spark, output, monkeypatch):
+    monkeypatch.setattr(BatchLog, "_BATCHES_PER_FOLDER", 3)
+    log = BatchLog(Folder(spark, output))
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        log.add(spark.range(batch_id, batch_id + 1).where("id <> 2"), batch_id)
+    assert bag(log.read()) == bag([(0,), (1,), (3,)])
+    assert len(log.table.paths()) == 2
+
+
 def test_a_stream_leaves_the_settings_of_the_session_alone(spark, inbox, output):
     before = spark.conf.getAll
     inbox.drain(HoldList(spark, output), payments=[])
