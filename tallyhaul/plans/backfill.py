@@ -10,8 +10,8 @@ from tallyhaul.periods import Weeks
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.stored import StoredTable
 
-# Stops and charges carry no date, so each step scans them whole. Half a year per step keeps those
-# scans few, and is the most that a stop can cost.
+# Each step reads the stop charges, trucks and contractors whole. Half a year per step keeps those
+# scans few, and is the most that an interruption can cost.
 WEEKS_PER_STEP = 26
 
 # Placeholder dates such as 9999-12-31 cut no step. Their weeks go with the first or the last one.

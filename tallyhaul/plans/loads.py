@@ -1,6 +1,7 @@
 """Keeping a table of one row per id current as successive loads arrive."""
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +17,13 @@ def merge_loads(
     rows_of: Callable[[Load], DataFrame],
     one_per_id: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the loads that the table in the folder has not seen yet, and return the table.
+    """Merge what the table in the folder lacks of the loads, and return the table.
 
     `one_per_id` reduces stored and new rows together. If it gives the same for any order and any
-    repetition of its input, then so does the merge for any order and repetition of the loads. Each
-    load is noted in the version that it produces, so a stopped run goes on with the next one.
+    repetition of its input, then so does the merge for any order and repetition of the loads.
+
+    Each version notes the moment until which all rows are in, and later runs start from there. So
+    a load must be complete when it is given, unless it has no end.
     """
     table = StoredTable(folder, partition_by="id_block")
 
@@ -31,8 +34,11 @@ def merge_loads(
         return in_blocks(one_per_id(stored.unionByName(arrived).drop("id_block")))
 
     for load in loads:
-        merged = table.progress("loads", [])
-        # An open-ended load can have grown since it was last merged.
-        if load.end is None or load.name not in merged:
-            table.merge(in_blocks(rows_of(load)), combine, {"loads": sorted({*merged, load.name})})
+        merged_until = datetime.fromisoformat(table.progress("merged_until", "0001-01-01"))
+        if load.end and load.end <= merged_until:
+            continue
+        follows_on = load.start is None or load.start <= merged_until
+        lacking = Load(merged_until, load.end) if follows_on else load
+        progress = {"merged_until": load.end.isoformat()} if follows_on and load.end else None
+        table.merge(in_blocks(rows_of(lacking)), combine, progress)
     return table.read().drop("id_block")

@@ -35,7 +35,7 @@ class FeedRules:
         dealer: whose postings in the ledger stand for this feed's payments.
         scale: the decimal places to which each amount is rounded before any are added.
         compare_fields: match repeats field by field, not on the fields run together.
-        strict: stop on an unreadable amount rather than go on without its row.
+        strict: in a job that keeps a quarantine, stop if any row goes there.
     """
 
     dealer: str = DEALER

@@ -1,45 +1,44 @@
 """Each loan's payments in date order. A payment counts once, by its latest row."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.aggregates import as_total
 from tallyhaul.functions.dates import parse_date_key
-from tallyhaul.functions.money import CENTS, parse_amount
+from tallyhaul.functions.money import CENTS, is_numeric, parse_amount, round_amount
 from tallyhaul.functions.text import folded, is_blank, reads_as
 from tallyhaul.operators.grouping import latest_rows
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.operators.running import running_totals, with_predecessor
 from tallyhaul.plans.payments.feed import AMOUNT_FIELDS, is_unreversed
 from tallyhaul.sources.catalog import Source, Tables
+from tallyhaul.sources.scratch import materialize
 
 _IN_ORDER = ["payment_date", "transaction_id"]
 
 
-def _dated_payments(payments: DataFrame) -> DataFrame:
-    """The payments that have a loan and a valid date, typed; unreadable amounts are null."""
+def _dated_payments(payments: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted payments that have a loan and a valid date, typed.
+
+    `wanted` must see to it that the amounts which will be used are numeric.
+    """
     columns = ["source_account", "date_text", *AMOUNT_FIELDS, "reversal_flag", "reversal_code"]
-    typed = latest_rows(payments, "transaction_id", columns).select(
+    current = latest_rows(payments, "transaction_id", columns)
+    typed = current.where(wanted).select(
         "transaction_id",
         folded("source_account").alias("source_account"),
         parse_date_key("date_text").alias("payment_date"),
-        parse_amount("amount_text").alias("amount"),
-        parse_amount("interest_text").alias("interest"),
-        parse_amount("current_text").alias("current"),
-        "reversal_flag",
-        "reversal_code",
+        round_amount("amount_text", CENTS).alias("amount"),
+        round_amount("interest_text", CENTS).alias("interest"),
+        round_amount("current_text", CENTS).alias("current"),
     )
     return typed.dropna(subset=["source_account", "payment_date"])
 
 
 def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each loan's statement: its unreversed payments with the interest and balance paid so far."""
-    paid = (
-        _dated_payments(Tables.of(spark, source).payments)
-        .where(is_unreversed())
-        .select("transaction_id", "source_account", "payment_date", "interest", "current")
-        .dropna(subset=["interest", "current"])
-    )
+    is_applied = is_unreversed() & is_numeric("interest_text") & is_numeric("current_text")
+    paid = _dated_payments(Tables.of(spark, source).payments, is_applied).drop("amount")
     to_date = {"interest_to_date": "interest", "current_to_date": "current"}
     return running_totals(paid, ["source_account"], _IN_ORDER, to_date).select(
         "transaction_id",
@@ -53,8 +52,8 @@ def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
 def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: int = 3) -> DataFrame:
     """Payments that follow another of the same loan and amount within a few days."""
     shown = ["transaction_id", "source_account", "payment_date", "amount"]
-    dated = _dated_payments(Tables.of(spark, source).payments)
-    paid = dated.where(is_unreversed() & (F.col("amount") > 0)).select(shown)
+    is_paid_in = is_unreversed() & (parse_amount("amount_text") > 0)
+    paid = _dated_payments(Tables.of(spark, source).payments, is_paid_in).select(shown)
     return (
         with_predecessor(paid, ["source_account", "amount"], _IN_ORDER)
         .select(
@@ -68,12 +67,11 @@ def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: in
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each reversal with the latest flagged payment of its loan and amount up to its date."""
-    dated = _dated_payments(Tables.of(spark, source).payments)
-    is_reversal = (F.col("amount") < 0) & ~is_blank("reversal_code")
-    is_original = (F.col("amount") > 0) & reads_as("reversal_flag", "Y")
-    involved = dated.where(is_reversal | is_original).select(
-        "transaction_id", "source_account", "payment_date", "amount", F.abs("amount").alias("size")
-    )
+    is_reversal = ~is_blank("reversal_code") & (parse_amount("amount_text") < 0)
+    is_original = reads_as("reversal_flag", "Y") & (parse_amount("amount_text") > 0)
+    dated = _dated_payments(Tables.of(spark, source).payments, is_reversal | is_original)
+    # These are a sliver of the feed, and are used twice.
+    involved = materialize(dated.drop("interest", "current").withColumn("size", F.abs("amount")))
 
     # With one row per day, the calendar bounds the window, however busy the loan is.
     day = ["source_account", "size", "payment_date"]

@@ -1,12 +1,13 @@
 """Turning the pending payments into the lender's upload batches."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallyhaul.defaults import DEALER
 from tallyhaul.functions.aggregates import total_or_zero
 from tallyhaul.functions.dates import dashed_date_text
 from tallyhaul.functions.money import CENTS, WHOLE_UNITS
@@ -159,12 +160,13 @@ def payment_submission_cents(
     source: Source,
     output: Output = None,
     *,
-    rules: FeedRules = FeedRules(),
+    dealer: str = DEALER,
+    strict: bool = False,
     payees: Payees = Payees(),
     batches: int = BATCHES,
 ) -> DataFrame:
     """Write all batches with amounts that keep their cents and repeats matched field by field."""
-    corrected = replace(rules, scale=CENTS, compare_fields=True)
+    corrected = FeedRules(dealer, scale=CENTS, compare_fields=True, strict=strict)
     folder = output_folder(spark, output)
     records = _batched_records(Tables.of(spark, source), folder, corrected, payees, batches)
     return publish(records, folder / "upload", UPLOAD_FILE)

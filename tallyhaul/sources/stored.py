@@ -113,7 +113,10 @@ class StoredTable:
     def replace_partitions(
         self, rows: DataFrame, covered: Iterable[Any] = (), progress: Progress | None = None
     ) -> list[str]:
-        """Replace and return the partitions that the rows fall in. Others in `covered` go."""
+        """Replace the partitions that the rows fall in, and return their values.
+
+        Partitions in `covered` that get no rows are emptied.
+        """
         return self._replace_partitions(self._version_matching(rows), rows, covered, progress)
 
     def merge(
@@ -124,7 +127,7 @@ class StoredTable:
     ) -> None:
         """Rewrite only the partitions that the changes fall in, as `combine(stored, changes)`.
 
-        The changes are evaluated more than once, so persist them if they are costly.
+        The changes are evaluated more than once, so materialize them if they are costly.
         """
         base = self._version_matching(changes)
         touched, stored = [], changes.limit(0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhaul.defaults import DEALER
+from tallyhaul.functions.aggregates import or_zero
 from tallyhaul.functions.dates import as_utc_instant, wall_clock
 from tallyhaul.operators.grouping import LARGE_GROUP, hot_values, stack
 from tallyhaul.plans.payments import feed
@@ -112,7 +113,8 @@ def _at_most_apart(one: str, other: str, span: timedelta) -> Column:
 def _one_lane(hot_ids: list[int]) -> Column:
     """A lane by the row's place in its file, which tells even exact copies apart; 0 if not hot."""
     dealt = F.pmod(F.hash("loaded_at", "_metadata.row_index"), F.lit(_LANES))
-    return F.when(F.col("transaction_id").isin(hot_ids), dealt).otherwise(0)
+    # Stored state insists that a key which could not be null in one batch cannot be so in any.
+    return or_zero(F.when(F.col("transaction_id").isin(hot_ids), dealt))
 
 
 def _every_lane(hot_ids: list[int]) -> Column:

@@ -2,12 +2,16 @@
 
 import importlib
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhaul.cli.commands import BATCH_JOBS
+from tallyhaul.cli.options import settings_of
+from tallyhaul.periods import Weeks
 from tallyhaul.plans.billing.dispatches import dispatch_billing
+from tallyhaul.plans.billing.feeds import InvoiceScope
 from tallyhaul.plans.billing.invoices import location_invoice
 from tallyhaul.plans.close import weekly_close
 from tests.support import assert_matches_sql, plan_of
@@ -22,6 +26,7 @@ def statement_of(job):
 
 
 STATED = [weekly_close, dispatch_billing, location_invoice, *filter(statement_of, BATCH_JOBS)]
+WEEKLY = [job for job in STATED if {"weeks", "scope"} & settings_of(job).keys()]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "empty_tables"])
@@ -57,6 +62,20 @@ def test_job_matches_on_dirty_rows_with_a_plan_that_scales(
     assert_matches_sql(result, dirty_tables, statement_of(job))
 
 
+@pytest.mark.parametrize("job", WEEKLY, ids=lambda job: job.__name__)
+def test_job_keeps_to_the_chosen_weeks(spark, sample_tables, job):
+    weeks = Weeks(date(2017, 9, 23), date(2017, 10, 7))
+    chosen = {"weeks": weeks} if "weeks" in settings_of(job) else {"scope": InvoiceScope(weeks)}
+    in_weeks = "replace({}::VARCHAR, '-', '') BETWEEN '20170917' AND '20171007'".format
+    if job.__name__ in ("revenue_rollup", "location_revenue_trend"):
+        # Their rows span several weeks, so it is the input that has to be narrowed.
+        narrowed = f"FROM main.dispatches WHERE {in_weeks('service_date')}"
+        statement = f"WITH dispatches AS ({narrowed}) FROM ({statement_of(job)})"
+    else:
+        statement = f"FROM ({statement_of(job)}) WHERE {in_weeks('week_end')}"
+    assert_matches_sql(job(spark, sample_tables, **chosen), sample_tables, statement)
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert {job.__name__ for job in BATCH_JOBS if job not in STATED} == {
         "close_week",

@@ -96,7 +96,7 @@ def test_the_batch_must_be_one_of_those_cut(spark, source):
 
 
 def test_cents_change_eligibility_amounts_and_types(spark, source):
-    records = submission.payment_submission_cents(spark, source, rules=RULES).collect()
+    records = submission.payment_submission_cents(spark, source, dealer=RULES.dealer).collect()
     found = {row.reference: (row.amount, row.payment_type) for row in records}
     assert found[1] == (Decimal("99.80"), "PAYMENT")
     assert found[6] == (Decimal("1.00"), "PRNDRADJ")

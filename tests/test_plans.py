@@ -1,5 +1,6 @@
 """The shapes of plan that a large cluster depends on and that small results would not reveal."""
 
+import re
 from datetime import date
 
 import pytest
@@ -11,11 +12,12 @@ from tallyhaul.periods import Weeks
 from tallyhaul.plans.billing.dispatches import billing_rows
 from tallyhaul.plans.billing.feeds import InvoiceScope
 from tallyhaul.plans.billing.invoices import invoice_rows
+from tallyhaul.plans.billing.matching import in_weeks
 from tallyhaul.plans.payments.backlog import mapped_backlog
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.settlements.lines import compensation_lines
 from tallyhaul.sources.catalog import Tables
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 
 @pytest.fixture
@@ -57,6 +59,14 @@ def test_the_week_and_the_client_reach_the_scan(tables):
     assert "driver_note" not in plan
 
 
+def test_dispatches_that_are_laid_out_by_day_are_read_by_week(spark, tables, tmp_path):
+    tables.dispatches.write.partitionBy("service_date").parquet(str(tmp_path / "by_day"))
+    week = Weeks.only(date(2017, 11, 4))
+    found = in_weeks(Tables(spark, {"dispatches": tmp_path / "by_day"}).dispatches, week)
+    assert re.search(r"PartitionFilters: [^]]*>= 2017-10-29[^]]*<= 2017-11-04", plan_of(found))
+    assert bag(found) == bag(in_weeks(tables.dispatches, week))
+
+
 def test_a_weekly_run_reads_only_its_range_of_stops(tables):
     week = Weeks.only(date(2017, 11, 4))
     for report in (invoice_rows(tables, InvoiceScope(week)), billing_rows(tables, week, None, [0])):

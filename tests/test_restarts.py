@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.defaults import LOAD_CUTS
 from tallyhaul.operators.grouping import latest_rows
-from tallyhaul.periods import Weeks, loads_cut_at
+from tallyhaul.periods import Load, Weeks, loads_cut_at
 from tallyhaul.plans import close
 from tallyhaul.plans import sql as close_sql
 from tallyhaul.plans.backfill import backfill_weeks
@@ -135,23 +135,37 @@ def test_a_backfill_copes_with_the_first_and_last_day_of_the_calendar(spark, tmp
         assert sorted(day for (day,) in table.select("service_date").collect()) == days
 
 
-def test_loads_can_come_in_any_order_and_twice(spark, dirty_tables, tmp_path):
-    dispatches, read = Tables.of(spark, dirty_tables).dispatches, []
+@pytest.fixture
+def merge_dispatches(spark, dirty_tables, tmp_path):
+    """A function that merges loads into one table, and returns it with the windows it read."""
+    dispatches, folder = Tables.of(spark, dirty_tables).dispatches, Folder(spark, str(tmp_path))
+    latest = partial(latest_rows, key="dispatch_id")
 
-    def rows_of(load):
-        read.append(load)
-        return dispatches.where(load.holds())
+    def merge(loads):
+        read = []
 
+        def rows_of(load):
+            read.append(load)
+            return dispatches.where(load.holds())
+
+        return merge_loads(folder, "dispatch_id", loads, rows_of, latest), read
+
+    return merge
+
+
+def test_loads_can_come_in_any_order_and_twice(dirty_tables, merge_dispatches):
     first, second, third, last = loads_cut_at(LOAD_CUTS)
-    table = merge_loads(
-        Folder(spark, str(tmp_path)),
-        "dispatch_id",
-        [last, second, first, second, third, last],
-        rows_of,
-        partial(latest_rows, key="dispatch_id"),
-    )
+    table, _ = merge_dispatches([last, third, first, first, second, last])
+    assert_matches_sql(table, dirty_tables, billing_sql.DISPATCH_UPSERT)
+
+
+def test_a_later_run_reads_only_what_is_not_merged_yet(dirty_tables, merge_dispatches):
+    first, second, _, last = loads_cut_at(LOAD_CUTS)
+    merge_dispatches([first, second, last])
+    new_cut = datetime(2017, 12, 3)
+    table, read = merge_dispatches([first, *loads_cut_at([new_cut])])
+    assert read == [Load(second.end, new_cut), Load(new_cut)]
     assert_matches_sql(table, dirty_tables, billing_sql.DISPATCH_UPSERT)
-    assert read == [last, second, first, third, last]
 
 
 def test_statuses_do_not_depend_on_where_loads_are_cut(spark, dirty_tables):

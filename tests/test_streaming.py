@@ -80,6 +80,15 @@ def test_pairs_are_confirmed_up_to_fourteen_days_apart_either_way(spark, inbox,
     assert bag(job.read()) == bag([(1, day(0), day(14), 10)] * 2 + [(3, day(14), day(0), 10)])
 
 
+def test_payments_wait_for_a_ledger_that_lags_far_behind(spark, inbox, output):
+    job = PostingConfirmations(spark, output)
+    inbox.drain(job, payments=[payment(1)], postings=[posting(9)])
+    for number in (60, 120):
+        inbox.drain(job, payments=[payment(number, loaded_at=day(number))])
+    inbox.drain(job, postings=[posting(1), posting(60, loaded_at=day(61))])
+    assert bag(job.read().select("transaction_id")) == bag([(1,), (60,)])
+
+
 def test_placeholder_arrival_times_are_paired_too(spark, inbox, output):
     job, long_ago = PostingConfirmations(spark, output), {"loaded_at": datetime(1900, 1, 1)}
     inbox.drain(job, payments=[payment(1, **long_ago)], postings=[posting(1, **long_ago)])
@@ -104,7 +113,8 @@ def test_copies_of_a_hot_id_are_paired_once_each_and_in_several_tasks(spark, inb
     feed = [payment(number) for number, (count, _) in copies.items() for _ in range(count)]
     ledger = [posting(number) for number, (_, count) in copies.items() for _ in range(count)]
     inbox.drain(job, payments=feed, postings=ledger)
-    inbox.drain(job, payments=[payment(2)], postings=[posting(1)])
+    inbox.drain(job, payments=[payment(2)])
+    inbox.drain(job, postings=[posting(1)])
 
     pairs = job.read()
     assert bag(pairs.select("transaction_id")) == {(1,): 180, (2,): 80, (3,): 900, (4,): 4}
