@@ -28,7 +28,10 @@ def unbilled_charges(
     instance: int = INVOICED_INSTANCE,
     division: int = INVOICED_DIVISION,
 ) -> DataFrame:
-    """Dispatch and stop charges by the first reason why no invoice shows them, or as 'billable'."""
+    """Dispatch and stop charges by the first reason why no invoice shows them, or as 'billable'.
+
+    It shows how much revenue is lost, and which reference data would have to be repaired.
+    """
     tables = Tables.of(spark, source)
     runs = (
         tables.dispatches.where(F.col("service_date").isNotNull())
@@ -71,7 +74,10 @@ def unbilled_charges(
 
 
 def cross_branch_charges(spark: SparkSession, source: Source) -> DataFrame:
-    """The dispatch charges that one location bills for the trucks of another."""
+    """The dispatch charges that one location bills for the trucks of another.
+
+    They arise where a run is charged at another branch's rate, and move revenue between invoices.
+    """
     tables = Tables.of(spark, source)
     located = tables.branches.where(F.col("location").isNotNull())
     truck = [folded("truck_name").alias("truck_name"), "instance_id"]
@@ -93,7 +99,10 @@ def cross_branch_charges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
-    """The charges and adjustments that arrived more than once, and what the copies would add."""
+    """The charges and adjustments that arrived more than once, and what the copies would add.
+
+    Charges have no key, so the invoices bill every copy.
+    """
     copies = F.count("*")
     return (
         by_charge(Tables.of(spark, source).charges)
@@ -108,7 +117,10 @@ def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, source: Source, *, factor: int = 10) -> DataFrame:
-    """The charges above `factor` times their type's median, as after a slipped decimal point."""
+    """The charges above `factor` times their type's median, as after a slipped decimal point.
+
+    They should be checked before they are invoiced. Signs are ignored, and so are zero amounts.
+    """
     tables = Tables.of(spark, source)
     types = tables.charge_rates.where(F.col("type_id").isNotNull())
     charges = lookup_join(tables.charges.where(F.col("client_rate") != 0), types, "rate_id")

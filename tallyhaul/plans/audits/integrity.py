@@ -64,7 +64,11 @@ def key_counts(tables: Tables, link: Link) -> DataFrame:
 
 
 def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """For each join of the reports, how many rows it drops, keeps and multiplies."""
+    """For each join of the reports, how many rows it drops, keeps and multiplies.
+
+    An inner join loses money without a word where a key leads nowhere, and doubles it where a key
+    leads to several rows.
+    """
     tables = Tables.of(spark, source)
     keyed, children, parents = F.col("key").isNotNull(), F.col("children"), F.col("parents")
     terms = {

@@ -20,7 +20,10 @@ from tallyhaul.sources.catalog import Source, Tables
 def repeated_dispatch_overbilling(
     spark: SparkSession, source: Source, *, instance: int = INVOICED_INSTANCE
 ) -> DataFrame:
-    """Per week and location, what is billed for dispatch rows that a later row has replaced."""
+    """Per week and location, what is billed for dispatch rows that a later row has replaced.
+
+    Invoices count every row, so a corrected run is billed both as it was and as it is.
+    """
     tables = Tables.of(spark, source)
     columns = ["service_date", "truck_name", "instance_id", "client_total"]
     billed_and_due = stack(

@@ -13,7 +13,10 @@ from tallyhaul.sources.catalog import Source, Tables
 
 
 def truck_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Different trucks whose name and instance read alike run together, doubling tablet fees."""
+    """Different trucks whose name and instance read alike run together, doubling tablet fees.
+
+    `dispatch_rows` tells how many runs each of them has, and so which to rename first.
+    """
     tables = Tables.of(spark, source)
     sightings = stack(
         tables.trucks.select("truck_name", "instance_id", F.lit(True).alias("listed")),
@@ -44,7 +47,10 @@ def truck_key_collisions(spark: SparkSession, source: Source) -> DataFrame:
 def truck_name_overbilling(
     spark: SparkSession, source: Source, *, instance: int = INVOICED_INSTANCE
 ) -> DataFrame:
-    """Per week and location, what is billed beyond one match with the client's own trucks."""
+    """Per week and location, what is billed beyond one match with the client's own trucks.
+
+    Invoices find trucks by name alone, so a namesake in another client system bills a run again.
+    """
     tables = Tables.of(spark, source)
     name = folded("truck_name").alias("truck_key")
     is_clients = F.col("instance_id") == instance

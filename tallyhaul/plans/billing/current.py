@@ -18,7 +18,10 @@ from tallyhaul.sources.scratch import Output, output_folder
 
 
 def dispatch_invoice_detail(spark: SparkSession, source: Source) -> DataFrame:
-    """Each current dispatch's full price, with its own charges and those of its stops."""
+    """Each current dispatch's full price, with its own charges and those of its stops.
+
+    This is the backup that the client gets on querying an invoice.
+    """
     tables = Tables.of(spark, source)
 
     def charged(level: str, key: str) -> DataFrame:

@@ -131,7 +131,10 @@ def dispatch_billing_backfill(
     edges: Sequence[int] = BAND_EDGES,
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
-    """Rebuild dispatch billing for every branch and the given weeks, one partition per week."""
+    """Rebuild dispatch billing for every branch and the given weeks, one partition per week.
+
+    This is needed when more branches move to band rates, or when the band edges change.
+    """
     tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "dispatch_billing",

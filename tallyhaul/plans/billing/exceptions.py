@@ -87,7 +87,10 @@ def _at_location(tables: Tables, weeks: Weeks, per_dispatch: DataFrame) -> DataF
 def failed_stop_rates(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
 ) -> DataFrame:
-    """Refused and not-at-home stops, and their share of all stops, per week and location."""
+    """Refused and not-at-home stops, and their share of all stops, per week and location.
+
+    A high share shows where deliveries are badly announced or timed.
+    """
     tables = Tables.of(spark, source)
     placed = _at_location(tables, weeks, stops_per_dispatch(tables.stops))
     terms = {name: weighted(name) for name in ("stop_count", "refused", "not_at_home")}
@@ -99,7 +102,10 @@ def failed_stop_rates(
 def dock_delay_summary(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
 ) -> DataFrame:
-    """Dock delays and their cost per week and location of the truck that waited."""
+    """Dock delays and their cost per week and location of the truck that waited.
+
+    The invoice puts a delay at its rate's location. This shows where the waiting was done.
+    """
     tables = Tables.of(spark, source)
     return (
         _at_location(tables, weeks, delays_per_dispatch(tables.charges, tables.charge_rates))

@@ -108,7 +108,10 @@ def location_invoice_backfill(
     scope: InvoiceScope = InvoiceScope(),
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
-    """Rebuild the invoices of the scope's weeks, by default all, in a table partitioned by week."""
+    """Rebuild the invoices of the scope's weeks, by default all, in a table partitioned by week.
+
+    Rows count whenever they arrived. `invoice_restatement` compares that with what was issued.
+    """
     tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "location_invoices",

@@ -30,7 +30,11 @@ def mileage_band_summary(
     weeks: Weeks = ALL_WEEKS,
     edges: Sequence[int] = BAND_EDGES,
 ) -> DataFrame:
-    """The billable dispatches per mileage band for each week, division and location."""
+    """The billable dispatches per mileage band for each week, division and location.
+
+    Band rates are billed on these volumes. `unbanded` counts the runs whose miles are missing or
+    below the first band, which no rate covers.
+    """
     tables = Tables.of(spark, source)
     dated = in_weeks(tables.dispatches, weeks)
     contracted = lookup_join(dated, tables.businesses, "business_uid", "left_semi")

@@ -13,7 +13,10 @@ from tallyhaul.sources.catalog import Source, Tables
 def revenue_rollup(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """Delivery revenue, dispatches and contractors by week, location, division and in total."""
+    """Delivery revenue, dispatches and contractors by week, location, division and in total.
+
+    `level` tells a subtotal's null columns from a division or location that is itself null.
+    """
     # The rollup copies its input once per level, so it gets subtotals rather than dispatches.
     per_contractor = (
         deliveries(Tables.of(spark, source), scope)
@@ -39,7 +42,7 @@ def revenue_rollup(
 def invoice_completeness(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """How each week's delivery revenue came in day by day, to judge how early it can be invoiced.
+    """How each week's delivery revenue came in day by day, to tell how early it can be invoiced.
 
     `days_after` counts from the week's Saturday. `share_so_far` is the share of the week's matched
     dispatches that had arrived by the end of that day.
@@ -77,7 +80,10 @@ def weekly_revenue(tables: Tables, scope: InvoiceScope) -> DataFrame:
 def location_revenue_trend(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """Each location's weekly subtotal beside the weeks before. Idle weeks in between show as 0."""
+    """Each location's weekly subtotal beside the weeks before. Idle weeks in between show as 0.
+
+    An invoice that is far off its location's last weeks is worth a look before it goes out.
+    """
     # A location has one row per week, so the calendar bounds these windows.
     by_week = Window.partitionBy("location").orderBy("week_end")
     before_next = F.coalesce(F.date_sub(F.lead("week_end").over(by_week), 7), "week_end")

@@ -15,7 +15,10 @@ from tallyhaul.sources.catalog import Source, Tables
 def delivery_subtotals(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
 ) -> DataFrame:
-    """Delivery revenue, guarantees and matched dispatches per week, client system and location."""
+    """Delivery revenue, guarantees and matched dispatches per week, client system and location.
+
+    `truck_count` counts the pairs of a dispatch row and a truck row, not distinct trucks.
+    """
     tables = Tables.of(spark, source)
     return sum_by_name(
         at_truck_branch(in_weeks(tables.dispatches, weeks), tables.trucks, tables.branches),
@@ -32,14 +35,20 @@ def delivery_subtotals(
 def dispatch_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """The invoiced client's dispatch charges per week, billing location and type."""
+    """The invoiced client's dispatch charges per week, billing location and type.
+
+    Unlike the invoice, it shows every type of charge, not only those that have a column there.
+    """
     return _by_type(feeds.extra_charges(Tables.of(spark, source), scope, [DISPATCH_LEVEL]))
 
 
 def stop_charge_totals(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """The invoiced division's high-value stop charges per week and billing location."""
+    """The invoiced division's high-value stop charges per week and billing location.
+
+    They count on the dispatches of any client, and also where the stop failed.
+    """
     return _by_type(feeds.extra_charges(Tables.of(spark, source), scope, [STOP_LEVEL]))
 
 
@@ -58,7 +67,10 @@ def _by_type(charges: DataFrame) -> DataFrame:
 def invoice_adjustments(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """The invoiced adjustments per week and location, whether or not it had deliveries."""
+    """The invoiced adjustments per week and location, whether or not it had deliveries.
+
+    An adjustment counts only if it is dated on the week's Saturday.
+    """
     adjustments = feeds.adjustments(Tables.of(spark, source), scope)
     terms = {"adjustment_count": F.lit(1), "amount": "client_rate"}
     return sum_by_name(adjustments, ["week_end"], ["location"], terms)
@@ -67,7 +79,10 @@ def invoice_adjustments(
 def accessorial_matrix(
     spark: SparkSession, source: Source, *, scope: InvoiceScope = InvoiceScope()
 ) -> DataFrame:
-    """The five invoiced kinds of extra charge side by side, also where nothing was delivered."""
+    """The five invoiced kinds of extra charge side by side, also where nothing was delivered.
+
+    A row that the invoices lack holds charges that are never billed.
+    """
     tables = Tables.of(spark, source)
     charges = stack(feeds.extra_charges(tables, scope), feeds.guarantees(tables, scope))
     terms = pivot_terms("type_name", weighted("client_rate"), ACCESSORIALS)

@@ -117,7 +117,10 @@ def weekly_close(spark: SparkSession, source: Source, output: Output = None) ->
 
 
 def billing_weeks(spark: SparkSession, source: Source) -> DataFrame:
-    """For a run on each service date, the week it bills and the one before, with their volume."""
+    """For a run on each service date, the week it bills and the one before, with their volume.
+
+    It shows which week, under which labels, a close would pick up, before anyone runs it.
+    """
     dated = Tables.of(spark, source).dispatches.where(F.col("service_date").isNotNull())
     daily = dated.groupBy(F.col("service_date").alias("run_date")).count()
     by_week = daily.groupBy(week_ending("run_date").alias("week_end"))

@@ -103,13 +103,20 @@ def eligible_payments(
 
 
 def ambiguous_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Every eligible row that is held back because its date, account and amount repeat."""
+    """Every eligible row that is held back because its date, account and amount repeat.
+
+    The feed cannot tell a payment made twice from one sent twice, so someone has to review these.
+    Copies that are already posted count too.
+    """
     held = _against_repeated_keys(Tables.of(spark, source).payments, "inner")
     return held.select("match_key", "copies", *_IDENTIFYING)
 
 
 def unambiguous_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """The eligible rows that are left once all copies of each repeated key are dropped."""
+    """The eligible rows that are left once all copies of each repeated key are dropped.
+
+    A row without a date or an account has no key, repeats nothing and stays.
+    """
     clean = _against_repeated_keys(Tables.of(spark, source).payments, "left_anti")
     return clean.select(*_IDENTIFYING, "match_key")
 
@@ -123,7 +130,10 @@ def _against_repeated_keys(payments: DataFrame, how: str) -> DataFrame:
 def pending_payments(
     spark: SparkSession, source: Source, output: Output = None, *, rules: FeedRules = FeedRules()
 ) -> DataFrame:
-    """Store the whole backlog of clean, unposted payments, with the lender's account number."""
+    """Store the whole backlog of clean, unposted payments, with the lender's account number.
+
+    These are the rows that the next submission would upload, as they stand in the feed.
+    """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     backlog = mapped_backlog(tables, rules).select(
         "transaction_id", "source_account", "account_number", "date_text", "amount_text", "txn_code"
@@ -135,7 +145,11 @@ def pending_payments(
 def payment_disposition(
     spark: SparkSession, source: Source, *, rules: FeedRules = FeedRules()
 ) -> DataFrame:
-    """For every row of the feed, the first reason why it is not submitted, or 'pending'."""
+    """For every row of the feed, the first reason why it is not submitted, or 'pending'.
+
+    This answers the question of what became of a payment. The reasons are, in order: 'malformed',
+    'no_id', 'posted', 'ineligible', 'ambiguous' and 'no_account'.
+    """
     tables = Tables.of(spark, source)
     stages = _furthest_stage(
         {

@@ -36,7 +36,10 @@ def _dated_payments(payments: DataFrame, wanted: Column) -> DataFrame:
 
 
 def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Each loan's statement: its unreversed payments with the interest and balance paid so far."""
+    """Each loan's statement: its unreversed payments with the interest and balance paid so far.
+
+    Payments follow each other by date and then by id, so a loan's last row carries its totals.
+    """
     is_applied = is_unreversed() & is_numeric("interest_text") & is_numeric("current_text")
     paid = _dated_payments(Tables.of(spark, source).payments, is_applied).drop("amount")
     to_date = {"interest_to_date": "interest", "current_to_date": "current"}
@@ -50,7 +53,11 @@ def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: int = 3) -> DataFrame:
-    """Payments that follow another of the same loan and amount within a few days."""
+    """Payments that follow another of the same loan and amount within a few days.
+
+    These are likely double payments that the submission lets through, because it holds back only
+    those that agree in date and in the spelling of the amount.
+    """
     shown = ["transaction_id", "source_account", "payment_date", "amount"]
     is_paid_in = is_unreversed() & (parse_amount("amount_text") > 0)
     paid = _dated_payments(Tables.of(spark, source).payments, is_paid_in).select(shown)
@@ -66,7 +73,11 @@ def near_duplicate_payments(spark: SparkSession, source: Source, *, max_days: in
 
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
-    """Pair each reversal with the latest flagged payment of its loan and amount up to its date."""
+    """Pair each reversal with the latest flagged payment of its loan and amount up to its date.
+
+    The feed does not say which payment a reversal undoes. Among those of one day the greatest id is
+    taken, and one payment can serve several reversals.
+    """
     is_reversal = ~is_blank("reversal_code") & (parse_amount("amount_text") < 0)
     is_original = reads_as("reversal_flag", "Y") & (parse_amount("amount_text") > 0)
     dated = _dated_payments(Tables.of(spark, source).payments, is_reversal | is_original)

@@ -41,7 +41,11 @@ def posted_ids(postings: DataFrame, dealer: str) -> DataFrame:
 
 
 def posted_payments(spark: SparkSession, source: Source, *, dealer: str = DEALER) -> DataFrame:
-    """The feed's payments that the ledger holds unreversed: how often, and since when."""
+    """The feed's payments that the ledger holds unreversed: how often, and since when.
+
+    These are the payments that a submission must not send again. A reversed posting does not cancel
+    a live one.
+    """
     tables = Tables.of(spark, source)
     in_feed = tables.payments.select("transaction_id").distinct()
     return posted_ids(tables.postings, dealer).join(in_feed, "transaction_id")

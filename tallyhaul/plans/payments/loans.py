@@ -15,7 +15,10 @@ from tallyhaul.sources.scratch import materialize
 
 
 def payment_rounding_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Per loan, what the submission gains or loses by rounding each amount to whole units."""
+    """Per loan, what the submission gains or loses by rounding each amount to whole units.
+
+    A positive `drift` means that the rounded amounts add up to more than was paid.
+    """
     eligible = Tables.of(spark, source).payments.where(is_eligible())
     loans = eligible.groupBy(folded("source_account").alias("source_account")).agg(
         F.count("*").alias("payment_rows"),
@@ -51,7 +54,10 @@ def unapplied_amounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unmapped_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """The loans whose payments cannot be submitted because no account is mapped to them."""
+    """The loans whose payments cannot be submitted because no account is mapped to them.
+
+    The submission drops them without a word, so this is the list of mappings to add.
+    """
     tables = Tables.of(spark, source)
     loans = tables.payments.groupBy(folded("source_account").alias("account_key")).agg(
         F.count("*").alias("payment_rows"),

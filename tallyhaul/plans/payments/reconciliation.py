@@ -21,7 +21,11 @@ from tallyhaul.sources.catalog import Source, Tables
 def ledger_reconciliation(
     spark: SparkSession, source: Source, *, dealer: str = DEALER
 ) -> DataFrame:
-    """Each reference in the feed or the ledger: matched, one-sided, posted twice or differing."""
+    """Each reference in the feed or the ledger: matched, one-sided, posted twice or differing.
+
+    Every `status` but 'matched' needs following up: 'no_payment', 'unposted', 'posted_again' and
+    'amount_differs'. Postings without a reference are left to `placeholder_posting_match`.
+    """
     tables = Tables.of(spark, source)
     by_reference = tables.payments.withColumn("reference", F.col("transaction_id").cast("string"))
     paid = latest_rows(by_reference.drop("transaction_id"), "reference", ["amount_text"]).select(
@@ -58,8 +62,9 @@ def placeholder_posting_match(
 ) -> DataFrame:
     """Trace postings without a reference to unposted payments of their amount and the days before.
 
-    A posting gets a `transaction_id` only if exactly one payment fits. Both sides are counted per
-    amount and day first, so a common amount never pairs every posting with every payment.
+    Those payments would otherwise be submitted again. A posting gets a `transaction_id` only if
+    exactly one payment fits. Both sides are counted per amount and day first, so a common amount
+    never pairs every posting with every payment.
     """
     tables = Tables.of(spark, source)
     # Wide enough for every amount of both sides.
@@ -103,7 +108,10 @@ def placeholder_posting_match(
 def unposted_payment_aging(
     spark: SparkSession, source: Source, *, as_of: date = AGING_DATE, dealer: str = DEALER
 ) -> DataFrame:
-    """Each loan's unposted, unreversed payments, summed by how many days old they are."""
+    """Each loan's unposted, unreversed payments, summed by how many days old they are.
+
+    The older a payment is, the longer its borrower has gone without being credited.
+    """
     columns = ["source_account", "date_text", "amount_text", "reversal_flag", "reversal_code"]
     unposted = _unposted(Tables.of(spark, source), dealer, columns)
     still_open = unposted.where(is_unreversed() & is_numeric("amount_text")).select(
@@ -130,7 +138,10 @@ def unposted_payment_aging(
 def posting_lag_percentiles(
     spark: SparkSession, source: Source, *, dealer: str = DEALER
 ) -> DataFrame:
-    """Per week of arrival, how many payments reached the ledger and how many seconds that took."""
+    """Per week of arrival, how many payments reached the ledger and how many seconds that took.
+
+    The percentiles are exact. A lag is negative where the ledger was ahead of the feed.
+    """
     tables = Tables.of(spark, source)
     arrivals = (
         tables.payments.where(F.col("transaction_id").isNotNull())

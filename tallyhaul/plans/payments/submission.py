@@ -148,7 +148,10 @@ def submission_records(
 def classified_payments(
     spark: SparkSession, source: Source, *, scale: int = WHOLE_UNITS, payees: Payees = Payees()
 ) -> DataFrame:
-    """Every readable row of the feed with the type and the payee that an upload would give it."""
+    """Every readable row of the feed with the type and the payee that an upload would give it.
+
+    It lets the lender check how the servicer's transaction codes are translated.
+    """
     readable = Tables.of(spark, source).payments.where(feed.is_readable())
     kind = feed.payment_type(scale).alias("payment_type")
     typed = readable.select("transaction_id", "txn_code", "amount_text", kind)

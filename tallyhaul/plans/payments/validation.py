@@ -36,7 +36,10 @@ def faulty_values(payments: DataFrame) -> DataFrame:
 
 
 def payment_validation(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Check the feed's schema, store its faulty values and their counts, and return the values."""
+    """Check the feed's schema, store its faulty values and their counts, and return the values.
+
+    Run before a submission, it gives the servicer a list of what to repair.
+    """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     tables.check("payments")
     findings = publish(faulty_values(tables.payments), folder / "findings")

@@ -17,7 +17,10 @@ _MERGE_GROUPS = 256
 
 
 def approx_paying_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many loans pay in each week and, in the row without a week, in all together."""
+    """Estimate how many loans pay in each week and, in the row without a week, in all together.
+
+    The row counts beside the estimates are exact. The estimates are usually within 1%.
+    """
     dated = Tables.of(spark, source).payments.select(
         week_ending(parse_date_key("date_text")).alias("week_end"),
         folded("source_account").alias("loan"),
@@ -41,8 +44,9 @@ def approx_paying_accounts(spark: SparkSession, source: Source) -> DataFrame:
 def approx_heavy_accounts(spark: SparkSession, source: Source, *, one_in: int = 1000) -> DataFrame:
     """The loans that hold at least one in `one_in` of the feed's rows, with their estimated rows.
 
-    A frequent-items sketch with 20 counters per `one_in` errs by less than a fifth of that share.
-    Reporting from three quarters of it therefore misses no such loan and admits none below half.
+    Such loans would swamp an upload batch. A frequent-items sketch with 20 counters per `one_in`
+    errs by less than a fifth of that share. Reporting from three quarters of it therefore misses
+    no such loan and admits none below half.
     """
     counters, reported = 20 * one_in, 2 * one_in
     loans = Tables.of(spark, source).payments.select(

@@ -18,7 +18,10 @@ from tallyhaul.sources.catalog import Source, Tables
 def contractor_statements(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS, fee: TabletFee = TabletFee()
 ) -> DataFrame:
-    """Each contractor's weekly statement: the seven kinds of charge side by side, and the sum."""
+    """Each contractor's weekly statement: the seven kinds of charge side by side, and the sum.
+
+    Contractors are told apart by code, as in accounting. A kind without charges shows as 0.
+    """
     tables = Tables.of(spark, source)
     charges = stack(
         lines.withholdings(tables, weeks),
@@ -33,7 +36,10 @@ def contractor_statements(
 
 
 def contractor_deposit_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Week by week, the vehicle deposit and bond held for each contractor, and the debt repaid."""
+    """Week by week, the vehicle deposit and bond held for each contractor, and the debt repaid.
+
+    The deposits are owed back when a contractor leaves. Weeks without a settlement have no row.
+    """
     balances = {
         "vehicle_deposit_held": "vehicle_deposit",
         "bond_held": "bond_deposit",
@@ -58,7 +64,10 @@ def contractor_deposit_balances(spark: SparkSession, source: Source) -> DataFram
 def contractor_week_gaps(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
 ) -> DataFrame:
-    """The weeks in which a contractor has some, but not all, of runs, settlement and insurance."""
+    """The weeks in which a contractor has some, but not all, of runs, settlement and insurance.
+
+    They show who drove uninsured or unsettled, and who was charged without driving.
+    """
     tables = Tables.of(spark, source)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
@@ -82,7 +91,10 @@ def contractor_week_gaps(
 
 
 def contractor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Contractors ranked by revenue, with miles, failed stops and delays. Repeats count once."""
+    """Contractors ranked by revenue, with miles, failed stops and delays. Repeats count once.
+
+    It is the basis for deciding whom to give more work. Equal revenues share a rank.
+    """
     tables = Tables.of(spark, source)
     stops = (
         distinct_stops(tables.stops)

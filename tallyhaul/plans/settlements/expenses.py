@@ -67,7 +67,10 @@ def contractor_expenses(
     week_end: date = billed_week_end(CLOSE_DATE),
     fee: TabletFee = TabletFee(),
 ) -> DataFrame:
-    """Write one week's contractor charges as an accounting import file, and return its lines."""
+    """Write one week's contractor charges as an accounting import file, and return its lines.
+
+    The lines cover five amounts withheld from compensation, tablet fees and insurance.
+    """
     week = expense_rows(Tables.of(spark, source), Weeks.only(week_end), fee).drop("week_end")
     return publish(week, output_folder(spark, output) / "expenses", IMPORT_FILE)
 
@@ -81,7 +84,10 @@ def contractor_expenses_backfill(
     fee: TabletFee = TabletFee(),
     weeks_per_step: int = WEEKS_PER_STEP,
 ) -> DataFrame:
-    """Rebuild the import lines of the given weeks in a table partitioned by week."""
+    """Rebuild the import lines of the given weeks in a table partitioned by week.
+
+    Each week gets the lines that a single run for it would give, from the inputs as they are now.
+    """
     tables = Tables.of(spark, source)
     return backfill_weeks(
         output_folder(spark, output) / "contractor_expenses",

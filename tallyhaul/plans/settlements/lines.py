@@ -120,7 +120,10 @@ def premium_lines(tables: Tables, weeks: Weeks) -> DataFrame:
 def compensation_lines(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS
 ) -> DataFrame:
-    """Each weekly compensation row of a known contractor as five labelled charge lines."""
+    """Each weekly compensation row of a known contractor as five labelled charge lines.
+
+    Accounting expects all five, so null and zero amounts give lines too.
+    """
     lines = withholding_lines(Tables.of(spark, source), weeks)
     return lines.select("week_end", "business_code", booked_as("kind").alias("kind"), "price")
 
@@ -128,10 +131,16 @@ def compensation_lines(
 def tablet_fee_lines(
     spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS, fee: TabletFee = TabletFee()
 ) -> DataFrame:
-    """Each contractor's weekly tablet fees, with the location and the routes behind every line."""
+    """Each contractor's weekly tablet fees, with the location and the routes behind every line.
+
+    The import file hides the location, so this explains why a contractor can have several lines.
+    """
     return tablet_lines(Tables.of(spark, source), weeks, fee)
 
 
 def insurance_lines(spark: SparkSession, source: Source, *, weeks: Weeks = ALL_WEEKS) -> DataFrame:
-    """The monthly insurance invoices spread over the weeks that the calendar gives their month."""
+    """The monthly insurance invoices spread over the weeks that the calendar gives their month.
+
+    Each week is charged the stored weekly amount, whether or not the contractor is known.
+    """
     return premium_lines(Tables.of(spark, source), weeks)

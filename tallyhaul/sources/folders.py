@@ -61,14 +61,16 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder that is made here under a new name, and removed when Spark exits at the latest."""
+    """A new folder, which is removed after its `with` block, or else when Spark exits."""
 
     def __init__(self, parent: Folder, purpose: str) -> None:
         super().__init__(parent.spark, (parent / f"{purpose}-{uuid4().hex}").path)
         self._files.mkdirs(self._locate())
         self._files.deleteOnExit(self._locate())
 
-    def remove(self) -> None:
-        """Remove the folder now, with all that was put in it."""
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._files.delete(self._locate(), True)
         self._files.cancelDeleteOnExit(self._locate())

@@ -43,11 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, with the rows read in the given session."""
-    folder = scratch_folder(spark, "stage")
-    try:
+    with scratch_folder(spark, "stage") as folder:
         yield _by_way_of(folder, rows)
-    finally:
-        folder.remove()
 
 
 def _by_way_of(folder: Folder, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """The command line."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from tallyhaul.cli import main as cli
 from tallyhaul.cli.commands import BATCH_JOBS, STREAMS
+from tallyhaul.intake.dispatch_extracts import EXTRACT_SCHEMA
 from tallyhaul.streaming.ledger import OverdueAlerts
 from tests.support import csv_lines, payment, write_rows, write_tables
 
+COMMANDS = [*[job.__name__ for job in BATCH_JOBS], *STREAMS]
+
 
 @pytest.fixture
 def run(spark, monkeypatch):
@@ -18,9 +22,14 @@ def run(spark, monkeypatch):
     return lambda command: cli.main(command.split())
 
 
+def test_the_job_list_names_every_command():
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == COMMANDS
+
+
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
-    for command in [*[job.__name__ for job in BATCH_JOBS], *STREAMS]:
+    for command in COMMANDS:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([command, "--help"])
         assert "--output" in capsys.readouterr().out
@@ -64,6 +73,14 @@ def test_a_stream_takes_what_has_arrived_and_stops(spark, run, tmp_path):
     assert OverdueAlerts(spark, str(tmp_path)).read().count() == 1
 
 
+def test_a_loader_reads_its_inbox(run, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    lines = ["|".join(EXTRACT_SCHEMA.names), "1|20171101|T1|11|7|5|100||2017-11-06T08:00:00"]
+    (tmp_path / "inbox/extract.csv").write_text("\n".join(lines))
+    assert run(f"load_dispatch_extract --inbox {tmp_path}/inbox --output {tmp_path} --show 1") == 0
+    assert "2017-11-04" in capsys.readouterr().out
+
+
 def test_a_faulty_input_fails_the_command(run, sample_tables, tmp_path, capsys):
     mixed_up = f"--table insurance={sample_tables}/trucks.parquet"
     assert run(f"insurance_lines {mixed_up} --output {tmp_path}") == 1
