@@ -37,6 +37,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFra
             }
         )
     )
+    # Only one number per range is fetched.
     size_of = dict(numbered.groupBy("_range").count().collect())
     sizes = [size_of.get(index, 0) for index in range(max(size_of, default=0) + 1)]
     offset = F.lit([0, *accumulate(sizes)])[F.col("_range")]

@@ -22,14 +22,13 @@ def approx_paying_accounts(spark: SparkSession, source: Source) -> DataFrame:
     The row counts beside the estimates are exact. The estimates are usually within 1%.
     """
     dated = Tables.of(spark, source).payments.select(
-        week_ending(parse_date_key("date_text")).alias("week_end"),
-        folded("source_account").alias("loan"),
+        parse_date_key("date_text").alias("paid_on"), folded("source_account").alias("loan")
     )
     # The sketch would pass over empty text, which is a loan number like any other here.
     sketch = F.hll_sketch_agg(F.xxhash64("loan"), _REGISTER_BITS)
     weekly = (
         dated.dropna()
-        .groupBy("week_end")
+        .groupBy(week_ending("paid_on").alias("week_end"))
         .agg(F.count("*").alias("payment_rows"), sketch.alias("sketch"))
     )
     overall = weekly.agg(

@@ -4,14 +4,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    # Adaptive execution is what splits hot join keys and sizes the output files.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+_AT_START = {
     # Loads, backfill steps and stream batches repeat their plans. With the default of 100 classes,
     # the code for them would be dropped in between and compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,15 +17,25 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark tells a hot join key by its compressed size, and copies of one row compress very well. These
+# make it split sooner. They apply where the cluster or the caller does not say otherwise.
+_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName("tallyhaul")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("tallyhaul").config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for name, value in _SPLITTING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
