@@ -14,7 +14,7 @@ from tallyhaul.plans.billing.dispatches import dispatch_billing
 from tallyhaul.plans.billing.feeds import InvoiceScope
 from tallyhaul.plans.billing.invoices import location_invoice
 from tallyhaul.plans.close import weekly_close
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, run_sql
 
 
 def statement_of(job):
@@ -76,6 +76,12 @@ def test_job_keeps_to_the_chosen_weeks(spark, sample_tables, job):
     assert_matches_sql(job(spark, sample_tables, **chosen), sample_tables, statement)
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "dirty_tables"])
+def test_the_tables_give_every_job_something_to_find(request, tables):
+    folder = request.getfixturevalue(tables)
+    assert [job.__name__ for job in STATED if not run_sql(folder, statement_of(job))[1]] == []
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert {job.__name__ for job in BATCH_JOBS if job not in STATED} == {
         "close_week",

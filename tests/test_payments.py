@@ -9,6 +9,7 @@ import pytest
 
 from tallyhaul.plans.payments import backlog, history, reconciliation, submission, validation
 from tallyhaul.plans.payments.feed import FeedRules, MalformedFeed
+from tallyhaul.plans.payments.status import payment_status_merge
 from tallyhaul.plans.payments.submission import ExportMismatch, Payees, payment_submission
 from tallyhaul.sources.catalog import Tables
 from tallyhaul.sources.folders import Folder
@@ -158,6 +159,14 @@ def test_validation_checks_the_columns_first(spark, source):
         validation.payment_validation(spark, {"payments": lacking})
 
 
+def test_rows_that_arrive_together_are_ranked_by_date_before_amount(spark, tmp_path):
+    feed = [payment(1, amount_text="9"), payment(1, date_text="20171102", amount_text="8")]
+    tables = write_tables(tmp_path, payments=feed, postings=[posting(1, reversal_indicator="R")])
+    current = payment_status_merge(spark, tables).select("amount_text", "status", "updated_at")
+    assert bag(current) == bag([("8", "reversed", datetime(2017, 11, 2))])
+    assert reconciliation.ledger_reconciliation(spark, tables).first().paid_amount == 8
+
+
 def test_a_reversal_undoes_the_latest_flagged_payment_before_it(spark, tmp_path):
     def on(day, transaction_id, **fields):
         return payment(transaction_id, source_account="L", date_text=f"201711{day:02}", **fields)
