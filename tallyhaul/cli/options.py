@@ -121,8 +121,12 @@ def add_options(parser: ArgumentParser, settings: Mapping[str, Any]) -> None:
     for name, default in _plain(settings):
         flag, details = _OPTIONS[name]
         option = parser.add_argument(flag, dest=name, default=default, **details)
-        if default is not None and option.nargs != 0 and not option.required:
-            option.help += " (default: %(default)s)"
+        if option.nargs == 0:
+            continue
+        if not option.choices:
+            option.metavar = option.type.__name__.upper() if option.type else "TEXT"
+        if default is not None and not option.required:
+            option.help += f" (default: {_as_typed(default)})"
 
 
 def chosen(arguments: Namespace, settings: Mapping[str, Any]) -> dict[str, Any]:
@@ -135,6 +139,12 @@ def chosen(arguments: Namespace, settings: Mapping[str, Any]) -> dict[str, Any]:
     }
 
 
+def _as_typed(value: Any) -> str:
+    if isinstance(value, tuple):
+        return " ".join(map(str, value))
+    return str(value.days if isinstance(value, timedelta) else value)
+
+
 def _plain(settings: Mapping[str, Any]) -> Iterator[tuple[str, Any]]:
     for name, default in settings.items():
         if is_dataclass(default):

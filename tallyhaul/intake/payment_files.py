@@ -41,7 +41,7 @@ def load_payment_files(
     sound = intact & is_readable()
 
     folder = output_folder(spark, output)
-    accepted = StoredTable(folder / "accepted", partition_by="load_date")
+    accepted = StoredTable(folder / "accepted", partition_by="load_date", rebalance=False)
     accepted.replace_partitions(_typed_payments(rows.where(sound)), days)
     quarantined = StoredTable(folder / "quarantine", partition_by="load_date")
     reason = F.when(intact, unreadable_reason()).otherwise("does not fit the file layout")

@@ -3,8 +3,9 @@
     <table>/data/write=<id>/[<partition column>=<value>/]part-*    written once, never changed
     <table>/_versions/<number>.json                                the folders that are current
 
-A change writes new files and then one version record. Until that record exists, readers see the
-version before. Nothing is overwritten or deleted, so whatever was once issued can still be read.
+Spark's own overwrite removes the old files before the new ones are complete. Here Spark writes each
+change to a new folder, and one small record then makes it current. Until that record exists,
+readers see the version before. Nothing is overwritten or deleted.
 """
 
 import logging
@@ -54,15 +55,24 @@ class Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder, for one writer at a time, optionally partitioned by a date or number."""
+    """A table in a folder, for one writer at a time.
+
+    Attributes:
+        folder: where the table lies.
+        partition_by: a date or number column whose values each get a folder.
+        file_format: how the rows are written.
+        rebalance: shuffle before writing, so that a small partition becomes one file and a large
+            one is shared among tasks. Rows that already come partition by partition do not need it.
+    """
 
     folder: Folder
     partition_by: str | None = None
     file_format: Parquet | Csv = Parquet()
+    rebalance: bool = True
 
-    def version(self, number: int | None = None) -> Version:
-        """The version of that number, or the current one."""
-        number = self._latest_number() if number is None else number
+    def version(self) -> Version:
+        """The current version."""
+        number = self._latest_number()
         if number == 0:
             return Version()
         return Version(**(self.folder / "_versions").read_record(_record_name(number)))
@@ -96,9 +106,9 @@ class StoredTable:
             unused += [name for name in self._partitions_in(write) if name not in current]
         return [(data / name).path for name in sorted(unused)]
 
-    def read(self, partitions: Iterable[Any] | None = None, number: int | None = None) -> DataFrame:
-        """The rows of the given partitions, or all; as they are now, or were in one version."""
-        return self._read(self.version(number), partitions)
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or all. Later changes do not affect them."""
+        return self._read(self.version(), partitions)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -204,9 +214,9 @@ class StoredTable:
         if self.partition_by is None:
             self.file_format.writer(rows).save(target.path)
             return [name]
-        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        self.file_format.writer(balanced).partitionBy(self.partition_by).save(target.path)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        self.file_format.writer(rows).partitionBy(self.partition_by).save(target.path)
         return self._partitions_in(name)
 
     def _partitions_in(self, write: str) -> list[str]:

@@ -178,7 +178,13 @@ def test_restating_again_changes_nothing(spark, dirty_tables, tmp_path):
     restated, version = bag(invoice_restatement(spark, dirty_tables, tmp_path)), table.version()
     assert bag(invoice_restatement(spark, dirty_tables, tmp_path)) == restated
     assert table.version() == version
-    assert table.read(number=1).where("issued_total <> current_total").isEmpty()
+
+
+def test_totals_are_stored_as_issued_before_any_merge(spark, dirty_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "upsert", lambda *_: None)
+    invoice_restatement(spark, dirty_tables, tmp_path)
+    stored = StoredTable(Folder(spark, str(tmp_path)) / "invoice_totals").read().collect()
+    assert stored and all(row.issued_total == row.current_total for row in stored)
 
 
 def test_restating_as_rows_arrive_ends_like_restating_once(spark, sample_tables, tmp_path):
