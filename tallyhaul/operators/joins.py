@@ -50,6 +50,9 @@ def in_ranges_of(rows: DataFrame, key: str) -> Column:
         return F.lit(False)
     section = F.call_function("div", F.col(key), F.lit((highest - lowest) // _ID_RANGES + 1))
     ranges = sorted(ids.groupBy(section).agg(F.min(key), F.max(key)).collect())
+    if 2 * sum(high - low for _, low, high in ranges) > highest - lowest:
+        # The gaps are too narrow to be worth a test each.
+        return F.col(key).between(lowest, highest)
     return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges])
 
 
