@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.operators.grouping import stack
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.sources.scratch import materialize
+from tallyhaul.sources.scratch import Stages
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -17,13 +17,14 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
 
     The roots themselves get no row. Links with a null end are ignored.
     """
-    edges = materialize(
+    passes = Stages()
+    edges = passes.advance(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_gather_smaller(_gather_larger(edges)))
+        edges = passes.advance(_gather_smaller(_gather_larger(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

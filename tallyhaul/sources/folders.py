@@ -33,6 +33,11 @@ class Folder:
         """The names of what lies directly in the folder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that lies directly in the folder, by name."""
+        entries = self._files.listStatus(self._locate())
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_record(self, name: str) -> dict[str, Any]:
         """The JSON record of this name."""
         stream = self._files.open(self._locate(name))
@@ -43,14 +48,24 @@ class Folder:
 
     def add_record(self, name: str, record: dict[str, Any]) -> None:
         """Store a JSON record under a name not yet taken. It appears whole or not at all."""
-        draft = self._locate(f".{name}.{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        self.add_file(name, json.dumps(record, indent=2).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Store a small file under a name not yet taken. It appears whole or not at all."""
+        draft = f".{name}.{uuid4().hex}"
+        stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(record, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(f"another run has already written {self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a name not yet taken. Both are paths within this folder."""
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._locate(name), target):
+            raise FileExistsError(f"another run has already written {self.path}/{new_name}")
 
     @cached_property
     def _files(self) -> JavaObject:
@@ -72,5 +87,9 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder now."""
         self._files.delete(self._locate(), True)
         self._files.cancelDeleteOnExit(self._locate())

@@ -47,6 +47,22 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _by_way_of(folder, rows)
 
 
+class Stages:
+    """`materialize` for steps that each build on the last only, whose table is then released."""
+
+    def __init__(self) -> None:
+        self._last: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step. What the call before returned can no longer be read."""
+        folder = scratch_folder(rows.sparkSession, "stage")
+        stored = _by_way_of(folder, rows)
+        if self._last:
+            self._last.release()
+        self._last = folder
+        return stored
+
+
 def _by_way_of(folder: Folder, rows: DataFrame) -> DataFrame:
     path = (folder / "rows").path
     rows.write.parquet(path)
