@@ -14,14 +14,11 @@ from tallyhaul.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
-# No truck drives further in a day. Greater and negative mileages are typing errors.
-_MAX_MILES = 1000
-
 
 def current_runs(tables: Tables) -> DataFrame:
     """Each dated dispatch by its latest row, with its truck's `branch` as a label.
 
-    Implausible miles become null. A truck that is listed at several branches counts for the first.
+    Negative miles become null. A truck that is listed at several branches counts for the first.
     """
     name = folded("truck_name").alias("truck_name")
     homes = tables.trucks.groupBy(name, "instance_id").agg(F.min("branch_id").alias("branch_id"))
@@ -32,7 +29,7 @@ def current_runs(tables: Tables) -> DataFrame:
         "service_date",
         "business_uid",
         "client_total",
-        F.when(F.col("miles").between(0, _MAX_MILES), F.col("miles").cast("double")).alias("miles"),
+        F.when(F.col("miles") >= 0, F.col("miles").cast("double")).alias("miles"),
         as_label(F.col("branch_id")).alias("branch"),
     )
 

@@ -6,7 +6,9 @@ the network's trend line, shared out by each location's part of the recent reven
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,9 @@ from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
-# The trend is drawn through the last quarter. In a location's share, each week counts this much of
-# the week after it.
-_TREND_WEEKS = 13
-_MEMORY = 0.8
+# How much each week counts of the week after it, in the trend and in a location's share.
+_TREND_MEMORY = 0.9
+_SHARE_MEMORY = 0.8
 
 
 def location_revenue_forecast(
@@ -69,18 +70,11 @@ def location_revenue_forecast(
 def _forecast(history: DataFrame, weeks_ahead: int) -> DataFrame:
     """The `forecast` per location and `week`, from revenue by week. The last known week is 0."""
     week, revenue = F.col("week"), F.col("revenue")
-    recent_revenue = F.sum(revenue * F.pow(F.lit(_MEMORY), -week))
-    on_trend = F.when(week > -_TREND_WEEKS, revenue)
-    level, slope, network_revenue = (
-        history.groupBy("week")
-        .agg(F.sum("revenue").alias("revenue"))
-        .agg(
-            F.coalesce(F.regr_intercept(on_trend, week), F.avg(on_trend), F.lit(0.0)),
-            or_zero(F.regr_slope(on_trend, week)),
-            or_zero(recent_revenue),
-        )
-        .first()
-    )
+    # One number per week of the calendar.
+    network = dict(history.groupBy("week").agg(F.sum("revenue")).collect())
+    latest, (level, slope) = max(network, default=0), _trend(network)
+    recent_revenue = F.sum(revenue * F.pow(F.lit(_SHARE_MEMORY), latest - week))
+    network_revenue = sum(total * _SHARE_MEMORY ** (latest - at) for at, total in network.items())
     shares = history.groupBy("location").agg(
         or_zero(F.try_divide(recent_revenue, F.lit(network_revenue))).alias("share"),
         or_zero(F.sum(F.when(week == 0, revenue))).alias("last_week"),
@@ -88,3 +82,15 @@ def _forecast(history: DataFrame, weeks_ahead: int) -> DataFrame:
     ahead = shares.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
     forecast = F.col("share") * (level + slope * week)
     return ahead.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
+
+
+def _trend(revenue_by_week: dict[float, float]) -> tuple[float, float]:
+    """The level at week 0 and the slope of a line through all weeks, the recent counting most."""
+    if not revenue_by_week:
+        return 0.0, 0.0
+    weeks, revenue = np.array(list(revenue_by_week.items())).T
+    mean = partial(np.average, weights=_TREND_MEMORY ** (weeks.max() - weeks))
+    offsets = weeks - mean(weeks)
+    spread = mean(offsets**2)
+    slope = mean(offsets * (revenue - mean(revenue))) / spread if spread else 0.0
+    return float(mean(revenue) - slope * mean(weeks)), float(slope)

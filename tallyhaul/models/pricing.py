@@ -10,9 +10,8 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +30,10 @@ from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
-_FEATURES = ["branch", "band", "beyond_bands", "stop_class"]
-
-# Runs with more stops than this are rare, and are priced alike.
-_MANY_STOPS = 9
-
-# A price that is off from the first fit by more than this factor is taken for a mistake.
+# A run whose price is off from the first fit by more than this factor has a mistake in its price
+# or its miles, and counts this little in the second.
 _MISTAKE_FACTOR = 3
+_MISTAKE_WEIGHT = 1e-6
 
 # The most that a money column holds. A fit to a few odd runs could otherwise reach infinity.
 _HIGHEST_PRICE = 1e15
@@ -47,47 +43,52 @@ _HIGHEST_PRICE = 1e15
 class PriceModel:
     """A regression of the logarithm of `client_total` on a run's branch, miles and `stops`."""
 
-    regression: PipelineModel
+    regression: LinearRegressionModel
 
     @classmethod
     def fit(cls, runs: DataFrame) -> PriceModel:
         """Learn from runs with a positive price: once from all, then discounting the mistakes."""
-        hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**10)
         # The normal equations take a single pass. The slight penalty keeps them solvable.
         learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4)
-        pipeline = Pipeline(stages=[hasher, learner])
-
-        examples = _with_features(runs).select(*_FEATURES, F.log("client_total").alias("label"))
-        first = pipeline.fit(examples.withColumn("weight", F.lit(1.0)))
+        examples = _with_features(runs).withColumn("label", F.log("client_total"))
+        # A few absurd mileages could bend the first fit until they looked right. So in that fit a
+        # run counts the less, the further out it lies.
+        cautious = 1 / (1 + F.col("beyond_bands") ** 6)
+        first = learner.fit(examples.withColumn("weight", cautious))
         is_mistake = F.abs(F.col("label") - F.col("prediction")) > math.log(_MISTAKE_FACTOR)
-        weight = F.when(is_mistake, 0.001).otherwise(1.0).alias("weight")
-        return cls(pipeline.fit(first.transform(examples).select(*examples.columns, weight)))
+        weight = F.when(is_mistake, _MISTAKE_WEIGHT).otherwise(1.0).alias("weight")
+        return cls(learner.fit(first.transform(examples).select("features", "label", weight)))
 
     @classmethod
     def load(cls, folder: Folder) -> PriceModel:
         """The model that was saved in a folder."""
-        return cls(PipelineModel.load((folder / "regression").path))
+        return cls(LinearRegressionModel.load((folder / "regression").path))
 
     def save(self, folder: Folder) -> None:
         """Store the model in a folder that holds none yet."""
         self.regression.save((folder / "regression").path)
 
     def score(self, runs: DataFrame) -> DataFrame:
-        """The runs with their `expected_total`."""
+        """The runs with their `expected_total`, which never falls as a quoted run gets longer."""
         scored = self.regression.transform(_with_features(runs))
-        price = F.least(F.exp("prediction"), F.lit(_HIGHEST_PRICE))
+        decline = min(float(self.regression.coefficients[0]), 0.0) * F.col("beyond_bands")
+        price = F.least(F.exp(F.col("prediction") - decline), F.lit(_HIGHEST_PRICE))
         return scored.select(*runs.columns, price.alias("expected_total"))
 
 
 def _with_features(runs: DataFrame) -> DataFrame:
+    """Add the vector of `features`, whose first is also the column `beyond_bands`."""
     miles, last_edge = F.col("miles"), BAND_EDGES[-1]
-    return runs.withColumns(
+    described = runs.withColumns(
         {
             "band": as_label(sum((miles >= edge).cast("int") for edge in BAND_EDGES)),
             "beyond_bands": F.log(F.greatest(miles, F.lit(last_edge)) / last_edge),
-            "stop_class": as_label(F.least(or_zero("stops"), F.lit(_MANY_STOPS))),
+            "log_stops": F.log1p(or_zero("stops")),
         }
     )
+    hasher = FeatureHasher(inputCols=["branch", "band"], outputCol="labels", numFeatures=2**10)
+    terms = VectorAssembler(inputCols=["beyond_bands", "log_stops", "labels"], outputCol="features")
+    return terms.transform(hasher.transform(described))
 
 
 def dispatch_price_model(

@@ -32,7 +32,8 @@ from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
-_FEATURES = ["branch", "weekday", "has_miles", "hundred_miles"]
+_FEATURES = ["branch", "weekday", "has_miles", "length"]
+_TYPICAL_MILES = 200
 
 # How strongly thin evidence is pulled toward "no effect": the precision of each coefficient's
 # prior, and the failures, just as many as expected, that each contractor is taken to start with.
@@ -96,13 +97,15 @@ class StopRiskModel:
 
 
 def _with_features(runs: DataFrame) -> DataFrame:
-    # Miles count in steps of 25 from a typical run of 200, which unknown miles are taken for.
-    hundred_miles = F.round((F.coalesce("miles", F.lit(200)) - 200) / 25) / 4
+    # From -4 for no miles toward 4 for very many, so that no placeholder can outweigh the other
+    # runs. Near the typical run, which unknown miles are taken for, a step is 25 miles.
+    miles = F.coalesce("miles", F.lit(_TYPICAL_MILES))
+    length = F.round(16 * (miles - _TYPICAL_MILES) / (miles + _TYPICAL_MILES)) / 4
     return runs.withColumns(
         {
             "weekday": as_label(F.dayofweek("service_date")),
             "has_miles": F.col("miles").isNotNull(),
-            "hundred_miles": hundred_miles,
+            "length": length,
         }
     )
 
