@@ -7,13 +7,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhaul.functions.aggregates import total
 from tallyhaul.functions.dates import parse_date_key, week_ending
 from tallyhaul.operators.grouping import stack
+from tallyhaul.session import side_by_side
 from tallyhaul.sources.formats import Csv
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.scratch import Output, materialized, output_folder
 from tallyhaul.sources.stored import StoredTable, publish
 
 # The dispatch system exports its table with the service date as a yyyyMMdd key.
-EXTRACT_FILE = Csv(delimiter="|")
+EXTRACT_FILE = Csv(delimiter="|", one_line=True)
 EXTRACT_SCHEMA = StructType(
     [
         StructField("date_key", StringType()) if field.name == "service_date" else field
@@ -28,17 +29,21 @@ def load_dispatch_extract(spark: SparkSession, inbox: str, output: Output = None
     The extract replaces the weeks that it has rows for and leaves the others. Its rows without a
     readable date key go to `quarantine/<name of the folder>`, and show here as the null week.
     """
-    rows = EXTRACT_FILE.read(spark.read, EXTRACT_SCHEMA, [inbox])
-    service_date = parse_date_key("date_key", earliest_year=1)
-    dated = rows.where(service_date.isNotNull()).withColumn("service_date", service_date)
-
     folder = output_folder(spark, output)
     table = StoredTable(folder / "dispatches", partition_by="week_end")
-    weeks = table.replace_partitions(
-        dated.select(*SCHEMAS["dispatches"].names, week_ending("service_date").alias("week_end"))
+    quarantine = folder / "quarantine" / inbox.rstrip("/").rpartition("/")[2]
+    delivered = (
+        EXTRACT_FILE.read(spark.read, EXTRACT_SCHEMA, [inbox])
+        .withColumn("service_date", parse_date_key("date_key", earliest_year=1))
+        .withColumn("week_end", week_ending("service_date"))
     )
-    extract_name = inbox.rstrip("/").rpartition("/")[2]
-    set_aside = publish(rows.where(service_date.isNull()), folder / "quarantine" / extract_name)
+    is_dated = F.col("service_date").isNotNull()
+    with materialized(spark, delivered) as rows:
+        dated = rows.where(is_dated).select(*SCHEMAS["dispatches"].names, "week_end")
+        undated = rows.where(~is_dated).select(EXTRACT_SCHEMA.names)
+        weeks, set_aside = side_by_side(
+            spark, lambda: table.replace_partitions(dated), lambda: publish(undated, quarantine)
+        )
     return (
         stack(table.read(weeks), set_aside)
         .groupBy("week_end")

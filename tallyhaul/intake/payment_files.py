@@ -15,13 +15,17 @@ from tallyhaul.plans.payments.feed import is_readable, unreadable_reason
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.formats import Csv
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.scratch import Output, materialized, output_folder
 from tallyhaul.sources.stored import StoredTable, no_rows
 
 PAYMENT_FILE = Csv()
 
 _DAY_FOLDER = "load_date="
 
+# Memos hold line breaks, so one task has to parse a whole file. It hands the rows on in stretches
+# of this length, and other tasks type and write them.
+_STRETCH_ROWS = 50_000
+
 
 def load_payment_files(
     spark: SparkSession, inbox: str, output: Output = None, *, days: Sequence[date] | None = None
@@ -36,21 +40,17 @@ def load_payment_files(
     if days is None:
         folders = [name for name in delivered.names() if name.startswith(_DAY_FOLDER)]
         days = [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in folders]
-    rows = _payment_rows(delivered, days)
-    intact = F.col("_corrupt_record").isNull()
+    intact = F.col("raw_record").isNull()
     sound = intact & is_readable()
+    reason = F.when(intact, unreadable_reason()).otherwise("does not fit the file layout")
 
     folder = output_folder(spark, output)
     accepted = StoredTable(folder / "accepted", partition_by="load_date", rebalance=False)
-    accepted.replace_partitions(_typed_payments(rows.where(sound)), days)
     quarantined = StoredTable(folder / "quarantine", partition_by="load_date")
-    reason = F.when(intact, unreadable_reason()).otherwise("does not fit the file layout")
-    rejected = (
-        rows.where(~sound)
-        .withColumn("reason", reason)
-        .withColumnRenamed("_corrupt_record", "raw_record")
-    )
-    quarantined.replace_partitions(rejected, days)
+    parsed = _payment_rows(delivered, days).withColumnRenamed("_corrupt_record", "raw_record")
+    with materialized(spark, _spread(parsed)) as rows:
+        accepted.replace_partitions(_typed_payments(rows.where(sound)), days)
+        quarantined.replace_partitions(rows.where(~sound).withColumn("reason", reason), days)
     return _daily_totals(accepted.read(days), quarantined.read(days))
 
 
@@ -64,6 +64,12 @@ def _payment_rows(inbox: Folder, days: Sequence[date]) -> DataFrame:
     return PAYMENT_FILE.read(reader, schema, paths, mode="PERMISSIVE")
 
 
+def _spread(parsed: DataFrame) -> DataFrame:
+    """A file is always parsed in the same order, so a retried task cuts the same stretches."""
+    stretch = F.call_function("div", F.monotonically_increasing_id(), F.lit(_STRETCH_ROWS))
+    return parsed.withColumn("stretch", stretch).repartition("load_date", "stretch").drop("stretch")
+
+
 def _typed_payments(readable: DataFrame) -> DataFrame:
     return readable.select(
         "transaction_id",

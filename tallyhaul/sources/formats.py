@@ -1,10 +1,11 @@
 """The file formats of stored results: Parquet for tables, CSV for what other systems import."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # RFC 4180 text in which every value survives: outer spaces, quotes, line breaks and microseconds.
@@ -22,6 +23,9 @@ _CSV_DIALECT = {
 # A file with line breaks inside values is read by one task, so no file may grow without bound.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
+# How a file with one line per record writes the characters that would break a line.
+_LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
 
 @dataclass(frozen=True)
 class Parquet:
@@ -41,13 +45,18 @@ class Csv:
     """CSV files with a header. Null is an empty field, and empty text is a pair of quotes.
 
     `headings` gives the heading under which a column appears in the files, if not its own name.
+    With `one_line`, line breaks and percent signs in texts are percent-encoded. Every line is then
+    a record, so that many tasks can share the reading of one file.
     """
 
     headings: Mapping[str, str] = field(default_factory=dict)
     delimiter: str = ","
+    one_line: bool = False
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of the rows, ready to be saved to a path."""
+        if self.one_line:
+            rows = _with_replaced(rows, _LINE_ESCAPES)
         headed = rows.toDF(*[self._heading(name) for name in rows.columns])
         return headed.write.format("csv").options(
             **_CSV_DIALECT, sep=self.delimiter, maxRecordsPerFile=_CSV_RECORDS_PER_FILE
@@ -65,7 +74,7 @@ class Csv:
         rows = reader.schema(headed).options(
             **_CSV_DIALECT,
             sep=self.delimiter,
-            multiLine=True,
+            multiLine=not self.one_line,
             enforceSchema=False,
             mode=mode,
             # Spark reads both an empty field and text equal to nullValue as null. A value that no
@@ -74,7 +83,16 @@ class Csv:
         )
         names = {heading: name for name, heading in self.headings.items()}
         loaded = rows.csv(list(paths))
-        return loaded.toDF(*[names.get(heading, heading) for heading in loaded.columns])
+        named = loaded.toDF(*[names.get(heading, heading) for heading in loaded.columns])
+        undone = [(escape, character) for character, escape in reversed(_LINE_ESCAPES)]
+        return _with_replaced(named, undone) if self.one_line else named
 
     def _heading(self, name: str) -> str:
         return self.headings.get(name, name)
+
+
+def _with_replaced(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
