@@ -17,7 +17,7 @@ from tallyhaul.functions.aggregates import sums
 from tallyhaul.functions.dates import is_saturday, issue_time
 from tallyhaul.functions.text import folded, reads_as
 from tallyhaul.operators.grouping import stack
-from tallyhaul.operators.joins import lookup_join
+from tallyhaul.operators.joins import in_ranges_of, lookup_join
 from tallyhaul.periods import ALL_WEEKS, Weeks
 from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, may_belong_to
 from tallyhaul.sources.catalog import Tables
@@ -115,12 +115,15 @@ def _stop_charges(tables: Tables, scope: InvoiceScope, may_belong: Column) -> Da
     """The division's high-value stop charges, on the dispatches of any client."""
     rates = tables.charge_rates.where(F.col("type_id") == HIGH_VALUE_STOP)
     billed = _in_division(typed_charges(tables.charges, rates, STOP_LEVEL), tables, scope)
-    # Few stops carry such a charge, and only those go on to meet their dispatch.
-    charged_ids = billed.select("stop_id").distinct()
-    charged = lookup_join(tables.stops.where(may_belong), charged_ids, "stop_id", "left_semi")
+    stops = tables.stops.where(may_belong)
+    if scope.weeks == ALL_WEEKS:
+        # Few stops carry such a charge, and only those go on to meet their dispatch.
+        stops = lookup_join(stops, billed.select("stop_id").distinct(), "stop_id", "left_semi")
+    else:
+        billed = billed.where(in_ranges_of(stops, "stop_id"))
     worked = _weeks_worked(in_weeks(tables.dispatches, scope.weeks))
     stop_weeks = (
-        lookup_join(charged, worked, "dispatch_id")
+        lookup_join(stops, worked, "dispatch_id")
         .groupBy("stop_id", "week_end")
         .agg(*sums({"matches": "matches", "timely_matches": _if_timely("timely_matches")}))
     )
