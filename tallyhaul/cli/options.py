@@ -12,6 +12,8 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from typing import Any
 
+from tallyhaul.periods import Load
+
 
 def day(text: str) -> date:
     """A date such as 2017-11-06."""
@@ -31,6 +33,12 @@ def cutoff(text: str) -> datetime | None:
     return None if text == "all" else moment(text)
 
 
+def window(text: str) -> Load:
+    """Two moments with a slash between them, of which '..' is an open end: 2017-11-01/.. ."""
+    start, end = (None if edge == ".." else moment(edge) for edge in text.split("/"))
+    return Load(start, end)
+
+
 def days(text: str) -> timedelta:
     """A number of days."""
     return timedelta(days=float(text))
@@ -61,12 +69,18 @@ _OPTIONS = {
     "last": _option("--last-week", "leave out the weeks after this Saturday", type=day),
     "as_of": _option("--as-of", "the day up to which ages count", type=day, required=True),
     "days": _option("--days", "load only these days", type=day, nargs="+"),
-    "cuts": _option("--cuts", "the moments between loads", type=moment, nargs="*", required=True),
+    "loads": _option(
+        "--loads",
+        "when each load's rows arrived, such as 2017-10-01/2017-11-01 or 2017-11-01/..",
+        type=window,
+        nargs="+",
+        required=True,
+    ),
     "cutoffs": _option(
         "--cutoffs",
         "for each run, the moment before which its rows arrived, or 'all'",
         type=cutoff,
-        nargs="+",
+        nargs="*",
         required=True,
     ),
     "weeks_per_step": _option("--weeks-per-step", "weeks to finish at a time", type=int),
@@ -86,7 +100,11 @@ _OPTIONS = {
     "rate": _option("--tablet-rate", "the tablet fee per route", type=amount),
     "exempt_instance": _option("--exempt-instance", "the client whose routes are free", type=int),
     "exact_truck": _switch("--exact-truck", "match a truck's name and instance separately"),
+    "settle_weeks_back": _option("--settle-weeks-back", "weeks that settlements lag", type=int),
     # Billing
+    "rate_card": _option(
+        "--rate-card", "CSV files of branch_id, band, start_date and price", required=True
+    ),
     "instance": _option("--instance", "the client system that is invoiced", type=int),
     "division": _option("--division", "the division that serves the client", type=int),
     "branch_ids": _option("--branches", "the branches to bill by mileage", type=int, nargs="+"),
@@ -103,7 +121,6 @@ _OPTIONS = {
     "within": _option("--within-days", "how far apart a pair may arrive", type=days),
     "disorder": _option("--disorder-days", "how far out of order a row may arrive", type=days),
     "allowed": _option("--allowed-days", "how long the ledger may take to post", type=days),
-    "large_group": _option("--large-group", "spread ids with more rows than this", type=int),
     "interval": _option("--interval", "keep running, and look for files this often: '1 minute'"),
     "files_per_batch": _option("--files-per-batch", "the most files to take at once", type=int),
     "state_partitions": _option("--state-partitions", "tasks to spread the state over", type=int),

@@ -70,9 +70,3 @@ def wall_clock(moment: datetime) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds between two zoneless timestamps, with the fraction cut toward zero."""
     return (as_column(end) - as_column(start)).cast("bigint")
-
-
-def as_utc_instant(moment: ColumnOrName) -> Column:
-    """A zoneless timestamp read as UTC, for watermarks, which need an instant."""
-    since_epoch = as_column(moment) - wall_clock(datetime(1970, 1, 1))
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

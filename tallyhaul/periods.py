@@ -82,6 +82,6 @@ class Load:
         return inside
 
 
-def loads_cut_at(cuts: Iterable[datetime]) -> list[Load]:
+def loads_cut_at(cuts: Iterable[datetime]) -> tuple[Load, ...]:
     """Split all of time into loads. A row that arrives exactly on a cut goes to the later one."""
-    return [Load(start, end) for start, end in pairwise([None, *sorted(set(cuts)), None])]
+    return tuple(Load(start, end) for start, end in pairwise([None, *sorted(set(cuts)), None]))

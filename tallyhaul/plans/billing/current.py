@@ -1,7 +1,6 @@
 """Dispatches as they stand after all corrections: one row per id, its latest."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tallyhaul.defaults import LOAD_CUTS
 from tallyhaul.functions.aggregates import add_up, as_total, or_zero
 from tallyhaul.operators.grouping import latest_rows
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.periods import loads_cut_at
+from tallyhaul.periods import Load, loads_cut_at
 from tallyhaul.plans.billing.feeds import DISPATCH_LEVEL, STOP_LEVEL, at_level
 from tallyhaul.plans.loads import merge_loads
 from tallyhaul.sources.catalog import Source, Tables
@@ -56,9 +55,9 @@ def dispatch_upsert(
     source: Source,
     output: Output = None,
     *,
-    cuts: Sequence[datetime] = LOAD_CUTS,
+    loads: Sequence[Load] = loads_cut_at(LOAD_CUTS),
 ) -> DataFrame:
-    """Merge the loads between the cuts into the table of current dispatches, and return it.
+    """Merge the loads, in any order, into the table of current dispatches, and return it.
 
     The table is laid out by id, not by week, so a run that is corrected into another week leaves
     no old version behind.
@@ -67,7 +66,7 @@ def dispatch_upsert(
     return merge_loads(
         output_folder(spark, output) / "current_dispatches",
         "dispatch_id",
-        loads_cut_at(cuts),
+        loads,
         lambda load: dispatches.where(load.holds()),
         lambda rows: latest_rows(rows, "dispatch_id"),
     )

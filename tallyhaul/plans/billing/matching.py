@@ -54,10 +54,15 @@ def at_truck_branch(
     Trucks are recognised by name alone, whatever their instance, unless `truck_key` says otherwise.
     """
     truck_key = folded("truck_name") if truck_key is None else truck_key
-    listings = (
+    listings = truck_listings(trucks, branches, truck_key)
+    keyed = dispatches.withColumn("truck_key", truck_key)
+    return lookup_join(keyed, listings, "truck_key").drop("truck_key")
+
+
+def truck_listings(trucks: DataFrame, branches: DataFrame, truck_key: Column) -> DataFrame:
+    """Per `truck_key` and branch that lists it, the branch's columns and how often: `matches`."""
+    return (
         lookup_join(trucks, branches, "branch_id")
         .groupBy(truck_key.alias("truck_key"), *branches.columns)
         .agg(F.count("*").alias("matches"))
     )
-    keyed = dispatches.withColumn("truck_key", truck_key)
-    return lookup_join(keyed, listings, "truck_key").drop("truck_key")

@@ -1,44 +1,48 @@
 """Keeping a table of one row per id current as successive loads arrive."""
 
-from collections.abc import Callable, Iterable
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhaul.operators.grouping import stack
 from tallyhaul.periods import Load
+from tallyhaul.sources.blocks import IdBlockTable
 from tallyhaul.sources.folders import Folder
-from tallyhaul.sources.stored import StoredTable, id_block
 
 
 def merge_loads(
     folder: Folder,
     id_column: str,
-    loads: Iterable[Load],
+    loads: Sequence[Load],
     rows_of: Callable[[Load], DataFrame],
     one_per_id: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge what the table in the folder lacks of the loads, and return the table.
+    """Merge the loads that the table in the folder lacks, and return the table.
 
     `one_per_id` reduces stored and new rows together. If it gives the same for any order and any
     repetition of its input, then so does the merge for any order and repetition of the loads.
 
-    Each version notes the moment until which all rows are in, and later runs start from there. So
-    a load must be complete when it is given, unless it has no end.
+    The table notes each load under its window, with the number and a checksum of its rows. Only
+    that very load is skipped later. If the window has come to hold other rows, it is merged again.
     """
-    table = StoredTable(folder, partition_by="id_block")
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("id_block", id_block(id_column))
+    blocks = IdBlockTable(folder, id_column)
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return in_blocks(one_per_id(stored.unionByName(arrived).drop("id_block")))
+        return one_per_id(stored.unionByName(arrived))
 
+    contents = _contents({load.name: rows_of(load) for load in loads}) if loads else {}
     for load in loads:
-        merged_until = datetime.fromisoformat(table.progress("merged_until", "0001-01-01"))
-        if load.end and load.end <= merged_until:
-            continue
-        follows_on = load.start is None or load.start <= merged_until
-        lacking = Load(merged_until, load.end) if follows_on else load
-        progress = {"merged_until": load.end.isoformat()} if follows_on and load.end else None
-        table.merge(in_blocks(rows_of(lacking)), combine, progress)
-    return table.read().drop("id_block")
+        entry, content = f"load {load.name}", contents[load.name]
+        if blocks.table.progress(entry) != content:
+            blocks.merge(rows_of(load), content["rows"], combine, {entry: content})
+    return blocks.read()
+
+
+def _contents(loads: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
+    """The `rows` and `checksum` of all loads, from one job."""
+    checksum = F.xxhash64("*").cast("decimal(20,0)").alias("checksum")
+    hashed = [rows.select(F.lit(name).alias("load"), checksum) for name, rows in loads.items()]
+    found = stack(*hashed).groupBy("load").agg(F.count("*"), F.sum("checksum")).collect()
+    empty = {name: {"rows": 0, "checksum": 0} for name in loads}
+    return empty | {name: {"rows": rows, "checksum": int(total)} for name, rows, total in found}

@@ -1,7 +1,6 @@
 """A stored status for every payment, kept up from successive loads of the feed and the ledger."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,10 @@ def payment_status_merge(
     source: Source,
     output: Output = None,
     *,
-    cuts: Sequence[datetime] = LOAD_CUTS,
+    loads: Sequence[Load] = loads_cut_at(LOAD_CUTS),
     dealer: str = DEALER,
 ) -> DataFrame:
-    """Merge the loads between the cuts; return each payment as posted, reversed or unposted.
+    """Merge the loads, in any order; return each payment as posted, reversed or unposted.
 
     The stored table also holds ids that only the ledger knows so far. They show up here once their
     payment arrives.
@@ -36,7 +35,7 @@ def payment_status_merge(
         return _news(tables.payments.where(arrived), tables.postings.where(arrived), dealer)
 
     folder = output_folder(spark, output) / "status"
-    known = merge_loads(folder, "transaction_id", loads_cut_at(cuts), news_in, _one_per_id)
+    known = merge_loads(folder, "transaction_id", loads, news_in, _one_per_id)
     status = F.when(F.col("live"), "posted").when(~F.col("live"), "reversed").otherwise("unposted")
     return known.where(F.col("payment").isNotNull()).select(
         "transaction_id",

@@ -75,11 +75,22 @@ class Folder:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path, name)
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder under a name that this run has made up, and so the only kind that it may remove."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, (parent / f"{prefix}{uuid4().hex}").path)
+
+    def remove(self, name: str = ".") -> None:
+        """Remove what the folder holds under a name, or the whole folder."""
+        self._files.delete(self._locate(name), True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new folder, which is removed after its `with` block, or else when Spark exits."""
 
     def __init__(self, parent: Folder, purpose: str) -> None:
-        super().__init__(parent.spark, (parent / f"{purpose}-{uuid4().hex}").path)
+        super().__init__(parent, f"{purpose}-")
         self._files.mkdirs(self._locate())
         self._files.deleteOnExit(self._locate())
 
@@ -91,5 +102,5 @@ class TemporaryFolder(Folder):
 
     def release(self) -> None:
         """Remove the folder now."""
-        self._files.delete(self._locate(), True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._locate())

@@ -5,20 +5,21 @@
 
 Spark's own overwrite removes the old files before the new ones are complete. Here Spark writes each
 change to a new folder, and one small record then makes it current. Until that record exists,
-readers see the version before. Nothing is overwritten or deleted.
+readers see the version before. Nothing is overwritten.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.folders import Folder, OwnFolder
 from tallyhaul.sources.formats import Csv, Parquet
 
 _log = logging.getLogger(__name__)
@@ -26,23 +27,10 @@ _log = logging.getLogger(__name__)
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_IDS_PER_BLOCK = 2**26
-_ID_PARTITIONS = 1024
-
 # What a job notes with a version to know, after a stop, how far it had come.
 Progress = Mapping[str, Any]
 
 
-def id_block(id_column: str) -> Column:
-    """A partition value that keeps neighbouring ids together and takes a bounded number of values.
-
-    Ids are handed out in rising order, so a load of recent rows rewrites few partitions, where a
-    hash would spread it over all of them.
-    """
-    block = F.call_function("div", F.col(id_column), F.lit(_IDS_PER_BLOCK))
-    return F.pmod(block, F.lit(_ID_PARTITIONS)).cast("int")
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is the state before the first write."""
@@ -63,12 +51,17 @@ class StoredTable:
         file_format: how the rows are written.
         rebalance: shuffle before writing, so that a small partition becomes one file and a large
             one is shared among tasks. Rows that already come partition by partition do not need it.
+        keep_versions: for a writer that commits without end, as a stream does. Files that this
+            very object wrote are removed once they have been out of use for so many versions.
     """
 
     folder: Folder
     partition_by: str | None = None
     file_format: Parquet | Csv = Parquet()
     rebalance: bool = True
+    keep_versions: int | None = None
+    # For each write of this object, the last version that used each of its folders.
+    _own: dict[OwnFolder, dict[str, int]] = field(default_factory=dict, init=False, compare=False)
 
     def version(self) -> Version:
         """The current version."""
@@ -115,10 +108,20 @@ class StoredTable:
         base = self.version()
         self._commit(base, rows.schema, self._write(rows), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add the rows to those that the table holds."""
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, dropping: Sequence[Any] = ()
+    ) -> None:
+        """Add the rows to those that the table holds outside the partitions in `dropping`."""
         base = self._version_matching(rows)
-        self._commit(base, rows.schema, base.folders + self._write(rows), progress)
+        dropped = self._partition_names(dropping) if dropping else ()
+        kept = [name for name in base.folders if _partition_of(name) not in dropped]
+        self._commit(base, rows.schema, kept + self._write(rows), progress)
+
+    def compact(self, most_folders: int) -> None:
+        """Rewrite as one folder each partition that appends have spread over more than so many."""
+        spread = Counter(map(_partition_of, self.version().folders))
+        if crowded := _values_of(name for name, count in spread.items() if count > most_folders):
+            self.replace_partitions(self.read(crowded))
 
     def replace_partitions(
         self, rows: DataFrame, covered: Iterable[Any] = (), progress: Progress | None = None
@@ -151,13 +154,7 @@ class StoredTable:
         self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None
     ) -> None:
         """Insert or overwrite rows by key. Nulls are equal, and a key keeps to one partition."""
-
-        def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-            kept = stored.alias("stored").join(changed.alias("changed"), same, "left_anti")
-            return changed.unionByName(kept)
-
-        self.merge(changes, overwrite, progress)
+        self.merge(changes, partial(overwritten, keys=keys), progress)
 
     def _latest_number(self) -> int:
         """Find the last of the consecutive records by bisection; a stream leaves very many."""
@@ -209,15 +206,31 @@ class StoredTable:
         return _values_of(written)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        target = self.folder / "data" / name
+        target = OwnFolder(self.folder / "data", "write=w")
+        written = [target.path.rpartition("/")[2]]
         if self.partition_by is None:
             self.file_format.writer(rows).save(target.path)
-            return [name]
-        if self.rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
-        self.file_format.writer(rows).partitionBy(self.partition_by).save(target.path)
-        return self._partitions_in(name)
+        else:
+            if self.rebalance:
+                rows = rows.hint("rebalance", self.partition_by)
+            self.file_format.writer(rows).partitionBy(self.partition_by).save(target.path)
+            written = self._partitions_in(*written)
+        if self.keep_versions is not None:
+            self._own[target] = dict.fromkeys(written, 0)
+        return written
+
+    def _remove_own_unused(self, version: Version) -> None:
+        current = set(version.folders)
+        for write, last_used in list(self._own.items()):
+            for name in list(last_used):
+                if name in current:
+                    last_used[name] = version.number
+                elif version.number - last_used[name] > self.keep_versions:
+                    write.remove(name.partition("/")[2] or ".")
+                    del last_used[name]
+            if not last_used:
+                write.remove()
+                del self._own[write]
 
     def _partitions_in(self, write: str) -> list[str]:
         children = (self.folder / "data" / write).names()
@@ -232,6 +245,7 @@ class StoredTable:
         version = Version(base.number + 1, schema.jsonValue(), folders, noted)
         (self.folder / "_versions").add_record(_record_name(version.number), asdict(version))
         _log.info("%s is at version %d", self.folder.path, version.number)
+        self._remove_own_unused(version)
 
     def _partition_names(self, values: Iterable[Any]) -> set[str]:
         if self.partition_by is None:
@@ -251,6 +265,13 @@ def _values_of(folders: Iterable[str]) -> list[str]:
     return sorted({_partition_of(name).partition("=")[2] for name in folders})
 
 
+def overwritten(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changed rows, and the stored ones whose key none of them has. Nulls are equal."""
+    same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+    kept = stored.alias("stored").join(changed.alias("changed"), same, "left_anti")
+    return changed.unionByName(kept)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -15,19 +15,24 @@ from tallyhaul.operators.grouping import merge_spellings
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.plans.billing.exceptions import exceptions_per_dispatch
 from tallyhaul.plans.billing.feeds import by_charge, is_late
-from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, matches_where, weighted
+from tallyhaul.plans.billing.matching import in_weeks, truck_listings, weighted
+from tallyhaul.sources.blocks import IdBlockTable
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.stored import StoredTable, id_block
+from tallyhaul.sources.scratch import materialize
+from tallyhaul.sources.stored import StoredTable, overwritten
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import BatchLog, Pace, arriving
+from tallyhaul.streaming.runtime import BatchLog, Pace, arriving, has_batch
+
+_SUBTOTALS = ("delivery_subtotal", "truck_count", "late_count")
 
 
 class LiveSubtotals:
     """Keeps each location's weekly delivery subtotal current, and counts the runs that came late.
 
-    `source` holds the trucks and branches.
+    `source` holds the trucks and branches, which are read once per start. Each batch is totalled
+    per truck and week before it meets them, so a busy truck name is one row like any other.
     """
 
     def __init__(
@@ -35,7 +40,9 @@ class LiveSubtotals:
     ) -> None:
         self._spark = spark
         self._source = source
-        self._table = StoredTable(Folder(spark, output) / "subtotals", partition_by="week_end")
+        self._table = StoredTable(
+            Folder(spark, output) / "subtotals", "week_end", keep_versions=runtime.KEPT_VERSIONS
+        )
         self._instance = instance
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
@@ -43,23 +50,35 @@ class LiveSubtotals:
         tables = Tables.of(self._spark, self._source)
         dispatches = arriving(self._spark, inbox, "dispatches", pace)
         clients = in_weeks(dispatches.where(F.col("instance_id") == self._instance))
-        subtotals = merge_spellings(
-            at_truck_branch(clients, tables.trucks, tables.branches),
-            ["week_end"],
-            ["location"],
-            {
-                "delivery_subtotal": weighted("client_total"),
-                "truck_count": "matches",
-                "late_count": matches_where(is_late()).otherwise(0),
-            },
-        )
-        # The spelling that a location shows can change as rows arrive, so it cannot be the key.
-        keyed = subtotals.withColumn("place", folded("location"))
-        return [runtime.start_upserting(keyed, self._table, ["week_end", "place"], pace)]
+        places = tables.branches.select("branch_id", "location")
+        listings = materialize(truck_listings(tables.trucks, places, folded("truck_name")))
+        add = partial(self._add, listings)
+        return [runtime.start_on_batches(clients, add, self._table.folder, pace, _per_truck)]
 
     def read(self) -> DataFrame:
         """The subtotal of each week and location so far."""
-        return self._table.read().drop("place")
+        return self._table.read()
+
+    def _add(self, listings: DataFrame, per_truck: DataFrame, batch_id: int) -> None:
+        if has_batch(self._table, batch_id):
+            return
+        parts = per_truck.join(listings, "truck_key").select(
+            "week_end", "location", *[weighted(name).alias(name) for name in _SUBTOTALS]
+        )
+        if self._table.exists():
+            weeks = per_truck.select(F.col("week_end").cast("string")).distinct().collect()
+            parts = parts.unionByName(self._table.read([week for (week,) in weeks]))
+        terms = {name: name for name in _SUBTOTALS}
+        subtotals = merge_spellings(parts, ["week_end"], ["location"], terms)
+        self._table.replace_partitions(subtotals, progress={"batch": batch_id})
+
+
+def _per_truck(dispatches: DataFrame) -> DataFrame:
+    return dispatches.groupBy("week_end", folded("truck_name").alias("truck_key")).agg(
+        F.sum("client_total").alias("delivery_subtotal"),
+        F.count("*").alias("truck_count"),
+        F.count_if(is_late()).alias("late_count"),
+    )
 
 
 class ExceptionBoard:
@@ -71,7 +90,8 @@ class ExceptionBoard:
     def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
         self._spark = spark
         self._source = source
-        self._table = StoredTable(Folder(spark, output) / "exceptions", partition_by="id_block")
+        folder = Folder(spark, output) / "exceptions"
+        self._board = IdBlockTable(folder, "dispatch_id", runtime.KEPT_VERSIONS)
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `stops` and `charges` in the inbox."""
@@ -79,12 +99,16 @@ class ExceptionBoard:
         charges = arriving(self._spark, inbox, "charges", pace)
         rates = Tables.of(self._spark, self._source).charge_rates
         board = exceptions_per_dispatch(stops, charges, rates)
-        in_blocks = board.withColumn("id_block", id_block("dispatch_id"))
-        return [runtime.start_upserting(in_blocks, self._table, ["dispatch_id"], pace)]
+        return [runtime.start_on_changes(board, self._upsert, self._board.table.folder, pace)]
 
     def read(self) -> DataFrame:
         """Each dispatch's exceptions so far."""
-        return self._table.read().drop("id_block")
+        return self._board.read()
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if not has_batch(self._board.table, batch_id):
+            by_id = partial(overwritten, keys=["dispatch_id"])
+            self._board.merge(changed, changed.count(), by_id, {"batch": batch_id})
 
 
 class ChargeJournal:

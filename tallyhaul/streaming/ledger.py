@@ -1,39 +1,43 @@
 """Following the payment feed and the ledger together: confirmations and overdue alerts."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhaul.defaults import DEALER
-from tallyhaul.functions.aggregates import or_zero
-from tallyhaul.functions.dates import as_utc_instant, wall_clock
-from tallyhaul.operators.grouping import LARGE_GROUP, hot_values, stack
+from tallyhaul.functions.dates import wall_clock
+from tallyhaul.operators.grouping import stack
 from tallyhaul.plans.payments import feed
 from tallyhaul.plans.payments.ledger import live_postings
+from tallyhaul.session import side_by_side
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.stored import Progress, StoredTable
 from tallyhaul.streaming import runtime
-from tallyhaul.streaming.runtime import BatchLog, Pace, arrived, arriving, has_batch
+from tallyhaul.streaming.runtime import BatchLog, Pace, arriving, has_batch
 
-# Over how many join keys the rows of a hot id are spread.
-_LANES = 256
+# Clocks count microseconds from 1970, which holds any placeholder date and knows no time zone.
+_TICK = timedelta(microseconds=1)
+_DAY = timedelta(days=1) // _TICK
+_NEVER = -(2**62)
+
+_FOLDERS_PER_DAY = 64
 
 
 class PostingConfirmations:
     """Pairs each payment row with the live postings of its id that arrive close to it.
 
-    Each input must come in the order of `loaded_at`, give or take `disorder`. A row is forgotten
-    once both inputs have moved on so far that it can no longer match.
+    Each batch is joined to the stored rows of the last days in an ordinary batch join, which Spark
+    splits over several tasks whenever an id turns hot. A day is forgotten once both inputs have
+    moved on so far that its rows can no longer match.
 
-    Spark does not split hot keys in a stream. So if an id fills more than `large_group` rows of one
-    input, these are dealt out over lanes, and its rows in the other input are copied to each lane.
-    The state depends on which ids these are, so they are found at the first start and then kept.
+    Each input must come in the order of `loaded_at`, give or take `disorder`. A row that is further
+    behind both inputs may have lost partners, so it goes to the table `late_rows` instead.
     """
 
+    _INPUTS = ("payments", "postings")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -42,84 +46,68 @@ class PostingConfirmations:
         dealer: str = DEALER,
         within: timedelta = timedelta(days=14),
         disorder: timedelta = timedelta(days=1),
-        large_group: int = LARGE_GROUP,
     ) -> None:
+        folder = Folder(spark, output)
         self._spark = spark
-        self._folder = Folder(spark, output)
+        self._pairs = BatchLog(folder / "confirmations")
+        self._late = BatchLog(folder / "late_rows")
+        self._recent = StoredTable(folder / "recent", "day", keep_versions=runtime.KEPT_VERSIONS)
         self._dealer = dealer
-        self._within = within
-        self._disorder = disorder
-        self._large_group = large_group
+        self._within = within // _TICK
+        self._disorder = disorder // _TICK
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `payments` and `postings` in the inbox."""
-        hot_in_feed, hot_in_ledger = self._hot_ids(inbox)
-        payments, postings = self._inputs(partial(arriving, self._spark, inbox, pace=pace))
-        paid = payments.select(
-            "transaction_id",
-            F.col("loaded_at").alias("received_at"),
-            _one_lane(hot_in_feed).alias("feed_lane"),
-        ).withColumn("ledger_lane", _every_lane(hot_in_ledger))
-        posted = postings.select(
-            "transaction_id",
-            F.col("loaded_at").alias("posted_at"),
-            "posted_amount",
-            _one_lane(hot_in_ledger).alias("ledger_lane"),
-        ).withColumn("feed_lane", _every_lane(hot_in_feed))
-
-        paid, posted = self._watermarked(paid, "received"), self._watermarked(posted, "posted")
-        same = [paid[key] == posted[key] for key in ("transaction_id", "feed_lane", "ledger_lane")]
-        close = _at_most_apart("received_at", "posted_at", self._within)
-        # This is what bounds the state. Spark counts days between instants on the session's clock,
-        # which can change, so it is drawn wider and leaves the decision to the zoneless times.
-        bounded = _at_most_apart("received_time", "posted_time", self._within + timedelta(days=1))
-        confirmations = paid.join(posted, [*same, close, bounded]).select(
-            paid["transaction_id"], "received_at", "posted_at", "posted_amount"
+        payments, postings = (
+            arriving(self._spark, inbox, name, pace).withColumn("input", F.lit(name))
+            for name in self._INPUTS
+        )
+        rows = stack(payments, live_postings(postings, self._dealer)).select(
+            "input", "transaction_id", "loaded_at", "posted_amount"
         )
-        return [runtime.start_appending(confirmations, self._folder / "confirmations", pace)]
+        named = rows.dropna(subset="transaction_id")
+        return [runtime.start_on_batches(named, self._match, self._recent.folder, pace)]
 
     def read(self) -> DataFrame:
         """The pairs found so far."""
-        return self._spark.read.parquet((self._folder / "confirmations").path)
-
-    def _inputs(self, read: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        payments = read("payments").where(F.col("transaction_id").isNotNull())
-        return payments, live_postings(read("postings"), self._dealer)
-
-    def _hot_ids(self, inbox: str) -> tuple[list[int], list[int]]:
-        if not self._folder.has("hot_ids.json"):
-            payments, postings = self._inputs(partial(arrived, self._spark, inbox))
-            found = {
-                "feed": hot_values(payments, "transaction_id", self._large_group),
-                "ledger": hot_values(postings, "transaction_id", self._large_group),
-            }
-            self._folder.add_record("hot_ids.json", found)
-        kept = self._folder.read_record("hot_ids.json")
-        return kept["feed"], kept["ledger"]
+        return self._pairs.read()
 
-    def _watermarked(self, rows: DataFrame, event: str) -> DataFrame:
-        # Spark counts a row exactly on the watermark as late, hence the extra second.
-        delay = int(self._disorder.total_seconds()) + 1
-        # The watermark starts at 1970, so earlier placeholder times are moved to just after it.
-        arrival = F.greatest(f"{event}_at", wall_clock(datetime(1970, 1, 2)))
-        timed = rows.withColumn(f"{event}_time", as_utc_instant(arrival))
-        return timed.withWatermark(f"{event}_time", f"{delay} seconds")
+    def quarantined(self) -> DataFrame:
+        """The rows that came too late to be paired, each with the name of its `input`."""
+        return self._late.read()
 
+    def _match(self, rows: DataFrame, batch_id: int) -> None:
+        # The recent rows are written last, so a batch that runs again finds them as before.
+        if has_batch(self._recent, batch_id):
+            return
+        clocks = {name: self._recent.progress(name, _NEVER) for name in self._INPUTS}
+        is_late = _ticks("loaded_at") < min(clocks.values()) - self._disorder
+        new = rows.where(~is_late)
+        old = self._recent.read().drop("day") if self._recent.exists() else new.limit(0)
+        pairs = stack(self._close_pairs(new, stack(old, new)), self._close_pairs(old, new))
+        latest, *_ = side_by_side(
+            self._spark,
+            rows.groupBy("input").agg(F.max(_ticks("loaded_at"))).collect,
+            lambda: self._pairs.add(pairs, batch_id),
+            lambda: self._late.add(rows.where(is_late), batch_id),
+        )
 
-def _at_most_apart(one: str, other: str, span: timedelta) -> Column:
-    return F.col(other).between(F.col(one) - span, F.col(one) + span)
-
-
-def _one_lane(hot_ids: list[int]) -> Column:
-    """A lane by the row's place in its file, which tells even exact copies apart; 0 if not hot."""
-    dealt = F.pmod(F.hash("loaded_at", "_metadata.row_index"), F.lit(_LANES))
-    # Stored state insists that a key which could not be null in one batch cannot be so in any.
-    return or_zero(F.when(F.col("transaction_id").isin(hot_ids), dealt))
-
+        clocks |= {name: max(clocks[name], ticks) for name, ticks in latest}
+        first_day = (min(clocks.values()) - self._disorder - self._within) // _DAY
+        remembered = new.withColumn("day", _day("loaded_at")).where(F.col("day") >= first_day)
+        forgotten = [day for day in self._recent.partitions() if int(day) < first_day]
+        self._recent.append(remembered, {"batch": batch_id, **clocks}, dropping=forgotten)
+        self._recent.compact(_FOLDERS_PER_DAY)
 
-def _every_lane(hot_ids: list[int]) -> Column:
-    last = F.when(F.col("transaction_id").isin(hot_ids), _LANES - 1).otherwise(0)
-    return F.explode(F.sequence(F.lit(0), last))
+    def _close_pairs(self, payments_in: DataFrame, postings_in: DataFrame) -> DataFrame:
+        paid = payments_in.where(F.col("input") == "payments").select(
+            "transaction_id", F.col("loaded_at").alias("received_at")
+        )
+        posted = postings_in.where(F.col("input") == "postings").select(
+            "transaction_id", F.col("loaded_at").alias("posted_at"), "posted_amount"
+        )
+        apart = F.abs(_ticks("posted_at") - _ticks("received_at"))
+        return paid.join(posted, "transaction_id").where(apart <= self._within)
 
 
 class OverdueAlerts:
@@ -127,6 +115,7 @@ class OverdueAlerts:
 
     Each input must come in the order of `loaded_at`, but either may lag behind the other. The
     ledger is the clock: once a posting from after a deadline has arrived, none can still meet it.
+    Open deadlines are stored by day, and a batch rewrites only the days in which it changes any.
     """
 
     def __init__(
@@ -139,7 +128,9 @@ class OverdueAlerts:
     ) -> None:
         self._spark = spark
         self._alerts = BatchLog(Folder(spark, output) / "alerts")
-        self._waiting = StoredTable(Folder(spark, output) / "open_deadlines")
+        self._waiting = StoredTable(
+            Folder(spark, output) / "open_deadlines", "day", keep_versions=runtime.KEPT_VERSIONS
+        )
         self._dealer = dealer
         self._allowed = allowed
 
@@ -166,7 +157,8 @@ class OverdueAlerts:
 
     def finish(self) -> None:
         """Once the inputs have ended and the stream has stopped, count every deadline as passed."""
-        self._raise_alerts(self._waiting.read(), F.lit(True))
+        deadlines = self._waiting.read().drop("day")
+        self._raise_alerts(deadlines, F.lit(True), self._waiting.partitions())
 
     def read(self) -> DataFrame:
         """The alerts raised so far. A posting that comes later does not withdraw one."""
@@ -178,19 +170,35 @@ class OverdueAlerts:
         met = F.coalesce(F.col("first_posted_at") <= F.col("due_at"), F.lit(False))
         opened = changed.where(F.col("is_new") & ~met)
         unmet = opened.select("transaction_id", "received_at", "due_at")
-        if self._waiting.exists():
-            earlier = self._waiting.read().join(changed.where(met), "transaction_id", "left_anti")
-            unmet = unmet.unionByName(earlier)
-
-        clock = datetime.fromisoformat(self._waiting.progress("clock", datetime.min.isoformat()))
-        clock = max(clock, changed.agg(F.max("last_posted_at")).first()[0] or clock)
-        passed = F.col("due_at") < wall_clock(clock)
-        self._raise_alerts(unmet, passed, {"batch": batch_id, "clock": clock.isoformat()})
+        changed_days, last_posted = changed.agg(
+            F.collect_set(F.when(F.col("is_new") != met, _day("due_at"))),
+            F.coalesce(F.max(_ticks("last_posted_at")), F.lit(_NEVER)),
+        ).first()
+        clock = max(self._waiting.progress("clock", _NEVER), last_posted)
+        days = [
+            day
+            for day in self._waiting.partitions()
+            if int(day) in changed_days or int(day) <= clock // _DAY
+        ]
+        if days:
+            earlier = self._waiting.read(days).drop("day")
+            unmet = stack(unmet, earlier.join(changed.where(met), "transaction_id", "left_anti"))
+        progress = {"batch": batch_id, "clock": clock}
+        self._raise_alerts(unmet, _ticks("due_at") < clock, days, progress)
 
     def _raise_alerts(
-        self, deadlines: DataFrame, passed: Column, progress: Progress | None = None
+        self, unmet: DataFrame, passed: Column, days: list[str], progress: Progress | None = None
     ) -> None:
         # The open deadlines are written last. A step that runs again thus finds them as before,
         # and their version tells whether its alerts are out already.
-        self._alerts.add(deadlines.where(passed), self._waiting.version().number)
-        self._waiting.replace(deadlines.where(~passed), progress)
+        self._alerts.add(unmet.where(passed), self._waiting.version().number)
+        still_open = unmet.where(~passed).withColumn("day", _day("due_at"))
+        self._waiting.replace_partitions(still_open, days, progress)
+
+
+def _ticks(moment: str) -> Column:
+    return F.timestamp_diff("microsecond", wall_clock(datetime(1970, 1, 1)), moment)
+
+
+def _day(moment: str) -> Column:
+    return F.unix_date(F.col(moment).cast("date"))

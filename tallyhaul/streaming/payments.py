@@ -10,7 +10,7 @@ from tallyhaul.sources.stored import StoredTable
 from tallyhaul.streaming import runtime
 from tallyhaul.streaming.runtime import Pace, arriving
 
-_HOLD_LIST_PARTITIONS = 256
+_HOLD_LIST_PARTITIONS = 4096
 
 
 class HoldList:
@@ -21,14 +21,16 @@ class HoldList:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
-        self._table = StoredTable(Folder(spark, output) / "hold_list", partition_by="month_hash")
+        self._table = StoredTable(
+            Folder(spark, output) / "hold_list", "day_hash", keep_versions=runtime.KEPT_VERSIONS
+        )
         self._quarantine = Folder(spark, output) / "quarantine"
 
     def start(self, inbox: str, pace: Pace = Pace()) -> list[StreamingQuery]:
         """Follow the `payments` in the inbox."""
         payments = arriving(self._spark, inbox, "payments", pace)
-        # A key starts with its payment's month, so a batch of recent rows touches few partitions.
-        month_hash = F.pmod(F.hash(F.substring("match_key", 1, 6)), F.lit(_HOLD_LIST_PARTITIONS))
+        # A key starts with its payment's date, so a batch of recent rows touches few partitions.
+        day_hash = F.pmod(F.hash(F.substring("match_key", 1, 8)), F.lit(_HOLD_LIST_PARTITIONS))
         repeated = (
             payments.where(feed.is_eligible() & feed.match_key().isNotNull())
             .groupBy(feed.match_key().alias("match_key"))
@@ -38,7 +40,7 @@ class HoldList:
                 F.max("loaded_at").alias("last_seen_at"),
             )
             .where(F.col("copies") > 1)
-            .withColumn("month_hash", month_hash)
+            .withColumn("day_hash", day_hash)
         )
         return [
             runtime.start_upserting(repeated, self._table, ["match_key"], pace),
@@ -47,7 +49,7 @@ class HoldList:
 
     def read(self) -> DataFrame:
         """Each repeated key with its copies and when the first and the last arrived."""
-        return self._table.read().drop("month_hash")
+        return self._table.read().drop("day_hash")
 
     def quarantined(self) -> DataFrame:
         """The rows set aside so far, with the reason."""

@@ -21,13 +21,15 @@ _STATE_SETTINGS = {
     ),
     # Counting the state's rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result waits for a watermark, so old state can as well go with the next batch of rows.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # Logging changes makes frequent small batches cheap, but each restart has to replay the log.
 _LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
+# A running stream removes the files that it has itself superseded, after so many further commits.
+# Until then, a reader that opened them can finish.
+KEPT_VERSIONS = 100
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,11 +56,6 @@ def arriving(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFra
     return reader.parquet((Folder(spark, inbox) / table).path)
 
 
-def arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows of one input table that lie in the inbox by now."""
-    return spark.read.schema(SCHEMAS[table]).parquet((Folder(spark, inbox) / table).path)
-
-
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time of their batch, which stays the same if the batch is run again."""
     return rows.withColumn("batch_time", F.current_timestamp())
@@ -87,7 +84,7 @@ class BatchLog:
     _BATCHES_PER_FOLDER = 1000
 
     def __init__(self, folder: Folder) -> None:
-        self.table = StoredTable(folder, partition_by="batch_group")
+        self.table = StoredTable(folder, partition_by="batch_group", keep_versions=KEPT_VERSIONS)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they are there from before a stop."""
@@ -124,6 +121,23 @@ def start_upserting(
     return start_on_changes(groups, upsert, table.folder, pace)
 
 
+def start_on_batches(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: Folder,
+    pace: Pace,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Call `handle` with what `reduce` makes of each batch of a stream that keeps no state."""
+
+    def once_read(batch: DataFrame, batch_id: int) -> None:
+        # Read back outside the stream's own session, so that adaptive execution splits hot keys.
+        with materialized(folder.spark, reduce(batch)) as stored:
+            handle(stored, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(once_read), folder, pace)
+
+
 def start_on_changes(
     groups: DataFrame, handle: Callable[[DataFrame, int], None], folder: Folder, pace: Pace
 ) -> StreamingQuery:
