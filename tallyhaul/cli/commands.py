@@ -5,6 +5,7 @@ from tallyhaul.models import forecast, pricing, segments, stop_risk
 from tallyhaul.plans import close
 from tallyhaul.plans.audits import charges, integrity, repeats, trucks
 from tallyhaul.plans.billing import (
+    band_rates,
     current,
     dispatches,
     exceptions,
@@ -16,6 +17,7 @@ from tallyhaul.plans.billing import (
 )
 from tallyhaul.plans.payments import (
     backlog,
+    followup,
     history,
     ledger,
     loans,
@@ -45,6 +47,8 @@ BATCH_JOBS = (
     submission.classified_payments,
     submission.account_batches,
     register.payment_submission_incremental,
+    followup.upload_acknowledgement_match,
+    followup.sent_payment_corrections,
     validation.payment_validation,
     ledger.posted_payments,
     backlog.eligible_payments,
@@ -99,6 +103,7 @@ BATCH_JOBS = (
     revenue.invoice_completeness,
     revenue.location_revenue_trend,
     mileage.mileage_band_summary,
+    band_rates.band_rate_billing,
     mileage.approx_mileage_quantiles,
     exceptions.failed_stop_rates,
     exceptions.dock_delay_summary,

@@ -121,7 +121,7 @@ def _run_stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _print_folders(spark: SparkSession, arguments: Namespace) -> None:
-    """List the folders that hold a stored result's current files, to hand them over."""
+    """List the folders that hold a stored table's current files."""
     table = StoredTable(Folder(spark, arguments.table))
     if not table.exists():
         raise FileNotFoundError(f"no table has been completed in {arguments.table}")

@@ -18,4 +18,15 @@ CLOSE_DATE = date(2017, 11, 6)
 AGING_DATE = date(2017, 12, 4)
 TRAINED_THROUGH = date(2017, 11, 4)
 LOAD_CUTS = (datetime(2017, 10, 1), datetime(2017, 11, 1), datetime(2017, 12, 1))
-SUBMISSION_CUTOFFS = (datetime(2017, 10, 2), datetime(2017, 11, 6), datetime(2017, 12, 4))
+SUBMISSION_CUTOFFS = (datetime(2017, 10, 2), datetime(2017, 11, 6), datetime(2017, 12, 4), None)
+
+# That season's band rates: branch, band, start date and price. No branch stands for every branch.
+_BANDS = ("miles_0_201", "miles_201_251", "miles_251_301")
+RATE_CARD = (
+    *[(None, band, date(2017, 9, 3), price) for band, price in zip(_BANDS, (430, 490, 555))],
+    *[
+        (branch_id, band, date(2017, 11, 1), price)
+        for branch_id in RERATED_BRANCHES
+        for band, price in zip(_BANDS, (450, 515, 585))
+    ],
+)

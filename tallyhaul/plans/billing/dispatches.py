@@ -24,8 +24,8 @@ from tallyhaul.plans.billing.matching import at_truck_branch, in_weeks, may_belo
 from tallyhaul.plans.billing.mileage import BAND_EDGES, mileage_bands
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.handoff import HandOff
 from tallyhaul.sources.scratch import Output, output_folder
-from tallyhaul.sources.stored import publish
 
 # The headings under which the client receives the report. The bands are headed like "0 to <201".
 _HEADINGS = {
@@ -114,7 +114,7 @@ def issue_dispatch_billing(
     """
     week = Weeks.only(billed_week_end(run_date))
     report = billing_rows(Tables.of(spark, source), week, branch_ids, edges)
-    return publish(report, output_folder(spark, output) / "billing", billing_file(edges))
+    return HandOff(output_folder(spark, output), "billing", billing_file(edges)).publish(report)
 
 
 def dispatch_billing(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

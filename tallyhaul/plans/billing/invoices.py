@@ -17,8 +17,8 @@ from tallyhaul.plans.billing.feeds import ACCESSORIALS, InvoiceScope
 from tallyhaul.plans.billing.matching import weighted
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.handoff import HandOff
 from tallyhaul.sources.scratch import Output, output_folder
-from tallyhaul.sources.stored import publish
 
 # The headings under which the client receives the invoice.
 INVOICE_FILE = Csv(
@@ -92,7 +92,8 @@ def issue_location_invoice(
     invoice = invoice_rows(tables, scope)
     if adjusted:
         invoice = _with_adjustments(invoice, tables, scope)
-    return publish(invoice.drop("week_end"), output_folder(spark, output) / "invoice", INVOICE_FILE)
+    hand_off = HandOff(output_folder(spark, output), "invoice", INVOICE_FILE)
+    return hand_off.publish(invoice.drop("week_end"))
 
 
 def location_invoice(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

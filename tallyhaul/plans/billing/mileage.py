@@ -16,6 +16,7 @@ from tallyhaul.sources.catalog import Source, Tables
 
 # The miles at which each band rate begins. From the last edge on, a run is quoted by hand.
 BAND_EDGES = (0, 201, 251, 301)
+UNBANDED = "unbanded"
 
 
 def mileage_bands(edges: Sequence[int]) -> dict[str, Column]:
@@ -23,6 +24,14 @@ def mileage_bands(edges: Sequence[int]) -> dict[str, Column]:
     return band_terms("miles", edges, "quote", F.col("matches"))
 
 
+def billable_matches(tables: Tables, weeks: Weeks) -> DataFrame:
+    """The dispatches of known contractors, at each branch of a known division with their truck."""
+    dated = in_weeks(tables.dispatches, weeks)
+    contracted = lookup_join(dated, tables.businesses, "business_uid", "left_semi")
+    branches = tables.branches.where(F.col("division_name").isNotNull())
+    return at_truck_branch(contracted, tables.trucks, branches)
+
+
 def mileage_band_summary(
     spark: SparkSession,
     source: Source,
@@ -35,16 +44,12 @@ def mileage_band_summary(
     Band rates are billed on these volumes. `unbanded` counts the runs whose miles are missing or
     below the first band, which no rate covers.
     """
-    tables = Tables.of(spark, source)
-    dated = in_weeks(tables.dispatches, weeks)
-    contracted = lookup_join(dated, tables.businesses, "business_uid", "left_semi")
-    branches = tables.branches.where(F.col("division_name").isNotNull())
     unbanded = F.col("miles").isNull() | (F.col("miles") < edges[0])
     return sum_by_name(
-        at_truck_branch(contracted, tables.trucks, branches),
+        billable_matches(Tables.of(spark, source), weeks),
         ["week_end"],
         ["division_name", "location"],
-        {**mileage_bands(edges), "unbanded": matches_where(unbanded)},
+        {**mileage_bands(edges), UNBANDED: matches_where(unbanded)},
     )
 
 

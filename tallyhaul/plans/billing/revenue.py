@@ -45,7 +45,8 @@ def invoice_completeness(
     """How each week's delivery revenue came in day by day, to tell how early it can be invoiced.
 
     `days_after` counts from the week's Saturday. `share_so_far` is the share of the week's matched
-    dispatches that had arrived by the end of that day.
+    dispatches that had arrived by the end of that day, and `revenue_share_so_far` that of its
+    revenue. The latter is null for a week without revenue.
     """
     days_after = F.datediff(F.col("loaded_at").cast("date"), "week_end").alias("days_after")
     daily = (
@@ -59,10 +60,13 @@ def invoice_completeness(
     # A week has one row per day of arrival, so the calendar bounds these windows.
     week = Window.partitionBy("week_end")
     so_far = week.orderBy("days_after")
+    revenue = F.sum("delivery_subtotal")
+    arrived, final = revenue.over(so_far), revenue.over(week)
     return daily.withColumns(
         {
-            "subtotal_so_far": as_total(F.sum("delivery_subtotal").over(so_far)),
+            "subtotal_so_far": as_total(arrived),
             "share_so_far": F.sum("truck_count").over(so_far) / F.sum("truck_count").over(week),
+            "revenue_share_so_far": F.try_divide(arrived.cast("double"), final.cast("double")),
         }
     )
 

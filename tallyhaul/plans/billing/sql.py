@@ -228,7 +228,8 @@ invoiced AS (
 SELECT week_end, days_after, count(*) FILTER (arrived = days_after) AS truck_count,
        {total("client_total", where="arrived = days_after")} AS delivery_subtotal,
        {total("client_total", where="arrived <= days_after")} AS subtotal_so_far,
-       count(*) FILTER (arrived <= days_after) / count(*) AS share_so_far
+       count(*) FILTER (arrived <= days_after) / count(*) AS share_so_far,
+       subtotal_so_far::DOUBLE / nullif(sum(client_total), 0)::DOUBLE AS revenue_share_so_far
 FROM (SELECT DISTINCT week_end, arrived AS days_after FROM invoiced) JOIN invoiced USING (week_end)
 GROUP BY week_end, days_after
 """
@@ -256,6 +257,25 @@ FROM matches JOIN businesses USING (business_uid)
 WHERE week_end IS NOT NULL AND division IS NOT NULL GROUP BY week_end, division, place
 """
 
+BAND_RATE_BILLING = f"""
+WITH {MATCHES},
+lines AS (
+    SELECT *, CASE WHEN miles >= 301 THEN 4 WHEN miles >= 251 THEN 3 WHEN miles >= 201 THEN 2
+                   WHEN miles >= 0 THEN 1 ELSE 5 END AS step,
+           ['miles_0_201', 'miles_201_251', 'miles_251_301', 'quote', 'unbanded'][step] AS band,
+           CASE WHEN service_date >= '2017-11-01' AND branch_id BETWEEN 0 AND 12
+                    THEN [450, 515, 585][step]
+                WHEN service_date >= '2017-09-03' THEN [430, 490, 555][step] END AS price
+    FROM matches JOIN businesses USING (business_uid)
+    WHERE week_end IS NOT NULL AND division IS NOT NULL)
+SELECT week_end, branch_id, band, location, count(*) AS dispatch_count,
+       count(price) AS priced_count, {total("price")} AS band_total,
+       {total("client_total", where="price IS NOT NULL")} AS billed_total,
+       {total("client_total", where="price IS NULL")} AS unpriced_total,
+       (band_total - billed_total)::DECIMAL(38, 4) AS difference
+FROM lines GROUP BY week_end, branch_id, band, location
+"""
+
 APPROX_MILEAGE_QUANTILES = f"""
 WITH {MATCHES},
 ranked AS (

@@ -34,6 +34,8 @@ _CONTROL_COLUMNS = {
     "location_invoice": "delivery_subtotal",
 }
 
+_INPUTS = [name for name in SCHEMAS if name != "upload_acknowledgements"]
+
 _LOG_ENTRY = "report string, week_end date, row_count bigint, control_total decimal(38,4)"
 
 
@@ -48,6 +50,7 @@ def close_week(
     batches: int = BATCHES,
     batch: int | None = None,
     fee: TabletFee = TabletFee(),
+    settle_weeks_back: int = 0,
     branch_ids: Sequence[int] = RERATED_BRANCHES,
     instance: int = INVOICED_INSTANCE,
     division: int = INVOICED_DIVISION,
@@ -56,13 +59,15 @@ def close_week(
 
     Each report goes to `<output>/<report>/<week end>`. Once it is complete, its row count and
     control total, taken from the published files, go to `<output>/run_log/<week end>`. A restart
-    skips the reports that it finds there.
+    skips the reports that it finds there. Contractors can be settled `settle_weeks_back` weeks
+    behind the client's invoice, when more of their late rows are in.
     """
     run_date = run_date or date.today()
     week_end = billed_week_end(run_date)
+    settled_week = billed_week_end(run_date, settle_weeks_back)
     tables = Tables.of(spark, source)
-    tables.check(*SCHEMAS)
-    opened = {name: tables.read(name) for name in SCHEMAS}
+    tables.check(*_INPUTS)
+    opened = {name: tables.read(name) for name in _INPUTS}
     folder = output_folder(spark, output)
     run_log = folder / "run_log" / str(week_end)
 
@@ -80,7 +85,7 @@ def close_week(
             batches=batches,
             batch=batch,
         ),
-        step("contractor_expenses", contractor_expenses, week_end=week_end, fee=fee),
+        step("contractor_expenses", contractor_expenses, week_end=settled_week, fee=fee),
         step("dispatch_billing", issue_dispatch_billing, run_date=run_date, branch_ids=branch_ids),
         step(
             "location_invoice",

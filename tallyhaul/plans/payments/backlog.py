@@ -66,6 +66,13 @@ def with_account_numbers(pending: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(pending, numbers, "account_key")
 
 
+def only_mapped(payments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows whose loan has a mapping, each once."""
+    key = folded("source_account").alias("account_key")
+    keyed, loans = payments.select("*", key), accounts.select(key)
+    return lookup_join(keyed, loans, "account_key", "left_semi").drop("account_key")
+
+
 def mapped_backlog(tables: Tables, rules: FeedRules) -> DataFrame:
     """All pending rows, each once per mapping of its loan."""
     pending = pending_rows(tables.payments, tables.postings, rules)

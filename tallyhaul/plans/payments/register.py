@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,59 +15,92 @@ from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, upload_records
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.handoff import HandOff
 from tallyhaul.sources.scratch import Output, output_folder
 from tallyhaul.sources.stored import StoredTable
 
 
+class UploadRegister:
+    """Numbered uploads under `runs`, and the `register` of the payments in them.
+
+    A run first completes its upload folder and then registers the ids that it finds there. So after
+    a stop between the two, only the registering is left to do, and opening the register does it.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._table = StoredTable(folder / "register")
+        if self._next_upload().is_complete():
+            self._enter()
+
+    def runs(self) -> list[dict[str, Any]]:
+        """What was noted with each run so far, from run 1 on."""
+        return self._table.progress("runs", [])
+
+    def sent(self) -> DataFrame | None:
+        """Each sent `transaction_id` with its `run_number` and `records`; None before any run."""
+        return self._table.read() if self._table.exists() else None
+
+    def next_run(self) -> Folder:
+        """The folder of the run that comes next."""
+        return self._folder / "runs" / f"run_{len(self.runs()) + 1}"
+
+    def send(self, records: DataFrame, **notes: Any) -> None:
+        """Make the next run, with these upload records."""
+        self._next_upload().publish(records, lambda _: {"run": notes})
+        self._enter()
+
+    def _next_upload(self) -> HandOff:
+        return HandOff(self.next_run(), "upload", UPLOAD_FILE)
+
+    def _enter(self) -> None:
+        upload = self._next_upload()
+        runs = [*self.runs(), upload.manifest()["run"]]
+        entries = (
+            upload.read()
+            .groupBy(F.col("reference").alias("transaction_id"))
+            .agg(F.lit(len(runs)).alias("run_number"), F.count("*").alias("records"))
+        )
+        self._table.append(entries, {"runs": runs})
+
+
 def payment_submission_incremental(
     spark: SparkSession,
     source: Source,
     output: Output = None,
     *,
-    cutoffs: Sequence[datetime | None] = (*SUBMISSION_CUTOFFS, None),
+    cutoffs: Sequence[datetime | None] = SUBMISSION_CUTOFFS,
     rules: FeedRules = FeedRules(),
     payees: Payees = Payees(),
 ) -> DataFrame:
     """Make a submission run for each new cutoff, and return the register of sent payments.
 
     A run sees what arrived before its cutoff. A cutoff of None stands for everything so far, and
-    always makes a run. Each run first completes its upload folder and then registers the ids that
-    it finds there, so after a stop between the two, only the registering is left to do.
+    always makes a run.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    register = StoredTable(folder / "register")
-    if _next_upload(folder, register).exists():
-        _enter(register, _next_upload(folder, register))
+    return submit_runs(tables, folder, cutoffs, rules, payees).sent()
+
 
+def submit_runs(
+    tables: Tables,
+    folder: Folder,
+    cutoffs: Sequence[datetime | None],
+    rules: FeedRules,
+    payees: Payees,
+) -> UploadRegister:
+    """Make the runs that are due. Each notes its window as `seen`, and its `last_arrival`."""
+    register = UploadRegister(folder)
     for cutoff in cutoffs:
         seen = Load(end=cutoff)
-        if cutoff is not None and seen.name in register.progress("runs", []):
+        if cutoff is not None and any(run["seen"] == seen.name for run in register.runs()):
             continue
         payments = tables.payments.where(seen.holds())
-        feed.quarantine(payments, _next_run(folder, register), rules)
-        sent = register.read() if register.exists() else None
-        unsent = pending_rows(payments, tables.postings.where(seen.holds()), rules, sent)
+        feed.quarantine(payments, register.next_run(), rules)
+        unsent = pending_rows(payments, tables.postings.where(seen.holds()), rules, register.sent())
         records = upload_records(with_account_numbers(unsent, tables.accounts), rules.scale, payees)
-
-        upload = _next_upload(folder, register)
-        upload.replace(records, {"seen": seen.name})
-        _enter(register, upload)
-    return register.read()
-
-
-def _next_run(folder: Folder, register: StoredTable) -> Folder:
-    return folder / "runs" / f"run_{len(register.progress('runs', [])) + 1}"
-
-
-def _next_upload(folder: Folder, register: StoredTable) -> StoredTable:
-    return StoredTable(_next_run(folder, register) / "upload", file_format=UPLOAD_FILE)
-
-
-def _enter(register: StoredTable, upload: StoredTable) -> None:
-    runs = [*register.progress("runs", []), upload.progress("seen")]
-    entries = (
-        upload.read()
-        .groupBy(F.col("reference").alias("transaction_id"))
-        .agg(F.lit(len(runs)).alias("run_number"), F.count("*").alias("records"))
-    )
-    register.append(entries, {"runs": runs})
+        last_arrival = payments.agg(F.max("loaded_at").cast("string")).first()[0]
+        register.send(records, seen=seen.name, last_arrival=last_arrival)
+    if not register.runs():
+        raise ValueError(f"{folder.path} holds no run yet, so at least one cutoff is needed")
+    return register

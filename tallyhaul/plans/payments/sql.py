@@ -127,6 +127,45 @@ PAYMENT_SUBMISSION_INCREMENTAL = f"""
 SELECT * FROM ({_RUNS}) QUALIFY run_number = min(run_number) OVER (PARTITION BY transaction_id)
 """
 
+SENT_PAYMENT_CORRECTIONS = f"""
+WITH register AS ({PAYMENT_SUBMISSION_INCREMENTAL}), {FEED},
+known AS (
+    SELECT *, loaded_at < ['2017-10-02', '2017-11-06', '2017-12-04', 'infinity'][run_number]
+                          ::TIMESTAMP AS was_seen
+    FROM feed JOIN register USING (transaction_id) WHERE readable),
+went_out AS (FROM known WHERE was_seen AND loan IN (SELECT {fold("source_account")} FROM accounts)),
+came_later AS (FROM known WHERE NOT was_seen)
+SELECT transaction_id, s.run_number, coalesce(abs(s.applied), 0)::DECIMAL(19, 0) AS sent_amount,
+       if(c.eligible, abs(c.applied), 0)::DECIMAL(19, 0) AS current_amount,
+       (current_amount - sent_amount)::DECIMAL(19, 0) AS difference, c.loaded_at AS corrected_at
+FROM ({latest("went_out", "transaction_id", _NEWEST_FIRST)}) s
+JOIN ({latest("came_later", "transaction_id", _NEWEST_FIRST)}) c USING (transaction_id)
+WHERE difference <> 0
+"""
+
+UPLOAD_ACKNOWLEDGEMENT_MATCH = f"""
+WITH register AS (
+    SELECT transaction_id AS reference, run_number, records
+    FROM ({PAYMENT_SUBMISSION_INCREMENTAL})),
+verdicts AS (
+    SELECT *, count(*) OVER (PARTITION BY reference, run_number) AS answer_count
+    FROM upload_acknowledgements
+    WHERE reference IS NOT NULL AND run_number IS NOT NULL AND accepted IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY reference, run_number ORDER BY {newest_first("accepted reason")}) = 1),
+statuses AS (
+    SELECT reference, run_number, coalesce(answer_count, 0) AS answers, accepted, reason,
+           CASE WHEN records IS NULL THEN 'not_sent' WHEN accepted IS NULL THEN 'unanswered'
+                WHEN accepted THEN 'accepted' ELSE 'rejected' END AS status
+    FROM register FULL JOIN verdicts USING (reference, run_number)),
+resendable AS (
+    SELECT reference, amount, 'rejected' AS status FROM ({_ALL_BATCHES})
+    WHERE reference NOT IN (SELECT reference FROM verdicts WHERE accepted))
+SELECT s.*, count(r.reference) AS resend_records, {total("r.amount", 0)} AS resend_amount
+FROM statuses s LEFT JOIN resendable r ON r.reference = s.reference AND r.status = s.status
+GROUP BY ALL
+"""
+
 POSTED_PAYMENTS = f"""
 WITH {LIVE}
 SELECT transaction_id, count(*) AS live_postings, min(loaded_at) AS first_posted_at

@@ -1,11 +1,13 @@
 """Turning the pending payments into the lender's upload batches."""
 
+import json
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from tallyhaul.defaults import DEALER
 from tallyhaul.functions.aggregates import total_or_zero
@@ -20,8 +22,8 @@ from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.formats import Csv
-from tallyhaul.sources.scratch import Output, materialize, output_folder
-from tallyhaul.sources.stored import StoredTable, publish
+from tallyhaul.sources.handoff import HandOff
+from tallyhaul.sources.scratch import Output, output_folder
 
 BATCHES = 4
 
@@ -70,15 +72,20 @@ def upload_records(mapped: DataFrame, scale: int, payees: Payees) -> DataFrame:
     return _in_upload_layout(_record_facts(mapped, scale), payees)
 
 
+def upload_amount(scale: int) -> Column:
+    """What the upload record of a readable row shows: its applied amount without the sign."""
+    amount_type = DecimalType(18, scale) if scale else DecimalType(19, 0)
+    return F.abs(feed.applied_amount(scale)).cast(amount_type)
+
+
 def _record_facts(mapped: DataFrame, scale: int) -> DataFrame:
     """What tells upload records apart, in the order that they are sorted by for batching."""
-    amount_type = DecimalType(18, scale) if scale else DecimalType(19, 0)
     return mapped.select(
         "account_key",
         F.col("transaction_id").alias("reference"),
         "account_number",
         dashed_date_text("date_text").alias("transaction_date"),
-        F.abs(feed.applied_amount(scale)).cast(amount_type).alias("amount"),
+        upload_amount(scale).alias("amount"),
         feed.payment_type(scale).alias("payment_type"),
     )
 
@@ -127,7 +134,7 @@ def payment_submission(
         raise ValueError(f"there is no batch {batch} among {batches}")
     folder = output_folder(spark, output)
     records = _batched_records(Tables.of(spark, source), folder, rules, payees, batches)
-    return publish(records.where(F.col("batch") == batch), folder / "upload", UPLOAD_FILE)
+    return HandOff(folder, "upload", UPLOAD_FILE).publish(records.where(F.col("batch") == batch))
 
 
 def submission_records(
@@ -141,7 +148,7 @@ def submission_records(
     """Write the whole backlog as one upload. Without batches, nothing has to be sorted."""
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     records = upload_records(mapped_backlog(tables, rules), rules.scale, payees)
-    upload = partial(publish, records, folder / "upload", UPLOAD_FILE)
+    upload = partial(HandOff(folder, "upload", UPLOAD_FILE).publish, records)
     return feed.beside_quarantine(tables.payments, folder, rules, upload)
 
 
@@ -172,7 +179,7 @@ def payment_submission_cents(
     corrected = FeedRules(dealer, scale=CENTS, compare_fields=True, strict=strict)
     folder = output_folder(spark, output)
     records = _batched_records(Tables.of(spark, source), folder, corrected, payees, batches)
-    return publish(records, folder / "upload", UPLOAD_FILE)
+    return HandOff(folder, "upload", UPLOAD_FILE).publish(records)
 
 
 def payment_batch_export(
@@ -186,23 +193,32 @@ def payment_batch_export(
 ) -> DataFrame:
     """Write every batch to an upload folder of its own, and return the receiver's control totals.
 
-    The totals come from reading the files back. The manifest, which names the folders beside their
-    totals, is written last and only if every batch is complete.
+    The totals come from reading the files back. Only if every batch is complete do the files take
+    the place of the earlier export in `batches`, with a manifest of the folders and their totals.
     """
     folder = output_folder(spark, output)
     records = _batched_records(Tables.of(spark, source), folder, rules, payees, batches)
-    export = StoredTable(folder / "batches", partition_by="batch_number", file_format=UPLOAD_FILE)
-    export.replace(records.withColumn("batch_number", F.col("batch")))
+    export = HandOff(folder, "batches", UPLOAD_FILE, partition_by="batch_number")
+    export.publish(records.withColumn("batch_number", F.col("batch")), partial(_verified, records))
+    listing = StructType().add("batches", ArrayType(control_totals(records).schema))
+    noted = F.from_json(F.lit(json.dumps(export.manifest())), listing)["batches"]
+    return spark.range(1, numPartitions=1).select(F.inline(noted))
 
-    totals = materialize(control_totals(export.read()))
+
+def _verified(records: DataFrame, read_back: DataFrame) -> dict[str, Any]:
+    """The manifest's list of batches, if the files hold as many records as each should."""
+    totals = sorted(control_totals(read_back).collect())
     written = dict(records.groupBy("batch").count().collect())
-    found = dict(totals.select("batch", "record_count").collect())
+    found = {row.batch: row.record_count for row in totals}
     if found != written:
         raise ExportMismatch(f"records per batch: wrote {written}, but read back {found}")
-
-    folders = [export.paths([number]) for number in range(1, batches + 1)]
-    located = F.lit([paths[0] if paths else "" for paths in folders])[F.col("batch") - 1]
-    return publish(totals.withColumn("folder", located), folder / "manifest", Csv()).drop("folder")
+    return {
+        "batches": [
+            row.asDict()
+            | {"amount_total": f"{row.amount_total:f}", "folder": f"batch_number={row.batch}"}
+            for row in totals
+        ]
+    }
 
 
 def control_totals(records: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from tallyhaul.plans.settlements import lines
 from tallyhaul.plans.settlements.lines import TabletFee, booked_as
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.formats import Csv
+from tallyhaul.sources.handoff import HandOff
 from tallyhaul.sources.scratch import Output, output_folder
-from tallyhaul.sources.stored import publish
 
 # The headings of the accounting import file, and how each description starts.
 IMPORT_FILE = Csv(
@@ -72,7 +72,7 @@ def contractor_expenses(
     The lines cover five amounts withheld from compensation, tablet fees and insurance.
     """
     week = expense_rows(Tables.of(spark, source), Weeks.only(week_end), fee).drop("week_end")
-    return publish(week, output_folder(spark, output) / "expenses", IMPORT_FILE)
+    return HandOff(output_folder(spark, output), "expenses", IMPORT_FILE).publish(week)
 
 
 def contractor_expenses_backfill(

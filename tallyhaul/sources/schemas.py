@@ -51,6 +51,14 @@ SCHEMAS = {
     ),
     # The servicer's loan numbers mapped to the lender's accounts, not always one to one.
     "accounts": _table(source_account=_TEXT, account_number=_TEXT),
+    # The lender's answers to uploaded records. One may overturn another, or name nothing sent.
+    "upload_acknowledgements": _table(
+        reference=_ID,
+        run_number=IntegerType(),
+        accepted=BooleanType(),
+        reason=_TEXT,
+        loaded_at=_ARRIVAL,
+    ),
     # Depots, one row per branch_id. Several can share a location.
     "branches": _table(branch_id=_ID, location=_TEXT, division_id=_ID, division_name=_TEXT),
     # The charge type and billing branch of each rate, one row per rate_id.
@@ -109,6 +117,9 @@ SCHEMAS = {
     ),
 }
 
+# The price per dispatch of each branch and mileage band, from a date on.
+RATE_CARD_SCHEMA = _table(branch_id=_ID, band=_TEXT, start_date=_DATE, price=MONEY)
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it in another type."""
