@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhaul.session import build_session
 from tallyhaul.sources.folders import Folder
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the medium-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,6 +51,12 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """A function that runs a job on the given rows, by table name."""
+    return lambda job, **rows: job(spark, write_tables(tmp_path, **rows))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes settings of the session for one test."""
@@ -69,6 +78,19 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """A list that gets every DataFrame that is written during the test."""
+    noted, start_writing = [], DataFrameWriter.__init__
+
+    def note_and_start_writing(writer, rows):
+        noted.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start_writing)
+    return noted
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
     """A function that runs a job again and again, stopping it one commit later each time.

@@ -184,6 +184,15 @@ def dirty_rows(seed, size=900):
         month = pick([201710, 201711], [None])
         return pick(_CODES, _ODD_CODES), month, pick(_MONEY, _ODD_MONEY), pick([week_ends], [None])
 
+    def answer():
+        return (
+            pick(payment_ids, [None, *_FAR_IDS], 0.1),
+            pick([1, 2, 2, 3, 4], [None, 0, 99], 0.1),
+            pick([True, False, False], [None], 0.1),
+            pick(["", "closed"], [None, "Closed ", *AWKWARD_TEXT]),
+            pick(_ARRIVALS[:3]),
+        )
+
     charges = with_copies(size, charge)
     redelivered = [(*row[:-1], pick(_ARRIVALS)) for row in rng.choices(charges, k=size // 10)]
     return {
@@ -199,4 +208,5 @@ def dirty_rows(seed, size=900):
         "charges": charges + redelivered,
         "compensation": with_copies(60, withholding),
         "insurance": with_copies(30, premium),
+        "upload_acknowledgements": with_copies(size, answer),
     }

@@ -11,11 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhaul.defaults import DEALER
-from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.stored import StoredTable
+
+_SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def write_rows(path, table, rows):
@@ -52,18 +53,24 @@ def bag(rows):
 
 
 def run_sql(folder, statement):
-    """The column names and rows that DuckDB gives for a statement on a folder's tables."""
+    """The columns' types by name, and the rows, that DuckDB gives on a folder's tables."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        result = database.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        result = database.sql(statement)
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return dict(zip(result.columns, kinds)), result.fetchall()
 
 
 def assert_matches_sql(result, folder, statement):
-    """Check that a result has the columns and exactly the rows of a statement."""
+    """Check that a result has the columns, the types and exactly the rows of a statement."""
     columns, rows = run_sql(folder, statement)
-    assert result.columns == columns
+    assert_result(result, ", ".join(f"{name} {kind}" for name, kind in columns.items()), *rows)
+
+
+def assert_result(result, schema, *rows):
+    """Check that a result has the columns and types of a schema, and exactly these rows."""
+    assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
     found, expected = bag(result), bag(rows)
     assert (found - expected, expected - found) == (Counter(), Counter())
 
@@ -104,9 +111,8 @@ def posting(reference, **fields):
     }
 
 
-def csv_lines(spark, table_folder):
-    """The header and the sorted other lines of a stored result's current CSV files."""
-    folders = StoredTable(Folder(spark, str(table_folder))).paths()
-    files = [file.read_text().splitlines() for path in folders for file in Path(path).glob("*.csv")]
+def csv_lines(folder):
+    """The header and the sorted other lines of all CSV files anywhere under a folder."""
+    files = [file.read_text().splitlines() for file in Path(folder).rglob("*.csv")]
     (header,) = {lines[0] for lines in files}
     return header, sorted(line for lines in files for line in lines[1:])

@@ -5,7 +5,6 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhaul.cli.commands import BATCH_JOBS
 from tallyhaul.cli.options import settings_of
@@ -38,7 +37,7 @@ def test_job_matches_its_sql(spark, request, job, tables):
 
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 def test_job_matches_on_dirty_rows_with_a_plan_that_scales(
-    spark, dirty_tables, configure, monkeypatch, job
+    spark, dirty_tables, configure, written, job
 ):
     # As on a cluster, nothing is small enough to be broadcast or gathered in one task.
     configure(
@@ -48,13 +47,6 @@ def test_job_matches_on_dirty_rows_with_a_plan_that_scales(
             "spark.sql.shuffle.partitions": "3",
         }
     )
-    written, start_writing = [], DataFrameWriter.__init__
-
-    def note_and_start_writing(writer, rows):
-        written.append(rows)
-        start_writing(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start_writing)
     result = job(spark, dirty_tables)
     for plan in map(plan_of, [*written, result]):
         assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|ExistingRDD", plan)

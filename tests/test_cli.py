@@ -44,8 +44,15 @@ def test_the_close_publishes_each_report_under_its_week(run, sample_tables, tmp_
     assert all(entry["row_count"] and entry["week_end"] == "2017-10-14" for entry in log.values())
     assert all((tmp_path / report / "2017-10-14").is_dir() for report in log)
 
-    assert run(f"files {tmp_path}/location_invoice/2017-10-14/invoice") == 0
-    assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+    assert csv_lines(tmp_path / "location_invoice/2017-10-14/invoice")[0].startswith("Location,")
+
+
+def test_one_named_load_is_merged_and_its_files_are_listed(run, sample_tables, tmp_path, capsys):
+    places = f"--source {sample_tables} --output {tmp_path}"
+    assert run(f"dispatch_upsert {places} --loads 2017-12-01/..") == 0
+    assert run(f"files {tmp_path}/current_dispatches") == 0
+    folders = capsys.readouterr().out.split()
+    assert folders and all(list(Path(folder).glob("*.parquet")) for folder in folders)
 
 
 def test_options_reach_the_settings_and_tables_can_lie_apart(spark, run, tmp_path):
@@ -53,14 +60,14 @@ def test_options_reach_the_settings_and_tables_can_lie_apart(spark, run, tmp_pat
     write_rows(tmp_path / "elsewhere", "accounts", [("L1", "AC1"), ("L2", "AC2")])
     places = f"--source {source} --table accounts={tmp_path}/elsewhere --output {tmp_path}"
     assert run(f"payment_submission {places} --batches 2 --batch 1 --payee LENDER --scale 2") == 0
-    _, uploaded = csv_lines(spark, tmp_path / "upload")
+    _, uploaded = csv_lines(tmp_path / "upload")
     assert uploaded == ["AC1,2017-11-01,,10.00,1,BLANK,BLANK,PAYMENT,LENDER,1"]
 
 
 def test_a_report_is_stored_in_the_chosen_format(spark, run, sample_tables, tmp_path):
     places = f"--source {sample_tables} --output {tmp_path}"
     assert run(f"invoice_totals {places} --format csv --first-week 2017-12-02") == 0
-    header, lines = csv_lines(spark, tmp_path / "invoice_totals")
+    header, lines = csv_lines(tmp_path / "invoice_totals")
     assert header.startswith("week_end,location,")
     assert {line[:10] for line in lines} == {"2017-12-02"}
 
@@ -92,7 +99,8 @@ def test_a_faulty_input_fails_the_command(run, sample_tables, tmp_path, capsys):
     [
         "contractor_expenses",
         "contractor_expenses --week-end 2017-11-04 --tablet-rate five",
-        "dispatch_upsert --cuts 2017-11-01T00:00+01:00",
+        "dispatch_upsert --loads 2017-11-01T00:00+01:00/..",
+        "dispatch_upsert --loads 2017-11-01",
         "billing_weeks --table dispatches",
     ],
 )

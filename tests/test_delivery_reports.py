@@ -80,7 +80,7 @@ def settlements(tmp_path_factory):
 
 def test_dispatches_are_billed_by_band_with_their_exceptions(spark, deliveries, tmp_path):
     issue_dispatch_billing(spark, deliveries, tmp_path, run_date=RUN_DATE, branch_ids=[1, 1, 2])
-    assert csv_lines(spark, tmp_path / "billing") == (
+    assert csv_lines(tmp_path / "billing") == (
         "WeekendDate,Name,Location,Id,BusinessId,Miles,0 to <201,201 to <251,251 to <301,Quote,"
         "NotDeliveryReason,Delayed (+30),Delayed (+60)",
         [
@@ -101,7 +101,7 @@ def test_branches_and_band_edges_can_be_chosen(spark, deliveries):
 
 def test_charges_are_invoiced_at_their_rates_location_if_it_delivered(spark, deliveries, tmp_path):
     issue_location_invoice(spark, deliveries, tmp_path, run_date=RUN_DATE)
-    assert csv_lines(spark, tmp_path / "invoice") == (
+    assert csv_lines(tmp_path / "invoice") == (
         "Location,Delivery Subtotal,#Trucks,Custom Quote,Off Day Loading,"
         "Transfer/Dock Delay 1 Hour,Stops Over $3000,Guarantees",
         ["North,900.0000,3,,,,15.0000,40.0000", "South,400.0000,2,,,60.0000,,"],
@@ -135,7 +135,7 @@ def test_seven_kinds_of_charge_become_import_lines(spark, settlements, tmp_path)
             ("IC99", "IC Receivables:Insurance-WC", 12),
         ]
     )
-    header, written = csv_lines(spark, tmp_path / "expenses")
+    header, written = csv_lines(tmp_path / "expenses")
     assert header == "RefNumber,BusinessId,Transaction Date,Description,Item,Price,AR Account,Class"
     assert written[-1] == (
         "WE 01/13/2024,IC99,01/13/2024,Settlements - Workers Compensation,"

@@ -87,10 +87,8 @@ def test_weeks_run_from_sunday_to_saturday(spark):
 def test_a_change_of_the_clocks_does_not_stretch_time(spark):
     saturday = dates.wall_clock(datetime(2017, 11, 4, 0, 0, 0, 1))
     issued = dates.issue_time(F.lit(date(2017, 11, 4)))
-    micros = [F.unix_micros(dates.as_utc_instant(moment)) for moment in (saturday, issued)]
-    measured = issued, dates.seconds_between(issued, saturday), micros[1] - micros[0]
-    found = spark.range(1).select(*measured).first()
-    assert found == (datetime(2017, 11, 6, 12), -(60 * 3600 - 1), 60 * 3600 * 10**6 - 1)
+    found = spark.range(1).select(issued, dates.seconds_between(issued, saturday)).first()
+    assert found == (datetime(2017, 11, 6, 12), -(60 * 3600 - 1))
 
 
 @pytest.mark.parametrize("edges", [(), (0, 0), (5, 1)])

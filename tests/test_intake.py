@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhaul.intake import payment_files
 from tallyhaul.intake.dispatch_extracts import EXTRACT_SCHEMA, load_dispatch_extract
 from tallyhaul.intake.payment_files import load_payment_files
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
 from tallyhaul.sources.stored import StoredTable
-from tests.support import bag
+from tests.support import bag, plan_of
 
 FIRST, SECOND = date(2017, 11, 1), date(2017, 11, 2)
 PAYMENT_HEADER = ",".join(SCHEMAS["payments"].names)
@@ -66,6 +67,34 @@ def test_loading_a_day_again_replaces_it_in_both_tables(spark, tmp_path):
     assert bag(set_aside.select("load_date")) == {(FIRST,): 1}
 
 
+def parses(written):
+    return sum(plan_of(rows).count("FileScan csv") for rows in written)
+
+
+def test_one_large_file_is_parsed_once_and_written_by_several_tasks(
+    spark, tmp_path, written, many_tasks, monkeypatch
+):
+    monkeypatch.setattr(payment_files, "_STRETCH_ROWS", 500)
+    lines = [f"{number}{SOUND_PAYMENT[1:]}" for number in range(10_000)]
+    deliver(tmp_path / f"in/load_date={FIRST}", PAYMENT_HEADER, *lines)
+    load_payment_files(spark, str(tmp_path / "in"), tmp_path)
+    accepted = stored(spark, tmp_path / "accepted")
+    assert parses(written) == 1 and len(accepted.inputFiles()) > 2
+    expected = [(number, 'é, "x"\ny') for number in range(10_000)]
+    assert bag(accepted.select("transaction_id", "memo")) == bag(expected)
+
+
+def test_one_large_extract_is_parsed_once_and_by_several_tasks(spark, tmp_path, written, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    lines = [f"{n}|20171101|T%0A1%25|11|7|5|100||2017-11-06T08:00:00" for n in range(3000)]
+    extract = deliver(tmp_path / "in", EXTRACT_HEADER, *lines)
+    load_dispatch_extract(spark, extract, tmp_path)
+    tasks = written[0].selectExpr("spark_partition_id()")
+    assert parses(written) == 1 and len(bag(tasks)) > 2
+    loaded = stored(spark, tmp_path / "dispatches").select("dispatch_id", "truck_name")
+    assert bag(loaded) == bag((number, "T\n1%") for number in range(3000))
+
+
 def test_a_file_with_swapped_columns_loads_nothing(spark, tmp_path):
     swapped = PAYMENT_HEADER.replace("interest_text,current_text", "current_text,interest_text")
     deliver(tmp_path / f"in/load_date={FIRST}", swapped, SOUND_PAYMENT)

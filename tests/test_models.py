@@ -22,7 +22,7 @@ EARLY, LATER, ARRIVED = date(2017, 10, 2), date(2017, 11, 20), datetime(2017, 12
 
 def frame(folder, statement):
     columns, rows = run_sql(folder, statement)
-    return pd.DataFrame(rows, columns=columns)
+    return pd.DataFrame(rows, columns=list(columns))
 
 
 def evaluation(output):
@@ -87,6 +87,47 @@ def test_a_wild_fit_still_gives_finite_prices(spark, tmp_path):
     assert math.isfinite(scores.first().expected_total)
 
 
+def quotes(spark, folder, training, later_miles, stops=()):
+    later = [run(-number, LATER, miles=miles) for number, miles in enumerate(later_miles, 1)]
+    tables = write_tables(folder, dispatches=[*training, *later], stops=stops)
+    scores = dispatch_price_model(spark, tables).orderBy("dispatch_id", ascending=False)
+    return [row.expected_total for row in scores.collect()]
+
+
+def test_quotes_rise_with_any_mileage_despite_placeholders(spark, tmp_path):
+    sound = [run(miles, EARLY, 2 * miles, miles) for miles in range(301, 600)]
+    placeholders = [run(number, EARLY, 700, "99999.9") for number in range(10)]
+    found = quotes(spark, tmp_path, sound + placeholders, [999, 1001, 1500, "99999.9"])
+    assert found == sorted(set(found))
+    assert found == pytest.approx([1998, 2002, 3000, 200_000], rel=0.02)
+
+
+def test_quotes_do_not_fall_even_where_prices_did(spark, tmp_path):
+    falling = [run(miles, EARLY, 1000 - miles, miles) for miles in range(301, 400)]
+    first, *longer = quotes(spark, tmp_path, falling, [301, 999, 1500])
+    assert longer == pytest.approx([first, first])
+
+
+def test_twenty_stops_cost_more_than_nine(spark, tmp_path):
+    counts = {**{number: number for number in range(1, 9)}, -1: 9, -2: 20}
+    stops = [(stop, dispatch_id) for dispatch_id, count in counts.items() for stop in range(count)]
+    training = [run(count, EARLY, 50 * (count + 1)) for count in range(1, 9)]
+    found = quotes(spark, tmp_path, training, [50, 50], stops)
+    assert found == pytest.approx([500, 1050], rel=0.01)
+
+
+def test_longer_runs_are_riskier_at_any_mileage(spark, tmp_path):
+    later = [run(n, LATER, miles=miles) for n, miles in enumerate([600, 1500, "99999.9"], 3)]
+    stops = [(n, 1 + n % 2, 3 * (n % 4 == 1)) for n in range(400)]
+    tables = write_tables(
+        tmp_path,
+        dispatches=[run(1, EARLY, miles=50), run(2, EARLY, miles=400), *later],
+        stops=[*stops, (1, 3, 0), (1, 4, 0), (1, 5, 0)],
+    )
+    scores = failed_stop_risk_model(spark, tables).orderBy("dispatch_id").collect()
+    assert 0 < scores[0].risk < scores[1].risk < scores[2].risk < 1
+
+
 def test_later_outcomes_are_not_learned_from(spark, tmp_path):
     tables = write_tables(
         tmp_path,
@@ -173,6 +214,17 @@ def test_the_forecast_follows_the_trend_down_to_zero(spark, tmp_path, history, e
     assert [row.forecast for row in found] == pytest.approx(expected)
 
 
+def test_weeks_long_past_still_count_in_the_forecast(spark, tmp_path):
+    def next_week(name, prices):
+        runs = [run(n, TRAINED_THROUGH - timedelta(weeks=n), price) for n, price in prices.items()]
+        network = {"trucks": [("T1", 11, 1)], "branches": [(1, "North")]}
+        tables = write_tables(tmp_path / name, dispatches=runs, **network)
+        return location_revenue_forecast(spark, tables, weeks_ahead=1).first().forecast
+
+    assert next_week("rising", dict.fromkeys(range(13), 100) | {13: 10}) > 105
+    assert next_week("idle since", {20: 100}) == pytest.approx(100)
+
+
 def test_dirty_rows_get_sound_forecasts(spark, dirty_tables):
     forecasts = [row.forecast for row in location_revenue_forecast(spark, dirty_tables).collect()]
     assert forecasts and all(0 <= forecast < math.inf for forecast in forecasts)

@@ -1,9 +1,9 @@
 """The payment jobs on cases that were worked out by hand."""
 
-import csv
+import json
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
+from functools import partial
 
 import pytest
 
@@ -76,7 +76,7 @@ def test_records_are_rounded_typed_and_batched(spark, source, batch, expected):
 
 def test_the_last_batch_is_uploaded_and_bad_rows_are_quarantined(spark, source, tmp_path):
     payment_submission(spark, source, tmp_path, rules=RULES)
-    assert csv_lines(spark, tmp_path / "upload") == (
+    assert csv_lines(tmp_path / "upload") == (
         "AccountNumber,TRDATE,IsReversal,Amount,Reference,Comment,Deposit,PaymentType,PayeeInfo,"
         "Batch",
         ["AC3,,,8,13,BLANK,BLANK,PAYMENT,LOAN PAYMENT,4"],
@@ -117,21 +117,27 @@ def test_an_export_has_a_folder_per_batch_and_a_rerun_replaces_it(spark, source,
     totals = submission.payment_batch_export(spark, source, tmp_path, rules=RULES, batches=2)
     assert bag(totals) == bag([(1, 4, 2, 1, 1, 150, 2), (2, 3, 3, 0, 0, 26, 1)])
 
-    header, lines = csv_lines(spark, tmp_path / "manifest")
-    manifest = list(csv.DictReader([header, *lines]))
-    assert [entry["folder"] for entry in manifest] == stored(spark, tmp_path / "batches").paths()
-    for entry in manifest:
-        files = Path(entry["folder"]).glob("*.csv")
-        records = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-        assert [row["Batch"] for row in records] == [entry["batch"]] * int(entry["record_count"])
+    (manifest,) = (tmp_path / "batches").rglob("*.json")
+    entries = json.loads(manifest.read_text())["batches"]
+    listed = {entry["folder"]: entry["record_count"] for entry in entries}
+    assert listed == {"batch_number=1": 4, "batch_number=2": 3}
+    assert {path.name for path in (tmp_path / "batches").iterdir() if path.is_dir()} == set(listed)
+    plainly_read = spark.read.csv(str(tmp_path / "batches"), header=True, inferSchema=True)
+    expected = [(1, 1), (4, 1), (5, 1), (6, 1), (8, 2), (12, 2), (13, 2)]
+    assert bag(plainly_read.select("Reference", "Batch")) == bag(expected)
+    assert plainly_read.where("Batch <> batch_number").isEmpty()
 
 
-def test_an_incomplete_export_gets_no_manifest(spark, source, tmp_path, monkeypatch):
+def test_an_incomplete_export_is_never_handed_over(spark, source, tmp_path, monkeypatch):
+    export = partial(submission.payment_batch_export, spark, source, rules=RULES)
+    export(tmp_path / "again")
     writer = Csv.writer
     monkeypatch.setattr(Csv, "writer", lambda csv, rows: writer(csv, rows.where("reference <> 8")))
-    with pytest.raises(ExportMismatch):
-        submission.payment_batch_export(spark, source, tmp_path, rules=RULES)
-    assert not (tmp_path / "manifest").exists()
+    for output in ("first", "again"):
+        with pytest.raises(ExportMismatch):
+            export(tmp_path / output)
+    assert not (tmp_path / "first/batches").exists()
+    assert len(csv_lines(tmp_path / "again/batches")[1]) == 7
 
 
 def test_later_steps_can_read_the_eligible_rows_by_name(spark, source):

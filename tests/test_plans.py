@@ -74,6 +74,13 @@ def test_a_weekly_run_reads_only_its_range_of_stops(tables):
         assert "GreaterThanOrEqual(dispatch_id," in scan
 
 
+def test_a_weekly_invoice_reads_only_its_ranges_of_charges(tables):
+    plan = plan_of(invoice_rows(tables, InvoiceScope(Weeks.only(date(2017, 11, 4)))))
+    scans = [line for line in plan.splitlines() if "charges.parquet" in line]
+    ranged = [re.search(r"GreaterThanOrEqual\((\w+),", scan)[1] for scan in scans]
+    assert sorted(ranged) == ["dispatch_id", "stop_id"]
+
+
 def test_the_backlog_does_not_read_the_memos(tables):
     assert "memo" not in plan_of(mapped_backlog(tables, FeedRules()).select("account_number"))
 

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul.defaults import LOAD_CUTS
-from tallyhaul.operators.grouping import latest_rows
-from tallyhaul.periods import Load, Weeks, loads_cut_at
+from tallyhaul.periods import Weeks, loads_cut_at
 from tallyhaul.plans import close
 from tallyhaul.plans import sql as close_sql
 from tallyhaul.plans.backfill import backfill_weeks
@@ -19,7 +18,6 @@ from tallyhaul.plans.billing.dispatches import dispatch_billing_backfill
 from tallyhaul.plans.billing.invoices import location_invoice_backfill
 from tallyhaul.plans.billing.matching import in_weeks
 from tallyhaul.plans.billing.restatement import invoice_restatement
-from tallyhaul.plans.loads import merge_loads
 from tallyhaul.plans.payments import sql as payments_sql
 from tallyhaul.plans.payments.register import payment_submission_incremental
 from tallyhaul.plans.payments.status import payment_status_merge
@@ -135,41 +133,37 @@ def test_a_backfill_copes_with_the_first_and_last_day_of_the_calendar(spark, tmp
         assert sorted(day for (day,) in table.select("service_date").collect()) == days
 
 
-@pytest.fixture
-def merge_dispatches(spark, dirty_tables, tmp_path):
-    """A function that merges loads into one table, and returns it with the windows it read."""
-    dispatches, folder = Tables.of(spark, dirty_tables).dispatches, Folder(spark, str(tmp_path))
-    latest = partial(latest_rows, key="dispatch_id")
+@pytest.mark.parametrize("order", [(2, 1, 3, 4), (4, 3, 2, 1), (1, 3, 3, 4, 1, 2)])
+def test_loads_can_come_one_per_run_in_any_order_and_twice(spark, sample_tables, tmp_path, order):
+    loads = loads_cut_at(LOAD_CUTS)
+    for number in order:
+        table = dispatch_upsert(spark, sample_tables, tmp_path, loads=[loads[number - 1]])
+    assert_matches_sql(table, sample_tables, billing_sql.DISPATCH_UPSERT)
 
-    def merge(loads):
-        read = []
 
-        def rows_of(load):
-            read.append(load)
-            return dispatches.where(load.holds())
-
-        return merge_loads(folder, "dispatch_id", loads, rows_of, latest), read
-
-    return merge
+def test_a_window_that_comes_with_other_rows_is_merged_again(spark, dirty_tables, tmp_path):
+    dispatches = Tables.of(spark, dirty_tables).dispatches
+    for delivery in reversed(loads_cut_at([datetime(2017, 10, 25)])):
+        table = dispatch_upsert(spark, {"dispatches": dispatches.where(delivery.holds())}, tmp_path)
+    assert_matches_sql(table, dirty_tables, billing_sql.DISPATCH_UPSERT)
 
 
-def test_loads_can_come_in_any_order_and_twice(dirty_tables, merge_dispatches):
-    first, second, third, last = loads_cut_at(LOAD_CUTS)
-    table, _ = merge_dispatches([last, third, first, first, second, last])
+def test_a_later_run_merges_only_the_loads_that_are_lacking(spark, dirty_tables, tmp_path, written):
+    dispatch_upsert(spark, dirty_tables, tmp_path, loads=loads_cut_at(LOAD_CUTS)[::2])
+    table = dispatch_upsert(spark, dirty_tables, tmp_path)
+    assert len(written) == 4
     assert_matches_sql(table, dirty_tables, billing_sql.DISPATCH_UPSERT)
 
 
-def test_a_later_run_reads_only_what_is_not_merged_yet(dirty_tables, merge_dispatches):
-    first, second, _, last = loads_cut_at(LOAD_CUTS)
-    merge_dispatches([first, second, last])
-    new_cut = datetime(2017, 12, 3)
-    table, read = merge_dispatches([first, *loads_cut_at([new_cut])])
-    assert read == [Load(second.end, new_cut), Load(new_cut)]
-    assert_matches_sql(table, dirty_tables, billing_sql.DISPATCH_UPSERT)
+def test_contractors_can_be_settled_a_week_behind_the_invoice(spark, dirty_tables, tmp_path):
+    close.close_week(spark, dirty_tables, tmp_path, run_date=date(2017, 11, 6), settle_weeks_back=1)
+    _, lines = csv_lines(tmp_path / "contractor_expenses/2017-11-04/expenses")
+    assert {line[:13] for line in lines if line.startswith("WE ")} == {"WE 10/28/2017"}
 
 
 def test_statuses_do_not_depend_on_where_loads_are_cut(spark, dirty_tables):
-    statuses = payment_status_merge(spark, dirty_tables, cuts=[datetime(2017, 11, 5, 1, 30)])
+    loads = loads_cut_at([datetime(2017, 11, 5, 1, 30)])[::-1]
+    statuses = payment_status_merge(spark, dirty_tables, loads=loads)
     assert_matches_sql(statuses, dirty_tables, payments_sql.PAYMENT_STATUS_MERGE)
 
 
@@ -209,5 +203,5 @@ def test_each_payment_is_uploaded_in_exactly_one_run(spark, tmp_path, despite_st
     assert bag(submit(cutoffs=[day(3), day(6), None])) == bag([(1, 1, 1), (2, 2, 2)])
 
     runs = sorted((tmp_path / "out/runs").iterdir())
-    uploaded = [[line[:3] for line in csv_lines(spark, run / "upload")[1]] for run in runs]
+    uploaded = [[line[:3] for line in csv_lines(run / "upload")[1]] for run in runs]
     assert uploaded == [["AC1"], ["AC2", "AC3"], []]

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from tallyhaul.sources.folders import Folder
+from tallyhaul.sources.stored import StoredTable
+from tallyhaul.streaming import runtime
 from tallyhaul.streaming.deliveries import ChargeJournal, ExceptionBoard, LiveSubtotals
 from tallyhaul.streaming.ledger import OverdueAlerts, PostingConfirmations
 from tallyhaul.streaming.payments import HoldList
 from tallyhaul.streaming.runtime import BatchLog, Pace, await_all
-from tests.support import bag, payment, posting, write_rows, write_tables
+from tests.support import bag, payment, plan_of, posting, write_rows, write_tables
 
 TICK = timedelta(microseconds=1)
 SATURDAY = date(2017, 11, 4)
@@ -22,6 +24,10 @@ def day(number):
     return datetime(2017, 10, 31) + timedelta(number)
 
 
+def stored(spark, output, name):
+    return StoredTable(Folder(spark, output) / name)
+
+
 class Inbox:
     """A folder that files are delivered to."""
 
@@ -98,17 +104,57 @@ def test_placeholder_arrival_times_are_paired_too(spark, inbox, output):
 def test_rows_that_can_no_longer_match_are_forgotten(spark, inbox, output):
     job = PostingConfirmations(spark, output)
     for number in (0, 30, 31):
-        (query,) = inbox.drain(
+        inbox.drain(
             job,
             payments=[payment(number, loaded_at=day(number))],
             postings=[posting(number, loaded_at=day(number))],
         )
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+    remembered = stored(spark, output, "recent").read().select("transaction_id")
+    assert bag(remembered) == {(30,): 2, (31,): 2}
     assert job.read().count() == 3
 
 
-def test_copies_of_a_hot_id_are_paired_once_each_and_in_several_tasks(spark, inbox, output):
-    job = PostingConfirmations(spark, output, large_group=20)
+def test_rows_behind_both_inputs_are_set_aside(spark, inbox, output, despite_stops):
+    def pair(number, arrival):
+        rows = payment(number, loaded_at=arrival), posting(number, loaded_at=arrival)
+        return {"payments": rows[:1], "postings": rows[1:]}
+
+    job = PostingConfirmations(spark, output)
+    inbox.drain(job, **pair(1, day(10)))
+    inbox.deliver(**pair(2, day(9)))
+    inbox.deliver(**pair(3, day(9) - TICK))
+    despite_stops(lambda: inbox.drain(job))
+    assert bag(job.read().select("transaction_id")) == bag([(1,), (2,)])
+    late = job.quarantined().select("input", "transaction_id")
+    assert bag(late) == bag([("payments", 3), ("postings", 3)])
+
+
+def test_an_id_that_turns_hot_later_is_paired_by_several_tasks(
+    spark, inbox, output, configure, monkeypatch
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        }
+    )
+    job, add, tasks = PostingConfirmations(spark, output), BatchLog.add, set()
+
+    def note_tasks_and_add(log, rows, batch_id):
+        tasks.update(bag(rows.selectExpr("spark_partition_id()")))
+        add(log, rows, batch_id)
+
+    inbox.drain(job, payments=[payment(2)], postings=[posting(1)])
+    for _ in range(4):
+        inbox.deliver(payments=[payment(1)] * 5000)
+    monkeypatch.setattr(BatchLog, "add", note_tasks_and_add)
+    inbox.drain(job)
+    assert job.read().count() == 20_000 and len(tasks) > 1
+
+
+def test_copies_on_both_sides_are_paired_once_each(spark, inbox, output):
+    job = PostingConfirmations(spark, output)
     copies = {1: (60, 2), 2: (1, 40), 3: (30, 30), 4: (2, 2)}
     feed = [payment(number) for number, (count, _) in copies.items() for _ in range(count)]
     ledger = [posting(number) for number, (_, count) in copies.items() for _ in range(count)]
@@ -118,8 +164,6 @@ def test_copies_of_a_hot_id_are_paired_once_each_and_in_several_tasks(spark, inb
 
     pairs = job.read()
     assert bag(pairs.select("transaction_id")) == {(1,): 180, (2,): 80, (3,): 900, (4,): 4}
-    task = "regexp_extract(_metadata.file_name, 'part-([0-9]+)')"
-    assert len(bag(pairs.where("transaction_id = 1").selectExpr(task))) == 2
 
 
 def test_alerts_are_raised_as_the_ledger_passes_deadlines(spark, inbox, output, despite_stops):
@@ -147,6 +191,45 @@ def test_alerts_are_raised_as_the_ledger_passes_deadlines(spark, inbox, output,
     assert bag(job.read()) == bag([*raised, (4, day(40), day(47)), (5, day(30), day(37))])
 
 
+def test_a_batch_rewrites_only_the_days_of_deadlines_that_it_changes(spark, inbox, output):
+    job, deadlines = OverdueAlerts(spark, output), stored(spark, output, "open_deadlines")
+    inbox.drain(job, payments=[payment(n, loaded_at=day(n // 2)) for n in range(10)], postings=[])
+    before = set(deadlines.paths())
+    inbox.drain(job, postings=[posting(4, loaded_at=day(5))])
+    assert (len(before), len(before - set(deadlines.paths()))) == (5, 1)
+    assert deadlines.read().count() == 9
+
+
+def test_a_batch_rewrites_only_its_days_of_the_hold_list(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(runtime, "KEPT_VERSIONS", 1)
+    job, hold_list = HoldList(spark, output), stored(spark, output, "hold_list")
+    inbox.drain(job, payments=[payment(1, date_text=f"2017110{n}") for n in range(1, 6)] * 2)
+    before = set(hold_list.paths())
+    for _ in range(3):
+        inbox.drain(job, payments=[payment(1)])
+    assert (len(before), len(before - set(hold_list.paths()))) == (5, 1)
+    assert len(hold_list.superseded_paths()) == 1
+
+
+def test_a_busy_truck_is_one_row_before_it_meets_its_listing(
+    spark, network, inbox, output, configure, monkeypatch, written
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job, add, joined = LiveSubtotals(spark, network, output), LiveSubtotals._add, []
+
+    def note_rows_and_add(self, listings, per_truck, batch_id):
+        joined.append(per_truck.count())
+        add(self, listings, per_truck, batch_id)
+
+    monkeypatch.setattr(LiveSubtotals, "_add", note_rows_and_add)
+    for _ in range(2):
+        inbox.deliver(dispatches=[(1, SATURDAY, "T1", 11, 7, 10, 1, None, day(4))] * 3000)
+    inbox.drain(job, Pace(files_per_batch=1))
+    assert joined == [1, 1]
+    assert sum("branch_id:bigint>" in plan_of(rows) for rows in written) == 1
+    assert bag(job.read()) == bag([(SATURDAY, "north", 6000, 6000, 0)])
+
+
 def test_the_hold_list_grows_and_junk_is_set_aside(spark, inbox, output, despite_stops):
     def copy(number):
         return payment(number, source_account="l", loaded_at=day(number))
