@@ -21,7 +21,8 @@ _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 48
 
 # An open word keeps this many characters for the pattern, which then resumes it as the same kind.
-_CONTEXT = 2
+# No contraction is longer, so none is ever torn apart.
+_CONTEXT = 3
 
 
 class WordMerger:
@@ -190,7 +191,7 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _safe_cut(text: str, at_most: int) -> int:
-    """The last place, up to the given one, before a character that nothing earlier combines with."""
+    """The last place up to the given one at which no character combines with those before it."""
     for cut in range(at_most, 0, -1):
         is_syllable_part = "\u1160" <= text[cut] <= "\u11ff"
         if not (is_syllable_part or unicodedata.category(text[cut]).startswith("M")):
