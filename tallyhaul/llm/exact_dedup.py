@@ -77,7 +77,7 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
         "place", F.explode(F.sequence(F.lit(0), last_place))
     )
     block = F.substring("text", F.col("place") * block_bytes + 1, block_bytes)
-    blocks = places.select("document", "place", last_place.alias("last_place"), block.alias("block"))
+    blocks = places.withColumns({"last_place": last_place, "block": block}).drop("text")
     return blocks.withColumn("digest", F.xxhash64("block"))
 
 

@@ -87,12 +87,16 @@ def document_shards(spark: SparkSession, source: str, *, shards: int = SHARDS) -
         F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2(text, 256)).alias("content"),
     )
-    placed = assign_shards(measured, F.col("content"), F.col("size"), F.col("doc_id"), shards=shards)
+    placed = assign_shards(
+        measured, group=F.col("content"), size=F.col("size"), order=F.col("doc_id"), shards=shards
+    )
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def packed_documents(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, source: str, *, tokenizer: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read_table(spark, source, "documents"), tokenizer)
 

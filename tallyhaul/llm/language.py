@@ -208,8 +208,8 @@ def _count_ngrams(sample: DataFrame, training: Training) -> pa.Table:
                         "blind_count": counts * (not calibrates),
                     }
 
-    partial = map_batches(sample, work, "lang string, gram array<int>, count long, blind_count long")
-    totals = partial.groupBy("lang", "gram").agg(
+    found = map_batches(sample, work, "lang string, gram array<int>, count long, blind_count long")
+    totals = found.groupBy("lang", "gram").agg(
         F.sum("count").alias("count"), F.sum("blind_count").alias("blind_count")
     )
     share = training.max_ngrams // max(1, sample.select("lang").distinct().count())

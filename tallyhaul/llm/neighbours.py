@@ -115,9 +115,9 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, find: _Finder) -> Dat
         "dimensions", "queries", F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard")
     )
     visits = routed.join(index, ["dimensions", "shard"]).drop("dimensions", "shard")
-    found = map_batches(visits, partial(_visit, find, k), "query_id long, vec_id long, score double")
+    near = map_batches(visits, partial(_visit, find, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return near.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _visit(find: _Finder, k: int, batches: Batches) -> Iterator[Produced]:

@@ -89,7 +89,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     return placed.select(piece.alias("piece")).select("piece.*")
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """Per `sequence_id`, its padded `ids`, and the `pieces` from which to build attention masks."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     sequences = placed.groupBy("sequence_id").agg(

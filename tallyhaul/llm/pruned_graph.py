@@ -56,7 +56,7 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> Graph:
 
 
 def beam_search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the nearest nodes found, nearest first, and the nodes whose edges were followed."""
+    """Per query, the nearest nodes found, nearest first, and those whose edges were followed."""
     each = np.arange(len(queries))
     # The extra column, at index NO_NODE, keeps the filler from ever counting as new.
     seen = np.zeros((len(queries), len(graph.vectors) + 1), bool)
@@ -109,7 +109,9 @@ def robust_prune(
     return chosen
 
 
-def _link_back(vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, shape: GraphShape) -> None:
+def _link_back(
+    vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, shape: GraphShape
+) -> None:
     """Add the reverse of the nodes' edges, pruning each list that is full."""
     row, place = np.nonzero(edges[nodes] != NO_NODE)
     by_target = np.argsort(edges[nodes[row], place], kind="stable")

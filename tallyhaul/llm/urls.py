@@ -66,7 +66,7 @@ def declared_references(html: Column) -> Column:
 
 
 def resolve(reference: Column, base: Column) -> Column:
-    """The address that a reference on the page at `base` leads to; null for mailto: and the like."""
+    """Where a reference on the page at `base` leads, as an address; null for mailto: and such."""
     host, path = host_of(base), path_of(base)
     own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
     query = F.regexp_extract(reference, r"^[^?#]*([^#]*)", 1)
