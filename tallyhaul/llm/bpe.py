@@ -20,7 +20,8 @@ from tallyhaul.llm.vocabulary import Vocabulary
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per input row, its `doc_id` and the `ids` of its whole text. No special tokens are added.
 
-    A null or empty text has no ids. Null and repeated document ids pass through unchanged.
+    A null or empty text has no ids. Null and repeated document ids pass through unchanged, other
+    columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

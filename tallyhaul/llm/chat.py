@@ -122,7 +122,8 @@ def format_turns(
 
     A null role or text is empty. Rows with the same turn are ordered by role and text, those with
     a null turn come last, and repeated rows are all kept. The rows with a null `conv_id` form one
-    conversation. No rows give no rows. `turns_per_slice` has no effect on results.
+    conversation. Texts of any length are kept whole, other columns are ignored, and no rows give no
+    rows. `turns_per_slice` has no effect on results.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     sliced = turns.select(

@@ -33,7 +33,8 @@ def exact_duplicate_groups(documents: DataFrame, *, block_bytes: int = BLOCK_BYT
     id as `keep_id`, its number of input rows as `group_size`, and `kept`.
 
     A null text equals the empty one, and a null id is lower than any other. Rows that repeat an id
-    with its text give one result row, but all count in `group_size`. No rows give no rows.
+    with its text give one result row, but all count in `group_size`. No rows give no rows. Texts
+    of any length are compared whole, and other columns are ignored.
     """
     identities = materialize(text_identities(documents, block_bytes=block_bytes))
     members = identities.withColumn("doc_id", F.col("document.doc_id"))

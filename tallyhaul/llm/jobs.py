@@ -97,15 +97,21 @@ def document_shards(spark: SparkSession, source: str, *, shards: int = SHARDS) -
 def packed_documents(
     spark: SparkSession, source: str, *, tokenizer: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, source, "documents"), tokenizer)
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    pieces = document_pieces(read_table(spark, source, "documents"), tokenizer)
+    return packing.place_pieces(pieces.drop("ids"))
 
 
-def packing_layout(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pack documents, with the checksum `ids_crc32` in the place of each piece's ids."""
+def document_pieces(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The documents tokenized and cut for packing, with the checksum `ids_crc32` of each piece."""
     pieces = packing.cut_documents(documents, _vocabulary(tokenizer), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def formatted_turns(spark: SparkSession, source: str) -> DataFrame:
+    """Every turn of every conversation, as segments of text with their loss flags."""
+    return chat.format_turns(read_table(spark, source, "conversations"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

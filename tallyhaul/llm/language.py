@@ -140,7 +140,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
     A null text, or one without letters, is "und" with score 0 and is rejected. An identifier that
     has learned nothing calls all other texts "und" as well, but has no grounds to reject them.
-    Null and repeated ids pass through unchanged.
+    Null and repeated ids pass through unchanged, other columns are ignored, and no rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
 

@@ -6,7 +6,7 @@ nearest of what the shards find are the result.
 
 Both inputs have `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is
 null, zero or has a null or non-finite component. Of rows that share an id, the one with the
-smallest vector counts. Only vectors of the same length are compared.
+smallest vector counts. Only vectors of the same length are compared. Other columns are ignored.
 """
 
 from collections.abc import Callable, Iterator

@@ -45,7 +45,7 @@ def cut_documents(
 
     Returns per piece `doc_id`, `start`, `length`, the document's `doc_tokens`, and `ids` as
     little-endian 32-bit integers. A null or empty text is the one id `end_id`. Every input row is
-    cut, whether its id is null or repeated.
+    cut, however long, and whether its id is null or repeated. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
@@ -72,13 +72,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     out in the order of id and start, and repeated rows each get a place. A length that is null or
     not from 1 to `capacity` raises ValueError. No pieces give no rows.
     """
-    stored = materialize(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")))
+    # Only a handle is ranked. The ids, which are nearly all of the bytes, meet it again at the end.
+    handle, whole = F.monotonically_increasing_id().alias("handle"), F.struct("*").alias("piece")
+    stored = materialize(pieces.select("length", "doc_id", "start", handle, whole))
     possible = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(possible).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    placed = join_by_rank(
-        stored,
+    ranked = join_by_rank(
+        stored.drop("piece"),
         [F.desc("length"), "doc_id", "start"],
         _slots(shortest_pack_first(histogram, capacity)),
         ["first_sequence", "first_offset", "repeats"],
@@ -86,6 +88,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     sequence_id = F.col("first_sequence") + F.call_function("div", "rank", "repeats")
     offset = F.col("first_offset") + F.col("rank") % F.col("repeats") * F.col("length")
     piece = F.col("piece").withField("sequence_id", sequence_id).withField("offset", offset)
+    placed = stored.select("handle", "piece").join(ranked, "handle")
     return placed.select(piece.alias("piece")).select("piece.*")
 
 

@@ -79,13 +79,10 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows repeat in
     the result. Rows with a null id link too, and a group that has only those gets a null
-    `component_id`. No rows give no rows.
+    `component_id`. No rows give no rows. Texts of any length count whole, and other columns are
+    ignored.
     """
-    prints = materialize(fingerprints(documents, simhash))
-    roots = component_roots(fingerprint_links(prints, simhash), "one", "other")
-    members = lookup_join(
-        prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-    ).withColumns({"root": F.coalesce("root", "fingerprint"), "doc_id": F.col("document.doc_id")})
+    members = _with_roots(documents, simhash)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = lookup_join(members, groups, "root")
     return grouped.select("document", "doc_id", "fingerprint", "component_id")
@@ -93,9 +90,9 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row, with all its columns, per group of near duplicates: that with the smallest id."""
-    groups = near_duplicate_groups(documents, simhash)
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return keep_documents(documents, groups.where(is_first))
+    # Should different texts of a group share that id, their keys decide.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "document"))["document"].alias("document")
+    return keep_documents(documents, _with_roots(documents, simhash).groupBy("root").agg(first))
 
 
 def fingerprints(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -129,6 +126,15 @@ def tile_pairs(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return wanted.join(partners, ["cell", "ones", "slice"])
 
 
+def _with_roots(documents: DataFrame, simhash: SimHash) -> DataFrame:
+    """Each row's `document`, `doc_id` and `fingerprint`, and its group's smallest one as `root`."""
+    prints = materialize(fingerprints(documents, simhash))
+    roots = component_roots(fingerprint_links(prints, simhash), "one", "other")
+    linked = lookup_join(prints.withColumn("node", F.col("fingerprint")), roots, "node", "left")
+    root = F.coalesce("root", "node").alias("root")
+    return linked.select("document", "document.doc_id", "fingerprint", root)
+
+
 def _tiles(prints: DataFrame, simhash: SimHash) -> DataFrame:
     """The distinct fingerprints by cell and bit count, in as many slices as a cell needs."""
     cells = _cells(simhash.radius + 1, prints.count() / (simhash.tile_size * _TILES_PER_CELL))

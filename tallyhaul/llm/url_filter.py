@@ -47,7 +47,8 @@ def judge_pages(
 
     A URL that is null or lacks "://" has an empty host and path and no aliases, and is allowed.
     Null html declares nothing. Null ids and repeated rows pass through. A rule's null path is
-    empty, and rules without a host or a known verdict are ignored. No pages give no rows.
+    empty, and rules without a host or a known verdict are ignored, as are other columns. Pages of
+    any length are searched whole. No pages give no rows.
     """
     located = pages.select("page_id", "html", urls.address_of(F.col("url")).alias("address"))
     targets = F.transform(

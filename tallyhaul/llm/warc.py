@@ -72,7 +72,8 @@ def write_archives(
 
     Null html is an empty payload, a null URL is "about:invalid", an unknown time is 1970, and a
     null id is lower than any other. Ties in the id go to the greatest URL and time. Rows that
-    repeat in all of these give identical records. No rows give an empty folder.
+    repeat in all of these give identical records. A page of any size is one record, other columns
+    are ignored, and no rows give an empty folder.
     """
     folder = Folder(pages.sparkSession, os.fspath(path))
     records = _with_originals(pages, fetched_at, min_revisit_bytes)

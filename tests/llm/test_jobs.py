@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from tallyhaul.llm import __main__ as command_line
 from tallyhaul.llm import jobs, sql
 from tallyhaul.llm.corpus import read_table
 from tallyhaul.sources.scratch import materialize
-from tests.llm.support import plain_components, plain_fingerprint, table
+from tests.llm.support import ODD_DOCUMENTS, plain_components, plain_fingerprint, table
 from tests.support import bag
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -112,6 +113,32 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, sample_tables,
     assert len(left[-1]) >= 0.9 * texts.text.nunique() and left[-1] == left[-2]
 
 
+@pytest.mark.parametrize(
+    ("stage", "small_ids"),
+    [
+        ("language_id", [None, None, 4, 4, 5, 5]),
+        ("exact_dedup", [2, 3, None, None, 4, 5, 5]),
+        ("near_dedup", [1, None, None, 4, 5, 5]),
+        ("packing", [1, 2, 3, None, None, 4, 4, 5, 5]),
+    ],
+)
+def test_each_stage_has_its_defined_result_for_odd_rows(spark, stage, small_ids):
+    docs = table(spark, [(*row, "en") for row in ODD_DOCUMENTS], DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    if stage == "packing":
+        result = result.where("start = 0")
+    else:
+        assert not bag(result) - bag(docs)
+    assert bag(result.select("doc_id")) == bag(zip([*small_ids, -(2**63), 2**63 - 1]))
+
+
+def test_the_command_line_stores_a_result(spark, sample_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["formatted_turns", "--source", sample_tables, "--output", str(tmp_path)])
+    turns = read_table(spark, sample_tables, "conversations").count()
+    assert spark.read.parquet(str(tmp_path / "formatted_turns")).count() == turns
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -76,7 +76,8 @@ def test_tiles_stay_small_and_meet_only_within_the_radius(spark):
 
 def test_dropping_keeps_the_first_whole_row_of_each_group(documents):
     rows = documents([(7, "Same  Words here"), (3, "same words\nhere"), (3, "same words\nhere")])
-    kept = drop_near_duplicates(rows.union(documents([(8, None), (9, " "), (None, "other")])))
+    odd = [(None, ""), (8, None), (8, " "), (9, " "), (None, "other"), (None, "OTHER")]
+    kept = drop_near_duplicates(rows.union(documents(odd)))
     assert kept.columns == rows.columns
     assert bag(kept.select("doc_id")) == bag(zip([3, 8, None]))
 
