@@ -1,33 +1,49 @@
-"""From raw documents to the layout of packed training sequences, in four stages.
+"""From raw documents to the token ids of packed training sequences, in four stages.
 
-Each stage takes all that the one before has kept. All but the last return documents.
+Each stage takes all that the one before has kept. All but the last return whole rows of their
+input, with whatever further columns these have. Every stage reads texts of any length whole, takes
+a null text for an empty one, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.llm import exact_dedup, jobs, language, simhash
+from tallyhaul.llm import exact_dedup, jobs, language, packing, simhash
 from tallyhaul.llm.corpus import read_table
 from tallyhaul.sources.scratch import Stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop the texts that fit none of them."""
+    """Learn the languages from the documents' labels, and drop the texts that fit none of them.
+
+    Texts without a letter go too. Only the text decides, so a row with a null id or label can
+    stay, and repeated rows stay or go together. Without any labels, all texts with letters stay.
+    """
     return language.drop_rejected(docs, jobs.learn_languages(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null id loses to any other, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked within three bits, keep that with the smallest id."""
+    """Of texts whose fingerprints are linked within three bits, keep that with the smallest id.
+
+    Texts without words are alike. A null id loses to any other, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, radius=3))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4096 tokens."""
-    return jobs.packing_layout(docs)
+    """Tokenize the documents, and give each piece of `ids` its place in a sequence of 4096.
+
+    Every row is packed, whether its id is null or repeated. An empty text is just its end token.
+    `packing.assemble_sequences` turns the result into one padded row per sequence.
+    """
+    return packing.place_pieces(jobs.document_pieces(docs))
 
 
 STAGES = [
