@@ -16,12 +16,13 @@ from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.corpus import valid_text
 from tallyhaul.llm.tasks import Batches, Produced, map_batches, portions, tuples
-from tallyhaul.operators.grouping import stack
+from tallyhaul.operators.grouping import hot_values, stack
+from tallyhaul.sources.scratch import materialize
 
 # The state before the first turn.
 START = None
@@ -126,13 +127,10 @@ def format_turns(
     rows. `turns_per_slice` has no effect on results.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    sliced = turns.select(
-        F.col("conv_id").cast("long"),
-        F.call_function("div", turn, F.lit(turns_per_slice)).alias("slice"),
-        turn.alias("turn"),
-        valid_text("role"),
-        valid_text("text"),
+    typed = turns.select(
+        F.col("conv_id").cast("long"), turn.alias("turn"), valid_text("role"), valid_text("text")
     )
+    sliced = _in_slices(typed, turns_per_slice)
     # A hand-over has no turn, so it sorts first in its slice.
     ordered = (
         stack(sliced, _hand_overs(sliced))
@@ -181,6 +179,31 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
 
 
+def _in_slices(turns: DataFrame, turns_per_slice: int) -> DataFrame:
+    """Add a `slice` that rises along each conversation and holds a bounded number of its rows.
+
+    Turn numbers give the stretches. Where they repeat so often that one is crowded, sorting in
+    ranges divides it further, and even exact copies by the partition that they come from.
+    """
+    stretch = F.call_function("div", "turn", F.lit(turns_per_slice))
+    key = F.xxhash64("conv_id", stretch)
+    crowded = hot_values(turns, key, more_than=turns_per_slice)
+
+    def in_part(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.withColumn("slice", F.struct(stretch.alias("stretch"), part.alias("part")))
+
+    whole = in_part(turns.where(~key.isin(crowded)), F.lit(0))
+    if not crowded:
+        return whole
+    ranged = (
+        turns.where(key.isin(crowded))
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*turns.columns, "origin")
+    )
+    # The range bounds are sampled anew in every action, so the parts have to be stored.
+    return stack(whole, materialize(in_part(ranged.drop("origin"), F.spark_partition_id())))
+
+
 def _hand_overs(sliced: DataFrame) -> DataFrame:
     """For each slice but a conversation's first, the `turns_before` it and their last `role`."""
     slices = sliced.groupBy("conv_id", "slice").agg(
@@ -197,9 +220,9 @@ def _run_machine(template: ChatTemplate, batches: Batches) -> Iterator[Produced]
     current, state, position = None, START, 0
     for batch in portions(batches, "text"):
         formatted = []
-        for conv_id, number, role, text, turns_before in tuples(batch):
-            if (conv_id, number) != current:
-                current, state, position = (conv_id, number), START, 0
+        for conv_id, own_slice, role, text, turns_before in tuples(batch):
+            if (conv_id, own_slice) != current:
+                current, state, position = (conv_id, own_slice), START, 0
             if turns_before:
                 state, position = role, turns_before
                 continue

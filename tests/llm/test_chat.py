@@ -55,9 +55,10 @@ def test_the_machine_names_the_first_turn_out_of_order(turns):
     assert [row[1:] for row in checked] == list(cases.values())
 
 
-def test_a_long_conversation_is_formatted_by_many_tasks_as_by_one(turns, many_tasks):
-    roles = ["user", "assistant", "user", "assistant", "assistant"]
-    rows = turns([(1, n // 2 * 3 - 50, roles[n % 5], f"{n}") for n in range(600)])
+@pytest.mark.parametrize("numbers", [300, 2], ids=["rising turns", "repeating turns"])
+def test_a_long_conversation_is_formatted_by_many_tasks_as_by_one(turns, many_tasks, numbers):
+    roles = ["user", "assistant", "user", "assistant", "assistant", "tool", "user"]
+    rows = turns([(1, n % numbers * 3 - 55, roles[n % 7], f"{n % 90}") for n in range(900)])
     sliced = format_turns(rows, turns_per_slice=7)
     assert sliced.orderBy("position").collect() == format_turns(rows).orderBy("position").collect()
     assert len(bag(sliced.selectExpr("spark_partition_id()"))) > 4
