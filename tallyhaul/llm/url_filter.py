@@ -89,23 +89,34 @@ def _either_end() -> Column:
 def _with_own_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct `address` with the `rule` that decides it and whether that `allows` it."""
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
-    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
+    complete = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+    usable = complete.select(
         domain.alias("domain"),
         or_empty("path").alias("prefix"),
         (F.col("verdict") == ALLOW).alias("allows"),
-    )
-    most_labels = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
-    candidates = addresses.withColumn("host", urls.host_of(F.col("address"))).select(
-        "address", F.explode(F.array_distinct(F.array(*suffixes))).alias("suffix")
-    )
-    fits = (F.col("suffix") == F.col("domain")) & F.startswith(
-        urls.path_of(F.col("address")), "prefix"
-    )
+    ).distinct()
     rule = F.concat("domain", "prefix")
     strength = F.struct(F.length(rule).alias("length"), "allows", rule.alias("rule"))
-    strongest = candidates.join(usable, fits, "left").groupBy("address").agg(F.max(strength))
-    return strongest.toDF("address", "best").select("address", "best.rule", "best.allows")
+    fitting = lookup_join(_possible_rules(addresses, usable), usable, ["domain", "prefix"])
+    ruled = stack(addresses, fitting.select("address", strength.alias("strength")))
+    strongest = ruled.groupBy("address").agg(F.max("strength").alias("best"))
+    return strongest.select("address", "best.rule", "best.allows")
+
+
+def _possible_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each `domain` and `prefix` under which a rule for an address could be listed.
+
+    The path is cut at just the lengths that its domain's rules have. So a host with a million
+    rules costs an address a few lookups, not a million comparisons.
+    """
+    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
+    domains = addresses.withColumn("host", urls.host_of(F.col("address"))).select(
+        "address", F.explode(F.array_distinct(F.array(*suffixes))).alias("domain")
+    )
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    prefix = F.left(urls.path_of(F.col("address")), "length").alias("prefix")
+    return lookup_join(domains, lengths, "domain").select("address", "domain", prefix)
 
 
 def _blocked_components(addresses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _LINK_OR_META = rf"(?is){_COMMENT_OR_SCRIPT}|(<(?:link|meta)\s[^<>]*+>)"
 _CANONICAL = r"""(?is)^<link(?=.*\srel\s*=\s*(?:["'][^"']*\b)?canonical\b)"""
 _HREF = r""".*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 _REFRESH = r"""(?is)^<meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b)"""
-_REFRESH_TARGET = r""".*?\scontent\s*=\s*["']?[\s\d.]*[;,]\s*(?:url\s*=\s*)?+["']?([^"'>\s]+)"""
+_REFRESH_TARGET = r""".*?\scontent\s*=\s*+["']?[\s\d.]*+[;,]\s*+(?:url\s*=\s*)?+["']?([^"'>\s]+)"""
 
 # What sites commonly redirect or ignore: host prefixes, index files, and campaign parameters.
 _MIRROR_PREFIX = r"^(?:www|m)\.(?=.*\.)"
@@ -91,4 +91,5 @@ def _without_dots(path: Column) -> Column:
         return stayed.otherwise(F.array_append(kept, segment))
 
     segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), descend), "/")
+    walked = F.aggregate(segments, F.array().cast("array<string>"), descend)
+    return F.when(path.contains("/."), F.array_join(walked, "/")).otherwise(path)
