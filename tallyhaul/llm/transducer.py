@@ -8,6 +8,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -76,7 +77,10 @@ class WordMerger:
 
 
 class _WordCache(dict[str, bytes]):
-    """The ids of stretches of whole words. It starts afresh when it is full."""
+    """The ids of stretches of whole words.
+
+    When it is full it forgets its newer half, since the frequent words were among the first.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._words_of = regex.compile(vocabulary.pattern).findall
@@ -89,11 +93,16 @@ class _WordCache(dict[str, bytes]):
             ids = b"".join(map(self.__getitem__, words))
         if len(stretch) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
-                self.clear()
+                for _ in range(_CACHED_WORDS // 2):
+                    self.popitem()
             self[stretch] = ids
         return ids
 
 
+# A worker's next task finds the words of the one before.
+_cache_for = lru_cache(maxsize=1)(_WordCache)
+
+
 class Encoder:
     """Turns one text after another into ids. How a text is cut into pieces makes no difference.
 
@@ -107,7 +116,7 @@ class Encoder:
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._longest_special = max(map(len, specials), default=1)
-        self._cache = _WordCache(vocabulary)
+        self._cache = _cache_for(vocabulary)
         self._merger = WordMerger(vocabulary)
         self._unread = self._unsplit = ""
 

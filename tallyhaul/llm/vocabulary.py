@@ -22,7 +22,7 @@ _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _COMPOSE, _LOWER = {"type": "NFC"}, {"type": "Lowercase"}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """All that encoding and decoding need to know.
 
