@@ -9,6 +9,7 @@ import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -21,6 +22,9 @@ _CHUNK = 2**16
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 48
 
+# Up to this many bytes, searching a word for its next merge is faster than keeping a queue.
+_LONGEST_SEARCHED = 48
+
 # An open word keeps this many characters for the pattern, which then resumes it as the same kind.
 # No contraction is longer, so none is ever torn apart.
 _CONTEXT = 3
@@ -62,6 +66,8 @@ class WordMerger:
         return certain + _packed(self._merge(symbols))
 
     def _merge(self, ids: list[int]) -> list[int]:
+        if len(ids) > _LONGEST_SEARCHED:
+            return self._merge_by_queue(ids)
         ranks_of, merged = self._vocabulary.ranks, self._vocabulary.merged
         never = len(merged)
         ranks = [ranks_of[left].get(right, never) for left, right in zip(ids, ids[1:])]
@@ -75,6 +81,26 @@ class WordMerger:
                 ranks[at] = ranks_of[token].get(ids[at + 1], never)
         return ids
 
+    def _merge_by_queue(self, symbols: list[int]) -> list[int]:
+        """Symbols are linked to their neighbours. One that has been merged away becomes None."""
+        ranks_of, merged = self._vocabulary.ranks, self._vocabulary.merged
+        ids, never = [*symbols, None], len(merged)
+        before, after = list(range(-1, len(symbols))), list(range(1, len(ids)))
+
+        def rank_at(at: int) -> int:
+            return never if ids[at] is None else ranks_of[ids[at]].get(ids[after[at]], never)
+
+        heapify(queue := [(rank_at(at), at) for at in range(len(symbols))])
+        while queue[0][0] != never:
+            rank, at = heappop(queue)
+            if rank == rank_at(at):
+                ids[at], ids[after[at]] = merged[rank], None
+                after[at] = after[after[at]]
+                before[after[at]] = at
+                for changed in before[at], at:
+                    heappush(queue, (rank_at(changed), changed))
+        return [token for token in ids if token is not None]
+
 
 class _WordCache(dict[str, bytes]):
     """The ids of stretches of whole words.
