@@ -1,7 +1,8 @@
 """The graph of one index shard, after Vamana (Subramanya et al., "DiskANN", 2019).
 
 Nodes are row numbers of a matrix of vectors. Searches and prunings run for many nodes at once, in
-step with each other, so that NumPy does the work. Distances are squared throughout.
+step with each other, so that NumPy does the work. Distances are squared throughout, and in single
+precision, which is enough to find the way.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,10 @@ NO_NODE = -1
 _ENTRY_POINTS = 16
 _INSERTED_AT_ONCE = 256
 
+# A place in a beam is one integer that sorts by distance: from the top, the 32 bits of the
+# distance, the node, and a last bit that is set once the node's edges have been followed.
+_EMPTY_PLACE = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class GraphShape:
@@ -41,15 +46,16 @@ class Graph(NamedTuple):
 
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> Graph:
     """Insert the vectors in batches that double in size. Every node ends up reachable."""
+    points = _single_precision(vectors, vectors)
     order = np.random.default_rng(0).permutation(len(vectors))
     edges = np.full((len(vectors), (shape.degree * 3 + 1) // 2), NO_NODE, np.int32)
     inserted = 1
     while inserted < len(order):
         nodes = order[inserted : inserted + min(inserted, _INSERTED_AT_ONCE)]
-        so_far = Graph(vectors, edges, order[: min(inserted, _ENTRY_POINTS)])
-        _, visited = beam_search(so_far, vectors[nodes], shape.beam)
-        edges[nodes, : shape.degree] = robust_prune(vectors, nodes, visited, shape)
-        _link_back(vectors, edges, nodes, shape)
+        so_far = Graph(points, edges, order[: min(inserted, _ENTRY_POINTS)])
+        _, visited = _search(so_far, points[nodes], shape.beam)
+        edges[nodes, : shape.degree] = robust_prune(points, nodes, visited, shape)
+        _link_back(points, edges, nodes, shape)
         inserted += len(nodes)
     entries = order[:_ENTRY_POINTS]
     return Graph(vectors, edges, np.append(entries, _unreached(edges, entries)))
@@ -57,31 +63,8 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> Graph:
 
 def beam_search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the nearest nodes found, nearest first, and those whose edges were followed."""
-    each = np.arange(len(queries))
-    # The extra column, at index NO_NODE, keeps the filler from ever counting as new.
-    seen = np.zeros((len(queries), len(graph.vectors) + 1), bool)
-    seen[:, NO_NODE] = True
-    beam = np.full((len(queries), width), NO_NODE)
-    distances, is_open = np.full(beam.shape, np.inf), np.zeros(beam.shape, bool)
-    proposed, visited = np.tile(graph.entries, (len(queries), 1)), []
-    while True:
-        is_new = ~seen[each[:, None], proposed]
-        query, node = np.nonzero(is_new)[0], proposed[is_new]
-        seen[query, node] = True
-        measured = np.full(proposed.shape, np.inf)
-        measured[is_new] = _squared(graph.vectors.take(node, 0) - queries.take(query, 0))
-        distances = np.hstack([distances, measured])
-        best = each[:, None], np.argsort(distances, axis=1)[:, :width]
-        distances, is_open = distances[best], np.hstack([is_open, is_new])[best]
-        beam = np.hstack([beam, np.where(is_new, proposed, NO_NODE)])[best]
-
-        nearest_open = each, is_open.argmax(axis=1)
-        current = np.where(is_open[nearest_open], beam[nearest_open], NO_NODE)
-        is_open[nearest_open] = False
-        visited.append(current)
-        if np.all(current == NO_NODE):
-            return beam, np.column_stack(visited)
-        proposed = np.where(current[:, None] == NO_NODE, NO_NODE, graph.edges[current])
+    points, targets = (_single_precision(each, graph.vectors) for each in (graph.vectors, queries))
+    return _search(graph._replace(vectors=points), targets, width)
 
 
 def robust_prune(
@@ -93,15 +76,15 @@ def robust_prune(
     edges, and searches could not leave it.
     """
     each = np.arange(len(nodes))
-    offsets = vectors[candidates] - vectors[nodes, None]
+    offsets = vectors.take(candidates, 0) - vectors[nodes, None]
     lengths, products = _squared(offsets), offsets @ offsets.transpose(0, 2, 1)
     remaining = np.where(candidates == NO_NODE, np.inf, lengths)
-    to_chosen = np.full(candidates.shape, np.inf)
+    to_chosen = np.full_like(lengths, np.inf)
     chosen = np.full((len(nodes), shape.degree), NO_NODE)
     for place in range(shape.degree):
-        strict = to_chosen > remaining
-        relaxed = to_chosen * shape.relaxation**2 > remaining
-        eligible = np.where(strict.any(axis=1, keepdims=True), strict, relaxed)
+        eligible = to_chosen > remaining
+        relaxing = ~eligible.any(axis=1)
+        eligible[relaxing] = to_chosen[relaxing] * shape.relaxation**2 > remaining[relaxing]
         pick = each, np.where(eligible, remaining, np.inf).argmin(axis=1)
         chosen[:, place] = np.where(eligible[pick], candidates[pick], NO_NODE)
         remaining[pick] = np.inf
@@ -109,6 +92,46 @@ def robust_prune(
     return chosen
 
 
+def _search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    # Each query has a stretch of flags, and before it one that makes NO_NODE count as seen.
+    stretch = len(graph.vectors) + 1
+    unseen = np.ones(len(queries) * stretch, bool)
+    first_flag = np.arange(len(queries)) * stretch + 1
+    unseen[first_flag + NO_NODE] = False
+    beams, visited = np.full((len(queries), width), _EMPTY_PLACE), []
+    active, proposed = np.arange(len(queries)), np.tile(graph.entries, (len(queries), 1))
+    while len(active):
+        flags = (first_flag[active, None] + proposed).ravel()
+        new = np.flatnonzero(unseen.take(flags))
+        unseen[flags.take(new)] = False
+        nodes, asking = proposed.take(new), active.take(new // proposed.shape[1])
+        offsets = graph.vectors.take(nodes, 0)
+        offsets -= queries.take(asking, 0)
+        places = np.full(proposed.shape, _EMPTY_PLACE)
+        places.put(new, _squared(offsets).view(np.int32).astype(np.int64) << 32 | nodes << 1)
+        best = np.sort(np.hstack([beams[active], places]))[:, :width]
+
+        nearest_open = np.arange(len(active)), (best & 1).argmin(axis=1)
+        current = best[nearest_open]
+        best[nearest_open] |= 1
+        beams[active] = best
+        active, current = active[current & 1 == 0], _nodes_of(current[current & 1 == 0])
+        visited.append(np.full(len(queries), NO_NODE))
+        visited[-1][active], proposed = current, graph.edges[current]
+    return _nodes_of(beams), np.column_stack(visited)
+
+
+def _nodes_of(places: np.ndarray) -> np.ndarray:
+    """The low half of an empty place is all ones, which reads as NO_NODE."""
+    return places.astype(np.int32) >> 1
+
+
+def _single_precision(vectors: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """The vectors in units that are typical of a shard, so that no square overflows or vanishes."""
+    _, exponent = np.frexp(np.median(np.abs(shard).max(axis=1)))
+    return np.ldexp(vectors, -exponent).clip(-1e15, 1e15).astype(np.float32)
+
+
 def _link_back(
     vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, shape: GraphShape
 ) -> None:
