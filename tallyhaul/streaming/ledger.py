@@ -191,9 +191,11 @@ class OverdueAlerts:
     ) -> None:
         # The open deadlines are written last. A step that runs again thus finds them as before,
         # and their version tells whether its alerts are out already.
-        self._alerts.add(unmet.where(passed), self._waiting.version().number)
+        step = self._waiting.version().number
+        self._alerts.add(unmet.where(passed), step)
         still_open = unmet.where(~passed).withColumn("day", _day("due_at"))
-        self._waiting.replace_partitions(still_open, days, progress)
+        # Noting the step makes a new version even where no deadline has changed.
+        self._waiting.replace_partitions(still_open, days, {**(progress or {}), "step": step})
 
 
 def _ticks(moment: str) -> Column:

@@ -191,6 +191,14 @@ def test_alerts_are_raised_as_the_ledger_passes_deadlines(spark, inbox, output,
     assert bag(job.read()) == bag([*raised, (4, day(40), day(47)), (5, day(30), day(37))])
 
 
+def test_alerts_go_on_after_a_finish_that_found_nothing_open(spark, inbox, output):
+    job = OverdueAlerts(spark, output)
+    inbox.drain(job, payments=[payment(1)], postings=[posting(1)])
+    job.finish()
+    inbox.drain(job, payments=[payment(2)], postings=[posting(9, loaded_at=day(30))])
+    assert bag(job.read().select("transaction_id")) == bag([(2,)])
+
+
 def test_a_batch_rewrites_only_the_days_of_deadlines_that_it_changes(spark, inbox, output):
     job, deadlines = OverdueAlerts(spark, output), stored(spark, output, "open_deadlines")
     inbox.drain(job, payments=[payment(n, loaded_at=day(n // 2)) for n in range(10)], postings=[])
