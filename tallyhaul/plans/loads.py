@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.grouping import stack
@@ -41,8 +41,13 @@ def merge_loads(
 
 def _contents(loads: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
     """The `rows` and `checksum` of all loads, from one job."""
-    checksum = F.xxhash64("*").cast("decimal(20,0)").alias("checksum")
-    hashed = [rows.select(F.lit(name).alias("load"), checksum) for name, rows in loads.items()]
-    found = stack(*hashed).groupBy("load").agg(F.count("*"), F.sum("checksum")).collect()
+    hashed = [rows.select(F.lit(name).alias("load"), _hash(rows)) for name, rows in loads.items()]
+    found = stack(*hashed).groupBy("load").agg(F.count("*"), F.sum("hash")).collect()
     empty = {name: {"rows": 0, "checksum": 0} for name in loads}
     return empty | {name: {"rows": rows, "checksum": int(total)} for name, rows, total in found}
+
+
+def _hash(rows: DataFrame) -> Column:
+    """Spark's hash passes over nulls, so it is also told where they are."""
+    nulls = [F.col(name).isNull() for name in rows.columns]
+    return F.xxhash64(*rows.columns, *nulls).cast("decimal(20,0)").alias("hash")
