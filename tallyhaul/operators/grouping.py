@@ -3,18 +3,21 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhaul.functions import ColumnOrName
 from tallyhaul.functions.aggregates import as_total, sums
 from tallyhaul.functions.text import folded
+from tallyhaul.operators.joins import lookup_join
+from tallyhaul.sources.scratch import materialize
 
 # Up to this many rows, a group is not worth splitting over tasks.
 LARGE_GROUP = 50_000
 
-_MAX_HOT_VALUES = 10_000
+# Up to this many hot values are fetched as a list. More are found by a join.
+MOST_LISTED = 10_000
 
 
 def stack(*feeds: DataFrame) -> DataFrame:
@@ -22,17 +25,23 @@ def stack(*feeds: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
 
-def hot_values(rows: DataFrame, number: ColumnOrName, more_than: int = LARGE_GROUP) -> list[int]:
-    """The numbers that fill more than `more_than` rows, and more than one in 10,000 of all rows.
+def split_hot(
+    rows: DataFrame, number: Column, more_than: int = LARGE_GROUP
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows whose `number` fills more than so many, the other rows, and how many numbers do.
 
-    The second condition keeps the list short, however large the table is.
+    `number` must never be null.
     """
-    row_count = rows.count()
-    if row_count <= more_than:
-        return []
-    threshold = max(more_than, row_count // _MAX_HOT_VALUES)
-    hot = rows.groupBy(number).count().where(F.col("count") > threshold).dropna()
-    return sorted(value for value, _ in hot.collect())
+    hot = rows.groupBy(number.alias("_hot")).count().where(F.col("count") > more_than)
+    listed = [value for value, _ in hot.orderBy("_hot").take(MOST_LISTED + 1)]
+    if len(listed) <= MOST_LISTED:
+        return rows.where(number.isin(listed)), rows.where(~number.isin(listed)), len(listed)
+    hot = materialize(hot)
+    inside, outside = (
+        lookup_join(rows.withColumn("_hot", number), hot, "_hot", how).drop("_hot")
+        for how in ("left_semi", "left_anti")
+    )
+    return inside, outside, hot.count()
 
 
 def sum_by_name(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions import ColumnOrName
 from tallyhaul.functions.aggregates import or_zero
-from tallyhaul.operators.grouping import LARGE_GROUP, hot_values, stack
+from tallyhaul.operators.grouping import LARGE_GROUP, MOST_LISTED, split_hot, stack
 from tallyhaul.sources.scratch import materialize
 
 
@@ -66,25 +66,24 @@ def _sliced_with_carry(
     rows = materialize(rows)
     # A small group that shares its hash with a large one is sliced too, which does it no harm.
     group_hash = F.xxhash64(F.lit(0), *keys)
-    large = hot_values(rows, group_hash, large_group if keys else 0)
-    is_large = group_hash.isin(large)
+    large, small, large_groups = split_hot(rows, group_hash, large_group if keys else 0)
 
-    sliced = (
-        rows.where(is_large)
-        .repartitionByRange(*keys, *order)
-        .withColumns({"_group": group_hash, "_slice": F.spark_partition_id()})
+    sliced = large.repartitionByRange(*keys, *order).withColumns(
+        {"_group": group_hash, "_slice": F.spark_partition_id()}
     )
-    if large:
+    if large_groups:
         # The range bounds are sampled anew in every action, so the slices have to be stored.
         sliced = materialize(sliced)
 
     by_slice = Window.partitionBy("_group", *keys).orderBy("_slice")
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     piece = F.struct(*keys, "_slice")
-    # Small enough to broadcast: one row per large group, and one more per shuffle partition.
     carried = (
         sliced.groupBy("_group", *keys, "_slice")
         .agg(*[combine(value).alias(name) for name, value in values.items()])
         .select(piece.alias("_to"), *[combine(name).over(earlier).alias(name) for name in values])
     )
-    return stack(rows.where(~is_large), sliced.join(F.broadcast(carried), piece == F.col("_to")))
+    # It has one row per large group, and one more per shuffle partition.
+    if large_groups <= MOST_LISTED:
+        carried = F.broadcast(carried)
+    return stack(small, sliced.join(carried, piece == F.col("_to")))
