@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.llm.corpus import valid_text
 from tallyhaul.llm.tasks import Batches, Produced, map_batches, portions, tuples
-from tallyhaul.operators.grouping import hot_values, stack
+from tallyhaul.operators.grouping import split_hot, stack
 from tallyhaul.sources.scratch import materialize
 
 # The state before the first turn.
@@ -186,20 +186,16 @@ def _in_slices(turns: DataFrame, turns_per_slice: int) -> DataFrame:
     ranges divides it further, and even exact copies by the partition that they come from.
     """
     stretch = F.call_function("div", "turn", F.lit(turns_per_slice))
-    key = F.xxhash64("conv_id", stretch)
-    crowded = hot_values(turns, key, more_than=turns_per_slice)
+    crowded, others, any_crowded = split_hot(turns, F.xxhash64("conv_id", stretch), turns_per_slice)
 
     def in_part(rows: DataFrame, part: Column) -> DataFrame:
         return rows.withColumn("slice", F.struct(stretch.alias("stretch"), part.alias("part")))
 
-    whole = in_part(turns.where(~key.isin(crowded)), F.lit(0))
-    if not crowded:
+    whole = in_part(others, F.lit(0))
+    if not any_crowded:
         return whole
-    ranged = (
-        turns.where(key.isin(crowded))
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*turns.columns, "origin")
-    )
+    marked = crowded.withColumn("origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(*marked.columns)
     # The range bounds are sampled anew in every action, so the parts have to be stored.
     return stack(whole, materialize(in_part(ranged.drop("origin"), F.spark_partition_id())))
 

@@ -43,8 +43,8 @@ def assign_shards(
 
     A group larger than the capacity gets a shard to itself. The rows with a null group form one
     group, a null or negative size counts as 0, and repeated rows each get a slot. Groups of equal
-    size are placed in the order of their values. All other columns are kept, so select only those
-    that you need. No rows give no rows.
+    size are placed in the order of their values, and rows that tie in `order` get adjacent slots.
+    No rows give no rows. All other columns are kept and shuffled, so pass only those that you need.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -76,7 +77,7 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = scratch_folder(spark, "code")
-        folder.add_file("tallyhaul-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile((folder / "tallyhaul-tasks.zip").path)
+        folder, name = scratch_folder(spark, "code"), f"tallyhaul-{uuid4().hex}.zip"
+        folder.add_file(name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / name).path)
     _supplied.add(spark.sparkContext)
