@@ -5,9 +5,11 @@ through the encoder or decoder of `transducer`.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tallyhaul.llm.tasks import Batches, Produced, map_batches, portions
 from tallyhaul.llm.transducer import ID_TYPE, Decoder, Encoder
 from tallyhaul.llm.vocabulary import Vocabulary
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per input row, its `doc_id` and the `ids` of its whole text. No special tokens are added.
@@ -24,16 +29,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def work(batches: Batches) -> Iterator[Produced]:
-        encoder = Encoder(shared.value)
-        for batch in portions(batches, "text"):
-            encoded = [b"".join(encoder.encode(text)) for text in batch["text"].to_pylist()]
-            starts = np.cumsum([0, *map(len, encoded)]) // ID_TYPE.itemsize
-            ids = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(encoded), ID_TYPE))
-            yield {"doc_id": batch["doc_id"], "ids": ids}
-
-    return map_batches(ids_and_texts(documents), work, "doc_id long, ids array<int>")
+    return map_batches(ids_and_texts(documents), partial(_encode, shared), _ENCODED)
 
 
 def decode_documents(
@@ -45,15 +41,33 @@ def decode_documents(
     text. For `restore_bytes`, see `Decoder`.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(typed, partial(_decode, shared, restore_bytes), _DECODED)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode_documents` of `encode_documents` in one pass, to see what a vocabulary preserves."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Batches) -> Iterator[Produced]:
-        decoder = Decoder(shared.value, restore_bytes)
-        for batch in portions(batches, "ids"):
-            starts = batch["ids"].offsets.to_numpy()
-            ids = batch["ids"].values[starts[0] : starts[-1]].fill_null(-1).to_numpy()
-            each = np.split(ids, starts[1:-1] - starts[0])
-            texts = ["".join(decoder.decode(some)) for some in each]
-            yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
+        return _decode(shared, False, map(pa.record_batch, _encode(shared, batches)))
 
-    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(typed, work, "doc_id long, ids array<int>, text string")
+    return map_batches(ids_and_texts(documents), work, _DECODED)
+
+
+def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[Produced]:
+    encoder = Encoder(vocabulary.value)
+    for batch in portions(batches, "text"):
+        encoded = [b"".join(encoder.encode(text)) for text in batch["text"].to_pylist()]
+        starts = np.cumsum([0, *map(len, encoded)]) // ID_TYPE.itemsize
+        ids = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(encoded), ID_TYPE))
+        yield {"doc_id": batch["doc_id"], "ids": ids}
+
+
+def _decode(vocabulary: Broadcast, restore_bytes: bool, batches: Batches) -> Iterator[Produced]:
+    decoder = Decoder(vocabulary.value, restore_bytes)
+    for batch in portions(batches, "ids"):
+        starts = batch["ids"].offsets.to_numpy()
+        ids = batch["ids"].values[starts[0] : starts[-1]].fill_null(-1).to_numpy()
+        texts = ["".join(decoder.decode(own)) for own in np.split(ids, starts[1:-1] - starts[0])]
+        yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}

@@ -121,9 +121,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both the ids and the decoded text."""
-    vocabulary = _vocabulary(tokenizer)
-    encoded = bpe.encode_documents(read_table(spark, source, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, source, "documents"), _vocabulary(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
