@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DOCUMENT_KEY = "document struct<doc_id: long, variant: long>"
+DOCUMENT_KEY = "struct<doc_id: long, variant: long>"
 
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
@@ -48,7 +48,9 @@ def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
 
     Of rows that repeat both an id and its text, one stays, and always the same one.
     """
-    rows = documents.select(document_key(), F.struct("*").alias("row"))
+    # Were the keys' types to differ, even in what may be null, the join would shuffle again.
+    key = document_key().cast(DOCUMENT_KEY).alias("document")
+    rows = documents.select(key, F.struct("*").alias("row"))
     other_values = F.col("row").withField("text", F.col("row.text").isNull()).cast("string")
     # Spark applies the limit on the row number before the shuffle too, and the join reuses it.
     repeats = Window.partitionBy("document").orderBy(other_values)

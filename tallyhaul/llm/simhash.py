@@ -104,7 +104,7 @@ def fingerprints(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFram
             yield {"document": batch["document"], "fingerprint": prints}
 
     texts = documents.select(document_key(), utf8("text"))
-    return map_batches(texts, work, f"{DOCUMENT_KEY}, fingerprint long")
+    return map_batches(texts, work, f"document {DOCUMENT_KEY}, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
