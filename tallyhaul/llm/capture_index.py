@@ -7,7 +7,7 @@ one URL at one time can be divided.
 
 Runs travel in pages. A run's next page is needed just when the last key of the page before has
 been merged, so Spark delivers the pages in the order of those keys, and a task never holds more
-than one page per run.
+than one page per run. Where there are too many runs for that, earlier passes merge groups of them.
 """
 
 import os
@@ -27,7 +27,7 @@ from tallyhaul.llm.loser_tree import merge_runs
 from tallyhaul.llm.tasks import Batches, Produced, map_batches, tuples
 from tallyhaul.llm.warc import CAPTURE, archive_files, captures_by_archive
 from tallyhaul.operators.joins import lookup_join
-from tallyhaul.sources.scratch import materialize
+from tallyhaul.sources.scratch import Stages
 
 _ENTRY = f"sort_key string, {CAPTURE}"
 _PAGES = f"part int, after string, continues boolean, entries array<struct<{_ENTRY}>>"
@@ -68,20 +68,30 @@ def url_key(url: str) -> str:
 
 
 def index_captures(
-    spark: SparkSession, path: str | os.PathLike, captures_per_part: int = 200_000
+    spark: SparkSession,
+    path: str | os.PathLike,
+    captures_per_part: int = 200_000,
+    fan_in: int = 1024,
 ) -> DataFrame:
     """The captures of a folder's archives, ordered by (`part`, `position`).
 
     Each has its `url_key`, its 14-digit `timestamp` and the columns of CAPTURE. Ties in both are
-    ordered by archive and offset. No archives give no rows.
+    ordered by archive and offset. No archives give no rows. A task merges about `fan_in` runs at
+    most, which has no effect on the order.
     """
-    runs = materialize(map_batches(archive_files(spark, path), _sorted_runs, _ENTRY))
-    dividers = spark.sparkContext.broadcast(_dividers(runs, captures_per_part))
-    pages = map_batches(runs, lambda batches: _pages(dividers.value, batches), _PAGES)
-    as_needed = pages.repartitionById(len(dividers.value) + 1, "part").sortWithinPartitions(
-        "part", F.asc_nulls_first("after")
-    )
-    merged = map_batches(as_needed, _merge_parts, f"part int, position long, {_ENTRY}")
+    if fan_in < 2:
+        raise ValueError("a merge takes at least two runs")
+    passes = Stages()
+    runs = passes.advance(map_batches(archive_files(spark, path), _sorted_runs, _ENTRY))
+    captures, archives = runs.agg(F.count("*"), F.approx_count_distinct("archive")).first()
+    dividers = _dividers(runs, captures, captures_per_part)
+    groups = archives
+    while groups > fan_in:
+        # With powers of two, each group of one pass lies whole within a group of the next.
+        groups = 2 ** ((groups - 1) // fan_in).bit_length()
+        merged = _merge_pass(runs, groups, dividers[groups - 1 :: groups])
+        runs = passes.advance(merged.drop("part", "position"))
+    merged = _merge_pass(runs, 1, dividers)
     key = F.split("sort_key", " ")
     return merged.withColumns({"url_key": key[0], "timestamp": key[1]}).drop("sort_key")
 
@@ -116,9 +126,8 @@ def _sorted_runs(files: Batches) -> Iterator[Produced]:
         yield sorted(run)
 
 
-def _dividers(runs: DataFrame, captures_per_part: int) -> list[str]:
+def _dividers(runs: DataFrame, total: int, captures_per_part: int) -> list[str]:
     """The keys at which the parts after the first begin, from a sample of bounded size."""
-    total = runs.count()
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = min(max(tasks, -(-total // captures_per_part)), _MOST_PARTS)
     one_in = max(1, total // (parts * _SAMPLES_PER_PART))
@@ -128,18 +137,29 @@ def _dividers(runs: DataFrame, captures_per_part: int) -> list[str]:
     return sorted(key for (key,) in keys)[step::step]
 
 
+def _merge_pass(runs: DataFrame, groups: int, dividers: list[str]) -> DataFrame:
+    """Deal the runs into groups, and merge each group into one run that has a task per part."""
+    shared, parts = runs.sparkSession.sparkContext.broadcast(dividers), len(dividers) + 1
+    dealt = runs.select(F.pmod(F.xxhash64("archive"), F.lit(groups)) * parts, "*")
+    pages = map_batches(dealt, lambda batches: _pages(shared.value, batches), _PAGES)
+    as_needed = pages.repartitionById(groups * parts, "part").sortWithinPartitions(
+        "part", F.asc_nulls_first("after")
+    )
+    return map_batches(as_needed, _merge_parts, f"part int, position long, {_ENTRY}")
+
+
 def _pages(dividers: list[str], batches: Batches) -> Iterator[Produced]:
     """Cut the runs into pages. Every rising stretch within a part is taken as a run."""
     page, part, after = [], 0, None
     for batch in batches:
         closed = []
-        for entry in tuples(batch):
-            own_part = bisect_right(dividers, entry[0])
+        for first_part, *entry in tuples(batch):
+            own_part = first_part + bisect_right(dividers, entry[0])
             continues = bool(page) and own_part == part and page[-1][0] < entry[0]
             if page and (not continues or len(page) == _PAGE_ENTRIES):
                 closed.append((part, after, continues, page))
                 page, after = [], page[-1][0] if continues else None
-            page.append(entry)
+            page.append(tuple(entry))
             part = own_part
         yield closed
     yield [(part, after, False, page)]

@@ -74,7 +74,10 @@ def test_archives_are_plain_gzip_and_each_record_stands_at_its_offset(spark, arc
         assert len(rest) == int(re.search(rb"Content-Length: (\d+)", header)[1]) + 4
 
 
-def test_the_merge_orders_all_captures_and_divides_a_hot_url(spark, archives, configure):
+@pytest.mark.parametrize(("fan_in", "passes"), [(1024, 1), (2, 3)])
+def test_the_merge_orders_all_captures_and_divides_a_hot_url(
+    spark, archives, configure, written, fan_in, passes
+):
     configure({"spark.sql.shuffle.partitions": "1"})
     rng, start = random.Random(2), datetime(2017, 11, 5, tzinfo=UTC)
     urls = ["https://www.hot.example/", *[f"http://s{n}.example/{n % 7}" for n in range(99)]]
@@ -82,7 +85,8 @@ def test_the_merge_orders_all_captures_and_divides_a_hot_url(spark, archives, co
         (n, rng.choice(urls[: 1 + n % 2 * 99]), f"{n}", start + timedelta(hours=rng.randrange(9)))
         for n in range(6000)
     ]
-    index = materialize(index_captures(spark, archives(rows, archive_bytes=400_000), 2000))
+    index = materialize(index_captures(spark, archives(rows, archive_bytes=400_000), 2000, fan_in))
+    assert sum("sort_key" in stored.columns for stored in written) == passes
     merged = index.orderBy("part", "position").collect()
     assert merged == sorted(merged, key=lambda r: (r.url_key, r.timestamp, r.archive, r.offset))
     assert sorted(row.page_id for row in merged) == list(range(6000))
