@@ -55,8 +55,8 @@ def bag(rows):
 def run_sql(folder, statement):
     """The columns' types by name, and the rows, that DuckDB gives on a folder's tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(statement)
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return dict(zip(result.columns, kinds)), result.fetchall()
