@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.corpus import valid_text
-from tallyhaul.llm.tasks import Batches, Produced, map_batches, portions, tuples
+from tallyhaul.llm.tasks import Batches, Produced, bundles, map_batches, portions, tuples
 from tallyhaul.operators.grouping import split_hot, stack
 from tallyhaul.sources.scratch import materialize
 
@@ -30,6 +30,12 @@ START = None
 _ESCAPE = "\\"
 _ESCAPED = re.compile(r"\\([0-9])")
 _CONVERSATIONS_AT_ONCE = 4096
+_CHARACTERS_AT_ONCE = 2**20
+
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, faults long"
+)
 
 _TURN_ORDER = {
     START: ("system", "user"),
@@ -118,8 +124,9 @@ def format_turns(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, one result row for each.
 
-    Returns `conv_id`, the `position` from 0, `role`, `segments`, and the `fault` that the state
-    machine found, or null. A conversation's text is its segments in the order of position.
+    Returns `conv_id`, the `position` from 0, whether the turn `is_last`, `role`, `segments`, and
+    the `fault` that the state machine found, or null. A conversation's text is its segments in the
+    order of position.
 
     A null role or text is empty. Rows with the same turn are ordered by role and text, those with
     a null turn come last, and repeated rows are all kept. The rows with a null `conv_id` form one
@@ -136,12 +143,12 @@ def format_turns(
         stack(sliced, _hand_overs(sliced))
         .repartition("conv_id", "slice")
         .sortWithinPartitions("conv_id", "slice", "turn", "role", "text")
-        .select("conv_id", "slice", "role", "text", "turns_before")
+        .select("conv_id", "slice", "role", "text", "hand_over")
     )
     return map_batches(
         ordered,
         partial(_run_machine, template),
-        "conv_id long, position long, role string, "
+        "conv_id long, position long, is_last boolean, role string, "
         "segments array<struct<text: string, loss: boolean>>, fault string",
     )
 
@@ -160,23 +167,22 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     `n_turns` and `turns_sha256` cover the parsed turns, each as role, line feed, text, line feed.
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss. `formatted_chars` is the
-    length of all segments, and `faults` the number of turns out of order. A digest can only be
-    taken in sequence, so one task reads a conversation, but holds just one turn of it at a time.
-    """
+    length of all segments, and `faults` the number of turns out of order.
 
-    def work(batches: Batches) -> Iterator[Produced]:
-        conversations = groupby((row for batch in batches for row in tuples(batch)), itemgetter(0))
-        digests = ((conv_id, *_digests(template, rows)) for conv_id, rows in conversations)
-        while some := list(islice(digests, _CONVERSATIONS_AT_ONCE)):
-            yield some
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return map_batches(
-        ordered.select("conv_id", "segments.text", "segments.loss", "fault"),
-        work,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, faults long",
+    The rows may come in any order. A conversation that arrives in one piece, as nearly all do from
+    `format_turns`, is digested on the spot, and only the turns of the others are shuffled. A digest
+    can only be taken in sequence, so one task then reads such a conversation, a batch at a time.
+    """
+    partly_read = map_batches(
+        formatted.select(
+            "conv_id", "position", "is_last", "segments.text", "segments.loss", "fault"
+        ),
+        partial(_digest_whole, template),
+        f"conv_id long, position long, digests struct<{_DIGESTS}>, "
+        "texts array<string>, losses array<boolean>, fault string",
     )
+    ordered = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return map_batches(ordered, partial(_digest_rest, template), f"conv_id long, {_DIGESTS}")
 
 
 def _in_slices(turns: DataFrame, turns_per_slice: int) -> DataFrame:
@@ -201,37 +207,71 @@ def _in_slices(turns: DataFrame, turns_per_slice: int) -> DataFrame:
 
 
 def _hand_overs(sliced: DataFrame) -> DataFrame:
-    """For each slice but a conversation's first, the `turns_before` it and their last `role`."""
+    """For each slice of a divided conversation, a `hand_over` that says what lies outside it."""
     slices = sliced.groupBy("conv_id", "slice").agg(
         F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("role")
     )
     in_order = Window.partitionBy("conv_id").orderBy("slice")
-    before = F.sum("turns").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return slices.select(
-        "conv_id", "slice", F.lag("role").over(in_order).alias("role"), before.alias("turns_before")
-    ).where(F.col("turns_before").isNotNull())
+    hand_over = F.struct(
+        F.lag("role").over(in_order).alias("state"),
+        (F.sum("turns").over(in_order) - F.col("turns")).alias("position"),
+        F.lead("turns").over(in_order).isNotNull().alias("continues"),
+    )
+    is_divided = (F.col("hand_over.position") > 0) | F.col("hand_over.continues")
+    return slices.select("conv_id", "slice", hand_over.alias("hand_over")).where(is_divided)
 
 
 def _run_machine(template: ChatTemplate, batches: Batches) -> Iterator[Produced]:
-    current, state, position = None, START, 0
-    for batch in portions(batches, "text"):
-        formatted = []
-        for conv_id, own_slice, role, text, turns_before in tuples(batch):
-            if (conv_id, own_slice) != current:
-                current, state, position = (conv_id, own_slice), START, 0
-            if turns_before:
-                state, position = role, turns_before
-                continue
-            state, fault = template.step(state, role)
-            formatted.append((conv_id, position, role, template.segments(role, text), fault))
-            position += 1
-        yield formatted
+    rows = chain.from_iterable(map(tuples, portions(batches, "text")))
+    slices = (_format_slice(template, own) for _, own in groupby(rows, itemgetter(0, 1)))
+
+    def characters(turn: tuple) -> int:
+        *_, segments, _ = turn
+        return sum(len(segment.text) for segment in segments)
+
+    return bundles(chain.from_iterable(slices), _CHARACTERS_AT_ONCE, characters)
+
+
+def _format_slice(template: ChatTemplate, rows: Iterable[tuple]) -> Iterator[tuple]:
+    state, position, continues = START, 0, False
+    for (conv_id, _, role, text, hand_over), following in pairwise(chain(rows, [None])):
+        if hand_over:
+            state, position, continues = hand_over.values()
+            continue
+        state, fault = template.step(state, role)
+        is_last = following is None and not continues
+        yield conv_id, position, is_last, role, template.segments(role, text), fault
+        position += 1
+
+
+def _digest_whole(template: ChatTemplate, batches: Batches) -> Iterator[Produced]:
+    """Replace by its digests each conversation that a batch holds in order from first to last."""
+    for batch in batches:
+        read = []
+        for conv_id, adjacent in groupby(tuples(batch), itemgetter(0)):
+            _, positions, ends, *_ = zip(*(rows := list(adjacent)))
+            if ends[-1] and positions == tuple(range(len(rows))):
+                read.append((conv_id, None, _digests(template, rows), None, None, None))
+            else:
+                read += [(conv_id, position, None, *turn) for _, position, _, *turn in rows]
+        yield read
+
+
+def _digest_rest(template: ChatTemplate, batches: Batches) -> Iterator[Produced]:
+    def digests_of(rows: Iterator[tuple]) -> Iterable:
+        _, _, taken, *_ = first = next(rows)
+        return taken.values() if taken else _digests(template, chain([first], rows))
+
+    conversations = groupby(chain.from_iterable(map(tuples, batches)), itemgetter(0))
+    digests = ((conv_id, *digests_of(rows)) for conv_id, rows in conversations)
+    while some := list(islice(digests, _CONVERSATIONS_AT_ONCE)):
+        yield some
 
 
 def _digests(template: ChatTemplate, rows: Iterable[tuple]) -> tuple:
     spoken, learned = hashlib.sha256(), hashlib.sha256()
     turns = learned_chars = all_chars = faults = 0
-    for _, texts, losses, fault in rows:
+    for *_, texts, losses, fault in rows:
         for role, text in template.parse(formatted := "".join(texts)):
             spoken.update(f"{role}\n{text}\n".encode())
             turns += 1

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -61,6 +62,19 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, limit: int = _PORTI
             start = stop
 
 
+def bundles(items: Iterable, limit: int, size: Callable[[Any], int] = len) -> Iterator[list]:
+    """The items in lists, each closed as soon as its sizes reach the limit."""
+    bundle, total = [], 0
+    for item in items:
+        bundle.append(item)
+        total += size(item)
+        if total >= limit:
+            yield bundle
+            bundle, total = [], 0
+    if bundle:
+        yield bundle
+
+
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch as Python values."""
     return zip(*[column.to_pylist() for column in batch.columns])

@@ -6,10 +6,10 @@ reaches, and a task that fails or runs twice leaves nothing behind.
 
 import os
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from gzip import compress
-from typing import Any, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.corpus import utf8
-from tallyhaul.llm.tasks import Batches, Produced, map_batches, portions, tuples
+from tallyhaul.llm.tasks import Batches, Produced, bundles, map_batches, portions, tuples
 from tallyhaul.llm.warc_format import payload_digest, read_records, write_record
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.sources.folders import Folder
@@ -95,7 +95,7 @@ def read_archives(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     def work(batches: Batches) -> Iterator[Produced]:
         for captures in captures_by_archive(batches):
             rows = ((*capture, payload) for capture, payload in captures)
-            yield from _bundles(rows, _PAYLOAD_BYTES_AT_ONCE, size=lambda row: len(row[-1]))
+            yield from bundles(rows, _PAYLOAD_BYTES_AT_ONCE, size=lambda row: len(row[-1]))
 
     return map_batches(archive_files(spark, path), work, f"{CAPTURE}, payload binary")
 
@@ -139,23 +139,10 @@ def _with_originals(pages: DataFrame, fetched_at: str | None, min_revisit_bytes:
 
 def _archives(archive_bytes: int, level: int, batches: Batches) -> Iterator[Produced]:
     rows = (row for batch in portions(batches, "html") for row in tuples(batch))
-    for records in _bundles((_record(*row, level) for row in rows), archive_bytes):
+    for records in bundles((_record(*row, level) for row in rows), archive_bytes):
         yield {"content": [b"".join([*records, _EMPTY_MEMBER[:-1]])]}
 
 
-def _bundles(items: Iterable, limit: int, size: Callable[[Any], int] = len) -> Iterator[list]:
-    """The items in lists, each closed as soon as its sizes reach the limit."""
-    bundle, total = [], 0
-    for item in items:
-        bundle.append(item)
-        total += size(item)
-        if total >= limit:
-            yield bundle
-            bundle, total = [], 0
-    if bundle:
-        yield bundle
-
-
 def _record(page: dict, payload: bytes, original: dict | None, level: int) -> bytes:
     digest = payload_digest(payload)
     fields = {

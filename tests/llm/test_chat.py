@@ -17,6 +17,7 @@ PARTS = ["<turn>", "</turn>", "</", "turn>", "\\", "0", "2", "\n", "#", " ", ":"
 HOSTILE = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"])).map("".join)
 
 
+# All chat turns in this file are made up for the tests.
 @pytest.fixture
 def turns(spark):
     return lambda rows: table(spark, rows, "conv_id long, turn long, role string, text string")
@@ -79,6 +80,27 @@ def test_odd_rows_are_all_read_back_in_their_defined_order(turns):
     assert found.faults == 5
 
 
+@pytest.mark.parametrize("turns_per_slice", [3, 4096])
+def test_only_a_conversations_final_turn_is_last(turns, turns_per_slice):
+    rows = [(length, at, "user", "") for length in (1, 3, 4, 9) for at in range(length)]
+    formatted = format_turns(turns(rows), turns_per_slice=turns_per_slice)
+    last = formatted.where("is_last").select("conv_id", "position")
+    assert bag(last) == bag([(1, 0), (3, 2), (4, 3), (9, 8)])
+
+
+def test_digests_do_not_depend_on_how_the_formatted_turns_arrive(turns, configure):
+    roles, lengths = ["user", "assistant"], range(1, 12)
+    rows = [(n, at, roles[at % 2], f"{n}.{at}") for n in lengths for at in range(n)]
+    expected = [
+        (n, n, digest("".join(f"{roles[at % 2]}\n{n}.{at}\n" for at in range(n)))) for n in lengths
+    ]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    formatted = format_turns(turns(rows), turns_per_slice=8)
+    ends_in_place = formatted.orderBy("conv_id", formatted.position > 0, "is_last", "role")
+    for arrived in formatted, formatted.repartition(3), ends_in_place:
+        assert bag(read_back(arrived).select("conv_id", "n_turns", "turns_sha256")) == bag(expected)
+
+
 def test_no_turns_give_no_conversations(turns):
     assert read_back(format_turns(turns([]))).isEmpty()
 
