@@ -16,6 +16,9 @@ NO_NODE = -1
 _ENTRY_POINTS = 16
 _INSERTED_AT_ONCE = 256
 
+# So many vector components stay in the processor's cache from one operation to the next.
+_CACHED_VALUES = 2**15
+
 # A place in a beam is one integer that sorts by distance: from the top, the 32 bits of the
 # distance, the node, and a last bit that is set once the node's edges have been followed.
 _EMPTY_PLACE = np.iinfo(np.int64).max
@@ -104,12 +107,10 @@ def _search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray,
         flags = (first_flag[active, None] + proposed).ravel()
         new = np.flatnonzero(unseen.take(flags))
         unseen[flags.take(new)] = False
-        nodes, asking = proposed.take(new), active.take(new // proposed.shape[1])
-        offsets = graph.vectors.take(nodes, 0)
-        offsets -= queries.take(asking, 0)
-        places = np.full(proposed.shape, _EMPTY_PLACE)
-        places.put(new, _squared(offsets).view(np.int32).astype(np.int64) << 32 | nodes << 1)
-        best = np.sort(np.hstack([beams[active], places]))[:, :width]
+        nodes, row = proposed.take(new), new // proposed.shape[1]
+        distances = _distances(graph.vectors, nodes, queries[active], row)
+        places = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
+        best = _admitted(beams[active], row, places)
 
         nearest_open = np.arange(len(active)), (best & 1).argmin(axis=1)
         current = best[nearest_open]
@@ -121,6 +122,31 @@ def _search(graph: Graph, queries: np.ndarray, width: int) -> tuple[np.ndarray,
     return _nodes_of(beams), np.column_stack(visited)
 
 
+def _distances(
+    vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
+    """From each of the nodes to the query that is asking for it."""
+    distances, step = np.empty(len(nodes), np.float32), _CACHED_VALUES // vectors.shape[1] + 1
+    for start in range(0, len(nodes), step):
+        some = slice(start, start + step)
+        offsets = vectors.take(nodes[some], 0)
+        offsets -= queries.take(asking[some], 0)
+        distances[some] = _squared(offsets)
+    return distances
+
+
+def _admitted(beams: np.ndarray, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The beams after taking in places, given by rising row. Few beat a beam's worst."""
+    better = np.flatnonzero(places < beams[:, -1].take(row))
+    counts = np.bincount(row.take(better), minlength=len(beams))
+    arrivals = np.full((len(beams), counts.max()), _EMPTY_PLACE)
+    arrivals[np.arange(counts.max()) < counts[:, None]] = places.take(better)
+    merged = np.concatenate([beams, arrivals], axis=1)
+    # A stable sort merges into the part that is in order already.
+    merged.sort(kind="stable")
+    return merged[:, : beams.shape[1]]
+
+
 def _nodes_of(places: np.ndarray) -> np.ndarray:
     """The low half of an empty place is all ones, which reads as NO_NODE."""
     return places.astype(np.int32) >> 1
