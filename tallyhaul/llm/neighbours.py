@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.llm.pruned_graph import NO_NODE, Graph, GraphShape, beam_search, build_graph
 from tallyhaul.llm.tasks import Batches, Produced, map_batches, supply_library
+from tallyhaul.operators.grouping import split_hot, stack
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ _QUERIES_PER_BLOCK = 256
 
 # The ids of node n, in rising order, are ids[starts[n]:starts[n + 1]]. Matrices are stored flat.
 _INDEX = (
-    "dimensions int, shard long, vectors array<double>, edges array<int>, entries array<long>, "
+    "dimensions int, shard long, vectors {vector_type}, edges array<int>, entries array<long>, "
     "starts array<long>, ids array<long>"
 )
 
@@ -40,16 +41,18 @@ def build_index(
 ) -> DataFrame:
     """One row per shard of about `shard_size` vectors at most. Store it to search it repeatedly.
 
-    Equal vectors in a shard are one node, which keeps all their ids.
+    Vectors are stored in their own precision. Equal ones in a shard are one node, which keeps all
+    their ids.
     """
     supply_library(embeddings.sparkSession)
 
     def build(rows: pa.Table) -> pa.Table:
         ids = rows["vec_id"].to_numpy()
         matrix = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(ids), -1)
-        vectors, node = np.unique(matrix.astype(np.float64), axis=0, return_inverse=True)
+        vectors, node = np.unique(matrix, axis=0, return_inverse=True)
         arrays = {
-            **build_graph(vectors, shape)._asdict(),
+            **build_graph(vectors.astype(np.float64), shape)._asdict(),
+            "vectors": vectors,
             "starts": np.append(0, np.cumsum(np.bincount(node))),
             "ids": ids[np.lexsort([ids, node])],
         }
@@ -59,7 +62,8 @@ def build_index(
         return shard
 
     dealt = _dealt(embeddings, "shard", shard_size)
-    return dealt.groupBy("dimensions", "shard").applyInArrow(build, _INDEX)
+    schema = _INDEX.format(vector_type=dict(dealt.dtypes)["embedding"])
+    return dealt.groupBy("dimensions", "shard").applyInArrow(build, schema)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 96) -> DataFrame:
@@ -91,14 +95,15 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10, beam: int
 
 def _dealt(embeddings: DataFrame, part: str, size: int) -> DataFrame:
     """The usable vectors with their `dimensions`, dealt into parts of about `size` at most."""
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_nonzero = F.exists("embedding", lambda value: value != 0)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna()
     dimensions = F.size("embedding").alias("dimensions")
-    parts = materialize(usable.groupBy(dimensions).agg(F.ceil(F.count("*") / size).alias("parts")))
-    single = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min("embedding").alias("embedding")
-    )
+    parts = materialize(rows.groupBy(dimensions).agg(F.ceil(F.count("*") / size).alias("parts")))
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
+    # Counting the ids alone spares the vectors of all ids that occur once a shuffle.
+    repeated, once, _ = split_hot(rows, F.col("vec_id"), more_than=1)
+    smallest = F.min("embedding").alias("embedding")
+    single = stack(once.where(is_usable), repeated.where(is_usable).groupBy("vec_id").agg(smallest))
     own_part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias(part)
     sized = lookup_join(single.select("*", dimensions), parts, "dimensions")
     return sized.select("dimensions", own_part, "vec_id", "embedding")
@@ -127,7 +132,7 @@ def _visit(find: _Finder, k: int, batches: Batches) -> Iterator[Produced]:
             vectors, edges, entries, starts, ids = (
                 visit[name].values.to_numpy() for name in (*Graph._fields, "starts", "ids")
             )
-            nodes = len(starts) - 1
+            nodes, vectors = len(starts) - 1, vectors.astype(np.float64)
             graph = Graph(vectors.reshape(nodes, -1), edges.reshape(nodes, -1), entries)
             query_ids, points = visit["queries"].values.flatten()
             points = points.flatten().to_numpy().astype(np.float64).reshape(len(query_ids), -1)

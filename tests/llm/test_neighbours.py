@@ -81,5 +81,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(embed
     assert bag(found) == bag([(1, 1, 2, 4.0), (1, 2, 3, 2.0**100)])
 
 
+def test_double_precision_vectors_keep_their_digits(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [1.0 + 2**-40, 0.0]), (3, [1.0 + 2**-45, 0.0])]
+    rows = table(spark, vectors, "vec_id long, embedding array<double>")
+    found = search_index(build_index(rows), rows.where("vec_id = 1"))
+    assert bag(found) == bag([(1, 1, 3, 2**-45), (1, 2, 2, 2**-40)])
+
+
 def test_an_empty_index_finds_nothing(embeddings):
     assert search_index(build_index(embeddings([])), embeddings([(1, [1.0])])).isEmpty()
