@@ -6,14 +6,16 @@ in full, with exclusive-or and a bit count.
 
 So that the tile pairs grow with the corpus and not with its square, tiles are formed within cells.
 Fingerprints within the radius agree entirely in one of radius + 1 bands, so sharing them out by
-the leading bits of each band loses no link. Links are reduced to stars before they leave a task.
+the leading bits of each band loses no link. Where one band has too few bits for the corpus, there
+are more bands, and every choice of all but `radius` of them gives a table of cells (Manku, Jain
+and Das Sarma, 2007). Links are reduced to stars before they leave a task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -126,6 +128,33 @@ def tile_pairs(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return wanted.join(partners, ["cell", "ones", "slice"])
 
 
+def cells_of(radius: int, cells_per_table: float) -> Column:
+    """A `fingerprint`'s cell in each table. Any two within the radius share at least one cell.
+
+    More bands give longer keys but also more tables. Their number is the one that costs the fewest
+    comparisons, and has no effect on results.
+    """
+    wanted_bits = math.ceil(math.log2(max(cells_per_table, 2)))
+
+    def comparisons(bands: int) -> int:
+        lacking_bits = max(0, wanted_bits - _BITS // bands * (bands - radius))
+        return math.comb(bands, radius) * 2**lacking_bits
+
+    bands = min(range(radius + 1, _BITS + 1), key=comparisons)
+    band_bits, agreeing = _BITS // bands, bands - radius
+    used_bits = min(band_bits, math.ceil(wanted_bits / agreeing))
+
+    def leading(band: int) -> Column:
+        shifted = F.shiftrightunsigned("fingerprint", (band + 1) * band_bits - used_bits)
+        return shifted.bitwiseAND(2**used_bits - 1)
+
+    keys = [
+        sum(leading(band) * 2 ** (place * used_bits) for place, band in enumerate(chosen))
+        for chosen in combinations(range(bands), agreeing)
+    ]
+    return F.array(*[key * len(keys) + table for table, key in enumerate(keys)])
+
+
 def _with_roots(documents: DataFrame, simhash: SimHash) -> DataFrame:
     """Each row's `document`, `doc_id` and `fingerprint`, and its group's smallest one as `root`."""
     prints = materialize(fingerprints(documents, simhash))
@@ -137,7 +166,7 @@ def _with_roots(documents: DataFrame, simhash: SimHash) -> DataFrame:
 
 def _tiles(prints: DataFrame, simhash: SimHash) -> DataFrame:
     """The distinct fingerprints by cell and bit count, in as many slices as a cell needs."""
-    cells = _cells(simhash.radius + 1, prints.count() / (simhash.tile_size * _TILES_PER_CELL))
+    cells = cells_of(simhash.radius, prints.count() / (simhash.tile_size * _TILES_PER_CELL))
     distinct = prints.select("fingerprint").distinct()
     placed = distinct.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(cells).alias("cell")
@@ -152,19 +181,6 @@ def _tiles(prints: DataFrame, simhash: SimHash) -> DataFrame:
     )
 
 
-def _cells(bands: int, cells_per_band: float) -> Column:
-    """A fingerprint's cell in each band."""
-    band_bits = min(_BITS // bands, _BITS // 2)
-    used_bits = min(band_bits, math.ceil(math.log2(max(cells_per_band, 2))))
-    leading = [
-        F.shiftrightunsigned("fingerprint", (band + 1) * band_bits - used_bits)
-        for band in range(bands)
-    ]
-    return F.array(
-        *[bits.bitwiseAND(2**used_bits - 1) * bands + band for band, bits in enumerate(leading)]
-    )
-
-
 def _compare_tiles(radius: int, batches: Batches) -> Iterator[Produced]:
     found, held = [], 0
     for batch in batches:

@@ -66,6 +66,22 @@ def test_tiles_lose_no_link(spark, many_tasks, radius, tile_size):
     assert components(prints, links.collect()) == plain_components(prints, radius)
 
 
+@pytest.mark.parametrize(("cells", "tables"), [(2**16, 4), (2**22, 10), (2**30, 20)])
+def test_the_cells_of_a_huge_corpus_lose_no_link(spark, monkeypatch, cells, tables):
+    prints, as_if_huge = walked_fingerprints([3, 3, 4]), simhash.cells_of(3, cells)
+    monkeypatch.setattr(simhash, "cells_of", lambda *_: as_if_huge)
+    rows = table(spark, zip(prints), "fingerprint long")
+    assert rows.select(F.size(as_if_huge)).first()[0] == tables
+    links = simhash.fingerprint_links(rows)
+    assert components(prints, links.collect()) == plain_components(prints, 3)
+
+
+def test_there_can_be_more_cells_than_one_band_has_values(spark):
+    prints = spark.range(2**18).select(F.xxhash64("id").alias("fingerprint"))
+    cells = prints.select(F.posexplode(simhash.cells_of(3, 2**24))).distinct()
+    assert cells.groupBy("pos").count().agg(F.min("count")).first()[0] > 0.98 * 2**18
+
+
 def test_tiles_stay_small_and_meet_only_within_the_radius(spark):
     rows = table(spark, zip(walked_fingerprints([9])), "fingerprint long")
     pairs = simhash.tile_pairs(rows, SimHash(tile_size=8))
