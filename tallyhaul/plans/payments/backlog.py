@@ -16,7 +16,7 @@ from tallyhaul.plans.payments import feed
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.ledger import live_postings
 from tallyhaul.sources.catalog import Source, Tables
-from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.scratch import Output, materialize, output_folder
 from tallyhaul.sources.stored import publish
 
 # How far an id has come. The furthest stage that any of its rows or postings reaches is the id's.
@@ -44,17 +44,26 @@ def clean_ids(payments: DataFrame, rules: FeedRules) -> DataFrame:
 
 
 def pending_rows(
-    payments: DataFrame, postings: DataFrame, rules: FeedRules, sent: DataFrame | None = None
+    payments: DataFrame,
+    postings: DataFrame,
+    rules: FeedRules,
+    sent: DataFrame | None = None,
+    *,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """The readable rows of the pending ids, with their folded source account as `account_key`.
 
-    The ids in `sent` are on their way to the ledger, and count as posted.
+    The ids in `sent` are on their way to the ledger, and count as posted. With `among`, only the
+    rows of its ids are returned; their repeats are still looked for in the whole feed.
     """
     posted = live_postings(postings, rules.dealer).select("transaction_id")
     if sent is not None:
         posted = posted.union(sent.select("transaction_id"))
     stages = _furthest_stage({_CLEAN: clean_ids(payments, rules), _POSTED: posted})
     pending_ids = stages.where(F.col("stage") == _CLEAN)
+    if among is not None:
+        # Once stored, the ids have a known size, and if they are few the feed is not shuffled.
+        pending_ids = materialize(lookup_join(pending_ids, among, "transaction_id", "left_semi"))
     readable = payments.where(feed.is_readable())
     rows = lookup_join(readable, pending_ids, "transaction_id", "left_semi")
     return rows.withColumn("account_key", folded("source_account"))
@@ -73,9 +82,9 @@ def only_mapped(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(keyed, loans, "account_key", "left_semi").drop("account_key")
 
 
-def mapped_backlog(tables: Tables, rules: FeedRules) -> DataFrame:
-    """All pending rows, each once per mapping of its loan."""
-    pending = pending_rows(tables.payments, tables.postings, rules)
+def mapped_backlog(tables: Tables, rules: FeedRules, among: DataFrame | None = None) -> DataFrame:
+    """All pending rows, or those of the ids in `among`, each once per mapping of its loan."""
+    pending = pending_rows(tables.payments, tables.postings, rules, among=among)
     return with_account_numbers(pending, tables.accounts)
 
 

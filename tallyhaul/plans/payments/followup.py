@@ -97,15 +97,16 @@ def upload_acknowledgement_match(
 
     is_rejected = F.col("status") == "rejected"
     still_owed = F.bool_or(is_rejected) & ~F.bool_or("accepted")
-    owed = statuses.groupBy("reference").agg(still_owed.alias("owed")).where("owed")
-    pending = upload_records(mapped_backlog(tables, rules), rules.scale, payees)
-    records = materialize(lookup_join(pending, owed, "reference", "left_semi"))
+    per_payment = statuses.groupBy(F.col("reference").alias("transaction_id"))
+    owed = materialize(per_payment.agg(still_owed.alias("owed")).where("owed").drop("owed"))
+    records = materialize(upload_records(mapped_backlog(tables, rules, owed), rules.scale, payees))
     _resend(records, UploadRegister(folder / "resends"))
 
-    resent = records.groupBy("reference", F.lit("rejected").alias("status")).agg(
+    resent = records.groupBy("reference").agg(
         F.count("*").alias("records"), F.sum("amount").alias("amount")
     )
-    return lookup_join(statuses, resent, ["reference", "status"], "left").select(
+    rejected = lookup_join(statuses.where(is_rejected), resent, "reference", "left")
+    return stack(rejected, statuses.where(~is_rejected)).select(
         *statuses.columns,
         or_zero("records").alias("resend_records"),
         as_total(or_zero("amount"), rules.scale).alias("resend_amount"),
