@@ -48,14 +48,18 @@ def sent_payment_corrections(
     register = submit_runs(tables, folder, cutoffs, rules, payees)
     arrivals = F.lit([run["last_arrival"] for run in register.runs()]).cast("array<timestamp_ntz>")
     was_seen = F.col("loaded_at") <= arrivals[F.col("run_number") - 1]
-    readable = tables.payments.where(feed.is_readable()).drop("txn_code", "memo")
     amount = upload_amount(rules.scale)
 
-    unseen = lookup_join(readable, register.sent(), "transaction_id").where(~was_seen)
+    # Ids and arrival times tell which payments got a row after their run. Only those need the rest.
+    later = tables.payments.where(F.col("loaded_at") > F.array_min(arrivals))
+    missed = lookup_join(later, register.sent(), "transaction_id").where(~was_seen)
+    changed = materialize(missed.select("transaction_id", "run_number").distinct())
+    rows = lookup_join(tables.payments.drop("txn_code", "memo"), changed, "transaction_id")
+    readable = materialize(rows).where(feed.is_readable())
+
     corrected = materialize(
-        latest_rows(unseen, "transaction_id").select(
+        latest_rows(readable.where(~was_seen), "transaction_id").select(
             "transaction_id",
-            "run_number",
             or_zero(F.when(feed.is_eligible(rules.scale), amount)).alias("current_amount"),
             F.col("loaded_at").alias("corrected_at"),
         )

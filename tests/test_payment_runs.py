@@ -6,9 +6,9 @@ from uuid import uuid4
 
 import pytest
 
-from tallyhaul.plans.payments.followup import upload_acknowledgement_match
+from tallyhaul.plans.payments.followup import sent_payment_corrections, upload_acknowledgement_match
 from tallyhaul.plans.payments.register import payment_submission_incremental
-from tests.support import bag, payment, write_tables
+from tests.support import bag, payment, plan_of, write_tables
 
 day = partial(datetime, 2017, 11)
 PAYMENTS = 5_000
@@ -54,3 +54,16 @@ def test_a_resend_does_not_shuffle_the_records_of_other_payments(spark, large_fe
     rejected = [(row.reference, row.resend_records) for row in rows if row.status == "rejected"]
     assert (len(rows), bag(rejected)) == (PAYMENTS, bag([(1, 1), (2, 0)]))
     assert PAYMENTS < shuffled < 6 * PAYMENTS
+
+
+def test_corrections_do_not_shuffle_the_amounts_of_the_whole_feed(
+    spark, large_feed, tmp_path, configure, written
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    payment_submission_incremental(spark, large_feed, tmp_path, cutoffs=[day(2)])
+    written.clear()
+    corrections = sent_payment_corrections(spark, large_feed, tmp_path, cutoffs=[])
+    assert bag(corrections) == bag([(3, 1, 10, 5, -5, day(9))])
+    plans = [plan for plan in map(plan_of, written) if "payments.parquet" in plan]
+    with_amounts = [plan for plan in plans if "current_text" in plan]
+    assert with_amounts and not any("hashpartitioning" in plan for plan in with_amounts)
