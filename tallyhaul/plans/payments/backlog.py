@@ -2,16 +2,24 @@
 
 The decision is made per transaction id, so rows that share an id pass or fail together. An id is
 pending if one of its rows is eligible and repeats no other eligible row, and the ledger lacks it.
+
+One pass can decide this as of several cutoffs, each of which sees the rows that arrived before it,
+or all if it is None. A set of cutoffs is held as a number, with the lowest bit for the first.
 """
 
-from functools import partial
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+from functools import partial, reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.aggregates import or_zero
 from tallyhaul.functions.text import folded
 from tallyhaul.operators.grouping import stack
 from tallyhaul.operators.joins import lookup_join
+from tallyhaul.periods import Load
 from tallyhaul.plans.payments import feed
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.ledger import live_postings
@@ -24,22 +32,30 @@ _ELIGIBLE, _CLEAN, _POSTED = 1, 2, 3
 
 _IDENTIFYING = ("transaction_id", "source_account", "date_text", "amount_text")
 
+# Each cutoff of a pass takes a bit of an integer, and a counter per key.
+MOST_CUTOFFS = 16
+
 
-def clean_ids(payments: DataFrame, rules: FeedRules) -> DataFrame:
-    """The ids of the eligible rows that repeat no other. Every copy of a repeated row is left out.
+def clean_ids(
+    payments: DataFrame, rules: FeedRules, cutoffs: Sequence[datetime | None] = (None,)
+) -> DataFrame:
+    """The ids of the eligible rows that repeat no other, as of the cutoffs in their `clean_at`.
 
-    A key that occurs once has one id, so the grouping can carry it and no join back is needed.
+    Every copy of a repeated row is left out. A key that occurs once has one id, that of the row
+    which the most cutoffs see, so the grouping can carry it and no join back is needed.
     Rows without a key are grouped by id instead, which keeps them all.
     """
-    keyed = payments.where(feed.is_eligible(rules.scale)).select(
-        feed.match_key(rules.compare_fields).alias("match_key"), "transaction_id"
-    )
+    eligible = _seen_rows(payments, cutoffs).where(feed.is_eligible(rules.scale))
+    keyed = eligible.withColumn("match_key", feed.match_key(rules.compare_fields))
     keyless = F.col("match_key").isNull()
+    copies = [F.count_if(F.getbit("seen_at", F.lit(bit)) == 1) for bit in range(len(cutoffs))]
+    clean_at = _as_bits((count == 1) | (keyless & (count > 1)) for count in copies)
+    first_id = F.max_by("transaction_id", "seen_at")
     return (
         keyed.groupBy("match_key", F.when(keyless, F.col("transaction_id")))
-        .agg(F.count("*").alias("copies"), F.max("transaction_id").alias("transaction_id"))
-        .where(keyless | (F.col("copies") == 1))
-        .select("transaction_id")
+        .agg(first_id.alias("transaction_id"), clean_at.alias("clean_at"))
+        .where(F.col("clean_at") != 0)
+        .select("transaction_id", "clean_at")
     )
 
 
@@ -50,23 +66,54 @@ def pending_rows(
     sent: DataFrame | None = None,
     *,
     among: DataFrame | None = None,
+    cutoffs: Sequence[datetime | None] = (None,),
 ) -> DataFrame:
     """The readable rows of the pending ids, with their folded source account as `account_key`.
 
     The ids in `sent` are on their way to the ledger, and count as posted. With `among`, only the
     rows of its ids are returned; their repeats are still looked for in the whole feed.
+
+    A row that is pending as of any cutoff comes once. Its `turn` is the index of the first such
+    cutoff, and it `is_late` if its id was pending as of an earlier one, which did not see the row.
     """
-    posted = live_postings(postings, rules.dealer).select("transaction_id")
+    posted = live_postings(_seen_rows(postings, cutoffs), rules.dealer)
+    posted = posted.select("transaction_id", F.col("seen_at").alias("posted_at"))
     if sent is not None:
-        posted = posted.union(sent.select("transaction_id"))
-    stages = _furthest_stage({_CLEAN: clean_ids(payments, rules), _POSTED: posted})
-    pending_ids = stages.where(F.col("stage") == _CLEAN)
+        posted = posted.union(sent.select("transaction_id", F.lit(2 ** len(cutoffs) - 1)))
+    pending_at = F.bit_or("clean_at").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("posted_at"))))
+    pending_ids = (
+        stack(clean_ids(payments, rules, cutoffs), posted)
+        .groupBy("transaction_id")
+        .agg(pending_at.alias("pending_at"))
+        .where(F.col("pending_at") != 0)
+    )
     if among is not None:
         # Once stored, the ids have a known size, and if they are few the feed is not shuffled.
         pending_ids = materialize(lookup_join(pending_ids, among, "transaction_id", "left_semi"))
-    readable = payments.where(feed.is_readable())
-    rows = lookup_join(readable, pending_ids, "transaction_id", "left_semi")
-    return rows.withColumn("account_key", folded("source_account"))
+    readable = _seen_rows(payments, cutoffs).where(feed.is_readable())
+    due_at = F.col("pending_at").bitwiseAND(F.col("seen_at"))
+    rows = lookup_join(readable, pending_ids, "transaction_id").where(due_at != 0)
+    return rows.select(
+        *payments.columns,
+        folded("source_account").alias("account_key"),
+        _lowest_bit(due_at).alias("turn"),
+        (_lowest_bit(due_at) > _lowest_bit(F.col("pending_at"))).alias("is_late"),
+    )
+
+
+def _seen_rows(rows: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
+    """The rows that any of the cutoffs sees, with those that do as `seen_at`."""
+    seen = [Load(end=cutoff).holds() for cutoff in cutoffs]
+    return rows.where(reduce(or_, seen)).withColumn("seen_at", _as_bits(seen))
+
+
+def _as_bits(flags: Iterable[Column]) -> Column:
+    return reduce(add, [F.when(flag, 2**bit).otherwise(0) for bit, flag in enumerate(flags)])
+
+
+def _lowest_bit(bits: Column) -> Column:
+    """The index of the lowest bit that is set."""
+    return F.bit_count(bits.bitwiseAND(-bits) - 1)
 
 
 def with_account_numbers(pending: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -152,9 +152,6 @@ def _status() -> Column:
 
 
 def _resend(records: DataFrame, register: UploadRegister) -> None:
-    if (resent := register.sent()) is not None:
-        ids = resent.select(F.col("transaction_id").alias("reference"))
-        records = lookup_join(records, ids, "reference", "left_anti")
-        if records.isEmpty():
-            return
-    register.send(records)
+    unsent = register.unsent(records)
+    if not register.runs() or not unsent.isEmpty():
+        register.send(unsent)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.defaults import SUBMISSION_CUTOFFS
+from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import Load
 from tallyhaul.plans.payments import feed
-from tallyhaul.plans.payments.backlog import pending_rows, with_account_numbers
+from tallyhaul.plans.payments.backlog import MOST_CUTOFFS, pending_rows, with_account_numbers
 from tallyhaul.plans.payments.feed import FeedRules
-from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, upload_records
+from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, valued_records, with_values
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.handoff import HandOff
-from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.scratch import Output, materialized, output_folder
 from tallyhaul.sources.stored import StoredTable
 
 
@@ -41,6 +42,13 @@ class UploadRegister:
         """Each sent `transaction_id` with its `run_number` and `records`; None before any run."""
         return self._table.read() if self._table.exists() else None
 
+    def unsent(self, records: DataFrame) -> DataFrame:
+        """The upload records whose payment no run has sent."""
+        if (sent := self.sent()) is None:
+            return records
+        ids = sent.select(F.col("transaction_id").alias("reference"))
+        return lookup_join(records, ids, "reference", "left_anti")
+
     def next_run(self) -> Folder:
         """The folder of the run that comes next."""
         return self._folder / "runs" / f"run_{len(self.runs()) + 1}"
@@ -91,16 +99,45 @@ def submit_runs(
 ) -> UploadRegister:
     """Make the runs that are due. Each notes its window as `seen`, and its `last_arrival`."""
     register = UploadRegister(folder)
+    made, due = {run["seen"] for run in register.runs()}, []
     for cutoff in cutoffs:
-        seen = Load(end=cutoff)
-        if cutoff is not None and any(run["seen"] == seen.name for run in register.runs()):
-            continue
-        payments = tables.payments.where(seen.holds())
-        feed.quarantine(payments, register.next_run(), rules)
-        unsent = pending_rows(payments, tables.postings.where(seen.holds()), rules, register.sent())
-        records = upload_records(with_account_numbers(unsent, tables.accounts), rules.scale, payees)
-        last_arrival = payments.agg(F.max("loaded_at").cast("string")).first()[0]
-        register.send(records, seen=seen.name, last_arrival=last_arrival)
+        window = Load(end=cutoff).name
+        if cutoff is None or window not in made:
+            made.add(window)
+            due.append(cutoff)
+    for start in range(0, len(due), MOST_CUTOFFS):
+        _submit_together(tables, register, due[start : start + MOST_CUTOFFS], rules, payees)
     if not register.runs():
         raise ValueError(f"{folder.path} holds no run yet, so at least one cutoff is needed")
     return register
+
+
+def _submit_together(
+    tables: Tables,
+    register: UploadRegister,
+    cutoffs: Sequence[datetime | None],
+    rules: FeedRules,
+    payees: Payees,
+) -> None:
+    """Work out the records of several runs in one pass over the history, then make the runs.
+
+    A record can only go out in the first run that finds it pending, since its id is registered
+    after that run either way. Only a late record can have lost its id to another of these runs.
+    """
+    valued = with_values(tables.payments, rules.scale)
+    pending = pending_rows(valued, tables.postings, rules, register.sent(), cutoffs=cutoffs)
+    mapped = with_account_numbers(pending, tables.accounts)
+    candidates = valued_records(mapped, rules.scale, payees, "turn", "is_late")
+    with (
+        materialized(tables.spark, tables.payments.where(~feed.is_readable())) as malformed,
+        materialized(tables.spark, candidates) as staged,
+    ):
+        for turn, cutoff in enumerate(cutoffs):
+            seen = Load(end=cutoff)
+            payments = tables.payments.where(seen.holds())
+            feed.quarantine(malformed.where(seen.holds()), register.next_run(), rules)
+            due = staged.where(F.col("turn") == turn)
+            late = register.unsent(due.where("is_late"))
+            records = due.where(~F.col("is_late")).unionByName(late).drop("turn", "is_late")
+            last_arrival = payments.agg(F.max("loaded_at").cast("string")).first()[0]
+            register.send(records, seen=seen.name, last_arrival=last_arrival)

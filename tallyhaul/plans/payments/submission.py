@@ -69,24 +69,40 @@ class ExportMismatch(RuntimeError):
 
 def upload_records(mapped: DataFrame, scale: int, payees: Payees) -> DataFrame:
     """Pending rows that have their account number, in the layout of the upload file."""
-    return _in_upload_layout(_record_facts(mapped, scale), payees)
+    return valued_records(with_values(mapped, scale), scale, payees)
+
+
+def with_values(payments: DataFrame, scale: int) -> DataFrame:
+    """Add `applied_amount` and `payment_type`, which are smaller to shuffle than their texts."""
+    return payments.withColumns(
+        {"applied_amount": feed.applied_amount(scale), "payment_type": feed.payment_type(scale)}
+    )
+
+
+def valued_records(valued: DataFrame, scale: int, payees: Payees, *further: str) -> DataFrame:
+    """`upload_records` for rows that have been through `with_values`, with any further columns."""
+    return _in_upload_layout(_record_facts(valued, scale, *further), payees, *further)
 
 
 def upload_amount(scale: int) -> Column:
     """What the upload record of a readable row shows: its applied amount without the sign."""
-    amount_type = DecimalType(18, scale) if scale else DecimalType(19, 0)
-    return F.abs(feed.applied_amount(scale)).cast(amount_type)
+    return _unsigned(feed.applied_amount(scale), scale)
 
 
-def _record_facts(mapped: DataFrame, scale: int) -> DataFrame:
+def _unsigned(amount: Column, scale: int) -> Column:
+    return F.abs(amount).cast(DecimalType(18, scale) if scale else DecimalType(19, 0))
+
+
+def _record_facts(valued: DataFrame, scale: int, *further: str) -> DataFrame:
     """What tells upload records apart, in the order that they are sorted by for batching."""
-    return mapped.select(
+    return valued.select(
         "account_key",
         F.col("transaction_id").alias("reference"),
         "account_number",
         dashed_date_text("date_text").alias("transaction_date"),
-        upload_amount(scale).alias("amount"),
-        feed.payment_type(scale).alias("payment_type"),
+        _unsigned(F.col("applied_amount"), scale).alias("amount"),
+        "payment_type",
+        *further,
     )
 
 
@@ -108,7 +124,7 @@ def _in_upload_layout(facts: DataFrame, payees: Payees, *further: str) -> DataFr
 def _batched_records(
     tables: Tables, folder: Folder, rules: FeedRules, payees: Payees, batches: int
 ) -> DataFrame:
-    facts = _record_facts(mapped_backlog(tables, rules), rules.scale)
+    facts = _record_facts(with_values(mapped_backlog(tables, rules), rules.scale), rules.scale)
     # Loans stay together. The other facts break ties, so that a rerun cuts at the same records.
     cut = partial(assign_batches, facts, facts.columns, batches)
     batched = feed.beside_quarantine(tables.payments, folder, rules, cut)

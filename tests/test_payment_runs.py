@@ -6,9 +6,10 @@ from uuid import uuid4
 
 import pytest
 
+from tallyhaul.plans.payments import register
 from tallyhaul.plans.payments.followup import sent_payment_corrections, upload_acknowledgement_match
 from tallyhaul.plans.payments.register import payment_submission_incremental
-from tests.support import bag, payment, plan_of, write_tables
+from tests.support import bag, payment, plan_of, posting, write_tables
 
 day = partial(datetime, 2017, 11)
 PAYMENTS = 5_000
@@ -67,3 +68,53 @@ def test_corrections_do_not_shuffle_the_amounts_of_the_whole_feed(
     plans = [plan for plan in map(plan_of, written) if "payments.parquet" in plan]
     with_amounts = [plan for plan in plans if "current_text" in plan]
     assert with_amounts and not any("hashpartitioning" in plan for plan in with_amounts)
+
+
+def test_further_runs_do_not_shuffle_the_history_again(spark, large_feed):
+    submit = partial(payment_submission_incremental, spark, large_feed)
+    _, for_one = with_shuffled_rows(spark, partial(submit, cutoffs=[None]))
+    cutoffs = [day(2), day(3), day(4), None]
+    rows, for_four = with_shuffled_rows(spark, partial(submit, cutoffs=cutoffs))
+    assert bag(rows) == bag((number, 1, 1) for number in range(1, PAYMENTS + 1))
+    assert PAYMENTS < for_four < 1.5 * for_one
+
+
+@pytest.mark.parametrize("per_pass", [2, register.MOST_CUTOFFS])
+@pytest.mark.parametrize(
+    ("cutoffs", "expected"),
+    [
+        (
+            [day(2), day(2), day(4), None],
+            [(1, 1, 1), (3, 2, 1), (4, 1, 1), (5, 2, 2), (7, 1, 2), (8, 3, 1)],
+        ),
+        (
+            [day(4), day(2), None],
+            [(1, 2, 1), (3, 1, 1), (4, 2, 1), (5, 1, 2), (7, 1, 2), (8, 3, 1)],
+        ),
+    ],
+    ids=["in order", "out of order"],
+)
+def test_each_run_decides_by_what_it_sees(
+    spark, tmp_path, monkeypatch, per_pass, cutoffs, expected
+):
+    monkeypatch.setattr(register, "MOST_CUTOFFS", per_pass)
+    source = write_tables(
+        tmp_path,
+        payments=[
+            payment(1),
+            payment(2, source_account="L1", loaded_at=day(3)),
+            payment(3, source_account="unmapped"),
+            payment(3, loaded_at=day(3)),
+            payment(3, amount_text="11", loaded_at=day(5)),
+            payment(4),
+            payment(5, reversal_flag="Y"),
+            payment(5, loaded_at=day(3)),
+            payment(None, source_account="L6"),
+            payment(6, loaded_at=day(3)),
+            *[payment(7, date_text=None)] * 2,
+            payment(8, loaded_at=day(5)),
+        ],
+        postings=[posting(4, loaded_at=day(3))],
+        accounts=[(f"L{number}", f"AC{number}") for number in range(1, 9)],
+    )
+    assert bag(payment_submission_incremental(spark, source, cutoffs=cutoffs)) == bag(expected)
