payment_status_merge: size up all loads in one scan

Symptom: The feed and the ledger were scanned three times per load: for its checksum, for the blocks it touches, and for the merge. A filter on arrival time skipped no rows, so each scan read the whole history.
Evidence: On 2.5 M payments and 1.5 M postings, four loads made 12 scans of each table and read 54.9 M rows in 27 stages. 31.8 M of those rows were read for bookkeeping alone.
Fix: One grouped scan gives the row count, checksum and placement of every load; placements are taken again only when the table is cut into new blocks. Each load is still merged and committed by itself under the same checksum. dispatch_upsert shares the code and was not measured.
Effect: at 1 GB of input CPU 702 -> 614 s, shuffle 5.93 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 5.20 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2881 -> 3054 s, shuffle 35.82 -> 35.82 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 31.40 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 591 -> 666 s, shuffle 5.82 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 5.10 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -67,6 +67,12 @@ class Load:
     start: datetime | None = None
     end: datetime | None = None
 
+    @classmethod
+    def spanning(cls, loads: Sequence[Load]) -> Load:
+        """The shortest window that holds all the given ones."""
+        starts, ends = [load.start for load in loads], [load.end for load in loads]
+        return cls(None if None in starts else min(starts), None if None in ends else max(ends))
+
     @property
     def name(self) -> str:
         """The window as an ISO 8601 interval, under which a table remembers the load."""

@@ -1,11 +1,12 @@
 """Keeping a table of one row per id current as successive loads arrive."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.grouping import stack
 from tallyhaul.periods import Load
 from tallyhaul.sources.blocks import IdBlockTable
 from tallyhaul.sources.folders import Folder
@@ -17,9 +18,11 @@ def merge_loads(
     loads: Sequence[Load],
     rows_of: Callable[[Load], DataFrame],
     one_per_id: Callable[[DataFrame], DataFrame],
+    arrival: str = "loaded_at",
 ) -> DataFrame:
     """Merge the loads that the table in the folder lacks, and return the table.
 
+    `rows_of` gives the rows whose `arrival` column lies in a window, which may span several loads.
     `one_per_id` reduces stored and new rows together. If it gives the same for any order and any
     repetition of its input, then so does the merge for any order and repetition of the loads.
 
@@ -31,23 +34,46 @@ def merge_loads(
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return one_per_id(stored.unionByName(arrived))
 
-    contents = _contents({load.name: rows_of(load) for load in loads}) if loads else {}
-    for load in loads:
-        entry, content = f"load {load.name}", contents[load.name]
-        if blocks.table.progress(entry) != content:
-            blocks.merge(rows_of(load), content["rows"], combine, {entry: content})
+    if not loads:
+        return blocks.read()
+    rows = rows_of(Load.spanning(loads))
+    totals = {"rows": F.count("*"), "checksum": F.sum(_hash(rows))}
+    layout = blocks.layout()
+    found = _per_load(rows, loads, arrival, **totals, placement=blocks.placement())
+    contents = {
+        load: {name: int(found[load][name]) if load in found else 0 for name in totals}
+        for load in loads
+    }
+    for turn, load in enumerate(loads):
+        entry, content = f"load {load.name}", contents[load]
+        if blocks.table.progress(entry) == content:
+            continue
+        if blocks.layout() != layout:
+            # The last merge has cut new blocks, so the remaining loads are placed anew.
+            layout = blocks.layout()
+            found = _per_load(rows, loads[turn:], arrival, placement=blocks.placement())
+        placement = found[load].placement if load in found else []
+        blocks.merge(rows_of(load), content["rows"], combine, {entry: content}, placement)
     return blocks.read()
 
 
-def _contents(loads: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
-    """The `rows` and `checksum` of all loads, from one job."""
-    hashed = [rows.select(F.lit(name).alias("load"), _hash(rows)) for name, rows in loads.items()]
-    found = stack(*hashed).groupBy("load").agg(F.count("*"), F.sum("hash")).collect()
-    empty = {name: {"rows": 0, "checksum": 0} for name in loads}
-    return empty | {name: {"rows": rows, "checksum": int(total)} for name, rows, total in found}
+def _per_load(
+    source: DataFrame, loads: Sequence[Load], arrival: str, **aggregates: Column
+) -> dict[Load, Row]:
+    """The aggregates of each load that has rows, all from one scan. Loads may overlap."""
+    windows = [load.holds(arrival) for load in loads]
+    numbers = F.array(*[F.when(inside, number) for number, inside in enumerate(windows)])
+    found = (
+        source.where(reduce(or_, windows))
+        .withColumn("_load", F.explode(numbers))
+        .where(F.col("_load").isNotNull())
+        .groupBy("_load")
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    )
+    return {loads[row["_load"]]: row for row in found.collect()}
 
 
 def _hash(rows: DataFrame) -> Column:
     """Spark's hash passes over nulls, so it is also told where they are."""
     nulls = [F.col(name).isNull() for name in rows.columns]
-    return F.xxhash64(*rows.columns, *nulls).cast("decimal(20,0)").alias("hash")
+    return F.xxhash64(*rows.columns, *nulls).cast("decimal(20,0)")

@@ -35,7 +35,7 @@ def payment_status_merge(
         return _news(tables.payments.where(arrived), tables.postings.where(arrived), dealer)
 
     folder = output_folder(spark, output) / "status"
-    known = merge_loads(folder, "transaction_id", loads, news_in, _one_per_id)
+    known = merge_loads(folder, "transaction_id", loads, news_in, _one_per_id, "updated_at")
     status = F.when(F.col("live"), "posted").when(~F.col("live"), "reversed").otherwise("unposted")
     return known.where(F.col("payment").isNotNull()).select(
         "transaction_id",

@@ -1,9 +1,9 @@
 """A stored table with one row per id, laid out so that a merge costs about what it changes."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.sources.folders import Folder
@@ -15,6 +15,9 @@ _FEWEST_ROWS, _MOST_ROWS = 2**8, 2**21
 
 _GROWTH = 4
 
+# Stands for the block of the rows without an id, since a collected set leaves out null.
+_NO_BLOCK = "none"
+
 
 class IdBlockTable:
     """Keeps neighbouring ids in the same block, and rewrites only the blocks that a merge touches.
@@ -34,20 +37,34 @@ class IdBlockTable:
         change_count: int,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress,
+        placement: Sequence | None = None,
     ) -> None:
-        """Store `combine(stored, changes)`. The changes are evaluated more than once."""
+        """Store `combine(stored, changes)`. The changes may be evaluated more than once.
+
+        Their `placement`, if it was taken under the current layout, saves a pass over them.
+        """
         room = self.table.progress("room", -1) - change_count
         if room >= 0:
-            layout = self.table.progress("layout")
+            layout = self.layout()
 
             def in_blocks(stored: DataFrame, _: DataFrame) -> DataFrame:
                 return self._in_blocks(combine(stored.drop("id_block"), changes), **layout)
 
             noted = {**progress, "room": room}
-            self.table.merge(self._in_blocks(changes, **layout), in_blocks, noted)
+            if placement is None:
+                self.table.merge(self._in_blocks(changes, **layout), in_blocks, noted)
+            else:
+                touched = [None if block == _NO_BLOCK else block for block in placement]
+                merged = in_blocks(self.table.read(touched), changes)
+                self.table.replace_partitions(merged, touched, noted)
             return
         stored = self.read() if self.table.exists() else changes.limit(0)
-        row_count, layout = self._layout_for(stored.unionByName(changes))
+        if placement is None or self.table.exists():
+            rows = stored.unionByName(changes)
+            row_count, quartiles = rows.agg(F.count("*"), self._quartiles()).first()
+        else:
+            row_count, quartiles = change_count, placement
+        layout = self._layout_for(row_count, quartiles)
         noted = {**progress, "layout": layout, "room": (_GROWTH - 1) * row_count}
         self.table.replace(self._in_blocks(combine(stored, changes), **layout), noted)
 
@@ -55,17 +72,35 @@ class IdBlockTable:
         """The current rows."""
         return self.table.read().drop("id_block")
 
-    def _in_blocks(self, rows: DataFrame, ids_per_block: int, blocks: int) -> DataFrame:
+    def layout(self) -> dict[str, int] | None:
+        """How ids are dealt to blocks at present; None before the first merge."""
+        return self.table.progress("layout")
+
+    def placement(self) -> Column:
+        """An aggregate over changes that tells `merge` where they go.
+
+        It lists the blocks that they fall in or, while there is no layout, their ids' quartiles.
+        """
+        if (layout := self.layout()) is None:
+            return self._quartiles()
+        block = self._block(**layout).cast("string")
+        return F.collect_set(F.coalesce(block, F.lit(_NO_BLOCK)))
+
+    def _in_blocks(self, rows: DataFrame, **layout: int) -> DataFrame:
+        return rows.withColumn("id_block", self._block(**layout))
+
+    def _block(self, ids_per_block: int, blocks: int) -> Column:
         block = F.call_function("div", F.col(self._id_column), F.lit(ids_per_block))
-        return rows.withColumn("id_block", F.pmod(block, F.lit(blocks)).cast("int"))
+        return F.pmod(block, F.lit(blocks)).cast("int")
+
+    def _quartiles(self) -> Column:
+        return F.percentile_approx(self._id_column, [0.25, 0.75], 100)
 
-    def _layout_for(self, rows: DataFrame) -> tuple[int, dict[str, int]]:
+    def _layout_for(self, row_count: int, quartiles: Sequence[int] | None) -> dict[str, int]:
         """The density is that of the middle half of the ids, which a few strays cannot stretch."""
-        quartiles = F.percentile_approx(self._id_column, [0.25, 0.75], 100)
-        row_count, middle = rows.agg(F.count("*"), quartiles).first()
-        low, high = middle or (0, 0)
+        low, high = quartiles or (0, 0)
         rows_per_block = min(max(row_count // _FEWEST_BLOCKS, _FEWEST_ROWS), _MOST_ROWS)
         filled = math.ceil(max(row_count, 1) / rows_per_block)
         # Beyond twice the blocks that growth will need, strays share the block of other ids.
         width = min(2 * (high - low) // filled + 1, 2**62)
-        return row_count, {"ids_per_block": width, "blocks": 2 * _GROWTH * filled}
+        return {"ids_per_block": width, "blocks": 2 * _GROWTH * filled}

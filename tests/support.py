@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -82,6 +83,21 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def with_rows_read(spark, job):
+    """The rows of a job, and how many rows all its stages read from files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = job().collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return rows, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def payment(transaction_id, **fields):
     """A sound payment row of 10, but for the given fields."""
     return {
