upload_acknowledgement_match: share scans between the runs and the resend

Symptom: The resend worked out the pending payments again right after the submission runs had done so. The runs also repeated the search for malformed rows, and each run scanned the feed for its last arrival and the staged records twice.
Evidence: On 2.5 M payments the feed was scanned 10 times and the ledger twice, 48.6 M rows in all. The second backlog pass alone shuffled 196 of 433 MB.
Fix: The runs' one pass now also marks what is pending at present, sent or not, and the resend takes its records from there; it makes its own pass only if no due run sees the whole feed. Malformed rows, last arrivals and late records are found once for all runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1273 -> 837 s, shuffle 3.18 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5668 -> 3108 s, shuffle 26.60 -> 17.25 GB, spill 0.00 -> 0.00 GB, read 39.55 -> 26.30 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1358 -> 781 s, shuffle 3.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from operator import add, or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def clean_ids(
     eligible = _seen_rows(payments, cutoffs).where(feed.is_eligible(rules.scale))
     keyed = eligible.withColumn("match_key", feed.match_key(rules.compare_fields))
     keyless = F.col("match_key").isNull()
-    copies = [F.count_if(F.getbit("seen_at", F.lit(bit)) == 1) for bit in range(len(cutoffs))]
+    # Equal cutoffs go by the same bit, so that Spark keeps one counter for them.
+    copies = [F.count_if(F.getbit("seen_at", F.lit(cutoffs.index(at))) == 1) for at in cutoffs]
     clean_at = _as_bits((count == 1) | (keyless & (count > 1)) for count in copies)
     first_id = F.max_by("transaction_id", "seen_at")
     return (
@@ -67,6 +69,7 @@ def pending_rows(
     *,
     among: DataFrame | None = None,
     cutoffs: Sequence[datetime | None] = (None,),
+    with_backlog: bool = False,
 ) -> DataFrame:
     """The readable rows of the pending ids, with their folded source account as `account_key`.
 
@@ -75,11 +78,17 @@ def pending_rows(
 
     A row that is pending as of any cutoff comes once. Its `turn` is the index of the first such
     cutoff, and it `is_late` if its id was pending as of an earlier one, which did not see the row.
+
+    `with_backlog` adds a last turn that sees all rows and disregards `sent`. The rows that it finds
+    pending are `in_backlog`, whichever turn finds them first.
     """
+    sent_at = F.lit(2 ** len(cutoffs) - 1)
+    if with_backlog:
+        cutoffs = [*cutoffs, None]
     posted = live_postings(_seen_rows(postings, cutoffs), rules.dealer)
     posted = posted.select("transaction_id", F.col("seen_at").alias("posted_at"))
     if sent is not None:
-        posted = posted.union(sent.select("transaction_id", F.lit(2 ** len(cutoffs) - 1)))
+        posted = posted.union(sent.select("transaction_id", sent_at))
     pending_at = F.bit_or("clean_at").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("posted_at"))))
     pending_ids = (
         stack(clean_ids(payments, rules, cutoffs), posted)
@@ -93,11 +102,13 @@ def pending_rows(
     readable = _seen_rows(payments, cutoffs).where(feed.is_readable())
     due_at = F.col("pending_at").bitwiseAND(F.col("seen_at"))
     rows = lookup_join(readable, pending_ids, "transaction_id").where(due_at != 0)
+    in_backlog = (F.getbit(due_at, F.lit(len(cutoffs) - 1)) == 1).alias("in_backlog")
     return rows.select(
         *payments.columns,
         folded("source_account").alias("account_key"),
         _lowest_bit(due_at).alias("turn"),
         (_lowest_bit(due_at) > _lowest_bit(F.col("pending_at"))).alias("is_late"),
+        *([in_backlog] if with_backlog else []),
     )
 
 
@@ -129,9 +140,20 @@ def only_mapped(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(keyed, loans, "account_key", "left_semi").drop("account_key")
 
 
-def mapped_backlog(tables: Tables, rules: FeedRules, among: DataFrame | None = None) -> DataFrame:
-    """All pending rows, or those of the ids in `among`, each once per mapping of its loan."""
-    pending = pending_rows(tables.payments, tables.postings, rules, among=among)
+def mapped_backlog(
+    tables: Tables,
+    rules: FeedRules,
+    among: DataFrame | None = None,
+    *,
+    payments: DataFrame | None = None,
+    **as_of: Any,
+) -> DataFrame:
+    """All pending rows, or those of the ids in `among`, each once per mapping of its loan.
+
+    `payments` is the feed with further columns to carry along. `as_of` goes to `pending_rows`.
+    """
+    payments = tables.payments if payments is None else payments
+    pending = pending_rows(payments, tables.postings, rules, among=among, **as_of)
     return with_account_numbers(pending, tables.accounts)
 
 

@@ -100,12 +100,13 @@ def malformed_rows(payments: DataFrame) -> DataFrame:
     return payments.where(~is_readable()).withColumn("reason", unreadable_reason())
 
 
-def quarantine(payments: DataFrame, folder: Folder, rules: FeedRules) -> None:
-    """Store the malformed rows under `quarantine`. A strict run stops if there are any."""
+def quarantine(payments: DataFrame, folder: Folder, rules: FeedRules) -> DataFrame:
+    """Store the malformed rows under `quarantine` and return them. Any stop a strict run."""
     target = folder / "quarantine"
     stored = publish(malformed_rows(payments), target)
     if rules.strict and (count := stored.count()):
         raise MalformedFeed(f"{count} payment rows have unreadable amounts; see {target.path}")
+    return stored
 
 
 def beside_quarantine(

@@ -45,7 +45,7 @@ def sent_payment_corrections(
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
     feed.quarantine(tables.payments, folder, rules)
-    register = submit_runs(tables, folder, cutoffs, rules, payees)
+    register = submit_runs(tables, folder, cutoffs, rules, payees).register
     arrivals = F.lit([run["last_arrival"] for run in register.runs()]).cast("array<timestamp_ntz>")
     was_seen = F.col("loaded_at") <= arrivals[F.col("run_number") - 1]
     amount = upload_amount(rules.scale)
@@ -94,16 +94,23 @@ def upload_acknowledgement_match(
     own under `resends`, so that each payment is resent once, however often the job runs.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    feed.quarantine(tables.payments, folder, rules)
-    sent = submit_runs(tables, folder, cutoffs, rules, payees).sent()
+    malformed = feed.quarantine(tables.payments, folder, rules)
+    register, backlog = submit_runs(
+        tables, folder, cutoffs, rules, payees, malformed=malformed, keep_backlog=True
+    )
     answers = _usable_answers(tables.upload_acknowledgements, folder)
-    statuses = publish(_statuses(sent, answers), folder / "register_status")
+    statuses = publish(_statuses(register.sent(), answers), folder / "register_status")
 
     is_rejected = F.col("status") == "rejected"
     still_owed = F.bool_or(is_rejected) & ~F.bool_or("accepted")
     per_payment = statuses.groupBy(F.col("reference").alias("transaction_id"))
     owed = materialize(per_payment.agg(still_owed.alias("owed")).where("owed").drop("owed"))
-    records = materialize(upload_records(mapped_backlog(tables, rules, owed), rules.scale, payees))
+    if backlog is None:
+        # No run has just gone over the whole feed, so what is pending now is still to be found.
+        pending = upload_records(mapped_backlog(tables, rules, owed), rules.scale, payees)
+    else:
+        pending = lookup_join(backlog, owed.toDF("reference"), "reference", "left_semi")
+    records = materialize(pending)
     _resend(records, UploadRegister(folder / "resends"))
 
     resent = records.groupBy("reference").agg(

@@ -1,8 +1,9 @@
 """Submitting payments run after run without sending any twice while the ledger lags behind."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from tallyhaul.defaults import SUBMISSION_CUTOFFS
 from tallyhaul.operators.joins import lookup_join
 from tallyhaul.periods import Load
 from tallyhaul.plans.payments import feed
-from tallyhaul.plans.payments.backlog import MOST_CUTOFFS, pending_rows, with_account_numbers
+from tallyhaul.plans.payments.backlog import MOST_CUTOFFS, mapped_backlog
 from tallyhaul.plans.payments.feed import FeedRules
-from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, valued_records, with_values
+from tallyhaul.plans.payments.submission import UPLOAD_FILE, Payees, upload_records, with_values
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.handoff import HandOff
-from tallyhaul.sources.scratch import Output, materialized, output_folder
+from tallyhaul.sources.scratch import Output, materialize, materialized, output_folder
 from tallyhaul.sources.stored import StoredTable
 
 
@@ -72,6 +73,13 @@ class UploadRegister:
         self._table.append(entries, {"runs": runs})
 
 
+class Submitted(NamedTuple):
+    """The register after the due runs and, if kept, the records of all pending payments."""
+
+    register: UploadRegister
+    backlog: DataFrame | None
+
+
 def payment_submission_incremental(
     spark: SparkSession,
     source: Source,
@@ -87,7 +95,7 @@ def payment_submission_incremental(
     always makes a run.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    return submit_runs(tables, folder, cutoffs, rules, payees).sent()
+    return submit_runs(tables, folder, cutoffs, rules, payees).register.sent()
 
 
 def submit_runs(
@@ -96,8 +104,15 @@ def submit_runs(
     cutoffs: Sequence[datetime | None],
     rules: FeedRules,
     payees: Payees,
-) -> UploadRegister:
-    """Make the runs that are due. Each notes its window as `seen`, and its `last_arrival`."""
+    *,
+    malformed: DataFrame | None = None,
+    keep_backlog: bool = False,
+) -> Submitted:
+    """Make the runs that are due. Each notes its window as `seen`, and its `last_arrival`.
+
+    A caller that has stored the feed's `malformed` rows saves a scan by passing them. With
+    `keep_backlog`, a run that sees everything also yields the whole backlog, sent or not.
+    """
     register = UploadRegister(folder)
     made, due = {run["seen"] for run in register.runs()}, []
     for cutoff in cutoffs:
@@ -105,11 +120,14 @@ def submit_runs(
         if cutoff is None or window not in made:
             made.add(window)
             due.append(cutoff)
+    backlog = None
     for start in range(0, len(due), MOST_CUTOFFS):
-        _submit_together(tables, register, due[start : start + MOST_CUTOFFS], rules, payees)
+        together = due[start : start + MOST_CUTOFFS]
+        keep = keep_backlog and None in together and start + MOST_CUTOFFS >= len(due)
+        backlog = _submit_together(tables, register, together, rules, payees, malformed, keep)
     if not register.runs():
         raise ValueError(f"{folder.path} holds no run yet, so at least one cutoff is needed")
-    return register
+    return Submitted(register, backlog)
 
 
 def _submit_together(
@@ -118,26 +136,39 @@ def _submit_together(
     cutoffs: Sequence[datetime | None],
     rules: FeedRules,
     payees: Payees,
-) -> None:
+    malformed: DataFrame | None,
+    keep_backlog: bool,
+) -> DataFrame | None:
     """Work out the records of several runs in one pass over the history, then make the runs.
 
     A record can only go out in the first run that finds it pending, since its id is registered
     after that run either way. Only a late record can have lost its id to another of these runs.
     """
-    valued = with_values(tables.payments, rules.scale)
-    pending = pending_rows(valued, tables.postings, rules, register.sent(), cutoffs=cutoffs)
-    mapped = with_account_numbers(pending, tables.accounts)
-    candidates = valued_records(mapped, rules.scale, payees, "turn", "is_late")
-    with (
-        materialized(tables.spark, tables.payments.where(~feed.is_readable())) as malformed,
-        materialized(tables.spark, candidates) as staged,
-    ):
-        for turn, cutoff in enumerate(cutoffs):
-            seen = Load(end=cutoff)
-            payments = tables.payments.where(seen.holds())
+    mapped = mapped_backlog(
+        tables,
+        rules,
+        payments=with_values(tables.payments, rules.scale),
+        sent=register.sent(),
+        cutoffs=cutoffs,
+        with_backlog=keep_backlog,
+    )
+    marks = ["turn", "is_late", "in_backlog"] if keep_backlog else ["turn", "is_late"]
+    candidates = upload_records(mapped, rules.scale, payees, *marks)
+    windows = [Load(end=cutoff) for cutoff in cutoffs]
+    latest = [F.max(F.when(seen.holds(), F.col("loaded_at"))).cast("string") for seen in windows]
+    last_arrivals = tables.payments.agg(*latest).first()
+    with ExitStack() as stages:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return stages.enter_context(materialized(tables.spark, rows))
+
+        if malformed is None:
+            malformed = stage(tables.payments.where(~feed.is_readable()))
+        staged = materialize(candidates) if keep_backlog else stage(candidates)
+        timely, late = staged.where(~F.col("is_late")), stage(staged.where("is_late"))
+        for turn, seen in enumerate(windows):
             feed.quarantine(malformed.where(seen.holds()), register.next_run(), rules)
-            due = staged.where(F.col("turn") == turn)
-            late = register.unsent(due.where("is_late"))
-            records = due.where(~F.col("is_late")).unionByName(late).drop("turn", "is_late")
-            last_arrival = payments.agg(F.max("loaded_at").cast("string")).first()[0]
-            register.send(records, seen=seen.name, last_arrival=last_arrival)
+            is_due = F.col("turn") == turn
+            records = timely.where(is_due).unionByName(register.unsent(late.where(is_due)))
+            register.send(records.drop(*marks), seen=seen.name, last_arrival=last_arrivals[turn])
+    return staged.where("in_backlog").drop(*marks) if keep_backlog else None

@@ -67,13 +67,18 @@ class ExportMismatch(RuntimeError):
     """The files of an export do not hold as many records as were written to them."""
 
 
-def upload_records(mapped: DataFrame, scale: int, payees: Payees) -> DataFrame:
+def upload_records(mapped: DataFrame, scale: int, payees: Payees, *further: str) -> DataFrame:
     """Pending rows that have their account number, in the layout of the upload file."""
-    return valued_records(with_values(mapped, scale), scale, payees)
+    return valued_records(with_values(mapped, scale), scale, payees, *further)
 
 
 def with_values(payments: DataFrame, scale: int) -> DataFrame:
-    """Add `applied_amount` and `payment_type`, which are smaller to shuffle than their texts."""
+    """Add `applied_amount` and `payment_type`, which are smaller to shuffle than their texts.
+
+    Rows that have them already keep them.
+    """
+    if "applied_amount" in payments.columns:
+        return payments
     return payments.withColumns(
         {"applied_amount": feed.applied_amount(scale), "payment_type": feed.payment_type(scale)}
     )
