@@ -1,7 +1,8 @@
 """The weekly close: all four standing reports for one run date, and the calendar it follows."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import partial
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from tallyhaul.defaults import CLOSE_DATE, INVOICED_DIVISION, INVOICED_INSTANCE, RERATED_BRANCHES
 from tallyhaul.functions.aggregates import or_zero, total_or_zero
 from tallyhaul.functions.dates import format_date_key, last_week_ending, week_ending, week_label
-from tallyhaul.periods import billed_week_end
+from tallyhaul.operators.joins import lookup_join
+from tallyhaul.periods import Weeks, billed_week_end
 from tallyhaul.plans.billing.dispatches import issue_dispatch_billing
 from tallyhaul.plans.billing.invoices import issue_location_invoice
+from tallyhaul.plans.billing.matching import in_weeks, may_belong_to
 from tallyhaul.plans.payments.feed import FeedRules
 from tallyhaul.plans.payments.submission import BATCHES, Payees, payment_submission
 from tallyhaul.plans.settlements.expenses import contractor_expenses
@@ -22,7 +25,7 @@ from tallyhaul.session import side_by_side
 from tallyhaul.sources.catalog import Source, Tables
 from tallyhaul.sources.folders import Folder
 from tallyhaul.sources.schemas import SCHEMAS
-from tallyhaul.sources.scratch import Output, output_folder
+from tallyhaul.sources.scratch import Output, materialized, output_folder
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +37,8 @@ _CONTROL_COLUMNS = {
     "location_invoice": "delivery_subtotal",
 }
 
+_DELIVERY_REPORTS = ("contractor_expenses", "dispatch_billing", "location_invoice")
+
 _INPUTS = [name for name in SCHEMAS if name != "upload_acknowledgements"]
 
 _LOG_ENTRY = "report string, week_end date, row_count bigint, control_total decimal(38,4)"
@@ -71,33 +76,79 @@ def close_week(
     folder = output_folder(spark, output)
     run_log = folder / "run_log" / str(week_end)
 
-    def step(report: str, issue: Callable[..., DataFrame], **settings) -> Callable[[], None]:
-        publish = partial(issue, spark, opened, folder / report / str(week_end), **settings)
+    def step(
+        report: str, issue: Callable[..., DataFrame], inputs: Source, **settings
+    ) -> Callable[[], None]:
+        publish = partial(issue, spark, inputs, folder / report / str(week_end), **settings)
         return partial(_publish_once, report, week_end, publish, run_log)
 
+    def delivery_reports() -> None:
+        done = all(run_log.has(f"{report}.json") for report in _DELIVERY_REPORTS)
+        weeks = Weeks.only(week_end), Weeks.only(settled_week)
+        with nullcontext({}) if done else _staged_deliveries(tables, *weeks) as staged:
+            inputs = opened | staged
+            side_by_side(
+                spark,
+                step(
+                    "contractor_expenses",
+                    contractor_expenses,
+                    inputs,
+                    week_end=settled_week,
+                    fee=fee,
+                ),
+                step(
+                    "dispatch_billing",
+                    issue_dispatch_billing,
+                    inputs,
+                    run_date=run_date,
+                    branch_ids=branch_ids,
+                ),
+                step(
+                    "location_invoice",
+                    issue_location_invoice,
+                    inputs,
+                    run_date=run_date,
+                    instance=instance,
+                    division=division,
+                ),
+            )
+
     side_by_side(
         spark,
         step(
             "payment_submission",
             payment_submission,
+            opened,
             rules=rules,
             payees=payees,
             batches=batches,
             batch=batch,
         ),
-        step("contractor_expenses", contractor_expenses, week_end=settled_week, fee=fee),
-        step("dispatch_billing", issue_dispatch_billing, run_date=run_date, branch_ids=branch_ids),
-        step(
-            "location_invoice",
-            issue_location_invoice,
-            run_date=run_date,
-            instance=instance,
-            division=division,
-        ),
+        delivery_reports,
     )
     return spark.read.json(run_log.path, _LOG_ENTRY, multiLine=True, mode="FAILFAST")
 
 
+@contextmanager
+def _staged_deliveries(
+    tables: Tables, billed: Weeks, settled: Weeks
+) -> Iterator[dict[str, DataFrame]]:
+    """The `dispatches` of both weeks and the `stops` of the billed one, in scratch tables.
+
+    The reports go back to these many times, and would otherwise search the history each time.
+    """
+    dated = tables.dispatches.where(billed.hold("service_date") | settled.hold("service_date"))
+    with materialized(tables.spark, dated) as dispatches:
+        # The ids grow with the week's volume, so they are not broadcast.
+        ids = in_weeks(dispatches, billed).select("dispatch_id").distinct().hint("merge")
+        # No report reads the notes, so they are neither scanned nor stored.
+        nearby = tables.stops.where(may_belong_to(dispatches, billed)).drop("driver_note")
+        made = lookup_join(nearby, ids, "dispatch_id", "left_semi")
+        with materialized(tables.spark, made) as stops:
+            no_note = F.lit(None).cast("string")
+            yield {"dispatches": dispatches, "stops": stops.withColumn("driver_note", no_note)}
+
+
 def _publish_once(
     report: str, week_end: date, publish: Callable[[], DataFrame], run_log: Folder
 ) -> None:

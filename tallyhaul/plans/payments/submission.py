@@ -129,7 +129,9 @@ def _in_upload_layout(facts: DataFrame, payees: Payees, *further: str) -> DataFr
 def _batched_records(
     tables: Tables, folder: Folder, rules: FeedRules, payees: Payees, batches: int
 ) -> DataFrame:
-    facts = _record_facts(with_values(mapped_backlog(tables, rules), rules.scale), rules.scale)
+    # The sort runs the last join twice, first to sample it, so amounts are parsed before the joins.
+    valued = with_values(tables.payments, rules.scale)
+    facts = _record_facts(mapped_backlog(tables, rules, payments=valued), rules.scale)
     # Loans stay together. The other facts break ties, so that a rerun cuts at the same records.
     cut = partial(assign_batches, facts, facts.columns, batches)
     batched = feed.beside_quarantine(tables.payments, folder, rules, cut)
